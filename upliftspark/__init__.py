@@ -1 +1,40 @@
 """Retention analytics on Spark: which members to contact, and how many."""
+
+from upliftspark.config import (
+    Condition,
+    FeatureRules,
+    PriorityWeights,
+    TargetingPolicy,
+    Topic,
+    TrainingSettings,
+)
+from upliftspark.errors import InputError, ModelError
+from upliftspark.features.matrix import feature_matrix
+from upliftspark.models.loading import load_model
+from upliftspark.plans.full_run import run_training_and_targeting
+from upliftspark.plans.resumable import ResumableTargeting
+from upliftspark.plans.targeting import run_targeting
+from upliftspark.plans.training import run_training
+from upliftspark.runtime import build_session
+from upliftspark.sources.runs import current_run
+from upliftspark.sources.schemas import Population
+
+__all__ = [
+    "Condition",
+    "FeatureRules",
+    "InputError",
+    "ModelError",
+    "Population",
+    "PriorityWeights",
+    "ResumableTargeting",
+    "TargetingPolicy",
+    "Topic",
+    "TrainingSettings",
+    "build_session",
+    "current_run",
+    "feature_matrix",
+    "load_model",
+    "run_targeting",
+    "run_training",
+    "run_training_and_targeting",
+]

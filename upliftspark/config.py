@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 
 
+def _require_identifier(name: str) -> None:
+    if not (name.isidentifier() and name.isascii()):
+        raise ValueError(f"{name!r} goes into column names, so it must be a plain identifier")
+
+
 @dataclass(frozen=True)
 class Topic:
     """A reading topic: lower-case keywords sought in page text, and exact URL categories."""
@@ -14,6 +20,9 @@ class Topic:
     keywords: tuple[str, ...]
     categories: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        _require_identifier(self.name)
+
     @property
     def flag_column(self) -> str:
         return f"is_{self.name}_content"
@@ -31,6 +40,9 @@ class Condition:
     icd_code: str
     topic: Topic
 
+    def __post_init__(self) -> None:
+        _require_identifier(self.name)
+
     @property
     def flag_column(self) -> str:
         return f"has_{self.name}"
@@ -140,3 +152,26 @@ class TrainingSettings:
 DEFAULT_RULES = FeatureRules()
 DEFAULT_POLICY = TargetingPolicy()
 DEFAULT_TRAINING = TrainingSettings()
+
+
+def parse_settings(toml: str) -> tuple[FeatureRules, TrainingSettings, TargetingPolicy]:
+    """Read the tables ``rules``, ``training`` and ``policy``, whose keys are the fields above.
+
+    Whatever is left out keeps its default. An unknown table or key is an error.
+    """
+    given = tomllib.loads(toml)
+    rules, training, policy = (given.pop(name, {}) for name in ("rules", "training", "policy"))
+    if given:
+        raise ValueError(f"Unknown settings: {sorted(given)}")
+    if "other_health_sites" in rules:
+        rules["other_health_sites"] = tuple(rules["other_health_sites"])
+    if "conditions" in rules:
+        rules["conditions"] = tuple(_condition(**entry) for entry in rules["conditions"])
+    policy["weights"] = PriorityWeights(**policy.get("weights", {}))
+    return FeatureRules(**rules), TrainingSettings(**training), TargetingPolicy(**policy)
+
+
+def _condition(
+    name: str, icd_code: str, topic: str, keywords: list[str], categories: list[str]
+) -> Condition:
+    return Condition(name, icd_code, Topic(topic, tuple(keywords), tuple(categories)))

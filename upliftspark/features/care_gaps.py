@@ -22,7 +22,9 @@ def care_gaps(
         claim_count="count(*)",
         last_diagnosis="max(diagnosis_date)",
     )
-    visits = " ".join(f"WHEN {literal(c.name)} THEN {c.topic.visits_column}" for c in rules.conditions)
+    visits = " ".join(
+        f"WHEN {literal(c.name)} THEN {c.topic.visits_column}" for c in rules.conditions
+    )
     return (
         attach(diagnosed.join(roster, "member_id", "semi"), reading_features(web_visits, rules))
         .where(f"CASE condition_name {visits} END = 0")

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from upliftspark.functions.sql import literal
 
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\z)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_FIELD = rf'"{_QUOTED_TEXT}"(?=,|\r?\n|\z)'
 _PLAIN_FIELD = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?>{_QUOTED_FIELD}|{_PLAIN_FIELD})"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _RECORD = rf"{_BYTE_ORDER_MARK}({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ENDS_INSIDE_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
+_STARTS_INSIDE_FIELD = rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'
 
 # What a field must look like to be read as each declared type. Integer columns are 0/1 labels.
 VALUE_PATTERNS = {
@@ -28,17 +31,25 @@ def records_of(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_RECORD)}, 1)"
 
 
-def fields_of(record: str) -> str:
-    """The fields of a record, each still in its quotes if it has any."""
-    by_pattern = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
-    return f"""IF(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
+def first_record(line: str) -> str:
+    """The record in a text that was cut at LF, without a CR or a byte order mark."""
+    return f"regexp_extract(concat({line}, '\n'), {literal(_RECORD)}, 1)"
+
 
+def opens_or_closes_field(line: str) -> str:
+    """Whether a line holds just one end of a quoted field that runs over several lines."""
+    has_odd_quotes = f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+    either_end = literal(f"{_ENDS_INSIDE_FIELD}|{_STARTS_INSIDE_FIELD}")
+    return f"{has_odd_quotes} AND {line} RLIKE {either_end}"
 
-def unquoted(field: str) -> str:
-    """A field's text without CSV quoting."""
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"') AND {field} != '"' """
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF({is_quoted}, replace({inside}, '""', '"'), {field})"""
+
+def fields_of(record: str) -> str:
+    """The texts of a record's fields, without CSV quoting. Most records need only a split."""
+    fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
+    is_quoted = """startswith(field, '"') AND endswith(field, '"') AND field != '"' """
+    inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"transform({fields}, field -> IF({is_quoted}, {inside}, field))"
+    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
 def quoted(text: str) -> str:

@@ -55,7 +55,9 @@ class BoostedTrees:
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the gain over all splits."""
-        return dict(zip(self.inputs, self.fitted.featureImportances.toArray().tolist(), strict=True))
+        return dict(
+            zip(self.inputs, self.fitted.featureImportances.toArray().tolist(), strict=True)
+        )
 
     def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:
         """The model as leaves, read from the table of nodes that MLlib saves.

@@ -6,10 +6,9 @@ task that holds the member, and only sums or counts per score leave it.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from upliftspark.config import DEFAULT_RULES, DEFAULT_TRAINING, FeatureRules
 from upliftspark.features.matrix import feature_groups, with_interactions
@@ -29,13 +28,16 @@ LOSS_DECIMALS = 12
 
 def loss_by_tree_count(matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
     """The mean log loss after each tree, and which number of trees gives the least."""
-    terms = project(matrix.repartition("member_id"), "member_id", "churn", terms=array(model.tree_terms()))
+    by_member = matrix.repartition("member_id")
+    terms = project(by_member, "member_id", "churn", terms=array(model.tree_terms()))
+    so_far = "PARTITION BY member_id ORDER BY position ROWS UNBOUNDED PRECEDING"
     stages = with_columns(
         terms.selectExpr("member_id", "churn", "posexplode_outer(terms) AS (position, term)"),
-        log_odds="sum(term) OVER (PARTITION BY member_id ORDER BY position ROWS UNBOUNDED PRECEDING)",
+        log_odds=f"sum(term) OVER ({so_far})",
     )
-    losses = dict(aggregate(stages, "position", loss=f"avg({log_loss('log_odds', 'churn')})").collect())
-    best = min(sorted(losses), key=lambda position: round(losses[position], LOSS_DECIMALS), default=0)
+    mean_loss = f"avg({log_loss('log_odds', 'churn')})"
+    losses = dict(aggregate(stages, "position", loss=mean_loss).collect())
+    best = min(sorted(losses), key=lambda at: round(losses[at], LOSS_DECIMALS), default=0)
     return small_frame(
         matrix.sparkSession,
         ((tree_no, losses.get(at), at == best) for at, tree_no in enumerate(model.trees)),
@@ -52,59 +54,70 @@ def permutation_importance(
     the population's shares is therefore the same as drawing a member, and needs neither a join
     nor a shuffle. A member who draws their own interval keeps their loss.
     """
-    thresholds = model.thresholds()
+    tested = model.thresholds()
+    cuts = {name: tested.get(name, []) for name in model.inputs}
     loss = log_loss("log_odds", "churn")
-    scored = with_columns(project(matrix, "*", log_odds=model.log_odds()), base_loss=loss)
-    members = materialize(project(scored, "member_id", "churn", "base_loss", *thresholds))
-    shares_below = {
-        name: array(f"try_divide(count_if({name} < {literal(cut)}), count(*))" for cut in cuts)
-        for name, cuts in thresholds.items()
-    }
-    overall = aggregate(members, members="count(*)", base_loss="avg(base_loss)", **shares_below).first()
-
-    rises = {}
-    if thresholds:
-        variants = _swap_each_input(members, thresholds, overall, seed)
-        rescored = project(variants, "swapped", "churn", "base_loss", log_odds=model.log_odds())
-        mean_rise = f"sum({loss} - base_loss) / {overall.members}"
-        rises = dict(aggregate(rescored, "swapped", rise=mean_rise).collect())
+    scored = project(matrix, "member_id", "churn", *cuts, log_odds=model.log_odds())
+    members = materialize(with_columns(scored, base_loss=loss))
+    shares_below = array(
+        array(f"avg({flag(f'{name} < {literal(cut)}')})" for cut in own_cuts)
+        for name, own_cuts in cuts.items()
+    )
+    count, base_loss, shares = aggregate(
+        members, count="count(*)", base_loss="avg(base_loss)", shares=shares_below
+    ).first()
+
+    variants = _swap_each_input(members, cuts, shares, seed)
+    rescored = project(variants, "swapped", "churn", "base_loss", log_odds=model.log_odds())
+    mean_rise = f"sum({loss} - base_loss) / {count}"
+    rises = dict(aggregate(rescored, "swapped", rise=mean_rise).collect())
     return small_frame(
         matrix.sparkSession,
-        ((name, overall.base_loss, rises.get(name, 0.0)) for name in model.inputs),
+        ((name, base_loss, rises.get(position, 0.0)) for position, name in enumerate(cuts)),
         "feature string, base_loss double, loss_increase double",
     )
 
 
 def _swap_each_input(
-    members: DataFrame, thresholds: Mapping[str, Sequence[float]], shares_below: Row, seed: int
+    members: DataFrame,
+    cuts: Mapping[str, Sequence[float]],
+    shares_below: Sequence[Sequence[float]],
+    seed: int,
 ) -> DataFrame:
-    """A copy of a member for each input, named in ``swapped``, that drew another interval."""
-    intervals, swaps = {}, []
-    for name, cuts in thresholds.items():
-        uniform = f"pmod(xxhash64({seed}, {literal(name)}, member_id), {2**53}) / {2**53}"
-        intervals[f"{name}_drawn"] = _interval_of(uniform, shares_below[name])
-        one_value_each = array(map(literal, [math.nextafter(cuts[0], -math.inf), *cuts]))
-        differs = f"{name}_drawn != {_interval_of(name, cuts)}"
-        swaps.append(f"{literal(name)}, IF({differs}, {one_value_each}[{name}_drawn], NULL)")
-    copies = with_columns(members, **intervals).selectExpr(
-        *members.columns, f"stack({len(swaps)}, {', '.join(swaps)}) AS (swapped, value)"
+    """A copy of a member for each input, at position ``swapped``, that drew another interval."""
+
+    def per_input(lists: Iterable[Sequence[float]]) -> str:
+        table = array(array(map(literal, values)) for values in lists)
+        return f"CAST({table} AS ARRAY<ARRAY<DOUBLE>>)[swapped]"
+
+    def interval(value: str, bounds: str) -> str:
+        positions = range(max(1, *map(len, cuts.values())))
+        return " + ".join(flag(f"{value} >= get({bounds}, {at})") for at in positions)
+
+    values = array(f"DOUBLE({name})" for name in cuts)
+    draws = with_columns(
+        members.selectExpr("*", f"posexplode({values}) AS (swapped, own_value)"),
+        cuts=per_input(cuts.values()),
+        shares_below=per_input(shares_below),
+        uniform=f"pmod(xxhash64({seed}, swapped, member_id), {2**53}) / {2**53}",
+        own_interval=interval("own_value", "cuts"),
+        drawn_interval=interval("uniform", "shares_below"),
+        drawn_value="coalesce(get(cuts, drawn_interval - 1), DOUBLE('-inf'))",
     )
     return with_columns(
-        copies.where("value IS NOT NULL"),
-        **{name: f"IF(swapped = {literal(name)}, value, {name})" for name in thresholds},
+        draws.where("drawn_interval != own_interval"),
+        **{name: f"IF(swapped = {at}, drawn_value, {name})" for at, name in enumerate(cuts)},
     )
 
 
-def _interval_of(value: str, cuts: Sequence[float]) -> str:
-    return " + ".join(flag(f"{value} >= {literal(cut)}") for cut in cuts)
-
-
 def missing_log_impact(
     matrix: DataFrame, model: ChurnModel, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """AUC, mean score and changed predictions with all logs, and with each one arriving empty."""
     complete = project(with_churn_score(matrix, model), *matrix.columns, usual="predicted_churn")
-    scenarios = with_columns(complete, missing_log=f"explode({array(map(literal, ['none', *LOGS]))})")
+    scenarios = with_columns(
+        complete, missing_log=f"explode({array(map(literal, ['none', *LOGS]))})"
+    )
     zeroed = {
         feature: f"IF(missing_log = {literal(log)}, 0, {feature})"
         for log in LOGS

@@ -6,21 +6,27 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 
 from upliftspark.config import DEFAULT_RULES, FeatureRules
+from upliftspark.errors import ModelError
 from upliftspark.features.claims import condition_features
 from upliftspark.features.matrix import attach
 from upliftspark.features.tenure import with_tenure
-from upliftspark.functions.numeric import sigmoid
-from upliftspark.functions.sql import aggregate, literal, project, with_columns
+from upliftspark.functions.numeric import log_loss, sigmoid
+from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
 from upliftspark.runtime import materialize
 
 # The fit minimises the mean log loss plus this multiple of the sum of squared coefficients.
 RIDGE_PENALTY = 0.0005
 
+# Newton's method squares its error with each step, so what follows a step this small is noise.
+LAST_STEP_SIZE = 1e-6
+MAX_NEWTON_STEPS = 100
+# A step is halved if it raises the objective by more than the rounding error of its sum.
+OBJECTIVE_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class PropensityModel:
@@ -29,13 +35,14 @@ class PropensityModel:
     intercept: float
     coefficients: Mapping[str, float]
 
+    def log_odds(self) -> str:
+        terms = (f"{literal(value)} * {name}" for name, value in self.coefficients.items())
+        return " + ".join([literal(self.intercept), *terms])
+
     def with_weights(self, members: DataFrame) -> DataFrame:
         """Add ``propensity``, and as ``weight`` the inverse probability of the member's own arm."""
-        if math.isinf(self.intercept):
-            propensity = literal(float(self.intercept > 0))
-        else:
-            terms = (f"{literal(value)} * {name}" for name, value in self.coefficients.items())
-            propensity = sigmoid(" + ".join([literal(self.intercept), *terms]))
+        is_certain = math.isinf(self.intercept)
+        propensity = literal(float(self.intercept > 0)) if is_certain else sigmoid(self.log_odds())
         weight = "1 / IF(outreach = 1, propensity, 1 - propensity)"
         return with_columns(members, propensity=propensity, weight=weight)
 
@@ -62,25 +69,60 @@ def propensity_matrix(
 def fit_propensity(members: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> PropensityModel:
     """Fit ridge logistic regression on the unscaled inputs, with an unpenalised intercept.
 
-    Members with equal inputs become one weighted row first. There are at most a few rows per day
-    of tenure, so the iterations cost the same however many members there are.
+    Members with equal inputs become one weighted row first. Each step of Newton's method is then
+    one aggregate over those rows. About five steps reach the optimum to rounding error, where
+    MLlib's L-BFGS takes ten times as many and stops short, which inverse weights would magnify.
     """
     inputs = propensity_inputs(rules)
     patterns = materialize(aggregate(members, "outreach", *inputs, members="count(*)"))
-    arms = {row.outreach for row in patterns.select("outreach").distinct().collect()}
-    if len(arms) < 2:
-        return PropensityModel(math.inf if 1 in arms else -math.inf, dict.fromkeys(inputs, 0.0))
-    learner = LogisticRegression(
-        labelCol="outreach",
-        weightCol="members",
-        regParam=2 * RIDGE_PENALTY,
-        standardization=False,
-        tol=1e-14,
-        maxIter=1000,
-    )
-    fitted = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(patterns))
-    coefficients = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))
-    return PropensityModel(fitted.intercept, coefficients)
+    (contacted_share,) = aggregate(patterns, share=_mean("outreach")).first()
+    if contacted_share in (None, 0, 1):
+        return PropensityModel(
+            math.inf if contacted_share else -math.inf, dict.fromkeys(inputs, 0.0)
+        )
+
+    def model_at(point: np.ndarray) -> PropensityModel:
+        intercept, *coefficients = point.tolist()
+        return PropensityModel(intercept, dict(zip(inputs, coefficients, strict=True)))
+
+    point = np.array([math.log(contacted_share / (1 - contacted_share))] + [0.0] * len(inputs))
+    step, lowest = np.zeros_like(point), math.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        objective, slope, curvature = _measure(patterns, model_at(point - step))
+        if objective > lowest + OBJECTIVE_NOISE:
+            step /= 2
+            continue
+        point, lowest, step = point - step, objective, np.linalg.solve(curvature, slope)
+        if np.abs(step).max() < LAST_STEP_SIZE:
+            return model_at(point - step)
+    raise ModelError("The propensity model did not converge")
+
+
+def _mean(value: str) -> str:
+    return f"sum(members * {value}) / sum(members)"
+
+
+def _measure(patterns: DataFrame, model: PropensityModel) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalised loss of ``model``, with its gradient and Hessian. The intercept comes first."""
+    terms = ["1D", *model.coefficients]
+    fitted = with_columns(patterns, log_odds=model.log_odds(), p=sigmoid("log_odds"))
+    loss, slope, lower_half = aggregate(
+        fitted,
+        loss=_mean(log_loss("log_odds", "outreach")),
+        slope=array(_mean(f"(p - outreach) * {term}") for term in terms),
+        lower_half=array(
+            _mean(f"p * (1 - p) * {terms[row]} * {terms[column]}")
+            for row, column in zip(*np.tril_indices(len(terms)), strict=True)
+        ),
+    ).first()
+    curvature = np.zeros((len(terms), len(terms)))
+    curvature[np.tril_indices(len(terms))] = lower_half
+    curvature += np.tril(curvature, -1).T
+
+    penalised = np.array([0.0, *model.coefficients.values()])
+    ridge = np.diag([0.0] + [2 * RIDGE_PENALTY] * len(model.coefficients))
+    objective = loss + RIDGE_PENALTY * penalised @ penalised
+    return objective, slope + ridge @ penalised, curvature + ridge
 
 
 def weighted_churn_rates(weighted: DataFrame) -> DataFrame:

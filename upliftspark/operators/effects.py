@@ -59,7 +59,9 @@ def with_score_from_effects(effects: DataFrame) -> DataFrame:
 
 def effect_summary(effects: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Mean, exact median and positive share of the effect."""
-    ordered = with_rank(project(effects, *groups, "member_id", "cate"), ["cate", "member_id"], groups)
+    ordered = with_rank(
+        project(effects, *groups, "member_id", "cate"), ["cate", "member_id"], groups
+    )
     return aggregate(
         ordered,
         *groups,
@@ -78,7 +80,10 @@ def effect_histogram(effects: DataFrame, bins: int = 50) -> DataFrame:
     """
     points = project(effects, points="cate_percentage_points")
     low, high, mean = aggregate(
-        points, low="coalesce(min(points), 0D)", high="coalesce(max(points), 0D)", mean="avg(points)"
+        points,
+        low="coalesce(min(points), 0D)",
+        high="coalesce(max(points), 0D)",
+        mean="avg(points)",
     ).first()
     if low == high:
         low, high = low - 0.5, high + 0.5

@@ -48,7 +48,9 @@ def _mean(members: str) -> str:
 
 def feature_summary(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Range, mean, exact median, spread, share of zeros and distinct values of each feature."""
-    counts = with_columns(_value_counts(matrix, features, members="count(*)"), mass="value * members")
+    counts = with_columns(
+        _value_counts(matrix, features, members="count(*)"), mass="value * members"
+    )
     variance = "sum(members * pow(value - total_mass / total_members, 2)) / sum(members)"
     return _per_feature(
         with_running_sums(counts, ["value"], ["members", "mass"], ["feature_no"]),
@@ -137,7 +139,9 @@ def rank_correlations(
     )
 
 
-def _rank_vectors(matrix: DataFrame, features: Sequence[str], max_frequent_values: int) -> DataFrame:
+def _rank_vectors(
+    matrix: DataFrame, features: Sequence[str], max_frequent_values: int
+) -> DataFrame:
     """Each member's ranks in all features, centred on 0. Tied values share their mean rank."""
     counts = _value_counts(matrix, features, members="count(*)")
     ranks = project(

@@ -48,7 +48,7 @@ def with_rank(rows: DataFrame, order_by: SortKey, groups: Sequence[str] = ()) ->
 def with_running_sums(
     rows: DataFrame, order_by: SortKey, values: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """As ``with_rank``, plus ``running_X`` and ``total_X`` for each non-null column in ``values``."""
+    """As ``with_rank``, plus ``running_X`` and ``total_X`` for the non-null columns ``values``."""
     so_far = (
         Window.partitionBy("_slice", *groups)
         .orderBy(*order_by)

@@ -49,7 +49,7 @@ def quantiles(members: DataFrame, measures: Sequence[str], percentiles: Sequence
     return sketched.selectExpr(f"inline({estimates})")
 
 
-def bounded_auc(scored: DataFrame, cuts: int = 1000) -> DataFrame:
+def bounded_auc(scored: DataFrame, cuts: int = 400) -> DataFrame:
     """AUC with bounds that are sure to hold, from two passes over ``scored`` and no sort.
 
     Scores are binned at quantiles of the churners' scores, and each cut value gets a bin of its
@@ -57,8 +57,9 @@ def bounded_auc(scored: DataFrame, cuts: int = 1000) -> DataFrame:
     Such a bin holds little over ``1 / cuts`` of the churners, so the bounds are at most that far
     apart however the scores cluster.
     """
-    levels = [step / cuts for step in range(cuts + 1)]
-    marks = set(scored.where("churn = 1").approxQuantile("churn_prob", levels, 1 / QUANTILE_ACCURACY))
+    levels = array(literal(step / cuts) for step in range(cuts + 1))
+    sketch = f"percentile_approx(churn_prob, {levels}, {QUANTILE_ACCURACY})"
+    marks = set(aggregate(scored.where("churn = 1"), marks=sketch).first().marks or ())
     edges = sorted({-math.inf, 0.5, math.inf, *marks, *(math.nextafter(m, 2) for m in marks)})
     binned = Bucketizer(splits=edges, inputCol="churn_prob", outputCol="bin").transform(scored)
 
@@ -74,7 +75,8 @@ def bounded_auc(scored: DataFrame, cuts: int = 1000) -> DataFrame:
     return small_frame(
         scored.sparkSession,
         [(churners, non_churners, *bounds)],
-        "churners bigint, non_churners bigint, auc_estimate double, auc_low double, auc_high double",
+        "churners bigint, non_churners bigint,"
+        " auc_estimate double, auc_low double, auc_high double",
     )
 
 

@@ -70,7 +70,9 @@ def priority_scores(
 ) -> DataFrame:
     """Each member's priority alone, which needs no model, no app log and no page text."""
     tenures = with_tenure(roster, rules)
-    members = attach(tenures, condition_features(claims, rules), reading_features(web_visits, rules))
+    members = attach(
+        tenures, condition_features(claims, rules), reading_features(web_visits, rules)
+    )
     return project(with_priority(members, tenures, weights), "member_id", *PRIORITY_COLUMNS)
 
 

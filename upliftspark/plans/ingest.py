@@ -45,15 +45,15 @@ def load_csv(folder: str, inputs: Inputs, run: Run) -> list[DataFrame]:
     parsed once. Fails, before writing any table, if an input has no file or a file lacks a column.
     """
     with cached(read_csv_records(run.spark, folder, inputs)) as parsed:
-        counts = run.report(f"{inputs.name}_csv_records", csv_records.record_counts(parsed, "file_name"))
+        counts = run.report(
+            f"{inputs.name}_csv_records", csv_records.record_counts(parsed, "file_name")
+        )
         undelivered = {source.file_name for source in inputs} - {row.file_name for row in counts}
         if undelivered:
             raise InputError(f"Missing input: no file of {sorted(undelivered)} in {folder}")
         if any(row.incomplete_files for row in counts):
-            file = parsed.where("size(missing_columns) > 0").first()
-            raise InputError(
-                f"File {file.file_id} of {file.file_name} lacks the columns {file.missing_columns}"
-            )
+            file = parsed.where("status = 'header' AND problem IS NOT NULL").first()
+            raise InputError(f"File {file.file_id} of {file.file_name} has {file.problem}")
 
         tables = {source.table: csv_records.good_records(parsed, source) for source in inputs}
         tables[f"quarantine/{inputs.name}"] = csv_records.bad_records(parsed)

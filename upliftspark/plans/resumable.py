@@ -58,7 +58,9 @@ class ResumableTargeting:
 
         made_from.append(self.policy)
         listed = self._stage(
-            self.output_folder, made_from, lambda run: self.write_list(run, effects.read_table("effects"))
+            self.output_folder,
+            made_from,
+            lambda run: self.write_list(run, effects.read_table("effects")),
         )
         return read_outreach_list(listed)
 

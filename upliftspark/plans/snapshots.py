@@ -28,7 +28,9 @@ class History:
     def __init__(self, population: Population, rules: FeatureRules = DEFAULT_RULES) -> None:
         self._roster, self._claims, self._rules = population.roster, population.claims, rules
         rollups = [daily_sessions(population.app_usage), daily_visits(population.web_visits, rules)]
-        self._app_days, self._web_days = concurrently(self._roster.sparkSession, materialize, rollups)
+        self._app_days, self._web_days = concurrently(
+            self._roster.sparkSession, materialize, rollups
+        )
 
     def features(self) -> DataFrame:
         """The ordinary feature matrix, from all rows."""
@@ -50,7 +52,11 @@ class History:
 
 
 def _matrix(
-    roster: DataFrame, app_days: DataFrame, claims: DataFrame, web_days: DataFrame, rules: FeatureRules
+    roster: DataFrame,
+    app_days: DataFrame,
+    claims: DataFrame,
+    web_days: DataFrame,
+    rules: FeatureRules,
 ) -> DataFrame:
     blocks = [
         app_features(app_days),
@@ -66,7 +72,8 @@ def backfill_features(
     """Write or replace the snapshots of ``days``, leave all others alone, and return the table."""
     history = History(population, rules)
     snapshots = (
-        project(history.features_as_of(day), f"{literal(day)} AS as_of", "*") for day in sorted(set(days))
+        project(history.features_as_of(day), f"{literal(day)} AS as_of", "*")
+        for day in sorted(set(days))
     )
     store = Store(population.roster.sparkSession, folder)
     store.replace(SNAPSHOTS, union_all(snapshots), partitions=days)

@@ -49,7 +49,9 @@ class TrainingSet:
 def build_training_set(population: Population, run: Run, rules: FeatureRules) -> TrainingSet:
     """Store the features with the roster's labels and parts. Fails early if a class is absent."""
     features = feature_names(rules)
-    balance = with_columns(metrics.class_balance(population.roster), features=literal(len(features)))
+    balance = with_columns(
+        metrics.class_balance(population.roster), features=literal(len(features))
+    )
     (classes,) = run.report("training_matrix", balance)
     if not (classes.churners and classes.non_churners):
         raise InputError("Training needs both churners and non-churners")
@@ -89,7 +91,9 @@ def report_performance(model: ChurnModel, matrix: DataFrame, run: Run) -> DataFr
 def evaluate(model: ChurnModel, matrix: DataFrame, run: Run) -> DataFrame:
     """Write every evaluation of a fitted model, and return each member's score and effect."""
     scores = effects.with_score_from_effects(effects.with_effects(matrix, model))
-    members = run.write_table("member_scores", project(scores, *SCORE_COLUMNS, *effects.EFFECT_COLUMNS))
+    members = run.write_table(
+        "member_scores", project(scores, *SCORE_COLUMNS, *effects.EFFECT_COLUMNS)
+    )
     sweep = metrics.threshold_sweep(members, ["split"])
     held_out = "split = 'validation'"
     run_together(
@@ -128,7 +132,7 @@ def run_training(
     settings: TrainingSettings = DEFAULT_TRAINING,
     input_format: InputFormat = "auto",
 ) -> DataFrame:
-    """Publish a fitted model with its evaluation. Returns each labelled member's score and effect."""
+    """Publish a fitted model with its evaluation. Returns each member's score and effect."""
     with publish(spark, output_folder) as run:
         population = open_population(input_folder, LABELLED, run, input_format)
         report_row_counts(population, LABELLED, run)

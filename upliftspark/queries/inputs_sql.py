@@ -103,7 +103,8 @@ ROSTER_LOG_COVERAGE = " UNION ALL ".join(
            count(DISTINCT entry.member_id) - count(DISTINCT roster.member_id) AS off_roster_members,
            count(DISTINCT roster.member_id) AS covered_members,
            (SELECT count(*) FROM {roster}) - covered_members AS silent_members
-    FROM {prefix}{log} AS entry LEFT JOIN {roster} AS roster ON entry.member_id = roster.member_id"""
+    FROM {prefix}{log} AS entry
+    LEFT JOIN {roster} AS roster ON entry.member_id = roster.member_id"""
     for prefix, roster in (("", "churn_labels"), ("scoring_", "scoring_members"))
     for log in ("app_usage", "claims", "web_visits")
 )

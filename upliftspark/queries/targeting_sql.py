@@ -149,7 +149,8 @@ _REWEIGHTED = f"""
     FROM (SELECT scenario, member_id, cate,
                  cate * (w[1] * has_priority_condition + w[2] * health_content_pct
                          + w[3] * tenure_norm) * churn_prob_no_outreach AS net_value
-          FROM (SELECT *, unnest(['default', 'no_condition', 'no_content', 'no_tenure']) AS scenario,
+          FROM (SELECT *,
+                       unnest(['default', 'no_condition', 'no_content', 'no_tenure']) AS scenario,
                        unnest([[2, 1.5, 1], [0, 1.5, 1], [2, 0, 1], [2, 1.5, 0]]::DOUBLE[][]) AS w
                 FROM ({_RANKED})))"""
 

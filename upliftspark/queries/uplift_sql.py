@@ -64,7 +64,7 @@ OUTREACH_COVARIATE_BALANCE = f"""
     SELECT feature, avg(value) FILTER (outreach = 1) AS contacted_mean,
            avg(value) FILTER (outreach = 0) AS control_mean,
            (contacted_mean - control_mean) / nullif(sqrt(
-               (var_pop(value) FILTER (outreach = 1) + var_pop(value) FILTER (outreach = 0)) / 2), 0)
-               AS standardized_difference
+               (var_pop(value) FILTER (outreach = 1)
+                + var_pop(value) FILTER (outreach = 0)) / 2), 0) AS standardized_difference
     FROM ({one_row_per_feature(TRAINING_FEATURE_MATRIX, "member_id, churn, outreach")})
     GROUP BY feature"""

@@ -6,14 +6,16 @@ compressed. A file's ``file_id`` rises with the second in which it was last modi
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from upliftspark.functions import csv_text
-from upliftspark.functions.sql import aggregate, literal, project, with_columns
-from upliftspark.runtime import collect_bounded, concurrently, union_all
+from upliftspark.functions.numeric import flag
+from upliftspark.functions.sql import aggregate, literal, one_of, project, with_columns
+from upliftspark.operators.ordering import with_running_sums
+from upliftspark.runtime import collect_bounded, concurrently, small_frame, union_all
 from upliftspark.sources import files
 from upliftspark.sources.csv_records import (
     parse_deliveries,
@@ -26,7 +28,7 @@ from upliftspark.sources.tables import read_declared, table_path
 
 DELIVERIES_TABLE = "csv_files"
 
-# Files up to this size are read as one value each. Larger ones are read record by record.
+# Files up to this size are read as one value each. Larger ones are read line by line.
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
 
 # The second of the last change in the upper bits, and a hash of the path in the lower 31.
@@ -71,60 +73,71 @@ def read_csv_files(
     def split(source: Input) -> DataFrame:
         path = files.require(spark, f"{folder}/{source.file_name}")
         is_small = f"_metadata.file_size <= {max_whole_file_bytes}"
-        small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-        large = spark.read.text(path, recursiveFileLookup=True).where(f"NOT {is_small}")
-        return union_all([split_deliveries(as_deliveries(small, source)), *_split_large(large, source)])
+        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        small = split_deliveries(as_deliveries(whole.where(is_small), source))
+        return union_all([small, *_split_large(lines.where(f"NOT {is_small}"), source)])
 
     return parse_records(union_all(concurrently(spark, split, sources)))
 
 
-def _split_large(lines: DataFrame, source: Input) -> list[DataFrame]:
-    """Split large files into records with Spark's CSV reader, one read per distinct header.
+def _split_large(lines: DataFrame, source: Input) -> Iterator[DataFrame]:
+    """``split_deliveries`` for the lines of large files, each of which many tasks share.
 
-    A first pass over the lines finds each file's header and whether any line leaves a quote open.
-    A file with no such line has one record per line, and is then shared out among many tasks.
+    A first pass finds each file's header, and whether a quoted field in it runs over a line end.
+    Where none does, the lines are the records and nothing is shuffled.
     """
-    numbered = project(
+    lines = project(
         lines,
-        "value",
+        file_id=_FILE_ID,
         path="_metadata.file_path",
-        in_first_block="_metadata.file_block_start = 0",
-        line="monotonically_increasing_id()",
-        leaves_quote_open="""regexp_count(value, '"') % 2 = 1""",
+        block="_metadata.file_block_start",
+        line="value",
+        crossings=flag(csv_text.opens_or_closes_field("value")),
     )
-    scanned = aggregate(
-        numbered.where("in_first_block OR leaves_quote_open"),
+    summary = aggregate(
+        _with_position(lines).where("block = 0 OR crossings > 0"),
         "path",
-        header="min_by(value, line) FILTER (WHERE in_first_block)",
-        multiline="bool_or(leaves_quote_open)",
+        file_name=literal(source.file_name),
+        header=csv_text.first_record("min_by(line, position) FILTER (WHERE block = 0)"),
+        is_multiline="sum(crossings) > 0",
     )
-    alike: dict[tuple[str, bool], list[str]] = {}
-    for path, header, multiline in collect_bounded(scanned, "The list of large CSV files"):
-        alike.setdefault((header.removeprefix("﻿"), multiline), []).append(files.from_uri(path))
-    return [
-        _split_alike(lines.sparkSession, paths, source, header, multiline)
-        for (header, multiline), paths in alike.items()
-    ]
+    found = collect_bounded(summary, "The list of large CSV files")
+    if not found:
+        return
 
+    multiline = [file.path for file in found if file.is_multiline]
+    records = project(lines.where(f"NOT {one_of('path', multiline)}"), "file_id", "path", "line")
+    if multiline:
+        records = records.unionByName(_rejoin(lines.where(one_of("path", multiline))))
+    layouts = with_layout(small_frame(lines.sparkSession, found, summary.schema))
+    yield with_columns(
+        records.join(F.broadcast(layouts), "path").where("line NOT IN ('', '\r')"),
+        record=csv_text.first_record("line"),
+        is_header="record = header",
+    ).drop("path", "line", "is_multiline")
 
-def _split_alike(
-    spark: SparkSession, paths: list[str], source: Input, header: str, multiline: bool
-) -> DataFrame:
-    names = next(csv.reader([header]))
-    fields = [f"field_{position}" for position in range(len(names))]
-    rows = spark.read.csv(
-        paths,
-        schema=", ".join(f"{name} string" for name in [*fields, "misfit"]),
-        columnNameOfCorruptRecord="misfit",
-        multiLine=multiline,
-        escape='"',
+
+def _with_position(lines: DataFrame) -> DataFrame:
+    """Add a number that rises from line to line within a block."""
+    return with_columns(lines, position="monotonically_increasing_id()")
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Put the lines of a record together again, also where different tasks read them.
+
+    A record of several lines runs from an odd-numbered crossing of its file to the next crossing.
+    """
+    counted = with_running_sums(
+        _with_position(lines), ["block", "position"], ["crossings"], ["path"]
     )
-    records = project(
-        rows,
-        file_id=_FILE_ID,
-        record=f"coalesce(misfit, concat_ws(',', {', '.join(map(csv_text.quoted, fields))}))",
-        is_header=" AND ".join(
-            f"coalesce({field}, '') = {literal(name)}" for field, name in zip(fields, names, strict=True)
-        ),
+    is_fragment = "crossings > 0 OR running_crossings % 2 = 1"
+    joined = aggregate(
+        counted.where(is_fragment),
+        "file_id",
+        "path",
+        "(running_crossings + 1) DIV 2",
+        line="array_join(sort_array(collect_list(struct(rank, line))).line, '\n')",
     )
-    return with_layout(with_columns(records, file_name=literal(source.file_name), header=literal(header)))
+    whole = counted.where(f"NOT ({is_fragment})")
+    return union_all(project(part, "file_id", "path", "line") for part in (whole, joined))

@@ -1,8 +1,8 @@
 """From CSV deliveries to typed records.
 
-A *delivery* is one whole CSV file in a row: ``file_id``, ``file_name`` (the input that it is a piece
-of) and ``csv_text``. Every file is read by its own header, so column order and extra columns may
-differ between files. All of this is row-wise SQL, which works on streams and never shuffles.
+A *delivery* is one whole CSV file in a row: ``file_id``, ``file_name`` (the input that it belongs
+to) and ``csv_text``. Every file is read by its own header, so column order and extra columns may
+differ between files. Parsing is row-wise SQL, which works on streams and never shuffles.
 """
 
 from __future__ import annotations
@@ -12,7 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from upliftspark.functions import csv_text
-from upliftspark.functions.sql import aggregate, literal, one_of, project, struct, with_columns
+from upliftspark.functions.sql import (
+    aggregate,
+    array,
+    literal,
+    one_of,
+    project,
+    struct,
+    with_columns,
+)
 from upliftspark.sources.schemas import ALL_INPUTS, CSV_HEADER_NAMES, Input
 
 # Field texts that stand for a missing value, whether quoted or not.
@@ -46,10 +54,9 @@ def _header_name(record_column: str) -> str:
 
 def with_layout(files: DataFrame) -> DataFrame:
     """From ``header``, add its width, the needed columns that it lacks and where the others are."""
-    names = f"transform({csv_text.fields_of('header')}, name -> {csv_text.unquoted('name')})"
-    needed = f"array_compact(array({', '.join(map(_header_name, RECORD_COLUMNS))}))"
+    needed = f"array_compact({array(map(_header_name, RECORD_COLUMNS))})"
     return with_columns(
-        with_columns(files, names=names),
+        with_columns(files, names=csv_text.fields_of("header")),
         width="size(names)",
         missing_columns=f"array_except({needed}, names)",
         **{f"{c}_at": f"INT(array_position(names, {_header_name(c)})) - 1" for c in RECORD_COLUMNS},
@@ -60,7 +67,9 @@ def split_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per ``record`` of each file, its header included, with the file's layout."""
     files = project(deliveries, "file_id", "file_name", records=csv_text.records_of("csv_text"))
     laid_out = with_layout(with_columns(files, header="records[0]"))
-    records = laid_out.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (line, record)")
+    records = laid_out.selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (line, record)"
+    )
     return project(records.where("record != ''"), "* EXCEPT (line)", is_header="line = 0")
 
 
@@ -69,36 +78,42 @@ def parse_records(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
 
     ``status`` is ``header``, ``good`` or ``bad``. A record is bad if an id or a time is neither
     missing nor readable, if a label is not exactly 0 or 1, or if it does not fit its header.
-    Nothing is trimmed.
+    Only bad records keep their raw text. Nothing is trimmed.
     """
-    fields = with_columns(records, fields=csv_text.fields_of("record"))
-    picked = with_columns(fields, **{f"{c}_field": f"get(fields, {c}_at)" for c in RECORD_COLUMNS})
-    raw = with_columns(picked, **{f"{c}_raw": csv_text.unquoted(f"{c}_field") for c in RECORD_COLUMNS})
-
-    values, complaints = {}, []
+    texts, values, complaints = {}, {}, []
     for column, kind in RECORD_COLUMNS.items():
-        text = f"{column}_raw"
-        is_null = one_of(text, null_tokens)
+        text = f"{column}_text"
+        texts[text] = f"get(fields, {column}_at)"
+        is_null = f"array_contains({array(map(literal, null_tokens))}, {text})"
         values[column] = f"IF({is_null}, NULL, {csv_text.parsed_as(kind, text)})"
         if kind != "string":
             expected = f"{text} IS NOT NULL" if kind == "int" else f"NOT {is_null}"
             complaint = struct(column_name=_header_name(column), raw_value=text)
-            complaints.append(f"IF({expected} AND {column} IS NULL, array({complaint}), array())")
+            complaints.append((f"{column} IS NULL AND {expected}", complaint))
 
+    fields = with_columns(records, fields=csv_text.fields_of("record"))
+    has_bad_value = " OR ".join(is_bad for is_bad, _ in complaints)
+    judged = with_columns(
+        with_columns(with_columns(fields, **texts), **values),
+        problem=f"""
+            CASE WHEN size(missing_columns) > 0
+                     THEN 'missing columns: ' || array_join(missing_columns, ', ')
+                 WHEN is_header THEN NULL
+                 WHEN size(fields) != width THEN 'wrong number of fields'
+                 WHEN {has_bad_value} THEN 'unreadable value' END""",
+    )
+    bad_values = array(f"IF({is_bad}, {complaint}, NULL)" for is_bad, complaint in complaints)
+    evidence = {
+        "header": "header", "record": "record", "bad_values": f"array_compact({bad_values})"
+    }
     return project(
-        with_columns(raw, **values),
+        judged,
         "file_id",
         "file_name",
-        "header",
-        "missing_columns",
-        "record",
         *RECORD_COLUMNS,
-        bad_values=f"IF(is_header, array(), concat({', '.join(complaints)}))",
-        problem="""
-            CASE WHEN size(missing_columns) > 0 THEN 'missing column'
-                 WHEN size(fields) != width THEN 'wrong number of fields'
-                 WHEN size(bad_values) > 0 THEN 'unreadable value' END""",
+        "problem",
         status="CASE WHEN is_header THEN 'header' WHEN problem IS NULL THEN 'good' ELSE 'bad' END",
+        **{name: f"IF(status = 'bad', {value}, NULL)" for name, value in evidence.items()},
     )
 
 
@@ -111,11 +126,13 @@ def parse_deliveries(deliveries: DataFrame, sources: Sequence[Input] = ALL_INPUT
 def good_records(parsed: DataFrame, source: Input) -> DataFrame:
     """One input's good records under its declared columns, each with its ``file_id``."""
     own = parsed.where(f"status = 'good' AND file_name = {literal(source.file_name)}")
-    return project(own, "file_id", **{name: _record_column(source, name) for name in source.columns})
+    return project(
+        own, "file_id", **{name: _record_column(source, name) for name in source.columns}
+    )
 
 
 def as_records(table: DataFrame, source: Input) -> DataFrame:
-    """``good_records`` under the ``RECORD_COLUMNS`` again, so that inputs can be listed together."""
+    """``good_records`` under the ``RECORD_COLUMNS`` again, so that inputs can be united."""
     own = {_record_column(source, name): name for name in source.columns}
     columns = {c: own.get(c, f"CAST(NULL AS {kind})") for c, kind in RECORD_COLUMNS.items()}
     return project(table, "file_id", file_name=literal(source.file_name), **columns)
@@ -141,7 +158,7 @@ def record_counts(parsed: DataFrame, *keys: str) -> DataFrame:
         files="count_if(status = 'header')",
         loaded_rows="count_if(status = 'good')",
         rejected_rows="count_if(status = 'bad')",
-        incomplete_files="count_if(status = 'header' AND size(missing_columns) > 0)",
+        incomplete_files="count_if(status = 'header' AND problem IS NOT NULL)",
     )
 
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -55,11 +53,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def from_uri(uri: str) -> str:
-    """The path under which Spark's readers find the file that Spark reports as ``uri``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
-
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A text that changes when a file under ``paths`` is added, removed, resized or rewritten.
 

@@ -23,12 +23,18 @@ class Ledger:
         self._spark = spark
         self._folder = folder
         self.version = self._newest_version()
-        self.entry = json.loads(files.read_text(spark, self._file(self.version))) if self.version else {}
+        self.entry = {}
+        if self.version:
+            self.entry = json.loads(files.read_text(spark, self._file(self.version)))
 
     def fresh_name(self) -> str:
         """A folder name for data of the next version, different for every attempt at it."""
         return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
+    def is_settled(self, name: str) -> bool:
+        """Whether a ``fresh_name`` is of a version that exists, so no job still writes it."""
+        return int(name[1:].partition("-")[0]) <= self.version
+
     def add(self, entry: dict) -> None:
         """Make ``entry`` the newest. Fails if another job has added one in the meantime."""
         files.create_text(self._spark, self._file(self.version + 1), json.dumps(entry))

@@ -75,3 +75,11 @@ def current_run(spark: SparkSession, output: str, fingerprint: str | None = None
     if "run" not in entry or fingerprint not in (None, entry["fingerprint"]):
         return None
     return Run(spark, f"{output}/{entry['run']}")
+
+
+def stale_runs(spark: SparkSession, output: str) -> list[str]:
+    """The folders of replaced and of failed runs, which no reader of ``output`` will use again."""
+    ledger = Ledger(spark, output)
+    names = filter(ledger.is_settled, files.children(spark, f"{output}/{RUNS_FOLDER}"))
+    folders = (f"{RUNS_FOLDER}/{name}" for name in names)
+    return [f"{output}/{folder}" for folder in folders if folder != ledger.entry.get("run")]

@@ -99,7 +99,22 @@ class Store:
     def commit(self, batch: str | None = None, number: int = 0) -> None:
         if batch is not None:
             self._applied[batch] = number
-        self._ledger.add({"schemas": self._schemas, "layers": self._layers, "applied": self._applied})
+        self._ledger.add(
+            {"schemas": self._schemas, "layers": self._layers, "applied": self._applied}
+        )
+
+    def stale_layers(self) -> list[str]:
+        """The folders that are read no more: folded, replaced or left by a failed batch."""
+        stale = []
+        for table, layers in self._layers.items():
+            for layer in files.children(self.spark, f"{self._folder}/{table}"):
+                if self._ledger.is_settled(layer.removeprefix("layer=")):
+                    path = f"{self._folder}/{table}/{layer}"
+                    parts = [""] if "" in layers else files.children(self.spark, path)
+                    stale += [
+                        f"{path}/{part}" for part in parts if layer not in layers.get(part, ())
+                    ]
+        return stale
 
     def _write_layer(self, table: Table, rows: DataFrame) -> Layers:
         layer = f"layer={self._ledger.fresh_name()}"

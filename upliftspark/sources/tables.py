@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from upliftspark.errors import InputError
 from upliftspark.runtime import concurrently
 from upliftspark.sources import files
-from upliftspark.sources.schemas import Input, Inputs, Population
+from upliftspark.sources.schemas import Input, Inputs, Population, ddl
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,7 +18,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The declared columns of a Parquet table, found by name and cast to their declared types.
+    """The declared columns of a Parquet table, found by name at every level of nesting.
 
     Handing the schema to the reader would turn a missing column into nulls, so it is checked here.
     """
@@ -25,7 +26,7 @@ def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
     missing = [name for name in columns if name not in table.columns]
     if missing:
         raise InputError(f"{path} lacks the columns {missing}")
-    return table.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+    return table.to(StructType.fromDDL(ddl(columns)))
 
 
 def read_input(spark: SparkSession, folder: str, source: Input) -> DataFrame:

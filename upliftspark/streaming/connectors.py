@@ -22,7 +22,8 @@ MAX_FILES_PER_BATCH = 1000
 def _stream_table(
     spark: SparkSession, path: str, columns: Mapping[str, str], max_files: int
 ) -> DataFrame:
-    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", max_files).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
+    return reader.schema(ddl(columns)).parquet(path)
 
 
 def stream_input(
@@ -61,4 +62,5 @@ def into_store(
     def apply(batch: DataFrame, number: int) -> None:
         apply_once(batch, folder, change, "stream", number)
 
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
+    return writer.foreachBatch(apply)

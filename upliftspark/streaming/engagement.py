@@ -16,7 +16,10 @@ from upliftspark.sources.store import Store, Table
 from upliftspark.streaming.connectors import into_store
 
 SESSION_DAYS = Table(
-    "session_days", partition_by="date", keys=("member_id", "date"), merge={"sessions": "sum(sessions)"}
+    "session_days",
+    partition_by="date",
+    keys=("member_id", "date"),
+    merge={"sessions": "sum(sessions)"},
 )
 
 

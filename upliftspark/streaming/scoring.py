@@ -20,7 +20,10 @@ MEMBER_EFFECTS = Table("member_effects")
 
 
 def prepare_log_features(
-    app_usage: DataFrame, claims: DataFrame, web_visits: DataFrame, rules: FeatureRules = DEFAULT_RULES
+    app_usage: DataFrame,
+    claims: DataFrame,
+    web_visits: DataFrame,
+    rules: FeatureRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The features of everyone in three static logs, materialized for ``score_arrivals``.
 
