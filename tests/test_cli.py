@@ -1,5 +1,6 @@
 """The command line and its settings file."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -14,8 +15,7 @@ from upliftspark.plans import incremental
 from upliftspark.plans.targeting import read_outreach_list
 from upliftspark.queries import features_sql, targeting_sql
 from upliftspark.sources.runs import current_run
-from upliftspark.sources.schemas import ALL_INPUTS
-from upliftspark.streaming.engagement import current_daily_sessions
+from upliftspark.sources.schemas import ALL_INPUTS, SCORING
 
 SETTINGS = """
 [rules]
@@ -85,13 +85,18 @@ def test_update_stores_the_outreach_list(spark, planted, folder):
     assert_matches_sql(stored, planted, targeting_sql.OUTREACH_TARGETING)
 
 
-def test_stream_catches_up_and_stops(spark, planted, tmp_path, folder):
-    arrivals = tmp_path / "app_usage.parquet"
-    arrivals.mkdir()
-    (arrivals / "all.parquet").write_bytes(Path(planted, "app_usage.parquet").read_bytes())
-    places = ["--input", str(tmp_path), "--output", folder]
-    main(["stream", "sessions", "--population", "labelled", *places])
-    assert_matches_sql(current_daily_sessions(spark, folder), planted, features_sql.DAILY_SESSIONS)
+def test_three_streams_give_the_list_that_the_whole_logs_give(spark, planted, tmp_path, folder):
+    landing, rollups, stored = (str(tmp_path / name) for name in ("landing", "rollups", "stored"))
+    for job, source in zip(("sessions", "diagnoses", "visits"), SCORING[1:], strict=True):
+        arrivals = Path(landing, f"{source.table}.parquet")
+        arrivals.mkdir(parents=True)
+        shutil.copy(Path(planted, arrivals.name), arrivals)
+        main(["stream", job, "--input", landing, "--output", f"{rollups}/{job}"])
+
+    main(["update", "outreach-list", "--input", planted, "--rollups", rollups, "--output", stored])
+    main(["export", "outreach-list", "--input", stored, "--output", folder])
+    exported = current_run(spark, folder).read_table("outreach-list")
+    assert_matches_sql(exported, planted, targeting_sql.OUTREACH_TARGETING)
 
 
 def test_a_missing_input_ends_with_a_plain_message(spark, tmp_path, folder):

@@ -64,6 +64,13 @@ def test_null_tokens_are_exact_and_a_quote_inside_a_field_is_text(spark):
     )
 
 
+def test_other_null_tokens_replace_the_usual_ones(spark):
+    text = "member_id,diagnosis_date,icd_code\n1,?,NA\n"
+    deliveries = deliveries_of(spark, [(1, SCORING.claims, text)])
+    parsed = csv_records.parse_deliveries(deliveries, null_tokens=["?"])
+    assert_same_rows(good(parsed, SCORING.claims), [(1, None, "NA")])
+
+
 def test_unreadable_values_are_rejected_and_reported(spark):
     readable = {"member_id": "-007", "signup_date": "2024-02-29", "churn": "1", "outreach": '"0"'}
     unreadable = {

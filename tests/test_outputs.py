@@ -13,7 +13,7 @@ from upliftspark.sources.runs import current_run, publish, stale_runs
 from upliftspark.sources.store import Store, Table, apply_once
 
 MONDAY, TUESDAY = date(2025, 7, 7), date(2025, 7, 8)
-COUNTS = Table("counts", "day", ("member_id", "day"), {"visits": "sum(visits)"}, max_layers=2)
+COUNTS = Table("counts", "day", ("member_id", "day"), {"visits": "sum(visits)"}, fold_ratio=3)
 
 
 def counts(spark, *records):
@@ -70,6 +70,18 @@ def test_upserts_merge_by_key_and_fold_only_crowded_partitions(spark, folder):
     assert not any(layer in file for layer in stale for file in store.read(COUNTS).inputFiles())
 
 
+def test_a_thousand_batches_leave_few_layers_and_rewrite_little():
+    layers, rewritten, most = {}, 0, 0
+    for batch in range(1000):
+        layers[f"batch-{batch}"] = 1
+        if due := Table("journal").due_for_folding(layers):
+            layers[f"fold-{batch}"] = sum(layers.pop(name) for name in due)
+            rewritten += layers[f"fold-{batch}"]
+        most = max(most, len(layers))
+    assert most < 25
+    assert rewritten < 3 * 1000
+
+
 def test_a_batch_that_fails_midway_changes_no_table_and_can_be_retried(spark, folder):
     journal = Table("journal")
 

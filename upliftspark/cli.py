@@ -11,11 +11,13 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from upliftspark.config import parse_settings
 from upliftspark.errors import InputError, ModelError
+from upliftspark.features.matrix import feature_matrix
+from upliftspark.models.base import ChurnModel
 from upliftspark.models.loading import load_model
 from upliftspark.operators.targeting import outreach_list, value_members
 from upliftspark.plans import incremental
@@ -24,21 +26,35 @@ from upliftspark.plans.resumable import ResumableTargeting
 from upliftspark.plans.targeting import run_targeting
 from upliftspark.plans.training import run_training
 from upliftspark.queries.catalog import QUERIES
-from upliftspark.queries.common import scoring_with_model, stored_model_path
+from upliftspark.queries.common import stored_model_path
 from upliftspark.runtime import build_session
 from upliftspark.sources.csv_folders import read_deliveries
 from upliftspark.sources.runs import current_run, publish, stale_runs
 from upliftspark.sources.schemas import LABELLED, SCORING
 from upliftspark.sources.store import Store
-from upliftspark.sources.tables import read_input, read_inputs
-from upliftspark.streaming import csv_ingest, engagement, quality, reading, scoring
+from upliftspark.sources.tables import read_input, read_inputs, read_population
+from upliftspark.streaming import csv_ingest, engagement, quality, reading, scoring, targeting
 from upliftspark.streaming.connectors import stream_deliveries, stream_input
 
 Options = argparse.Namespace
 
 POPULATIONS = {inputs.name: inputs for inputs in (LABELLED, SCORING)}
 UPDATES = ("daily-sessions", "claims-features", "roster", "outreach-list")
-STREAMS = ("sessions", "visits", "topic-visits", "care-gaps", "log-quality", "effects", "csv")
+STREAMS = "sessions diagnoses visits topic-visits care-gaps log-quality effects csv".split()
+EXPORTS = {
+    "daily-sessions": incremental.stored_daily_sessions,
+    "claims-features": incremental.stored_claims_features,
+    "roster": incremental.stored_roster,
+    "outreach-list": incremental.stored_outreach_list,
+    "sessions": engagement.current_daily_sessions,
+    "app-features": engagement.current_app_features,
+    "web-features": engagement.current_web_features,
+    "topic-visits": reading.current_topic_visits,
+    "care-gaps": reading.current_care_gaps,
+    "log-quality": quality.current_log_quality,
+    "effects": scoring.current_effects,
+    "csv-summary": csv_ingest.ingest_summary,
+}
 
 
 def run(spark: SparkSession, job: Options) -> None:
@@ -65,13 +81,16 @@ def target(spark: SparkSession, job: Options) -> None:
 
 def query(spark: SparkSession, job: Options) -> None:
     """Run a ready-made query, and show its first rows or publish all of them."""
-    function = QUERIES[job.name]
-    offered = {
-        "rules": job.rules,
-        "settings": job.settings,
-        "model_path": job.model_path,
-        "output": job.output and f"{job.output}/stored",
-    }
+    _show_or_publish(spark, job, QUERIES[job.name])
+
+
+def export(spark: SparkSession, job: Options) -> None:
+    """Show, or publish as plain Parquet, what update or stream keeps in the input folder."""
+    _show_or_publish(spark, job, EXPORTS[job.name])
+
+
+def _show_or_publish(spark: SparkSession, job: Options, function: Callable[..., DataFrame]) -> None:
+    offered = vars(job) | {"output": job.output and f"{job.output}/stored"}
     accepted = offered.keys() & inspect.signature(function).parameters.keys()
     result = function(spark, job.input, **{name: offered[name] for name in accepted})
     if job.output is None:
@@ -94,8 +113,12 @@ def update(spark: SparkSession, job: Options) -> None:
         case "roster":
             incremental.upsert_roster(read_deliveries(spark, job.input), job.output)
         case "outreach-list":
-            matrix, model = scoring_with_model(spark, job.input, job.rules, job.model_path)
-            valued = value_members(matrix, model, job.policy.weights)
+            if job.rollups:
+                roster = read_input(spark, job.input, inputs.roster)
+                matrix = targeting.current_feature_matrix(roster, job.rollups, job.rules)
+            else:
+                matrix = feature_matrix(read_population(spark, job.input, inputs), job.rules)
+            valued = value_members(matrix, _model(spark, job), job.policy.weights)
             new_list = outreach_list(valued, job.policy.cost_per_member)
             incremental.refresh_outreach_list(new_list, job.output)
 
@@ -106,12 +129,18 @@ def stream(spark: SparkSession, job: Options) -> None:
     _stream_writer(spark, job).trigger(**trigger).start().awaitTermination()
 
 
+def _model(spark: SparkSession, job: Options) -> ChurnModel:
+    return load_model(spark, stored_model_path(job.input, job.model_path), job.rules)
+
+
 def _stream_writer(spark: SparkSession, job: Options) -> DataStreamWriter:
     inputs, folder, rules = POPULATIONS[job.population], job.output, job.rules
     live = partial(stream_input, spark, job.input)
     match job.table:
         case "sessions":
             return engagement.track_sessions(live(inputs.app_usage), folder)
+        case "diagnoses":
+            return targeting.track_diagnoses(live(inputs.claims), folder)
         case "visits":
             return engagement.track_visits(live(inputs.web_visits), folder, rules)
         case "topic-visits":
@@ -124,9 +153,8 @@ def _stream_writer(spark: SparkSession, job: Options) -> DataStreamWriter:
             return quality.track_log_quality(live(inputs.web_visits), folder)
         case "effects":
             roster, *logs = inputs
-            model = load_model(spark, stored_model_path(job.input, job.model_path), rules)
             features = scoring.prepare_log_features(*read_inputs(spark, job.input, logs), rules)
-            return scoring.score_arrivals(live(roster), features, model, folder, rules)
+            return scoring.score_arrivals(live(roster), features, _model(spark, job), folder, rules)
         case _:
             return csv_ingest.ingest_deliveries(stream_deliveries(spark, job.input), folder)
 
@@ -153,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         summary = function.__doc__
         options = commands.add_parser(function.__name__, help=summary, description=summary)
         options.set_defaults(command=function)
-        options.add_argument("--output", required=function is not query, help="the output folder")
+        can_show = function in (query, export)
+        options.add_argument("--output", required=not can_show, help="the output folder")
         return options
 
     def job(function: Callable[[SparkSession, Options], None]) -> argparse.ArgumentParser:
@@ -164,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     jobs = {function: job(function) for function in (run, train, target, query, update, stream)}
+    job(export).add_argument("name", choices=EXPORTS)
     command(current)
     command(stale)
 
@@ -181,6 +211,9 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs[target].add_argument("--resume", action="store_true", help="store and reuse stages")
     jobs[update].add_argument("--batch", help="the batch's name; default: its folder")
+    jobs[update].add_argument(
+        "--rollups", help="build the list from the streams sessions, diagnoses and visits kept here"
+    )
     jobs[stream].add_argument("--every", help="such as '5 minutes'; default: catch up and stop")
     jobs[query].add_argument("name", choices=QUERIES, metavar="NAME", help="one of those below")
     jobs[query].formatter_class = argparse.RawDescriptionHelpFormatter

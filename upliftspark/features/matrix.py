@@ -145,6 +145,15 @@ def feature_matrix(
     return assemble(roster, log_blocks(*logs, rules), rules, keep)
 
 
+def spread_by_member(matrix: DataFrame) -> DataFrame:
+    """Share the members out among tasks before work that costs much per member.
+
+    A large matrix is partitioned this way already, and Spark then adds no shuffle. A middling one
+    comes out of broadcast joins in only as many tasks as its roster has file splits.
+    """
+    return matrix.repartition("member_id")
+
+
 def labelled_matrix(population: Population, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """The feature matrix followed by treatment and label."""
     return feature_matrix(population, rules, keep=("outreach", "churn"))

@@ -32,6 +32,17 @@ CURVATURE_PER_WEIGHT = 0.25
 MAX_CHILD_SHARE = 0.49
 
 
+class _Fitted(GBTClassificationModel):
+    """Leaves ``trees`` until asked. PySpark wraps all of them at once, at 70 JVM calls per tree."""
+
+    trees = property(GBTClassificationModel.trees.func)
+
+
+class _Learner(GBTClassifier):
+    def _create_model(self, java_model) -> _Fitted:
+        return _Fitted(java_model)
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A fitted MLlib model and the names of its inputs, in vector order."""
@@ -114,7 +125,7 @@ def fit_boosted_trees(
     )
     total_weight = classes.churners * positive_weight + classes.non_churners
     child_share = settings.min_child_weight / CURVATURE_PER_WEIGHT / total_weight
-    learner = GBTClassifier(
+    learner = _Learner(
         featuresCol="_inputs",
         labelCol="churn",
         weightCol="weight",

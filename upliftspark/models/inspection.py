@@ -11,9 +11,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from upliftspark.config import DEFAULT_RULES, DEFAULT_TRAINING, FeatureRules
-from upliftspark.features.matrix import feature_groups, with_interactions
+from upliftspark.features.matrix import feature_groups, spread_by_member, with_interactions
 from upliftspark.functions.numeric import flag, log_loss
-from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
+from upliftspark.functions.sql import aggregate, array, literal, project, struct, with_columns
 from upliftspark.models.base import ChurnModel
 from upliftspark.models.ensemble import TreeEnsemble
 from upliftspark.operators.effects import with_churn_score
@@ -28,13 +28,12 @@ LOSS_DECIMALS = 12
 
 def loss_by_tree_count(matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
     """The mean log loss after each tree, and which number of trees gives the least."""
-    by_member = matrix.repartition("member_id")
-    terms = project(by_member, "member_id", "churn", terms=array(model.tree_terms()))
-    so_far = "PARTITION BY member_id ORDER BY position ROWS UNBOUNDED PRECEDING"
-    stages = with_columns(
-        terms.selectExpr("member_id", "churn", "posexplode_outer(terms) AS (position, term)"),
-        log_odds=f"sum(term) OVER ({so_far})",
-    )
+    sums = project(spread_by_member(matrix), "churn", sums=array(model.tree_terms()))
+    # Each pass doubles the number of trees that an element covers, until it covers all before it.
+    for doubling in range((len(model.trees) - 1).bit_length()):
+        earlier = f"coalesce(get(sums, position - {2**doubling}), 0D)"
+        sums = with_columns(sums, sums=f"transform(sums, (own, position) -> {earlier} + own)")
+    stages = sums.selectExpr("churn", "posexplode_outer(sums) AS (position, log_odds)")
     mean_loss = f"avg({log_loss('log_odds', 'churn')})"
     losses = dict(aggregate(stages, "position", loss=mean_loss).collect())
     best = min(sorted(losses), key=lambda at: round(losses[at], LOSS_DECIMALS), default=0)
@@ -57,7 +56,9 @@ def permutation_importance(
     tested = model.thresholds()
     cuts = {name: tested.get(name, []) for name in model.inputs}
     loss = log_loss("log_odds", "churn")
-    scored = project(matrix, "member_id", "churn", *cuts, log_odds=model.log_odds())
+    scored = project(
+        spread_by_member(matrix), "member_id", "churn", *cuts, log_odds=model.log_odds()
+    )
     members = materialize(with_columns(scored, base_loss=loss))
     shares_below = array(
         array(f"avg({flag(f'{name} < {literal(cut)}')})" for cut in own_cuts)
@@ -90,31 +91,29 @@ def _swap_each_input(
         table = array(array(map(literal, values)) for values in lists)
         return f"CAST({table} AS ARRAY<ARRAY<DOUBLE>>)[swapped]"
 
-    def interval(value: str, bounds: str) -> str:
-        positions = range(max(1, *map(len, cuts.values())))
-        return " + ".join(flag(f"{value} >= get({bounds}, {at})") for at in positions)
-
-    values = array(f"DOUBLE({name})" for name in cuts)
-    draws = with_columns(
-        members.selectExpr("*", f"posexplode({values}) AS (swapped, own_value)"),
-        cuts=per_input(cuts.values()),
-        shares_below=per_input(shares_below),
-        uniform=f"pmod(xxhash64({seed}, swapped, member_id), {2**53}) / {2**53}",
-        own_interval=interval("own_value", "cuts"),
-        drawn_interval=interval("uniform", "shares_below"),
-        drawn_value="coalesce(get(cuts, drawn_interval - 1), DOUBLE('-inf'))",
+    own_cuts, own_shares = per_input(cuts.values()), per_input(shares_below)
+    uniform = f"pmod(xxhash64({seed}, swapped, member_id), {2**53}) / {2**53}"
+    draw = struct(
+        swapped="swapped",
+        own_interval=f"size(filter({own_cuts}, cut -> cut <= value))",
+        drawn_interval=f"size(filter({own_shares}, share -> share <= {uniform}))",
     )
-    return with_columns(
-        draws.where("drawn_interval != own_interval"),
-        **{name: f"IF(swapped = {at}, drawn_value, {name})" for at, name in enumerate(cuts)},
+    draws = f"transform({array(f'DOUBLE({name})' for name in cuts)}, (value, swapped) -> {draw})"
+    changes = f"filter({draws}, draw -> draw.drawn_interval != draw.own_interval)"
+    copies = with_columns(
+        members.selectExpr("*", f"inline({changes})"),
+        drawn_value=f"coalesce(get({own_cuts}, drawn_interval - 1), DOUBLE('-inf'))",
     )
+    swaps = {name: f"IF(swapped = {at}, drawn_value, {name})" for at, name in enumerate(cuts)}
+    return with_columns(copies, **swaps)
 
 
 def missing_log_impact(
     matrix: DataFrame, model: ChurnModel, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """AUC, mean score and changed predictions with all logs, and with each one arriving empty."""
-    complete = project(with_churn_score(matrix, model), *matrix.columns, usual="predicted_churn")
+    complete = with_churn_score(spread_by_member(matrix), model)
+    complete = project(complete, *matrix.columns, usual="predicted_churn")
     scenarios = with_columns(
         complete, missing_log=f"explode({array(map(literal, ['none', *LOGS]))})"
     )

@@ -16,6 +16,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upliftspark.features.matrix import spread_by_member
 from upliftspark.functions.numeric import sum_where
 from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
 from upliftspark.operators.metrics import CLASS_COUNTS, area_under_roc
@@ -125,7 +126,7 @@ def rank_correlations(
     at 0 in many features. Ranks are therefore worked out per distinct value and looked up, and
     only the Pearson step is left to MLlib.
     """
-    matrix = materialize(project(matrix, "member_id", *features))
+    matrix = materialize(project(spread_by_member(matrix), "member_id", *features))
     pairs = list(combinations(range(len(features)), 2))
     found = dict.fromkeys(pairs)
     if len(matrix.take(2)) == 2:

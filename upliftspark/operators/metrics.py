@@ -51,6 +51,7 @@ def area_under_roc(churners: str = "churners", non_churners: str = "non_churners
 
 
 def roc_auc(sweep: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The size of both classes and the exact AUC, for each group of a ``threshold_sweep``."""
     return aggregate(
         sweep,
         *groups,
@@ -60,6 +61,11 @@ def roc_auc(sweep: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def auc_by_group(scored: DataFrame, *groups: str) -> DataFrame:
+    """``roc_auc`` for callers who need nothing else from the sweep."""
+    return roc_auc(threshold_sweep(scored, groups), groups)
+
+
 def roc_auc_by_arm(scored: DataFrame) -> DataFrame:
     """AUC overall and within each outreach arm, all from one sweep. An empty arm keeps its row."""
     counters = {

@@ -1,4 +1,4 @@
-"""Lookups on keys of which a few hold a large share of the rows."""
+"""Lopsided joins: a few keys that hold many of the rows, or a small batch and a large table."""
 
 from __future__ import annotations
 
@@ -33,18 +33,25 @@ def join_frequent_and_rare(
     return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "anti").join(rare, keys))
 
 
+def only_members_of(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a large per-member table that concern a batch.
+
+    An outer join from the batch would shuffle the whole table, however small the batch. After
+    this, the table is only scanned as long as Spark finds the batch small enough to broadcast.
+    """
+    return table.join(batch, "member_id", "semi")
+
+
 def with_roster_flag(log: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add ``on_roster`` to every log row. ``log`` is read three times, so it should be cached.
+    """Add ``on_roster`` to every log row. ``log`` is read repeatedly, so it should be cached.
 
     Rows of shared accounts and rows without an id would each end up in one task of a plain join.
     They are matched against the few roster rows that can concern them instead.
     """
     is_frequent = one_of("member_id", frequent_members(log, HOT_MEMBER_SHARE))
     listed = project(roster, "member_id", on_roster="TRUE")
-    hot = log.where(f"member_id IS NULL OR {is_frequent}").join(
-        F.broadcast(listed.where(is_frequent)), "member_id", "left"
-    )
-    rest = log.where(f"member_id IS NOT NULL AND NOT {is_frequent}").join(
-        listed, "member_id", "left"
-    )
+    hot = log.where(f"member_id IS NULL OR {is_frequent}")
+    rest = log.where(f"member_id IS NOT NULL AND NOT {is_frequent}")
+    hot = hot.join(F.broadcast(listed.where(is_frequent)), "member_id", "left")
+    rest = rest.join(only_members_of(listed, rest), "member_id", "left")
     return with_columns(hot.unionByName(rest), on_roster="on_roster IS NOT NULL")

@@ -12,6 +12,7 @@ from upliftspark.features.app import daily_sessions
 from upliftspark.features.claims import claims_features, diagnoses
 from upliftspark.features.matrix import feature_groups
 from upliftspark.functions.sql import literal, project, with_columns
+from upliftspark.operators.skew import only_members_of
 from upliftspark.runtime import cached, materialize, run_together
 from upliftspark.sources import csv_records
 from upliftspark.sources.schemas import SCORING
@@ -25,7 +26,7 @@ DAILY_SESSIONS = Table(
     partition_by="date",
     keys=("member_id", "date"),
     merge={"sessions": "sum(sessions)", **_VERSIONS},
-    max_layers=1,
+    fold_ratio=1,
 )
 DIAGNOSES = Table(
     "diagnoses",
@@ -93,11 +94,9 @@ def upsert_claims_features(
     """
 
     def upsert(store: Store, rows: DataFrame) -> None:
-        with cached(diagnoses(rows)) as arrived:
-            store.upsert(DIAGNOSES, arrived)
-            history = store.read(DIAGNOSES).join(arrived, "member_id", "semi")
-            features = _stamped(claims_features(history, rules), store)
-            store.upsert(_claims_features_table(rules), features)
+        arrived = store.upsert(DIAGNOSES, diagnoses(rows))
+        features = claims_features(only_members_of(store.read(DIAGNOSES), arrived), rules)
+        store.upsert(_claims_features_table(rules), _stamped(features, store))
 
     return apply_once(claims, folder, upsert, batch)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
@@ -38,13 +39,15 @@ def input_paths(
     return [files.require(spark, path) for path in paths]
 
 
-def load_csv(folder: str, inputs: Inputs, run: Run) -> list[DataFrame]:
+def load_csv(
+    folder: str, inputs: Inputs, run: Run, null_tokens: Sequence[str] = csv_records.NULL_TOKENS
+) -> list[DataFrame]:
     """Write the four inputs' good records as typed tables of ``run``, and return those tables.
 
     Bad records go to a quarantine table, and both kinds are counted in a report. The text is
     parsed once. Fails, before writing any table, if an input has no file or a file lacks a column.
     """
-    with cached(read_csv_records(run.spark, folder, inputs)) as parsed:
+    with cached(read_csv_records(run.spark, folder, inputs, null_tokens)) as parsed:
         counts = run.report(
             f"{inputs.name}_csv_records", csv_records.record_counts(parsed, "file_name")
         )

@@ -76,6 +76,6 @@ def backfill_features(
         for day in sorted(set(days))
     )
     store = Store(population.roster.sparkSession, folder)
-    store.replace(SNAPSHOTS, union_all(snapshots), partitions=days)
+    store.replace(SNAPSHOTS, union_all(snapshots), values=days)
     store.commit()
     return store.read(SNAPSHOTS)

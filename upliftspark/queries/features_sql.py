@@ -36,6 +36,7 @@ def _zero_filled(columns: list[str]) -> str:
 
 
 def tagged_visits(log: str) -> str:
+    # The health sites, and each topic's keywords and URL categories.
     health_sites = "'own.example', 'care.example', 'clinic.example', 'vitals.example'"
     diabetes = _topic("diabetes|hba1c|blood glucose|glycemic|blood sugar", "'diabetes'")
     hypertension = _topic("hypertension|blood pressure", "'hypertension'")

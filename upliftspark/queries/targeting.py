@@ -13,7 +13,7 @@ from upliftspark.functions.sql import project
 from upliftspark.models.loading import load_model
 from upliftspark.operators import list_review, targeting
 from upliftspark.operators.effects import EFFECT_COLUMNS
-from upliftspark.plans.incremental import refresh_outreach_list
+from upliftspark.plans.incremental import OUTREACH_LIST, refresh_outreach_list
 from upliftspark.plans.snapshots import History
 from upliftspark.plans.targeting import run_targeting
 from upliftspark.queries.common import (
@@ -24,6 +24,7 @@ from upliftspark.queries.common import (
 )
 from upliftspark.runtime import run_together
 from upliftspark.sources.schemas import SCORING
+from upliftspark.sources.store import Store
 from upliftspark.sources.tables import read_inputs, read_population
 
 
@@ -59,7 +60,7 @@ def outreach_list_refresh(
     output: str | None = None,
     days_earlier: int = 3,
 ) -> DataFrame:
-    """Store the list as it stood some days ago, refresh it, and return what changed."""
+    """Who joins, stays on or leaves the stored list, which starts as that of some days ago."""
     history, model = run_together(
         spark,
         lambda: History(read_population(spark, data_dir, SCORING), rules),
@@ -71,11 +72,11 @@ def outreach_list_refresh(
     def select(matrix: DataFrame) -> DataFrame:
         return targeting.outreach_list(targeting.value_members(matrix, model))
 
-    _, new_list = run_together(
-        spark,
-        lambda: refresh_outreach_list(select(history.features_as_of(earlier)), folder),
-        lambda: select(history.features()),
-    )
+    def store_first_list() -> None:
+        if not Store(spark, folder).has_table(OUTREACH_LIST):
+            refresh_outreach_list(select(history.features_as_of(earlier)), folder)
+
+    _, new_list = run_together(spark, store_first_list, lambda: select(history.features()))
     return refresh_outreach_list(new_list, folder)
 
 

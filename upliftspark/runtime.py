@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default of 100, and would compile some repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

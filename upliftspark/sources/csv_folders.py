@@ -18,6 +18,7 @@ from upliftspark.operators.ordering import with_running_sums
 from upliftspark.runtime import collect_bounded, concurrently, small_frame, union_all
 from upliftspark.sources import files
 from upliftspark.sources.csv_records import (
+    NULL_TOKENS,
     parse_deliveries,
     parse_records,
     split_deliveries,
@@ -55,11 +56,16 @@ def csv_paths(spark: SparkSession, folder: str, sources: Sequence[Input]) -> lis
     return [table] if files.exists(spark, table) else [f"{folder}/{s.file_name}" for s in sources]
 
 
-def read_csv_records(spark: SparkSession, folder: str, sources: Sequence[Input]) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession,
+    folder: str,
+    sources: Sequence[Input],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
     """The parsed records of ``sources``, from the folder's deliveries table or else its files."""
     if files.exists(spark, table_path(folder, DELIVERIES_TABLE)):
-        return parse_deliveries(read_deliveries(spark, folder), sources)
-    return read_csv_files(spark, folder, sources)
+        return parse_deliveries(read_deliveries(spark, folder), sources, null_tokens)
+    return read_csv_files(spark, folder, sources, null_tokens=null_tokens)
 
 
 def read_csv_files(
@@ -67,6 +73,7 @@ def read_csv_files(
     folder: str,
     sources: Sequence[Input],
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """The parsed records of the CSV files of ``sources``, each file read by its own header."""
 
@@ -78,7 +85,7 @@ def read_csv_files(
         small = split_deliveries(as_deliveries(whole.where(is_small), source))
         return union_all([small, *_split_large(lines.where(f"NOT {is_small}"), source)])
 
-    return parse_records(union_all(concurrently(spark, split, sources)))
+    return parse_records(union_all(concurrently(spark, split, sources)), null_tokens)
 
 
 def _split_large(lines: DataFrame, source: Input) -> Iterator[DataFrame]:
@@ -128,9 +135,8 @@ def _rejoin(lines: DataFrame) -> DataFrame:
 
     A record of several lines runs from an odd-numbered crossing of its file to the next crossing.
     """
-    counted = with_running_sums(
-        _with_position(lines), ["block", "position"], ["crossings"], ["path"]
-    )
+    in_file_order = ["block", "position"]
+    counted = with_running_sums(_with_position(lines), in_file_order, ["crossings"], ["path"])
     is_fragment = "crossings > 0 OR running_crossings % 2 = 1"
     joined = aggregate(
         counted.where(is_fragment),

@@ -117,10 +117,14 @@ def parse_records(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
     )
 
 
-def parse_deliveries(deliveries: DataFrame, sources: Sequence[Input] = ALL_INPUTS) -> DataFrame:
+def parse_deliveries(
+    deliveries: DataFrame,
+    sources: Sequence[Input] = ALL_INPUTS,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
     """The parsed records of the deliveries that belong to one of ``sources``."""
     wanted = deliveries.where(one_of("file_name", (source.file_name for source in sources)))
-    return parse_records(split_deliveries(wanted))
+    return parse_records(split_deliveries(wanted), null_tokens)
 
 
 def good_records(parsed: DataFrame, source: Input) -> DataFrame:

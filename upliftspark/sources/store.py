@@ -1,9 +1,9 @@
 """Parquet tables that batches append to and upsert into, each batch exactly once.
 
 A change is written as a new *layer* of a table, so its cost follows the batch and not the table.
-Reading a keyed table merges the rows of a key across layers with an ordinary aggregate. Once a
-partition has too many layers, the next change to it folds them into one. Partitions that a batch
-does not touch are neither read nor written.
+Reading a keyed table merges the rows of a key across layers with an ordinary aggregate. Now and
+then the newest layers of a partition are folded into one, which keeps them few. Partitions that a
+batch does not touch are neither read nor written.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from upliftspark.runtime import small_frame
 from upliftspark.sources import files
 from upliftspark.sources.ledger import Ledger
 
-# The layers of each partition folder, oldest first. A table without partitions has the key "".
-Layers = dict[str, list[str]]
+# A partition's layer folders, oldest first, each with the number of batches that it holds.
+Layers = dict[str, int]
+
+# The one partition of a table that is not divided.
+WHOLE_TABLE = ""
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,10 @@ class Table:
     """A stored table.
 
     ``merge`` gives, for each column but the ``keys``, the aggregate that combines rows of one key.
-    Its result must not depend on their order or grouping. With ``max_layers=1`` every upsert
+    Its result must not depend on their order or grouping.
+
+    A layer is folded with all newer ones once they hold ``fold_ratio`` times its batches together.
+    After n batches, a row has thus been rewritten about log n times. With a ratio of 1, each batch
     rewrites the partitions that it touches, and reading needs no merge.
     """
 
@@ -37,11 +43,24 @@ class Table:
     partition_by: str | None = None
     keys: tuple[str, ...] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
-    max_layers: int = 16
+    fold_ratio: int = 8
 
     def merged(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, *self.keys, **self.merge)
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Keep a large partition in many tasks, but save small ones from a file per task."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def due_for_folding(self, layers: Layers) -> Layers:
+        """The newest layers of a partition if they should now become one, and else none."""
+        tail = dict(layers)
+        for oldest, batches in list(layers.items())[:-1]:
+            if sum(tail.values()) >= self.fold_ratio * batches:
+                return tail
+            del tail[oldest]
+        return {}
+
 
 class Store:
     """The tables in one folder. Changes to all of them become visible together, on ``commit``."""
@@ -51,7 +70,7 @@ class Store:
         self._folder = folder
         self._ledger = Ledger(spark, folder)
         self._schemas: dict[str, dict] = self._ledger.entry.get("schemas", {})
-        self._layers: dict[str, Layers] = self._ledger.entry.get("layers", {})
+        self._tables: dict[str, dict[str, Layers]] = self._ledger.entry.get("tables", {})
         self._applied: dict[str, int] = self._ledger.entry.get("applied", {})
 
     @property
@@ -66,75 +85,91 @@ class Store:
         """Whether the named batch, or batch ``number`` of the named stream, is committed."""
         return self._applied.get(batch, -1) >= number
 
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The table's rows, or only those with the given partition values."""
+    def read(self, table: Table, values: Iterable[object] | None = None) -> DataFrame:
+        """The table's rows, or only those of the partitions with the given ``values``."""
         if not self.has_table(table):
             raise InputError(f"{self._folder} has no table {table.name}")
-        layers = self._layers[table.name]
-        if partitions is not None:
-            wanted = {f"{table.partition_by}={value}" for value in partitions}
-            layers = {partition: layers[partition] for partition in wanted & layers.keys()}
-        return self._read_layers(table, layers)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        layers = self._layers.setdefault(table.name, {})
-        for partition, written in self._write_layer(table, rows).items():
-            layers[partition] = layers.get(partition, []) + written
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert the rows of new keys, and merge the others into their stored rows."""
-        self.append(table, table.merged(rows))
-        layers = self._layers[table.name]
-        crowded = {part: names for part, names in layers.items() if len(names) > table.max_layers}
-        if crowded:
-            layers.update(self._write_layer(table, self._read_layers(table, crowded)))
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-        """Put ``rows`` in place of the partitions they fall in, and of any other ones named."""
-        layers = self._layers.setdefault(table.name, {})
-        for value in partitions:
-            layers.pop(f"{table.partition_by}={value}", None)
-        layers.update(self._write_layer(table, rows))
+        partitions = self._tables[table.name]
+        if values is not None:
+            wanted = {f"{table.partition_by}={value}" for value in values}
+            partitions = {name: partitions[name] for name in wanted & partitions.keys()}
+        return self._read_layers(table, partitions)
+
+    def as_committed(self) -> Store:
+        """The store without the changes that still await ``commit``."""
+        return Store(self.spark, self._folder)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table. Returns them as written, so that they need not be computed again."""
+        partitions = self._tables.setdefault(table.name, {})
+        layer, touched = self._write_layer(table, table.balanced(rows))
+        for name in touched:
+            partitions.setdefault(name, {})[layer] = 1
+        self._fold(table, touched)
+        return self._read_layers(table, {name: {layer: 1} for name in touched})
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """As ``append``, but a row whose key is stored already is merged into the stored row."""
+        return self.append(table, table.merged(rows))
+
+    def replace(self, table: Table, rows: DataFrame, values: Iterable[object] = ()) -> None:
+        """Put ``rows`` in place of the partitions they fall in, and of those with ``values``."""
+        partitions = self._tables.setdefault(table.name, {})
+        layer, touched = self._write_layer(table, rows)
+        for value in values:
+            partitions.pop(f"{table.partition_by}={value}", None)
+        partitions.update({name: {layer: 1} for name in touched})
 
     def commit(self, batch: str | None = None, number: int = 0) -> None:
         if batch is not None:
             self._applied[batch] = number
-        self._ledger.add(
-            {"schemas": self._schemas, "layers": self._layers, "applied": self._applied}
-        )
+        entry = {"schemas": self._schemas, "tables": self._tables, "applied": self._applied}
+        self._ledger.add(entry)
 
     def stale_layers(self) -> list[str]:
         """The folders that are read no more: folded, replaced or left by a failed batch."""
         stale = []
-        for table, layers in self._layers.items():
+        for table, partitions in self._tables.items():
             for layer in files.children(self.spark, f"{self._folder}/{table}"):
-                if self._ledger.is_settled(layer.removeprefix("layer=")):
-                    path = f"{self._folder}/{table}/{layer}"
-                    parts = [""] if "" in layers else files.children(self.spark, path)
-                    stale += [
-                        f"{path}/{part}" for part in parts if layer not in layers.get(part, ())
-                    ]
+                if not self._ledger.is_settled(layer.removeprefix("layer=")):
+                    continue
+                path = f"{self._folder}/{table}/{layer}"
+                is_divided = WHOLE_TABLE not in partitions
+                for name in files.children(self.spark, path) if is_divided else [WHOLE_TABLE]:
+                    if layer not in partitions.get(name, ()):
+                        stale.append(f"{path}/{name}")
         return stale
 
-    def _write_layer(self, table: Table, rows: DataFrame) -> Layers:
+    def _fold(self, table: Table, touched: Iterable[str]) -> None:
+        partitions = self._tables[table.name]
+        due = {name: old for name in touched if (old := table.due_for_folding(partitions[name]))}
+        if not due:
+            return
+        folded, _ = self._write_layer(table, table.balanced(self._read_layers(table, due)))
+        for name, old in due.items():
+            kept = {layer: count for layer, count in partitions[name].items() if layer not in old}
+            partitions[name] = kept | {folded: sum(old.values())}
+
+    def _write_layer(self, table: Table, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write a new layer. Returns its folder name and those of the partitions in it."""
         layer = f"layer={self._ledger.fresh_name()}"
         path = f"{self._folder}/{table.name}/{layer}"
         self._schemas[table.name] = rows.schema.jsonValue()
         if table.partition_by is None:
             rows.write.parquet(path)
-            return {"": [layer]}
+            return layer, [WHOLE_TABLE]
         rows.write.partitionBy(table.partition_by).parquet(path)
-        return {partition: [layer] for partition in files.children(self.spark, path)}
+        return layer, files.children(self.spark, path)
 
-    def _read_layers(self, table: Table, layers: Layers) -> DataFrame:
+    def _read_layers(self, table: Table, partitions: Mapping[str, Layers]) -> DataFrame:
         schema = StructType.fromJson(self._schemas[table.name])
         base = f"{self._folder}/{table.name}"
-        paths = [f"{base}/{name}/{part}" for part, names in layers.items() for name in names]
+        paths = [f"{base}/{layer}/{name}" for name in partitions for layer in partitions[name]]
         if not paths:
             return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         rows = rows.selectExpr(*schema.names)
-        return table.merged(rows) if table.keys and len(paths) > len(layers) else rows
+        return table.merged(rows) if table.keys and len(paths) > len(partitions) else rows
 
 
 def apply_once(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from upliftspark.functions.dates import day_of
 from upliftspark.functions.sql import aggregate, project, with_columns
 from upliftspark.operators.quality import row_identity
-from upliftspark.runtime import cached, collect_bounded
+from upliftspark.runtime import collect_bounded
 from upliftspark.sources.store import Store, Table
 from upliftspark.streaming.connectors import into_store
 
@@ -19,17 +19,12 @@ _NULL_COUNTS = {
     "null_descriptions": "count_if(description IS NULL)",
 }
 
-SEEN_ROWS = Table(
-    "seen_rows",
-    partition_by="log_day",
-    keys=("log_day", "member_id", "ts", "text_key"),
-    merge={"row_count": "sum(row_count)"},
-)
+SEEN_ROWS = Table("seen_rows", partition_by="log_day")
 DAILY_QUALITY = Table(
     "daily_quality",
     keys=("log_day",),
     merge={name: f"sum({name})" for name in ("row_count", *_NULL_COUNTS, "duplicate_rows")},
-    max_layers=1,
+    fold_ratio=1,
 )
 
 
@@ -49,17 +44,18 @@ def current_log_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def _add_batch(store: Store, batch: DataFrame) -> None:
     day = f"coalesce(STRING({day_of('ts')}), 'unknown') AS log_day"
-    distinct = aggregate(batch, day, *row_identity(batch), row_count="count(*)", **_NULL_COUNTS)
-    with cached(distinct) as rows:
-        copies = with_columns(_mark_seen(store, rows), duplicate_rows="row_count - IF(seen, 0, 1)")
-        store.upsert(DAILY_QUALITY, copies)
-        store.upsert(SEEN_ROWS, rows)
-
-
-def _mark_seen(store: Store, rows: DataFrame) -> DataFrame:
-    if not store.has_table(SEEN_ROWS):
-        return with_columns(rows, seen="FALSE")
-    days = collect_bounded(rows.select("log_day").distinct(), "The list of days in a batch")
-    key = f"struct({', '.join(SEEN_ROWS.keys)})"
-    earlier = project(store.read(SEEN_ROWS, [row.log_day for row in days]), key=key, seen="TRUE")
-    return with_columns(rows, key=key).join(earlier, "key", "left")
+    key = f"struct({', '.join(row_identity(batch))}) AS row_key"
+    distinct = aggregate(batch, day, key, row_count="count(*)", **_NULL_COUNTS)
+    arrived, earlier = store.append(SEEN_ROWS, distinct), store.as_committed()
+    counts = with_columns(arrived, duplicate_rows="row_count - 1")
+    if earlier.has_table(SEEN_ROWS):
+        repeats = project(_seen_before(earlier, arrived), "log_day", duplicate_rows="1L")
+        counts = counts.unionByName(repeats, allowMissingColumns=True)
+    store.upsert(DAILY_QUALITY, counts)
+
+
+def _seen_before(earlier: Store, arrived: DataFrame) -> DataFrame:
+    """The batch's distinct rows that an earlier batch had too."""
+    days = collect_bounded(arrived.select("log_day").distinct(), "The list of days in a batch")
+    seen = earlier.read(SEEN_ROWS, [row.log_day for row in days]).select("log_day", "row_key")
+    return seen.join(arrived, seen.columns, "semi").distinct()

@@ -12,6 +12,7 @@ from upliftspark.features.matrix import assemble, log_blocks
 from upliftspark.functions.sql import project
 from upliftspark.models.base import ChurnModel
 from upliftspark.operators.effects import EFFECT_COLUMNS, with_effects
+from upliftspark.operators.skew import only_members_of
 from upliftspark.runtime import materialize
 from upliftspark.sources.store import Store, Table
 from upliftspark.streaming.connectors import into_store
@@ -43,9 +44,8 @@ def score_arrivals(
     """Append the effects of each arriving member. One without log rows gets zero features."""
 
     def append(store: Store, batch: DataFrame) -> None:
-        # An outer join alone would shuffle all log features, however few members arrive.
-        known = log_features.join(batch, "member_id", "semi")
-        effects = with_effects(assemble(batch, [known], rules), model)
+        matrix = assemble(batch, [only_members_of(log_features, batch)], rules)
+        effects = with_effects(matrix, model)
         store.append(MEMBER_EFFECTS, project(effects, "member_id", *EFFECT_COLUMNS))
 
     return into_store(members, folder, append)
