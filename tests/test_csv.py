@@ -129,6 +129,15 @@ def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path, co
     assert csv_records.record_counts(parsed).first().files == 4
 
 
+def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
+    path = tmp_path / SCORING.roster.file_name
+    path.parent.mkdir()
+    path.write_text('member_id,signup_date\n1,\n2,"2025-07-01\n' + "3,2025-07-01\n" * 50)
+    monkeypatch.setattr("upliftspark.sources.csv_folders.MAX_RECORD_BYTES", 100)
+    with pytest.raises(InputError, match="unclosed quote in line 3"):
+        read_csv_files(spark, str(tmp_path), [SCORING.roster], max_whole_file_bytes=0)
+
+
 def test_a_file_that_was_modified_later_has_the_greater_id(spark, tmp_path):
     pieces = tmp_path / SCORING.roster.file_name
     pieces.mkdir(parents=True)

@@ -33,7 +33,10 @@ MAX_CHILD_SHARE = 0.49
 
 
 class _Fitted(GBTClassificationModel):
-    """Leaves ``trees`` until asked. PySpark wraps all of them at once, at 70 JVM calls per tree."""
+    """A model that wraps its single trees only when asked for them.
+
+    PySpark otherwise does so on creating the model, which takes some 70 JVM calls per tree.
+    """
 
     trees = property(GBTClassificationModel.trees.func)
 
@@ -66,9 +69,8 @@ class BoostedTrees:
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the gain over all splits."""
-        return dict(
-            zip(self.inputs, self.fitted.featureImportances.toArray().tolist(), strict=True)
-        )
+        shares = self.fitted.featureImportances.toArray().tolist()
+        return dict(zip(self.inputs, shares, strict=True))
 
     def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:
         """The model as leaves, read from the table of nodes that MLlib saves.

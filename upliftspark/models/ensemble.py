@@ -81,9 +81,7 @@ class TreeEnsemble:
             (leaf_id, tree_no, [step._asdict() for step in leaf.path], leaf.value)
             for leaf_id, (tree_no, leaf) in enumerate(leaves, start=1)
         )
-        write_table(
-            small_frame(spark, records, ddl(LEAF_COLUMNS)).coalesce(1), folder, LEAVES_TABLE
-        )
+        write_table(small_frame(spark, records, ddl(LEAF_COLUMNS)), folder, LEAVES_TABLE)
         save_input_names(spark, folder, self.inputs)
 
     def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:

@@ -50,16 +50,14 @@ def permutation_importance(
     """The rise in mean log loss when one input takes the value of a randomly chosen member.
 
     The model only sees between which of its thresholds a value lies. Drawing that interval from
-    the population's shares is therefore the same as drawing a member, and needs neither a join
-    nor a shuffle. A member who draws their own interval keeps their loss.
+    the population's shares is therefore the same as drawing a member, and no member has to
+    meet another. A member who draws their own interval keeps their loss.
     """
     tested = model.thresholds()
     cuts = {name: tested.get(name, []) for name in model.inputs}
     loss = log_loss("log_odds", "churn")
-    scored = project(
-        spread_by_member(matrix), "member_id", "churn", *cuts, log_odds=model.log_odds()
-    )
-    members = materialize(with_columns(scored, base_loss=loss))
+    scored = project(spread_by_member(matrix), "*", log_odds=model.log_odds())
+    members = materialize(project(scored, "member_id", "churn", *cuts, base_loss=loss))
     shares_below = array(
         array(f"avg({flag(f'{name} < {literal(cut)}')})" for cut in own_cuts)
         for name, own_cuts in cuts.items()
@@ -114,9 +112,8 @@ def missing_log_impact(
     """AUC, mean score and changed predictions with all logs, and with each one arriving empty."""
     complete = with_churn_score(spread_by_member(matrix), model)
     complete = project(complete, *matrix.columns, usual="predicted_churn")
-    scenarios = with_columns(
-        complete, missing_log=f"explode({array(map(literal, ['none', *LOGS]))})"
-    )
+    cases = array(map(literal, ["none", *LOGS]))
+    scenarios = with_columns(complete, missing_log=f"explode({cases})")
     zeroed = {
         feature: f"IF(missing_log = {literal(log)}, 0, {feature})"
         for log in LOGS

@@ -8,8 +8,6 @@ literal count of members kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from upliftspark.functions.numeric import flag
@@ -57,14 +55,10 @@ def with_score_from_effects(effects: DataFrame) -> DataFrame:
     )
 
 
-def effect_summary(effects: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def effect_summary(effects: DataFrame) -> DataFrame:
     """Mean, exact median and positive share of the effect."""
-    ordered = with_rank(
-        project(effects, *groups, "member_id", "cate"), ["cate", "member_id"], groups
-    )
     return aggregate(
-        ordered,
-        *groups,
+        with_rank(project(effects, "member_id", "cate"), ["cate", "member_id"]),
         members="count(*)",
         mean_cate="avg(cate)",
         median_cate=exact_median("cate", seen="rank", total="group_size"),

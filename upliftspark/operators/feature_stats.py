@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from upliftspark.features.matrix import spread_by_member
 from upliftspark.functions.numeric import sum_where
-from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
+from upliftspark.functions.sql import aggregate, array, literal, project
 from upliftspark.operators.metrics import CLASS_COUNTS, area_under_roc
 from upliftspark.operators.ordering import exact_median, with_running_sums
 from upliftspark.operators.skew import join_frequent_and_rare
@@ -49,9 +49,7 @@ def _mean(members: str) -> str:
 
 def feature_summary(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Range, mean, exact median, spread, share of zeros and distinct values of each feature."""
-    counts = with_columns(
-        _value_counts(matrix, features, members="count(*)"), mass="value * members"
-    )
+    counts = _value_counts(matrix, features, members="count(*)", mass="value * count(*)")
     variance = "sum(members * pow(value - total_mass / total_members, 2)) / sum(members)"
     return _per_feature(
         with_running_sums(counts, ["value"], ["members", "mass"], ["feature_no"]),

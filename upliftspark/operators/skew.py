@@ -36,8 +36,8 @@ def join_frequent_and_rare(
 def only_members_of(table: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of a large per-member table that concern a batch.
 
-    An outer join from the batch would shuffle the whole table, however small the batch. After
-    this, the table is only scanned as long as Spark finds the batch small enough to broadcast.
+    An outer join from the batch would shuffle the whole table, however small the batch. A semi
+    join merely scans the table whenever Spark finds the batch small enough to broadcast.
     """
     return table.join(batch, "member_id", "semi")
 

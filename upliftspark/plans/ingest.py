@@ -48,9 +48,8 @@ def load_csv(
     parsed once. Fails, before writing any table, if an input has no file or a file lacks a column.
     """
     with cached(read_csv_records(run.spark, folder, inputs, null_tokens)) as parsed:
-        counts = run.report(
-            f"{inputs.name}_csv_records", csv_records.record_counts(parsed, "file_name")
-        )
+        per_input = csv_records.record_counts(parsed, "file_name")
+        counts = run.report(f"{inputs.name}_csv_records", per_input)
         undelivered = {source.file_name for source in inputs} - {row.file_name for row in counts}
         if undelivered:
             raise InputError(f"Missing input: no file of {sorted(undelivered)} in {folder}")

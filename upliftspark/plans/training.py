@@ -49,10 +49,8 @@ class TrainingSet:
 def build_training_set(population: Population, run: Run, rules: FeatureRules) -> TrainingSet:
     """Store the features with the roster's labels and parts. Fails early if a class is absent."""
     features = feature_names(rules)
-    balance = with_columns(
-        metrics.class_balance(population.roster), features=literal(len(features))
-    )
-    (classes,) = run.report("training_matrix", balance)
+    balance = metrics.class_balance(population.roster)
+    (classes,) = run.report("training_matrix", with_columns(balance, features=str(len(features))))
     if not (classes.churners and classes.non_churners):
         raise InputError("Training needs both churners and non-churners")
     labels = [name for name in population.roster.columns if name not in MEMBER_COLUMNS]
@@ -91,9 +89,8 @@ def report_performance(model: ChurnModel, matrix: DataFrame, run: Run) -> DataFr
 def evaluate(model: ChurnModel, matrix: DataFrame, run: Run) -> DataFrame:
     """Write every evaluation of a fitted model, and return each member's score and effect."""
     scores = effects.with_score_from_effects(effects.with_effects(matrix, model))
-    members = run.write_table(
-        "member_scores", project(scores, *SCORE_COLUMNS, *effects.EFFECT_COLUMNS)
-    )
+    scores = project(scores, *SCORE_COLUMNS, *effects.EFFECT_COLUMNS)
+    members = run.write_table("member_scores", scores)
     sweep = metrics.threshold_sweep(members, ["split"])
     held_out = "split = 'validation'"
     run_together(

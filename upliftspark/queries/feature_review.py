@@ -1,4 +1,4 @@
-"""Evidence for judging the features, and the diagnosis and content rules behind them."""
+"""Evidence on the features, and on the diagnosis and content rules behind them."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from upliftspark.sources.tables import read_input, read_inputs
 def feature_summary(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """A profile of each feature, to judge its completeness and spot extreme values."""
+    """A profile of each feature, to see how complete it is and to spot extreme values."""
     matrix = labelled_features(spark, data_dir, rules)
     return feature_stats.feature_summary(matrix, feature_names(rules))
 

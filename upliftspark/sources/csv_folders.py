@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upliftspark.errors import InputError
 from upliftspark.functions import csv_text
 from upliftspark.functions.numeric import flag
 from upliftspark.functions.sql import aggregate, literal, one_of, project, with_columns
@@ -31,6 +32,8 @@ DELIVERIES_TABLE = "csv_files"
 
 # Files up to this size are read as one value each. Larger ones are read line by line.
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
+# A longer record can only come from a quote that was never closed.
+MAX_RECORD_BYTES = 64 * 2**20
 
 # The second of the last change in the upper bits, and a hash of the path in the lower 31.
 _FILE_ID = (
@@ -138,12 +141,16 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     in_file_order = ["block", "position"]
     counted = with_running_sums(_with_position(lines), in_file_order, ["crossings"], ["path"])
     is_fragment = "crossings > 0 OR running_crossings % 2 = 1"
-    joined = aggregate(
-        counted.where(is_fragment),
-        "file_id",
-        "path",
-        "(running_crossings + 1) DIV 2",
-        line="array_join(sort_array(collect_list(struct(rank, line))).line, '\n')",
+    fragments = counted.where(is_fragment)
+    record = ("file_id", "path", "(running_crossings + 1) DIV 2")
+
+    sizes = aggregate(
+        fragments, *record, first_line="min(rank)", size="sum(octet_length(line) + 1)"
     )
+    if runaway := sizes.where(f"size > {MAX_RECORD_BYTES}").first():
+        raise InputError(f"{runaway.path} has an unclosed quote in line {runaway.first_line}")
+
+    in_order = "sort_array(collect_list(struct(rank, line))).line"
+    joined = aggregate(fragments, *record, line=f"array_join({in_order}, '\n')")
     whole = counted.where(f"NOT ({is_fragment})")
     return union_all(project(part, "file_id", "path", "line") for part in (whole, joined))

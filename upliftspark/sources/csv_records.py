@@ -39,6 +39,8 @@ RECORD_COLUMNS = {
     for source in ALL_INPUTS
     for column, kind in source.columns.items()
 }
+_LABELS = ("churn", "outreach")
+_CHECKED_COLUMNS = ("member_id", "ts", *_LABELS)
 
 
 def _header_name(record_column: str) -> str:
@@ -80,43 +82,50 @@ def parse_records(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
     missing nor readable, if a label is not exactly 0 or 1, or if it does not fit its header.
     Only bad records keep their raw text. Nothing is trimmed.
     """
-    texts, values, complaints = {}, {}, []
-    for column, kind in RECORD_COLUMNS.items():
-        text = f"{column}_text"
-        texts[text] = f"get(fields, {column}_at)"
-        is_null = f"array_contains({array(map(literal, null_tokens))}, {text})"
-        values[column] = f"IF({is_null}, NULL, {csv_text.parsed_as(kind, text)})"
-        if kind != "string":
-            expected = f"{text} IS NOT NULL" if kind == "int" else f"NOT {is_null}"
-            complaint = struct(column_name=_header_name(column), raw_value=text)
-            complaints.append((f"{column} IS NULL AND {expected}", complaint))
-
     fields = with_columns(records, fields=csv_text.fields_of("record"))
-    has_bad_value = " OR ".join(is_bad for is_bad, _ in complaints)
-    judged = with_columns(
-        with_columns(with_columns(fields, **texts), **values),
-        problem=f"""
-            CASE WHEN size(missing_columns) > 0
-                     THEN 'missing columns: ' || array_join(missing_columns, ', ')
-                 WHEN is_header THEN NULL
-                 WHEN size(fields) != width THEN 'wrong number of fields'
-                 WHEN {has_bad_value} THEN 'unreadable value' END""",
+    texts = with_columns(fields, **{f"{c}_text": f"get(fields, {c}_at)" for c in RECORD_COLUMNS})
+    typed = with_columns(texts, **{c: _value(c, null_tokens) for c in RECORD_COLUMNS})
+
+    unreadable = {column: _is_unreadable(column, null_tokens) for column in _CHECKED_COLUMNS}
+    problem = f"""
+        CASE WHEN size(missing_columns) > 0
+                 THEN 'missing columns: ' || array_join(missing_columns, ', ')
+             WHEN is_header THEN NULL
+             WHEN size(fields) != width THEN 'wrong number of fields'
+             WHEN {" OR ".join(unreadable.values())} THEN 'unreadable value' END"""
+    complaints = array(
+        f"IF({is_bad}, {struct(column_name=_header_name(c), raw_value=f'{c}_text')}, NULL)"
+        for c, is_bad in unreadable.items()
     )
-    bad_values = array(f"IF({is_bad}, {complaint}, NULL)" for is_bad, complaint in complaints)
-    evidence = {
-        "header": "header", "record": "record", "bad_values": f"array_compact({bad_values})"
-    }
     return project(
-        judged,
+        typed,
         "file_id",
         "file_name",
         *RECORD_COLUMNS,
-        "problem",
+        problem=problem,
         status="CASE WHEN is_header THEN 'header' WHEN problem IS NULL THEN 'good' ELSE 'bad' END",
-        **{name: f"IF(status = 'bad', {value}, NULL)" for name, value in evidence.items()},
+        header="IF(status = 'bad', header, NULL)",
+        record="IF(status = 'bad', record, NULL)",
+        bad_values=f"IF(status = 'bad', array_compact({complaints}), NULL)",
     )
 
 
+def _is_missing(column: str, null_tokens: Sequence[str]) -> str:
+    return f"array_contains({array(map(literal, null_tokens))}, {column}_text)"
+
+
+def _value(column: str, null_tokens: Sequence[str]) -> str:
+    parsed = csv_text.parsed_as(RECORD_COLUMNS[column], f"{column}_text")
+    return f"IF({_is_missing(column, null_tokens)}, NULL, {parsed})"
+
+
+def _is_unreadable(column: str, null_tokens: Sequence[str]) -> str:
+    """Whether a field gave no value though it should have. A label may not even be missing."""
+    if column in _LABELS:
+        return f"{column} IS NULL AND {column}_text IS NOT NULL"
+    return f"{column} IS NULL AND NOT {_is_missing(column, null_tokens)}"
+
+
 def parse_deliveries(
     deliveries: DataFrame,
     sources: Sequence[Input] = ALL_INPUTS,

@@ -36,7 +36,10 @@ def stream_input(
 def stream_deliveries(
     spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """CSV deliveries that arrive in the deliveries table, or else in the inputs' CSV folders."""
+    """CSV deliveries that arrive in the deliveries table, or else in the inputs' CSV folders.
+
+    A file becomes one row, so it should be a piece of some megabytes. Load larger ones in batch.
+    """
     table = table_path(folder, DELIVERIES_TABLE)
     if files.exists(spark, table):
         return _stream_table(spark, table, DELIVERY_COLUMNS, max_files)
