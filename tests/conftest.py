@@ -11,11 +11,11 @@ from upliftspark.runtime import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its zone has daylight saving, so that any reliance on the zone shows."""
+    """A local session that retries tasks. Its zone has daylight saving, to show any use of it."""
     session = build_session(
         "upliftspark-tests",
         **{
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "3g",

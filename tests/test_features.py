@@ -13,6 +13,7 @@ from upliftspark.features.tenure import with_tenure
 from upliftspark.features.web import tag_visits
 from upliftspark.plans.snapshots import backfill_features
 from upliftspark.sources.schemas import LABELLED, SCORING, Population
+from upliftspark.sources.tables import read_input, write_table
 
 # Member 4 has no log rows. Member 99 is on no roster, but sets the app log's last day.
 ROSTER = [
@@ -150,6 +151,14 @@ def test_tenure_rounds_elapsed_time_down_even_across_a_clock_change(spark):
     )
 
 
+def test_a_roster_may_have_plain_dates_narrow_ids_and_further_columns(spark, folder):
+    stored = spark.sql("SELECT 'x' AS note, DATE '2025-07-04' AS signup_date, 7 AS member_id")
+    write_table(stored, folder, SCORING.roster.table)
+    roster = read_input(spark, folder, SCORING.roster)
+    assert roster.dtypes == list(SCORING.roster.columns.items())
+    assert with_tenure(roster).first().days_since_signup == 10
+
+
 def test_url_parts_need_a_closing_slash_and_match_exactly(spark):
     expected = [
         ("https://own.example/a/1", "own.example", "a", 1),

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import deliveries_of, rows_of
+from upliftspark.config import FeatureRules
 from upliftspark.plans import incremental
 from upliftspark.queries import features_sql
 from upliftspark.runtime import small_frame
@@ -43,6 +44,17 @@ def test_claims_features_from_three_batches_equal_those_from_all_claims(spark, p
     assert {row.last_change for row in stored.collect()} == {"kept", "inserted", "updated"}
 
 
+def test_a_later_observation_end_also_ages_members_without_new_claims(spark, folder):
+    for member, end in ((1, date(2025, 7, 14)), (2, date(2025, 8, 14))):
+        claims = rows_of(spark, LABELLED.claims, [(member, str(end), "I10")])
+        incremental.upsert_claims_features(claims, str(end), folder, FeatureRules(end))
+    stored = incremental.stored_claims_features(spark, folder)
+    assert_same_rows(
+        stored.select("member_id", "days_since_recent_diagnosis", "last_change"),
+        [(1, 31, "updated"), (2, 0, "inserted")],
+    )
+
+
 @pytest.mark.parametrize("batches", [[[1], [2, 3], [3]], [[3, 1], [1, 2], [2]]])
 def test_the_roster_is_the_same_in_any_order_of_overlapping_batches(spark, folder, batches):
     files = {

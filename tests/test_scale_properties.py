@@ -6,11 +6,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from tests.comparison import data_dir
+from tests.comparison import assert_same_rows, data_dir
 from upliftspark.errors import InputError
+from upliftspark.operators.ordering import with_rank
 from upliftspark.queries.catalog import QUERIES
 from upliftspark.runtime import collect_bounded, shared_folder
+from upliftspark.sources.store import Store, Table, apply_once
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -85,6 +89,21 @@ def test_generated_methods_stay_short_enough_for_the_jit_compiler(plans, configu
     assert max(map(int, sizes)) < 8000
 
 
+def test_ranks_and_stored_rows_are_exact_when_every_task_dies_once(spark, as_on_a_cluster, folder):
+    @F.udf("long")
+    def dies_midway(member: int) -> int:
+        if member % 100 == 50 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return member
+
+    members = spark.range(0, 300, 1, 3).select(dies_midway("id").alias("member_id"))
+    ranked = with_rank(members, [F.desc("member_id")]).select("member_id", "rank")
+    assert_same_rows(ranked, [(member, 300 - member) for member in range(300)])
+
+    apply_once(members, folder, lambda store, rows: store.append(Table("members"), rows), "only")
+    assert_same_rows(Store(spark, folder).read(Table("members")), zip(range(300)))
+
+
 def test_a_summary_that_outgrows_its_bound_fails_and_is_not_cut_off(spark):
     assert len(collect_bounded(spark.range(3), "The numbers", limit=3)) == 3
     with pytest.raises(InputError, match="more than 3 rows"):

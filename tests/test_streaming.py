@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import END, write_parquet
+from upliftspark.config import FeatureRules
 from upliftspark.models.loading import load_model
 from upliftspark.queries import features_sql, targeting_sql
 from upliftspark.sources.schemas import ALL_INPUTS, LABELLED, SCORING
@@ -85,6 +86,20 @@ def test_visits(spark, planted, live, folder, run_with_a_crash):
     assert_matches_sql(features, planted, features_sql.WEB_FEATURES)
 
 
+def test_visits_are_not_added_to_counts_made_under_other_rules(spark, tmp_path, folder):
+    def deliver(name: str, rules: FeatureRules) -> None:
+        source = LABELLED.web_visits
+        visit = (1, END, None, None, None)
+        write_parquet(tmp_path / "web_visits.parquet" / name, source.columns, [visit])
+        catch_up(engagement.track_visits(stream_input(spark, str(tmp_path), source), folder, rules))
+
+    deliver("first", FeatureRules())
+    deliver("second", FeatureRules(new_member_days=10))
+    with pytest.raises(StreamingQueryException, match="other rules"):
+        deliver("third", FeatureRules(own_site="new.example"))
+    assert engagement.current_web_features(spark, folder).first().total_web_visits == 2
+
+
 def test_topic_visits(spark, planted, live, folder, run_with_a_crash):
     roster = read_input(spark, planted, LABELLED.roster)
     run_with_a_crash(lambda: reading.track_topic_visits(live(LABELLED.web_visits), roster, folder))

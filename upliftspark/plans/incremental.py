@@ -90,13 +90,17 @@ def upsert_claims_features(
     """Bring the features of the members in a batch of claims up to date.
 
     Distinct diagnoses cannot be updated from the features alone, so the store also keeps the
-    rollup per member and code. Only the batch's members are recomputed from it.
+    rollup per member and code. Only the batch's members are recomputed from it, unless the
+    observation end or another rule has changed, which concerns everyone.
     """
 
     def upsert(store: Store, rows: DataFrame) -> None:
         arrived = store.upsert(DIAGNOSES, diagnoses(rows))
-        features = claims_features(only_members_of(store.read(DIAGNOSES), arrived), rules)
-        store.upsert(_claims_features_table(rules), _stamped(features, store))
+        affected = store.read(DIAGNOSES)
+        if not store.change_settings(rules):
+            affected = only_members_of(affected, arrived)
+        features = _stamped(claims_features(affected, rules), store)
+        store.upsert(_claims_features_table(rules), features)
 
     return apply_once(claims, folder, upsert, batch)
 

@@ -15,7 +15,7 @@ from upliftspark.features.matrix import assemble
 from upliftspark.features.web import daily_visits, web_features
 from upliftspark.functions.dates import on_or_before
 from upliftspark.functions.sql import literal, project
-from upliftspark.runtime import concurrently, materialize, union_all
+from upliftspark.runtime import concurrently, materialize
 from upliftspark.sources.schemas import Population
 from upliftspark.sources.store import Store, Table
 
@@ -71,11 +71,12 @@ def backfill_features(
 ) -> DataFrame:
     """Write or replace the snapshots of ``days``, leave all others alone, and return the table."""
     history = History(population, rules)
-    snapshots = (
-        project(history.features_as_of(day), f"{literal(day)} AS as_of", "*")
-        for day in sorted(set(days))
-    )
     store = Store(population.roster.sparkSession, folder)
-    store.replace(SNAPSHOTS, union_all(snapshots), values=days)
+
+    def write(day: date) -> None:
+        snapshot = project(history.features_as_of(day), f"{literal(day)} AS as_of", "*")
+        store.replace(SNAPSHOTS, snapshot, values=[day])
+
+    concurrently(store.spark, write, set(days))
     store.commit()
     return store.read(SNAPSHOTS)

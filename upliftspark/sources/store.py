@@ -72,6 +72,7 @@ class Store:
         self._schemas: dict[str, dict] = self._ledger.entry.get("schemas", {})
         self._tables: dict[str, dict[str, Layers]] = self._ledger.entry.get("tables", {})
         self._applied: dict[str, int] = self._ledger.entry.get("applied", {})
+        self._settings: str | None = self._ledger.entry.get("settings")
 
     @property
     def version(self) -> int:
@@ -85,6 +86,11 @@ class Store:
         """Whether the named batch, or batch ``number`` of the named stream, is committed."""
         return self._applied.get(batch, -1) >= number
 
+    def change_settings(self, settings: object) -> bool:
+        """Record what the rows are computed under. Says whether earlier rows had other settings."""
+        earlier, self._settings = self._settings, repr(settings)
+        return earlier not in (None, self._settings)
+
     def read(self, table: Table, values: Iterable[object] | None = None) -> DataFrame:
         """The table's rows, or only those of the partitions with the given ``values``."""
         if not self.has_table(table):
@@ -123,8 +129,14 @@ class Store:
     def commit(self, batch: str | None = None, number: int = 0) -> None:
         if batch is not None:
             self._applied[batch] = number
-        entry = {"schemas": self._schemas, "tables": self._tables, "applied": self._applied}
-        self._ledger.add(entry)
+        self._ledger.add(
+            {
+                "schemas": self._schemas,
+                "tables": self._tables,
+                "applied": self._applied,
+                "settings": self._settings,
+            }
+        )
 
     def stale_layers(self) -> list[str]:
         """The folders that are read no more: folded, replaced or left by a failed batch."""

@@ -55,15 +55,24 @@ def stream_deliveries(
 
 
 def into_store(
-    stream: DataFrame, folder: str, change: Callable[[Store, DataFrame], None]
+    stream: DataFrame,
+    folder: str,
+    change: Callable[[Store, DataFrame], None],
+    settings: object = None,
 ) -> DataStreamWriter:
     """A writer that applies ``change`` to the store in ``folder``, once for each micro-batch.
 
     The checkpoint lies in the same folder, because it is only valid together with these tables.
+    The stream fails rather than add to rows that were counted under other ``settings``.
     """
 
+    def checked_change(store: Store, batch: DataFrame) -> None:
+        if store.change_settings(settings):
+            raise InputError(f"{folder} was built under other rules; replay into a new folder")
+        change(store, batch)
+
     def apply(batch: DataFrame, number: int) -> None:
-        apply_once(batch, folder, change, "stream", number)
+        apply_once(batch, folder, checked_change, "stream", number)
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
     return writer.foreachBatch(apply)

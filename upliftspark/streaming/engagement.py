@@ -54,7 +54,7 @@ def track_visits(
     def upsert(store: Store, batch: DataFrame) -> None:
         store.upsert(_visit_days(rules), daily_visits(batch, rules))
 
-    return into_store(web_visits, folder, upsert)
+    return into_store(web_visits, folder, upsert, settings=(rules.health_sites, rules.topics))
 
 
 def current_web_features(

@@ -35,7 +35,7 @@ def track_topic_visits(
         with cached(batch) as visits:
             store.append(TOPIC_VISITS, with_roster_flag(visits, roster))
 
-    return into_store(topic_visits(web_visits, rules), folder, append)
+    return into_store(topic_visits(web_visits, rules), folder, append, settings=rules.topics)
 
 
 def current_topic_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,8 @@ def track_care_gaps(
     def upsert(store: Store, batch: DataFrame) -> None:
         store.upsert(CARE_GAPS, batch)
 
-    return into_store(gap_events(claims, web_visits, rules), folder, upsert)
+    events = gap_events(claims, web_visits, rules)
+    return into_store(events, folder, upsert, settings=rules.conditions)
 
 
 def current_care_gaps(spark: SparkSession, folder: str) -> DataFrame:
