@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from upliftspark.config import DEFAULT_RULES, FeatureRules
 from upliftspark.features import activity
-from upliftspark.functions.content import is_about, url_category, url_host
+from upliftspark.functions.content import is_about, searchable, url_category, url_host
 from upliftspark.functions.dates import day_of
 from upliftspark.functions.numeric import flag, ratio_or_zero
 from upliftspark.functions.sql import aggregate, array, literal, one_of, project, with_columns
@@ -26,7 +26,7 @@ def tag_visits(web_visits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Da
         *VISIT_COLUMNS,
         domain=url_host("url"),
         category=url_category("url"),
-        **{text: f"lower({text})" for text in _TEXT_COLUMNS},
+        **{text: searchable(text) for text in _TEXT_COLUMNS},
     )
     return with_columns(
         parsed,
