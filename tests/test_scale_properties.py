@@ -91,7 +91,7 @@ def test_generated_methods_stay_short_enough_for_the_jit_compiler(plans, configu
 
 def test_ranks_and_stored_rows_are_exact_when_every_task_dies_once(spark, as_on_a_cluster, folder):
     @F.udf("long")
-    def dies_midway(member: int) -> int:
+    def dies_midway(member):
         if member % 100 == 50 and TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
         return member
