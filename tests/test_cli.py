@@ -1,8 +1,6 @@
 """The command line and its settings file."""
 
-import shutil
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +13,7 @@ from upliftspark.plans import incremental
 from upliftspark.plans.targeting import read_outreach_list
 from upliftspark.queries import features_sql, targeting_sql
 from upliftspark.sources.runs import current_run
-from upliftspark.sources.schemas import ALL_INPUTS, SCORING
+from upliftspark.sources.schemas import ALL_INPUTS
 
 SETTINGS = """
 [rules]
@@ -85,12 +83,31 @@ def test_update_stores_the_outreach_list(spark, planted, folder):
     assert_matches_sql(stored, planted, targeting_sql.OUTREACH_TARGETING)
 
 
-def test_three_streams_give_the_list_that_the_whole_logs_give(spark, planted, tmp_path, folder):
-    landing, rollups, stored = (str(tmp_path / name) for name in ("landing", "rollups", "stored"))
-    for job, source in zip(("sessions", "diagnoses", "visits"), SCORING[1:], strict=True):
-        arrivals = Path(landing, f"{source.table}.parquet")
-        arrivals.mkdir(parents=True)
-        shutil.copy(Path(planted, arrivals.name), arrivals)
+@pytest.mark.parametrize(
+    ("job", "view", "column"),
+    [
+        ("update daily-sessions", "daily-sessions", "sessions"),
+        ("update claims-features", "claims-features", "total_claims"),
+        ("update roster", "roster", "records"),
+        ("stream sessions", "app-features", "total_sessions"),
+        ("stream visits", "web-features", "total_web_visits"),
+        ("stream topic-visits", "topic-visits", "on_roster"),
+        ("stream care-gaps", "care-gaps", "gap_open"),
+        ("stream log-quality", "log-quality", "duplicate_rows"),
+        ("stream effects", "effects", "cate"),
+        ("stream csv", "csv-summary", "loaded_rows"),
+    ],
+)
+def test_what_a_job_stores_can_be_exported(spark, landing, tmp_path, folder, job, view, column):
+    stored = str(tmp_path / "stored")
+    main([*job.split(), "--input", landing, "--output", stored])
+    main(["export", view, "--input", stored, "--output", folder])
+    assert any(row[column] for row in current_run(spark, folder).read_table(view).collect())
+
+
+def test_three_streams_give_the_list_of_the_whole_logs(spark, planted, landing, tmp_path, folder):
+    rollups, stored = str(tmp_path / "rollups"), str(tmp_path / "stored")
+    for job in ("sessions", "diagnoses", "visits"):
         main(["stream", job, "--input", landing, "--output", f"{rollups}/{job}"])
 
     main(["update", "outreach-list", "--input", planted, "--rollups", rollups, "--output", stored])

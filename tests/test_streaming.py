@@ -1,7 +1,6 @@
 """Streams that arrive out of order, stop and replay a batch end up equal to the batch results."""
 
 from collections.abc import Callable
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,19 +23,6 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-@pytest.fixture(scope="module")
-def landing(planted, tmp_path_factory) -> str:
-    """The planted tables, each dealt row by row into three files."""
-    folder = tmp_path_factory.mktemp("landing")
-    for path in Path(planted).iterdir():
-        table = pq.read_table(path)
-        (folder / path.name).mkdir()
-        for part in range(3):
-            rows = table.take(list(range(part, len(table), 3)))
-            pq.write_table(rows, folder / path.name / f"{part}.parquet")
-    return str(folder)
-
-
 @pytest.fixture
 def live(spark, landing):
     return lambda source: stream_input(spark, landing, source, max_files=1)
