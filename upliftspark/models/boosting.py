@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from upliftspark.config import DEFAULT_TRAINING, TrainingSettings
 from upliftspark.errors import InputError
-from upliftspark.functions.sql import array, literal
+from upliftspark.functions.sql import array, literal, project
 from upliftspark.models.base import load_input_names, require_inputs, save_input_names
 from upliftspark.models.ensemble import Leaf, Step, TreeEnsemble
 from upliftspark.operators.metrics import class_balance
@@ -102,15 +102,18 @@ def fit_boosted_trees(
     inputs: Sequence[str],
     positive_weight: float,
     settings: TrainingSettings = DEFAULT_TRAINING,
+    label: str = "churn",
+    key: str = "member_id",
 ) -> BoostedTrees:
-    """Fit ``churn`` from ``inputs``, with churners weighing ``positive_weight`` and others 1.
+    """Fit a 0/1 ``label`` from ``inputs``, with the ones weighing ``positive_weight``.
 
-    Rows are dealt to tasks by member id and sorted, so the same members give the same model on
+    Rows are dealt to tasks by their ``key`` and sorted, so the same members give the same model on
     the same number of cores, whatever their order. MLlib checkpoints its running predictions in
     the shared folder, so losing an executor costs at most a few trees' work.
 
     MLlib samples features per split rather than per tree, and has no penalty on leaf values.
     """
+    members = project(members, *inputs, member_id=key, churn=label)
     classes = class_balance(members).first()
     if not (classes.churners and classes.non_churners):
         raise InputError("Fitting a churn model needs both churners and non-churners")
