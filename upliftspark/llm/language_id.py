@@ -39,11 +39,11 @@ class LanguageSettings:
     rejected if the best size undercuts the second by less than the share ``min_margin``.
     """
 
-    sample_texts: int = 256
+    sample_texts: int = 1_000
     excerpt_chars: int = 400
-    max_languages: int = 300
+    max_languages: int = 200
     piece_bytes: int = 2_048
-    level: int = 3
+    level: int = 5
     min_margin: float = 0.02
 
 
