@@ -11,7 +11,7 @@ from upliftspark.config import DEFAULT_RULES, TrainingSettings
 from upliftspark.errors import InputError, ModelError
 from upliftspark.features.matrix import model_inputs
 from upliftspark.models.boosting import fit_boosted_trees
-from upliftspark.models.ensemble import Leaf, TreeEnsemble
+from upliftspark.models.ensemble import MAX_LEAVES_SETTING, Leaf, TreeEnsemble
 from upliftspark.models.loading import load_model
 from upliftspark.queries.common import labelled_features
 from upliftspark.runtime import materialize
@@ -62,6 +62,13 @@ def test_a_model_that_names_an_unknown_input_is_refused(spark, tmp_path):
         load_model(spark, str(tmp_path / "leaves.parquet"))
 
 
+def test_the_limit_on_leaves_is_a_setting(spark, planted):
+    session = spark.newSession()
+    session.conf.set(MAX_LEAVES_SETTING, "5")
+    with pytest.raises(InputError, match=MAX_LEAVES_SETTING):
+        load_model(session, f"{planted}/model_leaves.parquet")
+
+
 def test_inputs_are_matched_by_name_and_must_all_be_there(fitted, matrix):
     assert scores(fitted, matrix.select(*reversed(matrix.columns))) == scores(fitted, matrix)
     with pytest.raises(ModelError, match="total_claims"):

@@ -137,7 +137,14 @@ class TargetingPolicy:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The hold-out share and the boosted trees' settings."""
+    """The hold-out share and the boosted trees' settings.
+
+    MLlib samples rows within each task, so the number of tasks is part of the model, like the seed.
+    It follows from the number of rows and ``fit_tasks``, never from the cluster.
+
+    With ``max_fit_rows``, a fit uses a seeded sample of about that many of its rows. Everyone is
+    still scored and evaluated.
+    """
 
     trees: int = 300
     max_depth: int = 4
@@ -147,6 +154,8 @@ class TrainingSettings:
     min_child_weight: float = 5.0
     validation_share: float = 0.2
     seed: int = 42
+    fit_tasks: int = 64
+    max_fit_rows: int | None = None
 
 
 DEFAULT_RULES = FeatureRules()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from upliftspark.models.ensemble import Leaf, Step, TreeEnsemble
 from upliftspark.operators.metrics import class_balance
 from upliftspark.runtime import collect_bounded, materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 TREES_FOLDER = "trees"
 
 # Boosting runs a Spark job per tree level, so tasks must hold enough rows to be worth starting.
@@ -107,29 +110,31 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Fit a 0/1 ``label`` from ``inputs``, with the ones weighing ``positive_weight``.
 
-    Rows are dealt to tasks by their ``key`` and sorted, so the same members give the same model on
-    the same number of cores, whatever their order. MLlib checkpoints its running predictions in
-    the shared folder, so losing an executor costs at most a few trees' work.
+    Rows are dealt to tasks by their ``key`` and sorted, so the same rows and settings give the same
+    model, whatever their order and the cluster's size. MLlib checkpoints its running predictions
+    in the shared folder, so losing an executor costs at most a few trees' work.
 
     MLlib samples features per split rather than per tree, and has no penalty on leaf values.
     """
     members = project(members, *inputs, member_id=key, churn=label)
+    if settings.max_fit_rows is not None:
+        draw = f"pmod(xxhash64('fit', {settings.seed}, member_id), {max(members.count(), 1)})"
+        members = members.where(f"{draw} < {settings.max_fit_rows}")
     classes = class_balance(members).first()
     if not (classes.churners and classes.non_churners):
         raise InputError("Fitting a churn model needs both churners and non-churners")
 
-    tasks = _task_count(classes.members, members.sparkSession.sparkContext.defaultParallelism)
-    examples = (
-        members.repartition(tasks, "member_id")
-        .sortWithinPartitions("member_id")
-        .select(
-            _vector(inputs).alias("_inputs"),
-            "churn",
-            F.expr(f"IF(churn = 1, {literal(positive_weight)}, 1D) AS weight"),
-        )
+    tasks = _task_count(classes.members, settings.fit_tasks)
+    dealt = members.repartition(tasks, "member_id") if tasks > 1 else members.repartition(1)
+    examples = dealt.sortWithinPartitions("member_id").select(
+        _vector(inputs).alias("_inputs"),
+        "churn",
+        F.expr(f"IF(churn = 1, {literal(positive_weight)}, 1D) AS weight"),
     )
     total_weight = classes.churners * positive_weight + classes.non_churners
     child_share = settings.min_child_weight / CURVATURE_PER_WEIGHT / total_weight
+    if child_share > MAX_CHILD_SHARE:
+        logger.warning("Too few rows for min_child_weight; a child needs only half of them")
     learner = _Learner(
         featuresCol="_inputs",
         labelCol="churn",
@@ -151,5 +156,6 @@ def _vector(inputs: Sequence[str], **fixed: float) -> Column:
     return array_to_vector(F.expr(array(f"DOUBLE({fixed.get(name, name)})" for name in inputs)))
 
 
-def _task_count(rows: int, cores: int) -> int:
-    return max(min(math.ceil(rows / MIN_ROWS_PER_TASK), cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+def _task_count(rows: int, wanted: int) -> int:
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), wanted)
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -29,7 +29,10 @@ LEAF_COLUMNS = {
     "tests": "array<struct<feature: string, threshold: double, below: boolean>>",
     "leaf_value": "double",
 }
-MAX_LEAVES = 50_000
+
+# The session setting that guards against loading a table that is too large to be a model.
+MAX_LEAVES_SETTING = "spark.upliftspark.maxModelLeaves"
+DEFAULT_MAX_LEAVES = 1_000_000
 
 # Whole-stage code generation would put all trees into one Java method, too long for the JIT
 # compiler to accept. A higher-order function keeps its projection out of the fused stage, and Spark
@@ -69,7 +72,8 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, leaves: DataFrame, inputs: Sequence[str]) -> TreeEnsemble:
         trees = defaultdict(list)
-        rows = collect_bounded(leaves, "The model", MAX_LEAVES)
+        limit = int(leaves.sparkSession.conf.get(MAX_LEAVES_SETTING, str(DEFAULT_MAX_LEAVES)))
+        rows = collect_bounded(leaves, f"The model (see {MAX_LEAVES_SETTING})", limit)
         for row in sorted(rows, key=lambda row: (row.tree_no, row.leaf_id)):
             path = tuple(Step(test.feature, test.threshold, test.below) for test in row.tests)
             trees[row.tree_no].append(Leaf(path, row.leaf_value))

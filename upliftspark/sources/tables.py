@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from upliftspark.errors import InputError
-from upliftspark.runtime import concurrently
+from upliftspark.runtime import concurrently, scratch_folder
 from upliftspark.sources import files
 from upliftspark.sources.schemas import Input, Inputs, Population, ddl
 
@@ -17,6 +17,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(files.require(spark, table_path(folder, name)))
+
+
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The declared columns of a Parquet table, found by name at every level of nesting.
 
@@ -47,3 +51,12 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read them back.
+
+    Unlike a checkpoint, a table can be read by column, and Spark plans with its true size: it
+    broadcasts the table in a join only if it is small.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, name), name)
