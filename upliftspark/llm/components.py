@@ -11,7 +11,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 
 from upliftspark.functions.sql import aggregate, project
-from upliftspark.llm.frames import stored, with_group_measures
+from upliftspark.llm.frames import with_group_measures
+from upliftspark.sources.tables import stored
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

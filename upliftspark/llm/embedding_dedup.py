@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import aggregate, project, with_columns
-from upliftspark.llm.frames import join_groups, stored
+from upliftspark.llm.frames import join_groups
 from upliftspark.llm.linking import (
     BlockSize,
     collapse_copies,
@@ -32,6 +32,7 @@ from upliftspark.llm.linking import (
     merge_roots,
     pairs_of_tile,
 )
+from upliftspark.sources.tables import stored
 
 CODE_WORD_BITS = 64
 QUERY_LEVELS = 15

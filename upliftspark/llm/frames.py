@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import aggregate, project, with_columns
-from upliftspark.runtime import scratch_folder
-from upliftspark.sources.tables import write_table
+from upliftspark.sources.tables import stored
 
 ROWS_PER_SALT = 200
 MAX_SALTS = 50_000
@@ -35,14 +34,6 @@ def unpack_rows(packed: DataFrame, /, **results: str) -> DataFrame:
     return packed.select(*columns.values())
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table in the shared folder and read them back.
-
-    Unlike a checkpoint, a table can be read by column, and Spark plans with its true size.
-    """
-    return write_table(rows, scratch_folder(rows.sparkSession, name), name)
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key`` and its ``group_size`` in rows.
 

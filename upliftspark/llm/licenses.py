@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upliftspark.functions.sql import aggregate, project
+from upliftspark.functions.sql import aggregate, project, with_columns
 from upliftspark.llm.batches import map_texts
-from upliftspark.llm.frames import stored
 from upliftspark.llm.license_texts import known_texts
 from upliftspark.runtime import small_frame
+from upliftspark.sources.tables import stored
 
 MAX_BROADCAST_DIGESTS = 1_000_000
 
@@ -77,8 +77,9 @@ def scan_licenses(
     """One row per id: ``has_license``, the sorted ``licenses``, and the ``matches`` behind them.
 
     ``catalogue`` has ``license_id`` and ``text``. A match has the ``line`` on which it starts, from
-    1, its ``scope`` (text, paragraph or line) and its ``license_id``. The catalogue's digests are
-    broadcast if they are few, and otherwise both sides shuffle digests alone.
+    1, its ``scope`` (text, paragraph or line) and its ``license_id``. If a whole text matches, its
+    parts are not listed. The catalogue's digests are broadcast if they are few, and otherwise both
+    sides shuffle digests alone.
 
     Null and empty texts match nothing. Rows with the same id, or without one, are taken together.
     Catalogue rows without an id or words are ignored, and a text known under two ids matches both.
@@ -98,8 +99,9 @@ def scan_licenses(
         matches="""array_sort(
             collect_set(struct(line, scope, license_id)) FILTER (WHERE license_id IS NOT NULL))""",
     )
+    whole = "filter(matches, m -> m.scope = 'text')"
     return project(
-        found,
+        with_columns(found, matches=f"IF(size({whole}) > 0, {whole}, matches)"),
         **{id_column: "id"},
         has_license="size(matches) > 0",
         licenses="array_sort(array_distinct(matches.license_id))",

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 
 from upliftspark.functions.sql import aggregate, project, with_columns
 from upliftspark.llm.components import component_roots
-from upliftspark.llm.frames import join_groups, stored, with_group_measures
+from upliftspark.llm.frames import join_groups, with_group_measures
+from upliftspark.sources.tables import stored
 
 # Given a tile's rows and a matrix of the pairs to decide, yields rows and the rows they link to.
 Verifier = Callable[[pa.Table, np.ndarray], Iterable[tuple[int, np.ndarray]]]

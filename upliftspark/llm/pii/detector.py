@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -48,7 +49,7 @@ class DetectorSettings:
     max_texts: int = 100_000
     recall_weight: float = 2.0
     boosting: TrainingSettings = TrainingSettings(
-        trees=16, max_depth=5, learning_rate=0.3, min_child_weight=1.0
+        trees=16, max_depth=5, learning_rate=0.3, min_child_weight=1.0, fit_tasks=1
     )
 
 
@@ -66,8 +67,9 @@ class Detector:
         return sigmoid(f"{literal(self.slope)} * {self.trees.log_odds()} + {literal(self.intercept)}")
 
 
+@lru_cache(maxsize=1)
 def default_detector(spark: SparkSession) -> Detector:
-    """A detector fitted on made-up examples. It is the same for every corpus."""
+    """A detector fitted on made-up examples. It is the same for every corpus, so it is kept."""
     return fit_detector(made_up_examples(spark))
 
 

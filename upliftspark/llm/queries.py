@@ -15,7 +15,7 @@ from upliftspark.llm.pii.candidates import CERTAIN
 from upliftspark.llm.pii.detector import default_detector, find_personal_data
 from upliftspark.llm.span_dedup import remove_repeated_spans
 from upliftspark.llm.url_filter import ALLOW, BLOCK, judge_urls
-from upliftspark.sources.tables import table_path
+from upliftspark.sources.tables import read_table
 
 # Host, path and verdict.
 URL_RULES = (
@@ -29,10 +29,6 @@ URL_RULES = (
 HELD_OUT = "nvl(crc32(STRING(doc_id)) % 5 = 0, FALSE)"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of its certain spans, and all its spans as text."""
 

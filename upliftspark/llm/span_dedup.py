@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from upliftspark.functions.sql import aggregate
 from upliftspark.llm.batches import offsets_of, small_batches
 from upliftspark.llm.expressions import replace_spans
-from upliftspark.llm.frames import join_groups, stored, unpack_rows
+from upliftspark.llm.frames import join_groups, unpack_rows
 from upliftspark.llm.words import WordHasher
+from upliftspark.sources.tables import stored
 
 # A stop with any closing quotes and the space after it, a full-width stop, or a line break.
 SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*+\s+|[。！？\n]\s*""")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
-from upliftspark.llm.frames import join_groups, stored, unpack_rows
+from upliftspark.llm.frames import join_groups, unpack_rows
 from upliftspark.operators.slicing import Slicing
+from upliftspark.sources.tables import stored
 
 ALLOW, BLOCK = "allow", "block"
 
