@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from upliftspark.llm import bpe, decontamination, jaccard, language_id
 from upliftspark.llm.pii import detector
-from upliftspark.llm.queries import HELD_OUT, read_table
+from upliftspark.llm.queries import HELD_OUT
 from upliftspark.runtime import scratch_folder
-from upliftspark.sources.tables import write_table
+from upliftspark.sources.tables import read_table, write_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
