@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from upliftspark.sources.schemas import ALL_INPUTS
-
-TABLES = [*(source.table for source in ALL_INPUTS), "csv_files", "model_leaves"]
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET threads = 4")
-        for table in TABLES:
-            path = f"{folder}/{table}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -37,6 +41,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(_rows(actual), _rows(expected))
 
 
+def assert_documented_columns(name: str, result: DataFrame) -> None:
+    """The columns, their order and their types are those that the documentation gives."""
+    page = (Path(__file__).parents[1] / "docs" / "results.md").read_text()
+    section = page.split(f"## {name}\n")[1].partition("##")[0]
+    assert result.dtypes == [tuple(column.split()) for column in section.split(",")]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_table(result.toArrow(), run_sql(folder, sql))
 
