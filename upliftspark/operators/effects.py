@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from upliftspark.functions.numeric import flag
 from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
 from upliftspark.models.base import ChurnModel
-from upliftspark.operators.ordering import best_first, exact_median, with_rank, with_running_sums
+from upliftspark.operators.ordering import (
+    best_first,
+    median_between,
+    median_bounds,
+    with_running_sums,
+)
 from upliftspark.runtime import small_frame
 
 EFFECT_COLUMNS = (
@@ -56,13 +61,22 @@ def with_score_from_effects(effects: DataFrame) -> DataFrame:
 
 
 def effect_summary(effects: DataFrame) -> DataFrame:
-    """Mean, exact median and positive share of the effect."""
-    return aggregate(
-        with_rank(project(effects, "member_id", "cate"), ["cate", "member_id"]),
+    """Mean, exact median and positive share of the effect.
+
+    No member is shuffled, but ``effects`` are read twice and should be materialized.
+    """
+    members, mean, bounds, positive_share = aggregate(
+        effects,
         members="count(*)",
-        mean_cate="avg(cate)",
-        median_cate=exact_median("cate", seen="rank", total="group_size"),
+        mean="avg(cate)",
+        bounds=median_bounds("cate"),
         positive_share=f"avg({flag('cate > 0')})",
+    ).first()
+    median = median_between(effects, "cate", *bounds) if members else None
+    return small_frame(
+        effects.sparkSession,
+        [(members, mean, median, positive_share)],
+        "members bigint, mean_cate double, median_cate double, positive_share double",
     )
 
 

@@ -14,7 +14,6 @@ from itertools import combinations
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from upliftspark.features.matrix import spread_by_member
 from upliftspark.functions.numeric import sum_where
@@ -35,7 +34,8 @@ def _one_row_per_feature(matrix: DataFrame, features: Sequence[str], *kept: str)
 
 
 def _value_counts(matrix: DataFrame, features: Sequence[str], **counters: str) -> DataFrame:
-    return aggregate(_one_row_per_feature(matrix, features, "*"), "feature_no", "value", **counters)
+    cells = _one_row_per_feature(matrix, features, "*")
+    return materialize(aggregate(cells, "feature_no", "value", **counters))
 
 
 def _per_feature(rows: DataFrame, features: Sequence[str], **measures: str) -> DataFrame:
@@ -64,11 +64,19 @@ def feature_summary(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def lower_medians(matrix: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's median, or the lower of its two middle values. Empty without members."""
+    counts = _value_counts(matrix, features, members="count(*)")
+    summed = with_running_sums(counts, ["value"], ["members"], ["feature_no"])
+    upper_half = summed.where("2 * running_members >= total_members")
+    return dict(_per_feature(upper_half, features, median="min(value)").collect())
+
+
 def feature_auc_screen(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """The AUC of each feature used alone as a churn score, and its mean in each class."""
     counts = _value_counts(matrix, features, **CLASS_COUNTS)
     return _per_feature(
-        with_running_sums(counts, [F.desc("value")], list(CLASS_COUNTS), ["feature_no"]),
+        with_running_sums(counts, ["value DESC"], list(CLASS_COUNTS), ["feature_no"]),
         features,
         auc=area_under_roc(),
         churner_mean=_mean("churners"),

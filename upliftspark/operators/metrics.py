@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from upliftspark.functions.numeric import ratio_or_zero
 from upliftspark.functions.sql import aggregate, array, literal, project, struct, with_columns
 from upliftspark.operators.ordering import with_running_sums
+from upliftspark.runtime import materialize
 
 CLASS_COUNTS = {"churners": "count_if(churn = 1)", "non_churners": "count_if(churn = 0)"}
 CONFUSION_COUNTS = {
@@ -37,7 +37,7 @@ def threshold_sweep(scored: DataFrame, groups: Sequence[str] = (), **measures: s
     ``measures`` are aggregated per score along the way.
     """
     counts = aggregate(scored, *groups, "churn_prob AS threshold", **CLASS_COUNTS, **measures)
-    return with_running_sums(counts, [F.desc("threshold")], list(CLASS_COUNTS), groups)
+    return with_running_sums(materialize(counts), ["threshold DESC"], list(CLASS_COUNTS), groups)
 
 
 def area_under_roc(churners: str = "churners", non_churners: str = "non_churners") -> str:
@@ -74,7 +74,7 @@ def roc_auc_by_arm(scored: DataFrame) -> DataFrame:
         for members, count in CLASS_COUNTS.items()
     }
     counts = aggregate(scored, "churn_prob", **counters)
-    sweep = with_running_sums(counts, [F.desc("churn_prob")], list(counters))
+    sweep = with_running_sums(materialize(counts), ["churn_prob DESC"], list(counters))
     arms = array(
         struct(
             arm=literal(arm),

@@ -5,8 +5,9 @@ to the largest group. Here rows are range-partitioned into *slices*, each slice
 summed by itself, and the totals of the slices before it are then added. The sort key includes the
 tie-breaker, so a score shared by a third of all members is spread over many slices.
 
-The numbered slices are checkpointed. Range bounds come from a sample, so the totals and the rows
-could otherwise be computed from different slicings.
+The numbered slices are checkpointed, so that the totals and the rows come from the same ones. The
+partitions of a result are in order, and so are the rows in each. Sort keys are column names that
+may end in `` DESC``.
 """
 
 from __future__ import annotations
@@ -14,19 +15,23 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from upliftspark.functions.sql import aggregate, with_columns
+from upliftspark.functions.sql import aggregate, array, literal, with_columns
+from upliftspark.operators.slicing import DESCENDING, Slicing
 from upliftspark.runtime import collect_bounded, materialize, small_frame
 
-SortKey = Sequence[Column | str]
+SortKey = Sequence[str]
+
+# An approximate percentile is off by at most one in this many rows.
+SKETCH_ACCURACY = 10_000
 
 
 def best_first(score: str) -> SortKey:
     """Descending score, with ties going to the smaller member id."""
-    return [F.desc(score), "member_id"]
+    return [score + DESCENDING, "member_id"]
 
 
 def with_rank(rows: DataFrame, order_by: SortKey, groups: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +41,10 @@ def with_rank(rows: DataFrame, order_by: SortKey, groups: Sequence[str] = ()) ->
     or scenarios. The last stage of ``rows`` runs twice, as Spark samples it first, so materialize
     rows that are costly to compute.
     """
-    key = [*groups, *order_by]
+    key = [
+        F.desc(name.removesuffix(DESCENDING)) if name.endswith(DESCENDING) else name
+        for name in (*groups, *order_by)
+    ]
     numbered = with_columns(
         rows.repartitionByRange(*key).sortWithinPartitions(*key),
         _slice="spark_partition_id()",
@@ -48,17 +56,18 @@ def with_rank(rows: DataFrame, order_by: SortKey, groups: Sequence[str] = ()) ->
 def with_running_sums(
     rows: DataFrame, order_by: SortKey, values: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """As ``with_rank``, plus ``running_X`` and ``total_X`` for the non-null columns ``values``."""
-    so_far = (
-        Window.partitionBy("_slice", *groups)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = {f"running_{value}": F.sum(value).over(so_far) for value in values}
-    summed = (
-        rows.repartitionByRange(*groups, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns({"rank": F.row_number().over(so_far), **sums})
+    """As ``with_rank``, plus ``running_X`` and ``total_X`` for the non-null columns ``values``.
+
+    Also one shuffle. ``rows`` are counted and sampled before it, so they should be materialized.
+    """
+    slicing = Slicing.sample(rows, [*groups, *order_by])
+    so_far = f"""OVER (
+        PARTITION BY {", ".join(["_slice", *groups])} ORDER BY {", ".join(order_by)}
+        ROWS UNBOUNDED PRECEDING)"""
+    summed = with_columns(
+        slicing.deal(with_columns(rows, _slice=slicing.slice_of()), "_slice"),
+        rank=f"row_number() {so_far}",
+        **{f"running_{value}": f"sum({value}) {so_far}" for value in values},
     )
     return _add_earlier_slices(materialize(summed), groups, values)
 
@@ -73,6 +82,24 @@ def exact_median(value: str, seen: str, total: str) -> str:
     return f"({lower} + {upper}) / 2"
 
 
+def median_bounds(value: str) -> str:
+    """Aggregate: two values between which the median is sure to lie."""
+    shares = array(literal(0.5 + side * 3 / SKETCH_ACCURACY) for side in (-1, 1))
+    return f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})"
+
+
+def median_between(rows: DataFrame, value: str, low: float, high: float) -> float:
+    """The exact median, given its ``median_bounds``.
+
+    Moving the other values to the nearer bound keeps the median. They then collapse on the map
+    side, so that only the few distinct values between the bounds are shuffled.
+    """
+    clamped = f"least(greatest({value}, {literal(low)}), {literal(high)}) AS value"
+    counts = materialize(aggregate(rows, clamped, items="count(*)"))
+    median = exact_median("value", seen="running_items", total="total_items")
+    return aggregate(with_running_sums(counts, ["value"], ["items"]), median=median).first()[0]
+
+
 def _add_earlier_slices(
     sliced: DataFrame, groups: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from upliftspark.functions.sql import aggregate, array, literal, project, struct
 
+MIN_SLICES = 16
 ROWS_PER_SLICE = 100_000
 SAMPLES_PER_SLICE = 200
 MAX_SAMPLES = 1_000_000
@@ -36,9 +37,9 @@ class Slicing:
 
         Rows with equal keys share a slice, so the key should end in a tie-breaker.
         """
-        spark, total = rows.sparkSession, rows.count()
-        wanted = max(math.ceil(total / ROWS_PER_SLICE), spark.sparkContext.defaultParallelism)
-        wanted = min(wanted, total, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        total = rows.count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(max(math.ceil(total / ROWS_PER_SLICE), MIN_SLICES), total, partitions)
         if wanted <= 1:
             return cls(order_by, 1)
 
@@ -52,9 +53,8 @@ class Slicing:
             tile=f"ntile({wanted}) {in_order}",
         )
         firsts = aggregate(tiles.where("tile > 1"), "tile", key="min_by(key, position)")
-        found, bounds = aggregate(
-            firsts, found="count(*)", keys="to_json(array_sort(collect_list(struct(tile, key))).key)"
-        ).first()
+        as_json = "to_json(array_sort(collect_list(struct(tile, key))).key)"
+        found, bounds = aggregate(firsts, found="count(*)", bounds=as_json).first()
         kind = f"array<{keys.schema.simpleString()}>"
         return cls(order_by, found + 1, f"from_json({literal(bounds)}, {literal(kind)})")
 

@@ -34,9 +34,6 @@ LIST_COLUMNS = {
     "rank": "bigint",
 }
 
-# Up to this length a list is picked with a bounded heap per task instead of a full sort.
-MAX_HEAP_ROWS = 100_000
-
 
 def priority_score(weights: PriorityWeights) -> str:
     return (
@@ -129,24 +126,25 @@ def outreach_sizes(valued: DataFrame, costs: Sequence[float]) -> DataFrame:
     return knees(valued, net_values).withColumnRenamed("scenario", "cost_per_member")
 
 
-def outreach_list(valued: DataFrame, cost_per_member: float = 0.0) -> DataFrame:
+def outreach_list(
+    valued: DataFrame, cost_per_member: float = 0.0, keep: Sequence[str] = ()
+) -> DataFrame:
     """The members up to the knee, ranked. Those who are not selected are never sorted."""
     net_value = f"weighted_uplift - {literal(float(cost_per_member))}"
     knee = knees(valued, {"list": net_value}).first()
-    return project(rank_by_uplift(valued.where(is_selected(knee, net_value))), *LIST_COLUMNS)
+    return project(rank_by_uplift(valued.where(is_selected(knee, net_value))), *LIST_COLUMNS, *keep)
 
 
 def top_members(valued: DataFrame, count: int) -> DataFrame:
     """The ``count`` members with the greatest weighted uplift, ranked."""
-    if count <= MAX_HEAP_ROWS:
-        valued = valued.orderBy(*best_first("weighted_uplift")).limit(count)
     return rank_by_uplift(valued).where(f"rank <= {count}")
 
 
 def compact_list(valued: DataFrame, count: int) -> DataFrame:
     """The top members with only what a call team needs to know about them."""
+    needed = project(valued, "member_id", "weighted_uplift", "cate", "churn_prob_no_outreach")
     return project(
-        top_members(valued, count),
+        top_members(needed, count),
         "member_id",
         "rank",
         treatment_effect="cate",

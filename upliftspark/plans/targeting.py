@@ -26,7 +26,7 @@ def write_outreach_list(valued: DataFrame, cost_per_member: float, run: Run) ->
     """Rank valued members and cut at the knee. Returns the list as read back from its CSV.
 
     Beside the list go the whole cumulative uplift curve with the knee marked, and reports on the
-    effects and the size.
+    effects and the size. Members are shuffled once, which leaves them in rank order for all files.
     """
     costs = [cost_per_member]
     ranked, (knee,), _ = run_together(
@@ -43,7 +43,7 @@ def write_outreach_list(valued: DataFrame, cost_per_member: float, run: Run) ->
     run_together(
         run.spark,
         lambda: run.write_table("uplift_curve", curve),
-        lambda: run.write_csv(LIST_FOLDER, listed, order_by="rank"),
+        lambda: run.write_csv(LIST_FOLDER, listed),
     )
     return read_outreach_list(run)
 

@@ -38,9 +38,9 @@ class Run:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, name))
 
-    def write_csv(self, name: str, rows: DataFrame, order_by: str) -> None:
-        """Write CSV parts with a header each, which are in order when taken by file name."""
-        rows.orderBy(order_by).write.csv(self.path(name), header=True)
+    def write_csv(self, name: str, rows: DataFrame) -> None:
+        """Write a CSV part with a header per partition. By file name, they keep the rows' order."""
+        rows.write.csv(self.path(name), header=True)
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         reader = self.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
