@@ -5,9 +5,12 @@ import gzip
 import io
 import os
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.samples import as_csv, deliveries_of
@@ -129,13 +132,89 @@ def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path, co
     assert csv_records.record_counts(parsed).first().files == 4
 
 
-def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
-    path = tmp_path / SCORING.roster.file_name
-    path.parent.mkdir()
-    path.write_text('member_id,signup_date\n1,\n2,"2025-07-01\n' + "3,2025-07-01\n" * 50)
-    monkeypatch.setattr("upliftspark.sources.csv_folders.MAX_RECORD_BYTES", 100)
-    with pytest.raises(InputError, match="unclosed quote in line 3"):
-        read_csv_files(spark, str(tmp_path), [SCORING.roster], max_whole_file_bytes=0)
+VISITS_HEADER = "member_id,timestamp,url,title,description\n"
+VISITS = "1,2025-07-01,u,t,d\n" * 300
+
+
+@pytest.fixture
+def short_chunks(configure, monkeypatch):
+    """Make records cross the ends of blocks and chunks in small files."""
+    configure("spark.sql.files.maxPartitionBytes", "4000")
+    configure("spark.sql.files.openCostInBytes", "0")
+    monkeypatch.setattr("upliftspark.sources.csv_lines.LINES_PER_CHUNK", 3)
+
+
+def read_visits(spark, folder, texts: list[str], limit: int = MAX_WHOLE_FILE_BYTES):
+    """The texts as files that were all modified at once, so that their names give their ids."""
+    pieces = folder / SCORING.web_visits.file_name
+    pieces.mkdir(parents=True, exist_ok=True)
+    for number, text in enumerate(texts):
+        (pieces / f"{number:03}.csv").write_text(text, newline="")
+        os.utime(pieces / f"{number:03}.csv", (1_750_000_000,) * 2)
+    return read_csv_files(spark, str(folder), [SCORING.web_visits], limit)
+
+
+@BOTH_READERS
+def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_chunks, limit):
+    inches, two_lines = '0,2025-07-01,u,waist 34",d\n', '0,2025-07-01,u,"\nt\n",d\n'
+    bodies = {
+        inches + VISITS: (301, 0),
+        inches + VISITS + two_lines + VISITS + inches: (603, 0),
+        '0,2025-07-01,u,t,"oops\n' + VISITS: (301, 0),
+        VISITS + VISITS_HEADER + VISITS: (600, 1),
+        two_lines * 300: (300, 0),
+    }
+    parsed = read_visits(spark, tmp_path, [VISITS_HEADER + body for body in bodies], limit)
+    assert_same_rows(
+        csv_records.record_counts(parsed, "file_id").drop("incomplete_files"),
+        [(file_id, 1, *counts) for file_id, counts in enumerate(bodies.values(), start=1)],
+    )
+
+
+@settings(
+    max_examples=2,
+    deadline=None,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
+@given(seed=st.integers())
+def test_both_readers_agree_on_arbitrary_text(spark, tmp_path_factory, short_chunks, seed):
+    pick, texts = random.Random(seed), []
+    parts = [*'""",,,\n\n\n\rx\\🩺﻿', "1,,u,", '"\n', ',"', "\r\n", "1,,u,t,d\n" * 4]
+    for size in [pick.randrange(60) for _ in range(60)] + [3_000] * 3:
+        texts.append(pick.choice(["", *[VISITS_HEADER] * 3]) + "".join(pick.choices(parts, k=size)))
+    folder = tmp_path_factory.mktemp("arbitrary")
+    whole, by_lines = (read_visits(spark, folder, texts, limit) for limit in (10**6, 0))
+    assert Counter(map(repr, by_lines.collect())) == Counter(map(repr, whole.collect()))
+
+
+def test_a_file_too_large_for_one_task_keeps_every_record(spark, tmp_path):
+    ordinary = f"1,2025-07-01,u,t,{'d' * 900}\n" * 9_999
+    text = f'{VISITS_HEADER}2,,u,waist 34",d\n{ordinary}3,,u,"a\nb",d\n4,,u,t,"oops\n{ordinary}'
+    assert len(text) > MAX_WHOLE_FILE_BYTES
+    parsed = read_visits(spark, tmp_path, [text])
+    assert_same_rows(
+        parsed.where("status != 'header'").groupBy("status", "member_id", "title").count(),
+        [
+            ("good", 1, "t", 19_998),
+            ("good", 2, 'waist 34"', 1),
+            ("good", 3, "a\nb", 1),
+            ("good", 4, "t", 1),
+        ],
+    )
+
+
+def test_of_pieces_modified_at_once_the_last_by_name_wins_in_any_folder(spark, tmp_path):
+    for name in ("here", "moved"):
+        pieces = tmp_path / name / SCORING.roster.file_name
+        pieces.mkdir(parents=True)
+        for number in range(1, 10):
+            (pieces / str(number)).write_text(f"member_id,signup_date\n7,2025-01-0{10 - number}\n")
+            os.utime(pieces / str(number), (1_750_000_000,) * 2)
+        parsed = read_csv_files(spark, str(tmp_path / name), [SCORING.roster])
+        roster = csv_records.latest_roster(csv_records.good_records(parsed, SCORING.roster))
+        assert_same_rows(roster, [(7, datetime(2025, 1, 1))])
 
 
 def test_a_file_that_was_modified_later_has_the_greater_id(spark, tmp_path):

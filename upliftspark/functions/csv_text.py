@@ -1,8 +1,9 @@
 """Splitting CSV text that is held in a column, and reading its fields strictly.
 
 Commas separate fields and LF or CRLF ends a record. A field in double quotes may hold commas, line
-breaks and doubled quotes. A backslash is plain text. The patterns never backtrack, so their time
-is linear in the text and they need no stack however long a field is.
+breaks and doubled quotes. A backslash is plain text. So is a quote that does not start a field, or
+whose partner does not end one: a stray quote never costs the records after it. The patterns are
+possessive, so their time is linear in the text and they need no stack however long a field is.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from upliftspark.functions.sql import literal
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_QUOTED_FIELD = rf'"{_QUOTED_TEXT}"(?=,|\r?\n|\z)'
-_PLAIN_FIELD = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?>{_QUOTED_FIELD}|{_PLAIN_FIELD})"
-_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = rf"{_BYTE_ORDER_MARK}({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_ENDS_INSIDE_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
-_STARTS_INSIDE_FIELD = rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'
+_LINE_END = r"\r?(?:\n|\z)"
+_CLOSING_QUOTE = f'"(?=,|{_LINE_END})'
+_PLAIN_FIELD = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_FIELD = f'(?>"{_QUOTED_TEXT}{_CLOSING_QUOTE}|{_PLAIN_FIELD})'
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF}++)?+"
+_RECORD = f"{_BYTE_ORDER_MARK}({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
+
+_OPEN_FIELD = rf'"{_QUOTED_TEXT}\z'
+_ENDS_IN_OPEN_FIELD = f"(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
 
 # What a field must look like to be read as each declared type. Integer columns are 0/1 labels.
 VALUE_PATTERNS = {
@@ -31,16 +34,24 @@ def records_of(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_RECORD)}, 1)"
 
 
-def first_record(line: str) -> str:
-    """The record in a text that was cut at LF, without a CR or a byte order mark."""
-    return f"regexp_extract(concat({line}, '\n'), {literal(_RECORD)}, 1)"
+def has_unpaired_quote(line: str) -> str:
+    """Whether a line could open or close a quoted field at all."""
+    return f"""contains({line}, '"') AND {line} NOT RLIKE {literal(rf"\A{_QUOTED_TEXT}\z")}"""
+
+
+def opens_field(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return f"{line} RLIKE {literal(rf'\A{_ENDS_IN_OPEN_FIELD}')}"
+
+
+def closes_field(line: str) -> str:
+    """Whether a line that starts inside a quoted field properly ends that field."""
+    return f"{line} RLIKE {literal(rf'\A{_QUOTED_TEXT}{_CLOSING_QUOTE}')}"
 
 
-def opens_or_closes_field(line: str) -> str:
-    """Whether a line holds just one end of a quoted field that runs over several lines."""
-    has_odd_quotes = f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
-    either_end = literal(f"{_ENDS_INSIDE_FIELD}|{_STARTS_INSIDE_FIELD}")
-    return f"{has_odd_quotes} AND {line} RLIKE {either_end}"
+def reopens_field(line: str) -> str:
+    """Whether a line that starts inside a quoted field ends inside another one."""
+    return f"{line} RLIKE {literal(rf'\A{_QUOTED_TEXT}",{_ENDS_IN_OPEN_FIELD}')}"
 
 
 def fields_of(record: str) -> str:

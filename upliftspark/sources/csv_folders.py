@@ -1,45 +1,35 @@
 """Finding CSV deliveries in a data folder, as real files or as rows of the ``csv_files`` table.
 
 On disk, an input such as ``train/claims.csv`` is one file or a folder of pieces, which may be
-compressed. A file's ``file_id`` rises with the second in which it was last modified.
+compressed. Files get their ``file_id`` in order of the second in which they were last modified,
+and then of their names, so moving or copying a folder does not change which correction wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upliftspark.errors import InputError
-from upliftspark.functions import csv_text
-from upliftspark.functions.numeric import flag
-from upliftspark.functions.sql import aggregate, literal, one_of, project, with_columns
-from upliftspark.operators.ordering import with_running_sums
+from upliftspark.functions.sql import literal, project
 from upliftspark.runtime import collect_bounded, concurrently, small_frame, union_all
 from upliftspark.sources import files
+from upliftspark.sources.csv_lines import split_lines
 from upliftspark.sources.csv_records import (
     NULL_TOKENS,
     parse_deliveries,
     parse_records,
     split_deliveries,
-    with_layout,
 )
 from upliftspark.sources.schemas import DELIVERY_COLUMNS, Input
 from upliftspark.sources.tables import read_declared, table_path
 
 DELIVERIES_TABLE = "csv_files"
 
-# Files up to this size are read as one value each. Larger ones are read line by line.
+# A file up to this size is read by one task, and a larger one by many. The records are the same.
 MAX_WHOLE_FILE_BYTES = 16 * 2**20
-# A longer record can only come from a quote that was never closed.
-MAX_RECORD_BYTES = 64 * 2**20
-
-# The second of the last change in the upper bits, and a hash of the path in the lower 31.
-_FILE_ID = (
-    "shiftleft(unix_seconds(_metadata.file_modification_time), 31)"
-    " + shiftrightunsigned(xxhash64(_metadata.file_path), 33)"
-)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +37,6 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_declared(spark, table_path(folder, DELIVERIES_TABLE), DELIVERY_COLUMNS)
 
 
-def as_deliveries(whole_files: DataFrame, source: Input) -> DataFrame:
-    """Rows of Spark's ``wholetext`` reader, batch or streaming, as deliveries of one input."""
-    name = literal(source.file_name)
-    return project(whole_files, file_id=_FILE_ID, file_name=name, csv_text="value")
-
-
 def csv_paths(spark: SparkSession, folder: str, sources: Sequence[Input]) -> list[str]:
     """Where ``read_csv_records`` looks for ``sources``."""
     table = table_path(folder, DELIVERIES_TABLE)
@@ -79,78 +63,55 @@ def read_csv_files(
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
     """The parsed records of the CSV files of ``sources``, each file read by its own header."""
-
-    def split(source: Input) -> DataFrame:
-        path = files.require(spark, f"{folder}/{source.file_name}")
-        is_small = f"_metadata.file_size <= {max_whole_file_bytes}"
-        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        small = split_deliveries(as_deliveries(whole.where(is_small), source))
-        return union_all([small, *_split_large(lines.where(f"NOT {is_small}"), source)])
-
-    return parse_records(union_all(concurrently(spark, split, sources)), null_tokens)
-
-
-def _split_large(lines: DataFrame, source: Input) -> Iterator[DataFrame]:
-    """``split_deliveries`` for the lines of large files, each of which many tasks share.
-
-    A first pass finds each file's header, and whether a quoted field in it runs over a line end.
-    Where none does, the lines are the records and nothing is shuffled.
-    """
-    lines = project(
-        lines,
-        file_id=_FILE_ID,
-        path="_metadata.file_path",
-        block="_metadata.file_block_start",
-        line="value",
-        crossings=flag(csv_text.opens_or_closes_field("value")),
+    paths = [files.require(spark, f"{folder}/{source.file_name}") for source in sources]
+    found = concurrently(
+        spark, lambda path: spark.read.load(path, "binaryFile", recursiveFileLookup=True), paths
     )
-    summary = aggregate(
-        _with_position(lines).where("block = 0 OR crossings > 0"),
-        "path",
+    listed = _numbered(union_all(map(as_listing, found, sources)), first_id=1)
+    return parse_records(_split_files(listed, paths, max_whole_file_bytes), null_tokens)
+
+
+def as_listing(binary_files: DataFrame, source: Input) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source, batch or streaming, as unopened files of one input."""
+    return project(
+        binary_files,
+        second="unix_seconds(modificationTime)",
+        path="path",
+        uri="_metadata.file_path",
         file_name=literal(source.file_name),
-        header=csv_text.first_record("min_by(line, position) FILTER (WHERE block = 0)"),
-        is_multiline="sum(crossings) > 0",
+        size="length",
     )
-    found = collect_bounded(summary, "The list of large CSV files")
-    if not found:
-        return
-
-    multiline = [file.path for file in found if file.is_multiline]
-    records = project(lines.where(f"NOT {one_of('path', multiline)}"), "file_id", "path", "line")
-    if multiline:
-        records = records.unionByName(_rejoin(lines.where(one_of("path", multiline))))
-    layouts = with_layout(small_frame(lines.sparkSession, found, summary.schema))
-    yield with_columns(
-        records.join(F.broadcast(layouts), "path").where("line NOT IN ('', '\r')"),
-        record=csv_text.first_record("line"),
-        is_header="record = header",
-    ).drop("path", "line", "is_multiline")
-
-
-def _with_position(lines: DataFrame) -> DataFrame:
-    """Add a number that rises from line to line within a block."""
-    return with_columns(lines, position="monotonically_increasing_id()")
-
-
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put the lines of a record together again, also where different tasks read them.
-
-    A record of several lines runs from an odd-numbered crossing of its file to the next crossing.
-    """
-    in_file_order = ["block", "position"]
-    counted = with_running_sums(_with_position(lines), in_file_order, ["crossings"], ["path"])
-    is_fragment = "crossings > 0 OR running_crossings % 2 = 1"
-    fragments = counted.where(is_fragment)
-    record = ("file_id", "path", "(running_crossings + 1) DIV 2")
-
-    sizes = aggregate(
-        fragments, *record, first_line="min(rank)", size="sum(octet_length(line) + 1)"
+
+
+def read_listed_files(listing: DataFrame, first_id: int) -> DataFrame:
+    """The parsed records of the one or more files in a listing, with ids from ``first_id``."""
+    listed = _numbered(listing, first_id)
+    without_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in listed.collect()]
+    return parse_records(_split_files(listed, without_globs, MAX_WHOLE_FILE_BYTES))
+
+
+def _numbered(listing: DataFrame, first_id: int) -> DataFrame:
+    """The listing with each ``file_id``. Spark holds a list of the files in one place anyway."""
+    in_order = sorted(collect_bounded(listing, "The list of CSV files"))
+    return small_frame(
+        listing.sparkSession,
+        ((file_id, *file[1:]) for file_id, file in enumerate(in_order, first_id)),
+        "file_id bigint, path string, uri string, file_name string, size bigint",
     )
-    if runaway := sizes.where(f"size > {MAX_RECORD_BYTES}").first():
-        raise InputError(f"{runaway.path} has an unclosed quote in line {runaway.first_line}")
 
-    in_order = "sort_array(collect_list(struct(rank, line))).line"
-    joined = aggregate(fragments, *record, line=f"array_join({in_order}, '\n')")
-    whole = counted.where(f"NOT ({is_fragment})")
-    return union_all(project(part, "file_id", "path", "line") for part in (whole, joined))
+
+def _split_files(listed: DataFrame, paths: list[str], max_whole_file_bytes: int) -> DataFrame:
+    def read(is_wanted: str, **options: bool | str) -> DataFrame:
+        texts = listed.sparkSession.read.text(paths, recursiveFileLookup=True, **options)
+        return project(
+            texts.where(f"_metadata.file_size {is_wanted}"),
+            "value",
+            uri="_metadata.file_path",
+            block="_metadata.file_block_start",
+        ).join(F.broadcast(listed.select("uri", "file_id", "file_name")), "uri")
+
+    whole_files = read(f"<= {max_whole_file_bytes}", wholetext=True)
+    records = split_deliveries(whole_files.withColumnRenamed("value", "csv_text"))
+    if listed.where(f"size > {max_whole_file_bytes}").isEmpty():
+        return records
+    return records.unionByName(split_lines(read(f"> {max_whole_file_bytes}", lineSep="\n")))

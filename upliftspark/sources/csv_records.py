@@ -68,11 +68,16 @@ def with_layout(files: DataFrame) -> DataFrame:
 def split_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per ``record`` of each file, its header included, with the file's layout."""
     files = project(deliveries, "file_id", "file_name", records=csv_text.records_of("csv_text"))
-    laid_out = with_layout(with_columns(files, header="records[0]"))
+    return one_row_per_record(with_layout(with_columns(files, header="records[0]")))
+
+
+def one_row_per_record(laid_out: DataFrame, starts_file: str = "TRUE") -> DataFrame:
+    """Explode ``records`` and skip blank ones. Where they start a file, the first is its header."""
     records = laid_out.selectExpr(
         "* EXCEPT (records)", "posexplode_outer(records) AS (line, record)"
     )
-    return project(records.where("record != ''"), "* EXCEPT (line)", is_header="line = 0")
+    is_header = f"line = 0 AND {starts_file}"
+    return project(records.where("record != ''"), "* EXCEPT (line)", is_header=is_header)
 
 
 def parse_records(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

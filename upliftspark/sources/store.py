@@ -3,11 +3,13 @@
 A change is written as a new *layer* of a table, so its cost follows the batch and not the table.
 Reading a keyed table merges the rows of a key across layers with an ordinary aggregate. Now and
 then the newest layers of a partition are folded into one, which keeps them few. Partitions that a
-batch does not touch are neither read nor written.
+batch does not touch are neither read nor written, and looking up a batch's rows filters the layers
+before they are merged.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -15,17 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from upliftspark.errors import InputError
-from upliftspark.functions.sql import aggregate
-from upliftspark.runtime import small_frame
+from upliftspark.functions.sql import aggregate, literal, with_columns
+from upliftspark.runtime import collect_bounded, small_frame
 from upliftspark.sources import files
 from upliftspark.sources.ledger import Ledger
 
+logger = logging.getLogger(__name__)
+
 # A partition's layer folders, oldest first, each with the number of batches that it holds.
 Layers = dict[str, int]
 
 # The one partition of a table that is not divided.
 WHOLE_TABLE = ""
 
+# The arguments of a ``Table`` whose rows are looked up by member.
+BY_MEMBER_BUCKET = {"partition_by": "bucket", "partition_value": "pmod(hash(member_id), 32)"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -34,6 +41,9 @@ class Table:
     ``merge`` gives, for each column but the ``keys``, the aggregate that combines rows of one key.
     Its result must not depend on their order or grouping.
 
+    ``partition_by`` is a column, or else the name of ``partition_value``, which is computed from
+    the columns and which readers do not see.
+
     A layer is folded with all newer ones once they hold ``fold_ratio`` times its batches together.
     After n batches, a row has thus been rewritten about log n times. With a ratio of 1, each batch
     rewrites the partitions that it touches, and reading needs no merge.
@@ -44,13 +54,20 @@ class Table:
     keys: tuple[str, ...] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
     fold_ratio: int = 8
+    partition_value: str | None = None
 
     def merged(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, *self.keys, **self.merge)
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        computed = {self.partition_by: self.partition_value} if self.partition_value else {}
+        return with_columns(rows, **computed)
+
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Keep a large partition in many tasks, but save small ones from a file per task."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if self.partition_by is None:
+            return rows
+        return self.with_partition(rows).hint("rebalance", self.partition_by)
 
     def due_for_folding(self, layers: Layers) -> Layers:
         """The newest layers of a partition if they should now become one, and else none."""
@@ -62,6 +79,9 @@ class Table:
         return {}
 
 
+NAMED_BATCHES = Table("named_batches")
+
+
 class Store:
     """The tables in one folder. Changes to all of them become visible together, on ``commit``."""
 
@@ -80,11 +100,15 @@ class Store:
         return self._ledger.version
 
     def has_table(self, table: Table) -> bool:
+        """Fails if the table is there but partitioned otherwise, since lookups would miss rows."""
+        names = {name.partition("=")[0] or None for name in self._tables.get(table.name, ())}
+        if names - {table.partition_by}:
+            raise InputError(f"{self._folder} has {table.name} in another layout; build it anew")
         return table.name in self._schemas
 
-    def has_applied(self, batch: str, number: int = 0) -> bool:
-        """Whether the named batch, or batch ``number`` of the named stream, is committed."""
-        return self._applied.get(batch, -1) >= number
+    def has_applied(self, stream: str, number: int) -> bool:
+        """Whether batch ``number`` of the named stream is committed."""
+        return self._applied.get(stream, -1) >= number
 
     def change_settings(self, settings: object) -> bool:
         """Record what the rows are computed under. Says whether earlier rows had other settings."""
@@ -93,13 +117,17 @@ class Store:
 
     def read(self, table: Table, values: Iterable[object] | None = None) -> DataFrame:
         """The table's rows, or only those of the partitions with the given ``values``."""
-        if not self.has_table(table):
-            raise InputError(f"{self._folder} has no table {table.name}")
-        partitions = self._tables[table.name]
-        if values is not None:
-            wanted = {f"{table.partition_by}={value}" for value in values}
-            partitions = {name: partitions[name] for name in wanted & partitions.keys()}
-        return self._read_layers(table, partitions)
+        return self._read_layers(table, self._partitions(table, values))
+
+    def look_up(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
+        """The table's rows that agree with a row of ``batch`` in ``keys``.
+
+        The keys must decide the partition. Only the batch's partitions are read, and only the
+        matching rows are merged. ``batch`` is read twice.
+        """
+        touched = table.with_partition(batch).select(table.partition_by).distinct()
+        values = [value for (value,) in collect_bounded(touched, "The partitions of a batch")]
+        return self._read_layers(table, self._partitions(table, values), batch.select(*keys))
 
     def as_committed(self) -> Store:
         """The store without the changes that still await ``commit``."""
@@ -118,17 +146,21 @@ class Store:
         """As ``append``, but a row whose key is stored already is merged into the stored row."""
         return self.append(table, table.merged(rows))
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows. Its files stay where they are."""
+        self._tables[table.name] = {}
+
     def replace(self, table: Table, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Put ``rows`` in place of the partitions they fall in, and of those with ``values``."""
         partitions = self._tables.setdefault(table.name, {})
-        layer, touched = self._write_layer(table, rows)
+        layer, touched = self._write_layer(table, table.with_partition(rows))
         for value in values:
             partitions.pop(f"{table.partition_by}={value}", None)
         partitions.update({name: {layer: 1} for name in touched})
 
-    def commit(self, batch: str | None = None, number: int = 0) -> None:
-        if batch is not None:
-            self._applied[batch] = number
+    def commit(self, stream: str | None = None, number: int = 0) -> None:
+        if stream is not None:
+            self._applied[stream] = number
         self._ledger.add(
             {
                 "schemas": self._schemas,
@@ -152,6 +184,15 @@ class Store:
                         stale.append(f"{path}/{name}")
         return stale
 
+    def _partitions(self, table: Table, values: Iterable[object] | None) -> dict[str, Layers]:
+        if not self.has_table(table):
+            raise InputError(f"{self._folder} has no table {table.name}")
+        partitions = self._tables[table.name]
+        if values is None:
+            return partitions
+        wanted = {f"{table.partition_by}={value}" for value in values}
+        return {name: partitions[name] for name in wanted & partitions.keys()}
+
     def _fold(self, table: Table, touched: Iterable[str]) -> None:
         partitions = self._tables[table.name]
         due = {name: old for name in touched if (old := table.due_for_folding(partitions[name]))}
@@ -173,28 +214,53 @@ class Store:
         rows.write.partitionBy(table.partition_by).parquet(path)
         return layer, files.children(self.spark, path)
 
-    def _read_layers(self, table: Table, partitions: Mapping[str, Layers]) -> DataFrame:
+    def _read_layers(
+        self, table: Table, partitions: Mapping[str, Layers], wanted: DataFrame | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(self._schemas[table.name])
         base = f"{self._folder}/{table.name}"
         paths = [f"{base}/{layer}/{name}" for name in partitions for layer in partitions[name]]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*paths) if paths else small_frame(self.spark, [], schema)
         rows = rows.selectExpr(*schema.names)
+        if table.partition_value:
+            rows = rows.drop(table.partition_by)
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "semi").select(*rows.columns)
         return table.merged(rows) if table.keys and len(paths) > len(partitions) else rows
 
 
-def apply_once(
-    rows: DataFrame,
-    folder: str,
-    change: Callable[[Store, DataFrame], None],
-    batch: str,
-    number: int = 0,
-) -> bool:
-    """Let ``change`` bring a batch into the store, unless it is there. Says whether it did."""
+Change = Callable[[Store, DataFrame], None]
+
+
+def apply_once(rows: DataFrame, folder: str, change: Change, stream: str, number: int = 0) -> bool:
+    """Let ``change`` bring a stream's batch into the store, unless it is there. Says if it did."""
     store = Store(rows.sparkSession, folder)
-    if store.has_applied(batch, number):
+    if store.has_applied(stream, number):
         return False
     change(store, rows)
-    store.commit(batch, number)
+    store.commit(stream, number)
+    return True
+
+
+def apply_named(rows: DataFrame, folder: str, change: Change, batch: str) -> bool:
+    """As ``apply_once``, for batches that have names and come in any order.
+
+    A checksum of the rows, in any order, is stored with the name. Other rows under a known name are
+    an error: skipping them would lose the new ones, and applying them would double the old ones.
+    """
+    store = Store(rows.sparkSession, folder)
+    checksum = "sum(CAST(xxhash64(*) AS DECIMAL(38)))"
+    (contents,) = aggregate(rows, contents=f"concat_ws(':', count(*), {checksum})").first()
+    if store.has_table(NAMED_BATCHES):
+        known = store.read(NAMED_BATCHES).where(f"name = {literal(batch)}").first()
+        if known and known.contents != contents:
+            raise InputError(f"Batch {batch} was applied with other rows; send new ones apart")
+        if known:
+            logger.info("Skipped batch %s, which %s holds already", batch, folder)
+            return False
+    change(store, rows)
+    record = small_frame(store.spark, [(batch, contents)], "name string, contents string")
+    store.append(NAMED_BATCHES, record)
+    store.commit()
     return True

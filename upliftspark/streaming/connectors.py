@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,14 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from upliftspark.errors import InputError
 from upliftspark.runtime import union_all
 from upliftspark.sources import files
-from upliftspark.sources.csv_folders import DELIVERIES_TABLE, as_deliveries
+from upliftspark.sources.csv_folders import DELIVERIES_TABLE, as_listing
 from upliftspark.sources.schemas import ALL_INPUTS, DELIVERY_COLUMNS, Input, ddl
-from upliftspark.sources.store import Store, apply_once
+from upliftspark.sources.store import Change, Store, apply_once
 from upliftspark.sources.tables import table_path
 
 # A backlog is worked off in micro-batches of at most this many files.
 MAX_FILES_PER_BATCH = 1000
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _stream_table(
     spark: SparkSession, path: str, columns: Mapping[str, str], max_files: int
@@ -38,7 +40,7 @@ def stream_deliveries(
 ) -> DataFrame:
     """CSV deliveries that arrive in the deliveries table, or else in the inputs' CSV folders.
 
-    A file becomes one row, so it should be a piece of some megabytes. Load larger ones in batch.
+    Of files in folders only the names are streamed, so they may be of any size.
     """
     table = table_path(folder, DELIVERIES_TABLE)
     if files.exists(spark, table):
@@ -46,7 +48,8 @@ def stream_deliveries(
 
     def pieces(source: Input) -> DataFrame:
         reader = spark.readStream.option("maxFilesPerTrigger", max_files)
-        return as_deliveries(reader.text(f"{folder}/{source.file_name}", wholetext=True), source)
+        path = f"{folder}/{source.file_name}"
+        return as_listing(reader.load(path, "binaryFile", _BINARY_FILE_COLUMNS), source)
 
     present = [s for s in ALL_INPUTS if files.exists(spark, f"{folder}/{s.file_name}")]
     if not present:
@@ -55,10 +58,7 @@ def stream_deliveries(
 
 
 def into_store(
-    stream: DataFrame,
-    folder: str,
-    change: Callable[[Store, DataFrame], None],
-    settings: object = None,
+    stream: DataFrame, folder: str, change: Change, settings: object = None
 ) -> DataStreamWriter:
     """A writer that applies ``change`` to the store in ``folder``, once for each micro-batch.
 
@@ -68,7 +68,9 @@ def into_store(
 
     def checked_change(store: Store, batch: DataFrame) -> None:
         if store.change_settings(settings):
-            raise InputError(f"{folder} was built under other rules; replay into a new folder")
+            raise InputError(
+                f"{folder} was built under other rules or another model; replay into a new folder"
+            )
         change(store, batch)
 
     def apply(batch: DataFrame, number: int) -> None:
