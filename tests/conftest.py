@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.samples import write_planted_data
 from upliftspark.runtime import build_session
+from upliftspark.sources.store import Store, Table
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,19 @@ def as_on_a_cluster(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def lookups(monkeypatch) -> list[tuple[DataFrame, DataFrame]]:
+    """Gathers what each lookup in a stored table returns, beside that whole table."""
+    look_up, made = Store.look_up, []
+
+    def recording(store: Store, table: Table, *arguments) -> DataFrame:
+        made.append((look_up(store, table, *arguments), store.read(table)))
+        return made[-1][0]
+
+    monkeypatch.setattr(Store, "look_up", recording)
+    return made
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "output")

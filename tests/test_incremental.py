@@ -4,14 +4,15 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.samples import deliveries_of, rows_of
 from upliftspark.config import FeatureRules
+from upliftspark.errors import InputError
 from upliftspark.plans import incremental
 from upliftspark.queries import features_sql
 from upliftspark.runtime import small_frame
 from upliftspark.sources.schemas import LABELLED, SCORING
-from upliftspark.sources.store import Store
+from upliftspark.sources.store import Store, Table
 from upliftspark.sources.tables import read_input
 
 
@@ -44,6 +45,29 @@ def test_claims_features_from_three_batches_equal_those_from_all_claims(spark, p
     assert {row.last_change for row in stored.collect()} == {"kept", "inserted", "updated"}
 
 
+def test_a_small_batch_reads_and_merges_only_its_part_of_the_rollup(
+    spark, planted, folder, configure, lookups
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    incremental.upsert_claims_features(read_input(spark, planted, LABELLED.claims), "all", folder)
+    one_claim = rows_of(spark, LABELLED.claims, [(2**40 + 7, "2025-07-01", "I10")])
+    incremental.upsert_claims_features(one_claim, "one", folder)
+
+    found, whole = lookups[-1]
+    assert len(found.inputFiles()) < len(whole.inputFiles()) / 10
+    above_filter, below_filter = plan_of(found).split("LeftSemi")
+    assert "Aggregate" in above_filter and "Aggregate" not in below_filter
+
+
+def test_a_store_in_another_layout_is_refused_rather_than_misread(spark, folder):
+    claims = rows_of(spark, LABELLED.claims, [(1, "2025-07-01", "I10")])
+    store = Store(spark, folder)
+    store.append(Table(incremental.DIAGNOSES.name), claims)
+    store.commit()
+    with pytest.raises(InputError, match="another layout"):
+        incremental.upsert_claims_features(claims, "next", folder)
+
+
 def test_a_later_observation_end_also_ages_members_without_new_claims(spark, folder):
     for member, end in ((1, date(2025, 7, 14)), (2, date(2025, 8, 14))):
         claims = rows_of(spark, LABELLED.claims, [(member, str(end), "I10")])

@@ -12,9 +12,10 @@ from tests.samples import END, write_parquet
 from upliftspark.config import FeatureRules
 from upliftspark.models.loading import load_model
 from upliftspark.queries import features_sql, targeting_sql
-from upliftspark.sources.schemas import ALL_INPUTS, LABELLED, SCORING
+from upliftspark.sources.csv_folders import MAX_WHOLE_FILE_BYTES
+from upliftspark.sources.schemas import ALL_INPUTS, DELIVERY_COLUMNS, LABELLED, SCORING
 from upliftspark.sources.store import Store
-from upliftspark.sources.tables import read_input, read_inputs
+from upliftspark.sources.tables import read_input
 from upliftspark.streaming import csv_ingest, engagement, quality, reading, scoring
 from upliftspark.streaming.connectors import stream_deliveries, stream_input
 
@@ -33,7 +34,7 @@ def run_with_a_crash(monkeypatch) -> Callable[[Callable[[], DataStreamWriter]],
     """Run a job that dies after storing its second batch but before Spark records that."""
     commit = Store.commit
 
-    def commit_and_die(store: Store, batch: str, number: int) -> None:
+    def commit_and_die(store: Store, batch: str | None = None, number: int = 0) -> None:
         commit(store, batch, number)
         if number == 1:
             raise RuntimeError("lost power")
@@ -122,9 +123,44 @@ def test_log_quality(spark, planted, live, folder, run_with_a_crash):
     )
 
 
+@pytest.mark.parametrize("time", [END, None])
+def test_a_small_batch_meets_few_of_the_rows_seen(spark, tmp_path, folder, lookups, time):
+    source = LABELLED.web_visits
+    times = [None] * 50 + [END.replace(hour=hour) for hour in range(24)]
+    earlier = [(member, at, "u", None, None) for member, at in enumerate(times)]
+    for name, visits in {"first": earlier, "second": [earlier[times.index(time)]]}.items():
+        write_parquet(tmp_path / "web_visits.parquet" / name, source.columns, visits)
+        catch_up(quality.track_log_quality(stream_input(spark, str(tmp_path), source), folder))
+
+    ((found, whole),) = lookups
+    assert len(found.inputFiles()) < len(whole.inputFiles()) / 8
+    report = quality.current_log_quality(spark, folder)
+    assert sum(day.duplicate_rows for day in report.collect()) == 1
+
+
+def test_restarts_reuse_the_features_and_refuse_another_model(
+    spark, planted, tmp_path, folder, lookups
+):
+    def arrive(member: int, model) -> None:
+        roster = SCORING.roster
+        path = tmp_path / f"{roster.table}.parquet" / str(member)
+        write_parquet(path, roster.columns, [(member, END)])
+        features = scoring.prepare_log_features(spark, planted, folder)
+        assert features.version == 1
+        members = stream_input(spark, str(tmp_path), roster)
+        catch_up(scoring.score_arrivals(members, features, model, folder))
+
+    for member in (1, 2):
+        arrive(member, load_model(spark, f"{planted}/model_leaves.parquet"))
+    with pytest.raises(StreamingQueryException, match="another model"):
+        arrive(3, load_model(spark, f"{planted}/model_leaves.parquet").first_trees(2))
+    assert scoring.current_effects(spark, folder).count() == 2
+    found, whole = lookups[-1]
+    assert len(found.inputFiles()) < len(whole.inputFiles()) / 10
+
+
 def test_arriving_members(spark, planted, live, folder, run_with_a_crash):
-    roster, *logs = SCORING
-    features = scoring.prepare_log_features(*read_inputs(spark, planted, logs))
+    roster, features = SCORING.roster, scoring.prepare_log_features(spark, planted, folder)
     model = load_model(spark, f"{planted}/model_leaves.parquet")
     run_with_a_crash(lambda: scoring.score_arrivals(live(roster), features, model, folder))
     effects = scoring.current_effects(spark, folder)
@@ -140,6 +176,27 @@ def test_csv_deliveries(spark, planted, landing, folder, run_with_a_crash):
         assert_same_rows(loaded, [[None if v == "" else v for v in row.values()] for row in sent])
 
 
+def test_a_file_that_is_sent_again_is_loaded_once(spark, tmp_path, folder):
+    name = SCORING.app_usage.file_name
+    first, second = ((n, name, f"member_id,timestamp\n{n},2025-07-14\nx,\n") for n in (1, 2))
+    for batch, files in {"a": [first, first], "b": [first, second]}.items():
+        write_parquet(tmp_path / "csv_files.parquet" / batch, DELIVERY_COLUMNS, files)
+        catch_up(csv_ingest.ingest_deliveries(stream_deliveries(spark, str(tmp_path)), folder))
+    assert_same_rows(csv_ingest.ingest_summary(spark, folder), [(name, 2, 2, 2, 2, END)])
+
+
+def test_a_large_file_in_the_stream_keeps_every_record(spark, tmp_path, folder):
+    pieces = tmp_path / SCORING.claims.file_name
+    pieces.mkdir(parents=True)
+    header, record = "member_id,diagnosis_date,icd_code\n", f"1,2025-07-14,{'x' * 999}\n"
+    count = MAX_WHOLE_FILE_BYTES // len(record) + 1
+    for name, records in {"a [1] 50%.csv": record, "b.csv": f'2,,5"\n{record * count}'}.items():
+        (pieces / name).write_text(header + records)
+        catch_up(csv_ingest.ingest_deliveries(stream_deliveries(spark, str(tmp_path)), folder))
+    loaded = csv_ingest.current_input(spark, folder, SCORING.claims)
+    assert_same_rows(loaded.groupBy("file_id").count(), [(1, 1), (2, count + 1)])
+
+
 def test_a_csv_file_without_a_needed_column_is_quarantined_whole(spark, tmp_path, folder):
     pieces = tmp_path / SCORING.app_usage.file_name
     pieces.mkdir(parents=True)

@@ -32,7 +32,7 @@ from upliftspark.sources.csv_folders import read_deliveries
 from upliftspark.sources.runs import current_run, publish, stale_runs
 from upliftspark.sources.schemas import LABELLED, SCORING
 from upliftspark.sources.store import Store
-from upliftspark.sources.tables import read_input, read_inputs, read_population
+from upliftspark.sources.tables import read_input, read_population
 from upliftspark.streaming import csv_ingest, engagement, quality, reading, scoring, targeting
 from upliftspark.streaming.connectors import stream_deliveries, stream_input
 
@@ -152,9 +152,9 @@ def _stream_writer(spark: SparkSession, job: Options) -> DataStreamWriter:
         case "log-quality":
             return quality.track_log_quality(live(inputs.web_visits), folder)
         case "effects":
-            roster, *logs = inputs
-            features = scoring.prepare_log_features(*read_inputs(spark, job.input, logs), rules)
-            return scoring.score_arrivals(live(roster), features, _model(spark, job), folder, rules)
+            model = _model(spark, job)
+            features = scoring.prepare_log_features(spark, job.input, folder, inputs, rules)
+            return scoring.score_arrivals(live(inputs.roster), features, model, folder, rules)
         case _:
             return csv_ingest.ingest_deliveries(stream_deliveries(spark, job.input), folder)
 
@@ -199,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for function in (run, train, target):
         jobs[function].add_argument("--format", choices=("auto", "tables", "csv"), default="auto")
-    for function in (run, target, update):
+    for function in (run, target, query, update):
         jobs[function].add_argument("--cost-per-member", type=float, help="in weighted uplift")
     for function in (target, query, update, stream):
         jobs[function].add_argument(

@@ -1,6 +1,7 @@
 """Keeping stored tables current from new batches, without reading earlier batches again.
 
-The caller names each batch. A batch that arrives a second time is recognised and changes nothing.
+The caller names each batch. A batch that arrives a second time is recognised and changes nothing,
+and other rows under a name that was used before are refused.
 """
 
 from __future__ import annotations
@@ -11,12 +12,11 @@ from upliftspark.config import DEFAULT_RULES, FeatureRules
 from upliftspark.features.app import daily_sessions
 from upliftspark.features.claims import claims_features, diagnoses
 from upliftspark.features.matrix import feature_groups
-from upliftspark.functions.sql import literal, project, with_columns
-from upliftspark.operators.skew import only_members_of
+from upliftspark.functions.sql import aggregate, literal, project, with_columns
 from upliftspark.runtime import cached, materialize, run_together
 from upliftspark.sources import csv_records
 from upliftspark.sources.schemas import SCORING
-from upliftspark.sources.store import Store, Table, apply_once
+from upliftspark.sources.store import BY_MEMBER_BUCKET, Store, Table, apply_named
 
 # Rows remember the first and the last version of the store that wrote to them.
 _VERSIONS = {"first_version": "min(first_version)", "last_version": "max(last_version)"}
@@ -36,6 +36,7 @@ DIAGNOSES = Table(
         "first_diagnosis": "min(first_diagnosis)",
         "last_diagnosis": "max(last_diagnosis)",
     },
+    **BY_MEMBER_BUCKET,
 )
 ROSTER = Table(
     "roster",
@@ -72,7 +73,7 @@ def merge_daily_sessions(app_usage: DataFrame, batch: str, folder: str) -> bool:
     def merge(store: Store, rows: DataFrame) -> None:
         store.upsert(DAILY_SESSIONS, _stamped(daily_sessions(rows), store))
 
-    return apply_once(app_usage, folder, merge, batch)
+    return apply_named(app_usage, folder, merge, batch)
 
 
 def stored_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,13 +97,14 @@ def upsert_claims_features(
 
     def upsert(store: Store, rows: DataFrame) -> None:
         arrived = store.upsert(DIAGNOSES, diagnoses(rows))
-        affected = store.read(DIAGNOSES)
-        if not store.change_settings(rules):
-            affected = only_members_of(affected, arrived)
+        if store.change_settings(rules):
+            affected = store.read(DIAGNOSES)
+        else:
+            affected = store.look_up(DIAGNOSES, arrived, "member_id")
         features = _stamped(claims_features(affected, rules), store)
         store.upsert(_claims_features_table(rules), features)
 
-    return apply_once(claims, folder, upsert, batch)
+    return apply_named(claims, folder, upsert, batch)
 
 
 def stored_claims_features(
@@ -111,6 +113,14 @@ def stored_claims_features(
     return _read_with_last_change(spark, folder, _claims_features_table(rules))
 
 
+def new_deliveries(deliveries: DataFrame, store: Store, loaded: Table) -> DataFrame:
+    """One delivery for each ``file_id`` that the store's table ``loaded`` does not have yet."""
+    if store.has_table(loaded):
+        deliveries = deliveries.join(store.read(loaded), "file_id", "anti")
+    distinct = aggregate(deliveries, "file_id", file="min(struct(file_name, csv_text))")
+    return distinct.select("file_id", "file.*")
+
+
 def upsert_roster(deliveries: DataFrame, folder: str) -> bool:
     """Apply the scoring roster's CSV deliveries that are new to the store. Says whether any were.
 
@@ -118,8 +128,8 @@ def upsert_roster(deliveries: DataFrame, folder: str) -> bool:
     is that of the member's last file, even if it is null. Bad records are quarantined.
     """
     store = Store(deliveries.sparkSession, folder)
-    if store.has_table(APPLIED_FILES):
-        deliveries = deliveries.join(store.read(APPLIED_FILES), "file_id", "anti")
+    deliveries = deliveries.where(f"file_name = {literal(SCORING.roster.file_name)}")
+    deliveries = new_deliveries(deliveries, store, APPLIED_FILES)
     with cached(csv_records.parse_deliveries(deliveries, [SCORING.roster])) as parsed:
         if store.has_table(ROSTER) and parsed.isEmpty():
             return False

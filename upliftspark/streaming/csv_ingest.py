@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from upliftspark.functions.sql import aggregate, project
+from upliftspark.plans.incremental import new_deliveries
 from upliftspark.runtime import cached, concurrently, union_all
 from upliftspark.sources import csv_records
+from upliftspark.sources.csv_folders import read_listed_files
 from upliftspark.sources.schemas import ALL_INPUTS, Input
 from upliftspark.sources.store import Store, Table
 from upliftspark.streaming.connectors import into_store
@@ -20,17 +22,30 @@ def ingest_deliveries(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Append good records to one typed table per input, and bad ones to the quarantine.
 
     A micro-batch is parsed once and committed to all tables together. A file that lacks a needed
-    column is quarantined whole, so that it cannot hold up the files behind it.
+    column is quarantined whole, so that it cannot hold up the files behind it. A ``file_id`` that
+    is delivered again, in the same batch or a later one, is skipped.
     """
 
     def append(store: Store, batch: DataFrame) -> None:
-        with cached(batch) as parsed:
+        if "csv_text" in batch.columns:
+            records = csv_records.parse_deliveries(new_deliveries(batch, store, LOADED_FILES))
+        elif batch.isEmpty():
+            return
+        else:
+            records = read_listed_files(batch, first_id=_last_file_id(store) + 1)
+        with cached(records) as parsed:
             store.append(LOADED_FILES, csv_records.record_counts(parsed, "file_id", "file_name"))
             parts = [(Table(s.table), csv_records.good_records(parsed, s)) for s in ALL_INPUTS]
             parts.append((QUARANTINE, csv_records.bad_records(parsed)))
             concurrently(store.spark, lambda part: store.append(*part), parts)
 
-    return into_store(csv_records.parse_deliveries(deliveries), folder, append)
+    return into_store(deliveries, folder, append)
+
+
+def _last_file_id(store: Store) -> int:
+    if not store.has_table(LOADED_FILES):
+        return 0
+    return aggregate(store.read(LOADED_FILES), last="nvl(max(file_id), 0)").first().last
 
 
 def current_input(spark: SparkSession, folder: str, source: Input) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from upliftspark.functions.dates import day_of
 from upliftspark.functions.sql import aggregate, project, with_columns
 from upliftspark.operators.quality import row_identity
-from upliftspark.runtime import collect_bounded
 from upliftspark.sources.store import Store, Table
 from upliftspark.streaming.connectors import into_store
 
@@ -19,7 +18,12 @@ _NULL_COUNTS = {
     "null_descriptions": "count_if(description IS NULL)",
 }
 
-SEEN_ROWS = Table("seen_rows", partition_by="log_day")
+# Copies of a row share their three hours of a day or, if they have no time, a hash bucket.
+SEEN_ROWS = Table(
+    "seen_rows",
+    partition_by="slice",
+    partition_value="log_day || '_' || nvl(hour(row_key.ts) DIV 3, pmod(hash(row_key), 16))",
+)
 DAILY_QUALITY = Table(
     "daily_quality",
     keys=("log_day",),
@@ -32,8 +36,8 @@ def track_log_quality(web_visits: DataFrame, folder: str) -> DataStreamWriter:
     """Add each micro-batch of the web log to a stored report per day.
 
     A copy is recognised however long after its original it arrives. Every distinct row is
-    remembered, with a digest in place of its text. Copies share their day, so a batch is compared
-    only with the days that it touches.
+    remembered, with a digest in place of its text. A batch is compared only with the slices of
+    time that it touches.
     """
     return into_store(web_visits, folder, _add_batch)
 
@@ -56,6 +60,5 @@ def _add_batch(store: Store, batch: DataFrame) -> None:
 
 def _seen_before(earlier: Store, arrived: DataFrame) -> DataFrame:
     """The batch's distinct rows that an earlier batch had too."""
-    days = collect_bounded(arrived.select("log_day").distinct(), "The list of days in a batch")
-    seen = earlier.read(SEEN_ROWS, [row.log_day for row in days]).select("log_day", "row_key")
-    return seen.join(arrived, seen.columns, "semi").distinct()
+    keys = ("log_day", "row_key")
+    return earlier.look_up(SEEN_ROWS, arrived, *keys).select(*keys).distinct()

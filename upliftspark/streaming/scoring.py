@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,43 +13,59 @@ from upliftspark.features.matrix import assemble, log_blocks
 from upliftspark.functions.sql import project
 from upliftspark.models.base import ChurnModel
 from upliftspark.operators.effects import EFFECT_COLUMNS, with_effects
-from upliftspark.operators.skew import only_members_of
-from upliftspark.runtime import materialize
-from upliftspark.sources.store import Store, Table
+from upliftspark.sources import files
+from upliftspark.sources.schemas import SCORING, Inputs
+from upliftspark.sources.store import BY_MEMBER_BUCKET, Store, Table
+from upliftspark.sources.tables import read_inputs, table_path
 from upliftspark.streaming.connectors import into_store
 
 MEMBER_EFFECTS = Table("member_effects")
+LOG_FEATURES = Table("log_features", **BY_MEMBER_BUCKET)
 
 
 def prepare_log_features(
-    app_usage: DataFrame,
-    claims: DataFrame,
-    web_visits: DataFrame,
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    inputs: Inputs = SCORING,
     rules: FeatureRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The features of everyone in three static logs, materialized for ``score_arrivals``.
+) -> Store:
+    """Store the features of everyone in three static logs under the stream's ``folder``.
 
-    No micro-batch reads a log, and each log's first and last day come from the whole of it.
+    No micro-batch reads a log, and each log's first and last day come from the whole of it. A
+    restart reads the logs again only if their files or the rules have changed.
     """
-    blocks = log_blocks(app_usage, claims, web_visits, rules)
-    return materialize(reduce(lambda left, right: left.join(right, "member_id", "full"), blocks))
+    _, *logs = inputs
+    store = Store(spark, f"{folder}/prepared")
+    listing = files.fingerprint(spark, [table_path(data_dir, log.table) for log in logs])
+    if store.change_settings((rules, listing)) or not store.has_table(LOG_FEATURES):
+        blocks = log_blocks(*read_inputs(spark, data_dir, logs), rules)
+        store.clear(LOG_FEATURES)
+        store.append(LOG_FEATURES, reduce(lambda a, b: a.join(b, "member_id", "full"), blocks))
+        store.commit()
+    return store
 
 
 def score_arrivals(
     members: DataFrame,
-    log_features: DataFrame,
+    log_features: Store,
     model: ChurnModel,
     folder: str,
     rules: FeatureRules = DEFAULT_RULES,
 ) -> DataStreamWriter:
-    """Append the effects of each arriving member. One without log rows gets zero features."""
+    """Append the effects of each arriving member. One without log rows gets zero features.
+
+    A micro-batch reads only its members' buckets of the features. The stream fails rather than
+    add to effects that came from other rules or another model.
+    """
 
     def append(store: Store, batch: DataFrame) -> None:
-        matrix = assemble(batch, [only_members_of(log_features, batch)], rules)
+        matrix = assemble(batch, [log_features.look_up(LOG_FEATURES, batch, "member_id")], rules)
         effects = with_effects(matrix, model)
         store.append(MEMBER_EFFECTS, project(effects, "member_id", *EFFECT_COLUMNS))
 
-    return into_store(members, folder, append)
+    trees = repr(model.to_ensemble(members.sparkSession).trees)
+    return into_store(members, folder, append, (rules, hashlib.sha256(trees.encode()).hexdigest()))
 
 
 def current_effects(spark: SparkSession, folder: str) -> DataFrame:
