@@ -2,18 +2,22 @@
 
 from datetime import date
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import as_csv
+from tests.samples import END, as_csv, write_parquet
 from upliftspark.cli import main
 from upliftspark.config import Condition, PriorityWeights, Topic, parse_settings
+from upliftspark.features.matrix import labelled_matrix
 from upliftspark.plans import incremental
+from upliftspark.plans.ingest import open_inputs
 from upliftspark.plans.targeting import read_outreach_list
 from upliftspark.queries import features_sql, targeting_sql
+from upliftspark.queries.catalog import QUERIES
 from upliftspark.sources.runs import current_run
-from upliftspark.sources.schemas import ALL_INPUTS
+from upliftspark.sources.schemas import ALL_INPUTS, LABELLED, SCORING, Population
 
 SETTINGS = """
 [rules]
@@ -47,16 +51,71 @@ def test_settings_override_only_what_they_name():
         parse_settings("[trainig]")
 
 
-def test_a_run_from_plain_csv_files_leaves_a_model_for_later_targeting(spark, planted, tmp_path):
+@pytest.fixture(scope="module")
+def plain_csv(planted, tmp_path_factory) -> str:
+    """The planted inputs as one CSV file each, and nothing else."""
+    folder = tmp_path_factory.mktemp("csv")
     for source in ALL_INPUTS:
         rows = pq.read_table(f"{planted}/{source.table}.parquet").to_pylist()
-        path = tmp_path / "data" / source.file_name
-        path.parent.mkdir(parents=True, exist_ok=True)
+        path = folder / source.file_name
+        path.parent.mkdir(exist_ok=True)
         path.write_text(as_csv(source, (row.values() for row in rows)), newline="")
+    return str(folder)
+
+
+def test_ready_made_queries_read_a_folder_of_csv_files(spark, planted, plain_csv):
+    matrix = QUERIES["training_feature_matrix"](spark, plain_csv)
+    from_deliveries = open_inputs(spark, planted, LABELLED, "csv")
+    assert_same_rows(matrix, labelled_matrix(Population(*from_deliveries)).collect())
+
+    expected = []
+    for source in ALL_INPUTS:
+        rows = pd.read_csv(f"{plain_csv}/{source.file_name}", dtype=str)
+        faults = rows.isna().sum().sum(), rows.duplicated().sum()
+        expected.append((source.table, *rows.shape, *faults))
+    assert_same_rows(QUERIES["data_quality_report"](spark, plain_csv), expected)
+
+
+def test_queries_follow_the_policy_as_the_targeting_job_does(spark, planted, tmp_path, folder):
+    config, job = tmp_path / "settings.toml", str(tmp_path / "job")
+    config.write_text("[policy]\ncost_per_member = 0.03\nweights = { condition = 0, content = 0 }")
+    given = ["--input", planted, "--config", str(config)]
+
+    def query(name: str):
+        main(["query", name, *given, "--output", folder])
+        return current_run(spark, folder).read_table(name)
+
+    main(["target", *given, "--output", job])
+    listed = read_outreach_list(current_run(spark, job)).collect()
+    assert all(row.priority_score == row.tenure_norm for row in listed)
+    assert_same_rows(query("outreach_targeting"), listed)
+    assert query("outreach_size").first().outreach_size == len(listed)
+    assert sum(row.selected for row in query("outreach_list_profile").collect()) == len(listed)
+    assert max(row.priority_score for row in query("priority_scores").collect()) == 1
+
+
+def test_new_files_in_a_folder_that_was_applied_are_refused(spark, tmp_path, folder, caplog):
+    source = SCORING.app_usage
+    pieces = tmp_path / f"{source.table}.parquet"
+    command = ["update", "daily-sessions", "--input", str(tmp_path), "--output", folder]
+    write_parquet(pieces / "first", source.columns, [(1, END)])
+    main(command)
+    main(command)
+    assert "Skipped batch" in caplog.text
+
+    write_parquet(pieces / "second", source.columns, [(2, END)])
+    with pytest.raises(SystemExit, match="applied with other rows"):
+        main(command)
+    assert incremental.stored_daily_sessions(spark, folder).first().sessions == 1
+
+
+def test_a_run_from_plain_csv_files_leaves_a_model_for_later_targeting(
+    spark, planted, plain_csv, tmp_path
+):
     (tmp_path / "settings.toml").write_text(SETTINGS)
     config, whole, later = (str(tmp_path / name) for name in ("settings.toml", "whole", "later"))
 
-    main(["run", "--input", str(tmp_path / "data"), "--output", whole, "--config", config])
+    main(["run", "--input", plain_csv, "--output", whole, "--config", config])
     main(["target", "--input", planted, "--model", whole, "--output", later, "--config", config])
     listed = read_outreach_list(current_run(spark, whole)).collect()
     assert listed

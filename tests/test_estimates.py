@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.comparison import data_dir, run_sql
+from tests.comparison import assert_documented_columns, data_dir, run_sql
 from tests.samples import END, write_data
 from upliftspark.models.loading import load_model
 from upliftspark.models.propensity import RIDGE_PENALTY, propensity_inputs
@@ -31,6 +31,23 @@ def exact(tables: str, sql: str) -> pd.DataFrame:
     return run_sql(tables, sql).to_pandas()
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        evaluation.calibrated_churn_scores,
+        evaluation.permutation_importance,
+        monitoring.approx_active_members,
+        monitoring.approx_effect_quantiles,
+        monitoring.approx_heavy_members,
+        monitoring.approx_roc_auc,
+        uplift.bootstrap_uplift_interval,
+        uplift.outreach_propensity,
+    ],
+)
+def test_estimates_have_their_documented_columns(spark, planted, query):
+    assert_documented_columns(query.__name__, query(spark, planted))
+
+
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, tables):
     members = exact(tables, RANKED_MEMBERS)
     estimates = monitoring.approx_effect_quantiles(spark, tables).collect()

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_same_table, data_dir, run_sql
+from tests.comparison import assert_documented_columns, assert_same_table, data_dir, run_sql
 from tests.samples import END, write_data
 from upliftspark.queries.catalog import QUERIES
 
@@ -33,10 +33,16 @@ def tables(request, planted, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(spark, tables, request):
     """The selected queries' results. They run ahead of the comparisons, a few at a time."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, tables)
+        assert_documented_columns(name, result)
+        return result.toArrow()
+
     items = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in items)
     with ThreadPoolExecutor(4) as pool:
-        yield {n: pool.submit(lambda n: QUERIES[n](spark, tables).toArrow(), n) for n in names}
+        yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

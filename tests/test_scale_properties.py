@@ -1,7 +1,5 @@
 """Properties of plans and jobs that small results cannot show, but large data depends on."""
 
-import contextlib
-import io
 import re
 from types import SimpleNamespace
 
@@ -9,20 +7,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, data_dir
+from tests.comparison import assert_same_rows, data_dir, plan_of
+from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES
 from upliftspark.errors import InputError
+from upliftspark.operators import targeting
 from upliftspark.operators.ordering import with_rank
+from upliftspark.plans.targeting import write_outreach_list
 from upliftspark.queries.catalog import QUERIES
+from upliftspark.queries.common import valued_members
 from upliftspark.runtime import collect_bounded, shared_folder
+from upliftspark.sources.runs import Run
 from upliftspark.sources.store import Store, Table, apply_once
 
 
-def plan_of(rows, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.fixture
 def plans(spark, configure, as_on_a_cluster, monkeypatch):
     """The plan of a query's result, after those of everything that it checkpoints on the way."""
@@ -54,6 +51,45 @@ def test_no_python_no_nested_loops_and_no_sort_in_one_task(plans, name):
     assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.fixture
+def member_shuffles(spark, as_on_a_cluster, monkeypatch) -> list[str]:
+    """Gathers each exchange of member ids from now on, but for that of a sample for bounds."""
+    frame_class, found = type(spark.range(1)), []
+
+    def recording(action):
+        def run(rows, *arguments):
+            plan = plan_of(rows, "formatted")
+            if ") Sample" not in plan:
+                found.extend(re.findall(r"\) Exchange\nInput .*\bmember_id#.*", plan))
+            return action(rows, *arguments)
+
+        return run
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+    return found
+
+
+@pytest.fixture(scope="module")
+def valued(spark, planted):
+    return valued_members(spark, planted, DEFAULT_RULES, None, DEFAULT_POLICY)
+
+
+def test_running_sums_shuffle_members_once(valued, member_shuffles):
+    targeting.accumulate_uplift(valued).collect()
+    assert len(member_shuffles) == 1
+
+
+def test_the_list_curve_and_reports_share_one_shuffle(spark, valued, member_shuffles, folder):
+    write_outreach_list(valued, 0.0, Run(spark, folder))
+    assert len(member_shuffles) == 1
+
+
+def test_a_short_list_is_not_merged_in_one_task(plans):
+    assert "TakeOrdered" not in plans("compact_outreach_list")
+
+
 def test_the_knee_needs_no_ranking(plans):
     assert not re.search("rangepartitioning|Window", plans("outreach_size_by_cost"))
 
@@ -97,7 +133,7 @@ def test_ranks_and_stored_rows_are_exact_when_every_task_dies_once(spark, as_on_
         return member
 
     members = spark.range(0, 300, 1, 3).select(dies_midway("id").alias("member_id"))
-    ranked = with_rank(members, [F.desc("member_id")]).select("member_id", "rank")
+    ranked = with_rank(members, ["member_id DESC"]).select("member_id", "rank")
     assert_same_rows(ranked, [(member, 300 - member) for member in range(300)])
 
     apply_once(members, folder, lambda store, rows: store.append(Table("members"), rows), "only")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, run_sql
 from tests.samples import TREES, write_leaves, write_parquet
 from upliftspark.config import DEFAULT_RULES, FeatureRules, TargetingPolicy
 from upliftspark.errors import InputError
@@ -55,11 +55,12 @@ def test_the_list_is_csv_in_rank_order_beside_its_curve(spark, planted, folder,
     assert summary["median_cate"] == pytest.approx(everyone.cate.median())
 
 
-def test_a_long_top_list_is_the_same_without_the_heap(spark, planted, monkeypatch):
-    valued = valued_members(spark, planted, DEFAULT_RULES, None)
-    by_heap = targeting.compact_list(valued, 120).collect()
-    monkeypatch.setattr(targeting, "MAX_HEAP_ROWS", 100)
-    assert_same_rows(targeting.compact_list(valued, 120), by_heap)
+@pytest.mark.parametrize("count", [120, 1_000_000])
+def test_a_top_list_of_any_length_is_the_start_of_the_ranking(spark, planted, count):
+    valued = valued_members(spark, planted, DEFAULT_RULES, None, TargetingPolicy())
+    best = f"SELECT member_id, rank FROM ({targeting_sql.RANKED_MEMBERS}) WHERE rank <= {count}"
+    listed = targeting.compact_list(valued, count).select("member_id", "rank")
+    assert_matches_sql(listed, planted, best)
 
 
 def test_a_missing_column_or_input_stops_the_job(spark, data, folder):

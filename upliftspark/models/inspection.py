@@ -28,14 +28,7 @@ LOSS_DECIMALS = 12
 
 def loss_by_tree_count(matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
     """The mean log loss after each tree, and which number of trees gives the least."""
-    sums = project(spread_by_member(matrix), "churn", sums=array(model.tree_terms()))
-    # Each pass doubles the number of trees that an element covers, until it covers all before it.
-    for doubling in range((len(model.trees) - 1).bit_length()):
-        earlier = f"coalesce(get(sums, position - {2**doubling}), 0D)"
-        sums = with_columns(sums, sums=f"transform(sums, (own, position) -> {earlier} + own)")
-    stages = sums.selectExpr("churn", "posexplode_outer(sums) AS (position, log_odds)")
-    mean_loss = f"avg({log_loss('log_odds', 'churn')})"
-    losses = dict(aggregate(stages, "position", loss=mean_loss).collect())
+    losses = dict(aggregate(_staged_losses(matrix, model), "position", loss="avg(loss)").collect())
     best = min(sorted(losses), key=lambda at: round(losses[at], LOSS_DECIMALS), default=0)
     return small_frame(
         matrix.sparkSession,
@@ -44,6 +37,34 @@ def loss_by_tree_count(matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
+def loss_by_split(matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The mean log loss of each ``split`` after each tree, and where validation loss is least."""
+    measures = {
+        f"{split}_{name}": f"{measure} FILTER (WHERE split = '{split}')"
+        for name, measure in {"members": "count(*)", "loss": "avg(loss)"}.items()
+        for split in ("train", "validation")
+    }
+    curve = aggregate(_staged_losses(matrix, model, "split"), "position + 1 AS tree_no", **measures)
+    points = sorted(curve.collect())
+    best = min(points, key=lambda point: point.validation_loss)
+    return with_columns(
+        small_frame(matrix.sparkSession, points, curve.schema),
+        loss_gap="validation_loss - train_loss",
+        is_best=f"tree_no = {best.tree_no}",
+    )
+
+
+def _staged_losses(matrix: DataFrame, model: TreeEnsemble, *kept: str) -> DataFrame:
+    """Each member's ``loss`` under the trees up to each ``position``, from one walk of each."""
+    sums = project(spread_by_member(matrix), "churn", *kept, sums=array(model.tree_terms()))
+    # Each pass doubles the number of trees that an element covers, until it covers all before it.
+    for doubling in range((len(model.trees) - 1).bit_length()):
+        earlier = f"coalesce(get(sums, position - {2**doubling}), 0D)"
+        sums = with_columns(sums, sums=f"transform(sums, (own, position) -> {earlier} + own)")
+    stages = sums.selectExpr("churn", *kept, "posexplode_outer(sums) AS (position, log_odds)")
+    return project(stages, "position", *kept, loss=log_loss("log_odds", "churn"))
+
+
 def permutation_importance(
     matrix: DataFrame, model: TreeEnsemble, seed: int = DEFAULT_TRAINING.seed
 ) -> DataFrame:

@@ -57,12 +57,16 @@ def propensity_inputs(rules: FeatureRules = DEFAULT_RULES) -> list[str]:
     ]
 
 
+def with_tenure_years(members: DataFrame) -> DataFrame:
+    return with_columns(members, tenure_years="days_since_signup / 365")
+
+
 def propensity_matrix(
     roster: DataFrame, claims: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each labelled member with what was known when outreach was decided: tenure and conditions."""
     members = attach(with_tenure(roster, rules), condition_features(claims, rules))
-    members = with_columns(members, tenure_years="days_since_signup / 365")
+    members = with_tenure_years(members)
     return project(members, "member_id", "outreach", "churn", *propensity_inputs(rules))
 
 

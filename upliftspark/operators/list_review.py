@@ -10,7 +10,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
-from upliftspark.config import DEFAULT_POLICY, PriorityWeights
+from upliftspark.config import DEFAULT_POLICY, TargetingPolicy
 from upliftspark.functions.numeric import sum_where
 from upliftspark.functions.sql import aggregate, array, literal, project, struct, with_columns
 from upliftspark.operators.knee import is_selected, knees
@@ -21,15 +21,18 @@ from upliftspark.runtime import concurrently, union_all
 RIVAL_STRATEGIES = ("cate", "churn_prob_no_outreach")
 
 
-def _mark_listed(valued: DataFrame) -> tuple[DataFrame, int]:
+def _mark_listed(valued: DataFrame, cost_per_member: float) -> tuple[DataFrame, int]:
     """Add ``listed`` for the members up to the knee, and say how many they are."""
-    knee = knees(valued, {"list": "weighted_uplift"}).first()
-    return with_columns(valued, listed=is_selected(knee, "weighted_uplift")), knee.outreach_size
+    net_value = f"weighted_uplift - {literal(float(cost_per_member))}"
+    knee = knees(valued, {"list": net_value}).first()
+    return with_columns(valued, listed=is_selected(knee, net_value)), knee.outreach_size
 
 
-def list_profile(valued: DataFrame, groups: Sequence[str]) -> DataFrame:
+def list_profile(
+    valued: DataFrame, groups: Sequence[str], cost_per_member: float = 0.0
+) -> DataFrame:
     """Per group: how many members the list selects, and the group's mean effect and risk."""
-    members, _ = _mark_listed(valued)
+    members, _ = _mark_listed(valued, cost_per_member)
     return aggregate(
         members,
         *groups,
@@ -41,10 +44,10 @@ def list_profile(valued: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_strategies(valued: DataFrame) -> DataFrame:
+def compare_strategies(valued: DataFrame, cost_per_member: float = 0.0) -> DataFrame:
     """What lists of the same length achieve when chosen by uplift, by raw effect or by risk."""
     narrow = project(valued, "member_id", "weighted_uplift", *RIVAL_STRATEGIES)
-    members, size = _mark_listed(narrow)
+    members, size = _mark_listed(narrow, cost_per_member)
 
     def outcome(strategy: str, chosen: DataFrame) -> DataFrame:
         return aggregate(
@@ -64,16 +67,16 @@ def compare_strategies(valued: DataFrame) -> DataFrame:
     return union_all([outcome("weighted_uplift", members.where("listed")), *rivals])
 
 
-def weight_sensitivity(
-    valued: DataFrame, weights: PriorityWeights = DEFAULT_POLICY.weights
-) -> DataFrame:
-    """The list under ``weights`` and with each weight set to 0, each cut at its own knee.
+def weight_sensitivity(valued: DataFrame, policy: TargetingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The list under ``policy`` and with each weight set to 0, each cut at its own knee.
 
     Three passes over the members serve all scenarios, and none of them sorts or shuffles members.
     """
-    uplifts = {"default": weighted_uplift(weights)}
-    for weight in fields(weights):
-        uplifts[f"no_{weight.name}"] = weighted_uplift(replace(weights, **{weight.name: 0.0}))
+    scenarios = {"default": policy.weights}
+    for weight in fields(policy.weights):
+        scenarios[f"no_{weight.name}"] = replace(policy.weights, **{weight.name: 0.0})
+    cost = literal(float(policy.cost_per_member))
+    uplifts = {name: f"{weighted_uplift(weights)} - {cost}" for name, weights in scenarios.items()}
     cuts = knees(valued, uplifts).collect()
     listed = {cut.scenario: is_selected(cut, uplifts[cut.scenario]) for cut in cuts}
     outcomes = array(

@@ -14,7 +14,7 @@ from upliftspark.config import DEFAULT_RULES, DEFAULT_TRAINING, FeatureRules
 from upliftspark.features.claims import condition_features
 from upliftspark.features.matrix import attach
 from upliftspark.features.tenure import with_tenure
-from upliftspark.functions.sql import aggregate, project, with_columns
+from upliftspark.functions.sql import aggregate, array, literal, project, struct, with_columns
 from upliftspark.operators.ordering import best_first, with_rank
 from upliftspark.runtime import small_frame
 
@@ -54,6 +54,32 @@ def uplift_by_segment(
     )
 
 
+def uplift_by_selection(members: DataFrame) -> DataFrame:
+    """Predicted, observed and weighted uplift of the ``listed`` members and of the others.
+
+    Both rows are there even if empty. ``weight`` corrects for who was contacted in the past.
+    """
+
+    def outcome(selection: str, is_in: str) -> str:
+        def uplift(weight: str) -> str:
+            arms = (f"FILTER (WHERE {is_in} AND outreach = {outreach})" for outreach in (0, 1))
+            return " - ".join(f"sum({weight} * churn) {arm} / sum({weight}) {arm}" for arm in arms)
+
+        return struct(
+            selection=literal(selection),
+            members=f"count_if({is_in})",
+            contacted=f"count_if({is_in} AND outreach = 1)",
+            controls=f"count_if({is_in} AND outreach = 0)",
+            predicted_uplift=f"avg(cate) FILTER (WHERE {is_in})",
+            observed_uplift=uplift("1"),
+            adjusted_uplift=uplift("weight"),
+        )
+
+    both = array([outcome("listed", "listed"), outcome("omitted", "NOT listed")])
+    outcomes = aggregate(members, both=both).selectExpr("inline(both)")
+    return with_columns(outcomes, churns_prevented="adjusted_uplift * members")
+
+
 def qini_curve(effects: DataFrame) -> DataFrame:
     """Predicted and observed uplift among the top 1%, 2%, ... 100% of members by effect.
 

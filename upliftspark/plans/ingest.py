@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from upliftspark.errors import InputError
 from upliftspark.functions.sql import aggregate, literal
-from upliftspark.runtime import cached, run_together, union_all
+from upliftspark.runtime import cached, run_together, scratch_folder, union_all
 from upliftspark.sources import csv_records, files
 from upliftspark.sources.csv_folders import csv_paths, read_csv_records
 from upliftspark.sources.runs import Run
-from upliftspark.sources.schemas import ALL_INPUTS, Inputs, Population
-from upliftspark.sources.tables import read_population, table_path
+from upliftspark.sources.schemas import ALL_INPUTS, LABELLED, SCORING, Input, Inputs, Population
+from upliftspark.sources.tables import read_inputs, table_path
 
 InputFormat = Literal["auto", "tables", "csv"]
 
 
-def _is_csv(spark: SparkSession, folder: str, inputs: Inputs, input_format: InputFormat) -> bool:
+def _is_csv(
+    spark: SparkSession, folder: str, inputs: Sequence[Input], input_format: InputFormat
+) -> bool:
     if input_format != "auto":
         return input_format == "csv"
     if any(files.exists(spark, table_path(folder, source.table)) for source in ALL_INPUTS):
@@ -40,16 +42,20 @@ def input_paths(
 
 
 def load_csv(
-    folder: str, inputs: Inputs, run: Run, null_tokens: Sequence[str] = csv_records.NULL_TOKENS
+    folder: str,
+    inputs: Sequence[Input],
+    run: Run,
+    null_tokens: Sequence[str] = csv_records.NULL_TOKENS,
 ) -> list[DataFrame]:
-    """Write the four inputs' good records as typed tables of ``run``, and return those tables.
+    """Write the inputs' good records as typed tables of ``run``, and return those tables.
 
     Bad records go to a quarantine table, and both kinds are counted in a report. The text is
     parsed once. Fails, before writing any table, if an input has no file or a file lacks a column.
     """
+    name = inputs.name if isinstance(inputs, Inputs) else "chosen"
     with cached(read_csv_records(run.spark, folder, inputs, null_tokens)) as parsed:
         per_input = csv_records.record_counts(parsed, "file_name")
-        counts = run.report(f"{inputs.name}_csv_records", per_input)
+        counts = run.report(f"{name}_csv_records", per_input)
         undelivered = {source.file_name for source in inputs} - {row.file_name for row in counts}
         if undelivered:
             raise InputError(f"Missing input: no file of {sorted(undelivered)} in {folder}")
@@ -58,23 +64,40 @@ def load_csv(
             raise InputError(f"File {file.file_id} of {file.file_name} has {file.problem}")
 
         tables = {source.table: csv_records.good_records(parsed, source) for source in inputs}
-        tables[f"quarantine/{inputs.name}"] = csv_records.bad_records(parsed)
-        writes = (partial(run.write_table, name, rows) for name, rows in tables.items())
+        tables[f"quarantine/{name}"] = csv_records.bad_records(parsed)
+        writes = (partial(run.write_table, *table) for table in tables.items())
         return run_together(run.spark, *writes)[: len(inputs)]
 
 
+def open_inputs(
+    spark: SparkSession,
+    folder: str,
+    inputs: Sequence[Input],
+    input_format: InputFormat = "auto",
+    run: Run | None = None,
+    as_delivered: bool = False,
+) -> list[DataFrame]:
+    """Read inputs with their declared schemas, from tables or from CSV.
+
+    ``auto`` takes CSV only from a folder that holds none of the input tables. CSV is loaded first,
+    into ``run`` or else the shared folder. A roster member who was sent more than once keeps the
+    latest record, unless the records are wanted ``as_delivered``.
+    """
+    if not _is_csv(spark, folder, inputs, input_format):
+        return read_inputs(spark, folder, inputs)
+    loaded = load_csv(folder, inputs, run or Run(spark, scratch_folder(spark, "csv")))
+    rosters = () if as_delivered else (LABELLED.roster, SCORING.roster)
+    return [
+        csv_records.latest_roster(records) if source in rosters else records.drop("file_id")
+        for source, records in zip(inputs, loaded, strict=True)
+    ]
+
+
 def open_population(
     folder: str, inputs: Inputs, run: Run, input_format: InputFormat = "auto"
 ) -> Population:
-    """Read a population with its declared schemas.
-
-    ``auto`` takes CSV only from a folder that holds none of the input tables. CSV is loaded into
-    ``run`` first, and a member who was sent more than once keeps the latest record.
-    """
-    if not _is_csv(run.spark, folder, inputs, input_format):
-        return read_population(run.spark, folder, inputs)
-    roster, *logs = load_csv(folder, inputs, run)
-    return Population(csv_records.latest_roster(roster), *(log.drop("file_id") for log in logs))
+    """``open_inputs`` for the population of a job."""
+    return Population(*open_inputs(run.spark, folder, inputs, input_format, run))
 
 
 def report_row_counts(population: Population, inputs: Inputs, run: Run) -> None:

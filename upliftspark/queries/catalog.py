@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,14 @@ from upliftspark.queries import (
 
 _MODULES = (inputs, features, feature_review, training, evaluation, uplift, targeting, monitoring)
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
+
+def public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+QUERIES = public_functions(_MODULES)

@@ -6,16 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftspark.config import FeatureRules
+from upliftspark.config import FeatureRules, TargetingPolicy
 from upliftspark.features.matrix import feature_matrix, labelled_matrix
 from upliftspark.models.base import ChurnModel
 from upliftspark.models.ensemble import LEAVES_TABLE
 from upliftspark.models.loading import load_model
 from upliftspark.operators.effects import with_churn_score, with_effects
 from upliftspark.operators.targeting import value_members
+from upliftspark.plans.ingest import open_inputs
 from upliftspark.runtime import run_together, scratch_folder
-from upliftspark.sources.schemas import LABELLED, SCORING
-from upliftspark.sources.tables import read_population, table_path
+from upliftspark.sources.schemas import LABELLED, SCORING, Input, Inputs, Population
+from upliftspark.sources.tables import table_path
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
@@ -26,14 +27,23 @@ def stored_model_path(data_dir: str, model_path: str | None) -> str:
     return model_path or table_path(data_dir, LEAVES_TABLE)
 
 
+def input_of(spark: SparkSession, data_dir: str, source: Input) -> DataFrame:
+    """One input of a data folder that holds tables or CSV."""
+    return open_inputs(spark, data_dir, [source])[0]
+
+
+def population_of(spark: SparkSession, data_dir: str, inputs: Inputs) -> Population:
+    return Population(*open_inputs(spark, data_dir, inputs))
+
+
 def labelled_features(spark: SparkSession, data_dir: str, rules: FeatureRules) -> DataFrame:
-    return labelled_matrix(read_population(spark, data_dir, LABELLED), rules)
+    return labelled_matrix(population_of(spark, data_dir, LABELLED), rules)
 
 
 def scoring_features(
     spark: SparkSession, data_dir: str, rules: FeatureRules, keep: Sequence[str] = ()
 ) -> DataFrame:
-    return feature_matrix(read_population(spark, data_dir, SCORING), rules, keep)
+    return feature_matrix(population_of(spark, data_dir, SCORING), rules, keep)
 
 
 def labelled_with_model(
@@ -87,6 +97,8 @@ def valued_members(
     data_dir: str,
     rules: FeatureRules,
     model_path: str | None,
+    policy: TargetingPolicy,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    return value_members(*scoring_with_model(spark, data_dir, rules, model_path, keep), keep=keep)
+    matrix, model = scoring_with_model(spark, data_dir, rules, model_path, keep)
+    return value_members(matrix, model, policy.weights, keep)

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from upliftspark.config import DEFAULT_RULES, FeatureRules
 from upliftspark.functions.sql import project
 from upliftspark.models import inspection
+from upliftspark.models.loading import load_model
 from upliftspark.operators import metrics
 from upliftspark.plans.corrections import calibrate_scores
-from upliftspark.queries.common import labelled_scores, labelled_with_model, output_or_scratch
+from upliftspark.plans.ingest import open_population
+from upliftspark.plans.validation import evaluate_model
+from upliftspark.queries.common import (
+    labelled_scores,
+    labelled_with_model,
+    output_or_scratch,
+    stored_model_path,
+)
 from upliftspark.sources.runs import publish
+from upliftspark.sources.schemas import LABELLED
 
 
 def churn_scores(
@@ -88,6 +97,19 @@ def calibrated_churn_scores(
         return calibrate_scores(labelled_scores(spark, data_dir, rules, model_path), run)
 
 
+def model_evaluation_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    rules: FeatureRules = DEFAULT_RULES,
+    model_path: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Check the stored model on labelled members who arrive as CSV, and publish the evaluation."""
+    model = load_model(spark, stored_model_path(data_dir, model_path), rules)
+    with publish(spark, output_or_scratch(spark, output)) as run:
+        return evaluate_model(open_population(data_dir, LABELLED, run, "csv"), model, run, rules)
+
+
 def loss_by_tree_count(
     spark: SparkSession,
     data_dir: str,

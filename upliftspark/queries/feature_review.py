@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from upliftspark.config import DEFAULT_RULES, FeatureRules
 from upliftspark.features.matrix import feature_names
 from upliftspark.operators import feature_stats, rule_review
-from upliftspark.queries.common import labelled_features, scoring_features
+from upliftspark.plans.ingest import open_inputs
+from upliftspark.queries.common import input_of, labelled_features, scoring_features
 from upliftspark.runtime import run_together
 from upliftspark.sources.schemas import LABELLED
-from upliftspark.sources.tables import read_input, read_inputs
 
 
 def feature_summary(
@@ -53,7 +53,7 @@ def churn_by_diagnosis(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Prevalence and churn per diagnosis code, to review the choice of priority conditions."""
-    roster, claims = read_inputs(spark, data_dir, [LABELLED.roster, LABELLED.claims])
+    roster, claims = open_inputs(spark, data_dir, [LABELLED.roster, LABELLED.claims])
     return rule_review.churn_by_diagnosis(roster, claims, rules)
 
 
@@ -61,4 +61,4 @@ def content_reach_by_site(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Visits, readers and topic hits per host and category, to review the content rules."""
-    return rule_review.content_reach(read_input(spark, data_dir, LABELLED.web_visits), rules)
+    return rule_review.content_reach(input_of(spark, data_dir, LABELLED.web_visits), rules)

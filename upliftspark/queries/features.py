@@ -12,12 +12,18 @@ from upliftspark.features import activity, app, care_gaps, claims, web
 from upliftspark.features.matrix import feature_groups
 from upliftspark.features.tenure import with_tenure
 from upliftspark.functions.sql import literal, project
+from upliftspark.plans.ingest import open_inputs
 from upliftspark.plans.snapshots import backfill_features
-from upliftspark.queries.common import labelled_features, output_or_scratch, scoring_features
+from upliftspark.queries.common import (
+    input_of,
+    labelled_features,
+    output_or_scratch,
+    population_of,
+    scoring_features,
+)
 from upliftspark.runtime import union_all
 from upliftspark.sources.runs import publish
 from upliftspark.sources.schemas import LABELLED, SCORING
-from upliftspark.sources.tables import read_input, read_inputs, read_population
 
 # Without dates of its own, a backfill covers these numbers of days before the observation end.
 BACKFILL_DAYS_BEFORE_END = (6, 3, 0)
@@ -54,7 +60,7 @@ def feature_backfill(
 ) -> DataFrame:
     """Store the scoring members' features as of several days, each from what was dated by then."""
     days = days or [rules.observation_end - timedelta(back) for back in BACKFILL_DAYS_BEFORE_END]
-    population = read_population(spark, data_dir, SCORING)
+    population = population_of(spark, data_dir, SCORING)
     return backfill_features(population, days, output_or_scratch(spark, output), rules)
 
 
@@ -62,7 +68,7 @@ def log_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that recency and weekly features are measured from, for each app and web log."""
     sources = [LABELLED.app_usage, SCORING.app_usage, LABELLED.web_visits, SCORING.web_visits]
     rollups = [app.daily_sessions, app.daily_sessions, web.daily_visits, web.daily_visits]
-    logs = read_inputs(spark, data_dir, sources)
+    logs = open_inputs(spark, data_dir, sources)
     return union_all(
         project(activity.log_anchors(roll_up(log)), f"{literal(source.table)} AS log_name", "*")
         for source, roll_up, log in zip(sources, rollups, logs, strict=True)
@@ -71,7 +77,7 @@ def log_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """App sessions per member and day."""
-    return app.daily_sessions(read_input(spark, data_dir, LABELLED.app_usage))
+    return app.daily_sessions(input_of(spark, data_dir, LABELLED.app_usage))
 
 
 def app_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def tenure_features(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Tenure and its two flags for every labelled member, with label and treatment."""
-    members = with_tenure(read_input(spark, data_dir, LABELLED.roster), rules)
+    members = with_tenure(input_of(spark, data_dir, LABELLED.roster), rules)
     return project(members, "member_id", *feature_groups(rules)["roster"], "churn", "outreach")
 
 
@@ -91,13 +97,13 @@ def claims_features(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Ten clinical features for every member who has a claim."""
-    codes = claims.diagnoses(read_input(spark, data_dir, LABELLED.claims))
+    codes = claims.diagnoses(input_of(spark, data_dir, LABELLED.claims))
     return claims.claims_features(codes, rules)
 
 
 def url_parts(spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Host and category of every visit, and whether it went to a health site or the own site."""
-    visits = web.tag_visits(read_input(spark, data_dir, LABELLED.web_visits), rules)
+    visits = web.tag_visits(input_of(spark, data_dir, LABELLED.web_visits), rules)
     parts = ("domain", "category", "is_own_site", "is_health_content")
     return project(visits, *web.VISIT_COLUMNS, *parts)
 
@@ -106,7 +112,7 @@ def visit_topics(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every visit with a flag per priority topic, from its text and its URL category."""
-    visits = web.tag_visits(read_input(spark, data_dir, LABELLED.web_visits), rules)
+    visits = web.tag_visits(input_of(spark, data_dir, LABELLED.web_visits), rules)
     return project(visits, *web.VISIT_COLUMNS, *(topic.flag_column for topic in rules.topics))
 
 
@@ -114,7 +120,7 @@ def web_features(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Ten browsing and health content features for every member in the web log."""
-    days = web.daily_visits(read_input(spark, data_dir, LABELLED.web_visits), rules)
+    days = web.daily_visits(input_of(spark, data_dir, LABELLED.web_visits), rules)
     return web.web_features(days, rules)
 
 
@@ -131,7 +137,7 @@ def priority_condition_counts(
 ) -> DataFrame:
     """The true count of priority conditions and its alignment score, beside the model's form."""
     sources = [LABELLED.roster, LABELLED.claims, LABELLED.web_visits]
-    return care_gaps.condition_counts(*read_inputs(spark, data_dir, sources), rules)
+    return care_gaps.condition_counts(*open_inputs(spark, data_dir, sources), rules)
 
 
 def care_gap_members(
@@ -139,4 +145,4 @@ def care_gap_members(
 ) -> DataFrame:
     """Scoring members who have a priority diagnosis but read nothing about it."""
     sources = [SCORING.roster, SCORING.claims, SCORING.web_visits]
-    return care_gaps.care_gaps(*read_inputs(spark, data_dir, sources), rules)
+    return care_gaps.care_gaps(*open_inputs(spark, data_dir, sources), rules)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from upliftspark.operators import quality
-from upliftspark.plans.ingest import load_csv
+from upliftspark.plans.audit import audit_deliveries
+from upliftspark.plans.ingest import load_csv, open_inputs
 from upliftspark.queries.common import output_or_scratch
 from upliftspark.runtime import union_all
 from upliftspark.sources.csv_folders import read_csv_records
 from upliftspark.sources.csv_records import as_records, rejected_values
 from upliftspark.sources.runs import publish
 from upliftspark.sources.schemas import ALL_INPUTS, LABELLED, SCORING, Inputs
-from upliftspark.sources.tables import read_inputs
 
 
 def _load(spark: SparkSession, data_dir: str, inputs: Inputs, output: str | None) -> DataFrame:
@@ -20,9 +20,9 @@ def _load(spark: SparkSession, data_dir: str, inputs: Inputs, output: str | None
         return union_all(map(as_records, load_csv(data_dir, inputs, run), inputs))
 
 
-def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    names = [source.table for source in ALL_INPUTS]
-    return dict(zip(names, read_inputs(spark, data_dir, ALL_INPUTS), strict=True))
+def _all_tables(spark: SparkSession, data_dir: str, as_delivered: bool) -> dict[str, DataFrame]:
+    tables = open_inputs(spark, data_dir, ALL_INPUTS, as_delivered=as_delivered)
+    return {source.table: table for source, table in zip(ALL_INPUTS, tables, strict=True)}
 
 
 def load_training_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,19 +40,25 @@ def csv_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_values(read_csv_records(spark, data_dir, ALL_INPUTS))
 
 
+def csv_delivery_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per CSV file: its rejected records, missing values, repeats and unknown members."""
+    with publish(spark, output_or_scratch(spark, output)) as run:
+        return audit_deliveries(read_csv_records(spark, data_dir, ALL_INPUTS), run)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing values and repeated rows of each of the eight inputs."""
-    return quality.quality_report(_all_tables(spark, data_dir))
+    return quality.quality_report(_all_tables(spark, data_dir, as_delivered=True))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input columns that have missing values, and how many."""
-    return quality.null_profile(_all_tables(spark, data_dir))
+    return quality.null_profile(_all_tables(spark, data_dir, as_delivered=True))
 
 
 def roster_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log: the rows that the feature joins drop, and the members they fill with zeros."""
-    tables = _all_tables(spark, data_dir)
+    tables = _all_tables(spark, data_dir, as_delivered=False)
     return union_all(
         quality.roster_coverage(tables[roster.table], {s.table: tables[s.table] for s in logs})
         for roster, *logs in (LABELLED, SCORING)

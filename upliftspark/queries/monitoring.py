@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftspark.config import DEFAULT_RULES, FeatureRules
+from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, FeatureRules, TargetingPolicy
 from upliftspark.functions.sql import project
 from upliftspark.operators import sketches
+from upliftspark.plans.ingest import open_inputs
 from upliftspark.queries.common import labelled_scores, valued_members
 from upliftspark.runtime import materialize
 from upliftspark.sources.schemas import LABELLED
-from upliftspark.sources.tables import read_inputs
 
 
 def approx_effect_quantiles(
@@ -21,9 +21,10 @@ def approx_effect_quantiles(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     percentiles: Sequence[int] = (1, 10, 25, 50, 75, 90, 99),
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Percentiles of effect, baseline risk and weighted uplift over the scoring members."""
-    valued = valued_members(spark, data_dir, rules, model_path)
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
     measures = ("cate", "churn_prob_no_outreach", "weighted_uplift")
     return sketches.quantiles(valued, measures, percentiles)
 
@@ -41,12 +42,12 @@ def approx_roc_auc(
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing seven-day active members in the app, on the web and in either."""
-    app, web = read_inputs(spark, data_dir, [LABELLED.app_usage, LABELLED.web_visits])
+    app, web = open_inputs(spark, data_dir, [LABELLED.app_usage, LABELLED.web_visits])
     return sketches.active_members({"app": app, "web": web})
 
 
 def approx_heavy_members(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Shared accounts and scripts that hold an outsized ``share`` of a log."""
     _, *sources = LABELLED
-    logs = zip(sources, read_inputs(spark, data_dir, sources), strict=True)
+    logs = zip(sources, open_inputs(spark, data_dir, sources), strict=True)
     return sketches.heavy_members({source.table: log for source, log in logs}, share)

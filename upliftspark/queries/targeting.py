@@ -8,24 +8,29 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftspark.config import DEFAULT_RULES, FeatureRules
+from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, FeatureRules, TargetingPolicy
+from upliftspark.features.matrix import feature_names
 from upliftspark.functions.sql import project
 from upliftspark.models.loading import load_model
+from upliftspark.models.shapley import shapley_contributions
 from upliftspark.operators import list_review, targeting
 from upliftspark.operators.effects import EFFECT_COLUMNS
+from upliftspark.operators.feature_stats import lower_medians
 from upliftspark.plans.incremental import OUTREACH_LIST, refresh_outreach_list
+from upliftspark.plans.ingest import open_inputs
 from upliftspark.plans.snapshots import History
 from upliftspark.plans.targeting import run_targeting
 from upliftspark.queries.common import (
     output_or_scratch,
+    population_of,
     scoring_effects,
+    scoring_with_model,
     stored_model_path,
     valued_members,
 )
 from upliftspark.runtime import run_together
 from upliftspark.sources.schemas import SCORING
 from upliftspark.sources.store import Store
-from upliftspark.sources.tables import read_inputs, read_population
 
 
 def outreach_targeting(
@@ -34,10 +39,11 @@ def outreach_targeting(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     output: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run the targeting job, and return the outreach list that it published."""
     model_path, output = stored_model_path(data_dir, model_path), output_or_scratch(spark, output)
-    return run_targeting(spark, data_dir, model_path, output, rules)
+    return run_targeting(spark, data_dir, model_path, output, rules, policy)
 
 
 def outreach_targeting_from_csv(
@@ -46,10 +52,11 @@ def outreach_targeting_from_csv(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     output: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run the targeting job on the scoring population's raw CSV deliveries."""
     model_path, output = stored_model_path(data_dir, model_path), output_or_scratch(spark, output)
-    return run_targeting(spark, data_dir, model_path, output, rules, input_format="csv")
+    return run_targeting(spark, data_dir, model_path, output, rules, policy, input_format="csv")
 
 
 def outreach_list_refresh(
@@ -59,18 +66,20 @@ def outreach_list_refresh(
     model_path: str | None = None,
     output: str | None = None,
     days_earlier: int = 3,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Who joins, stays on or leaves the stored list, which starts as that of some days ago."""
     history, model = run_together(
         spark,
-        lambda: History(read_population(spark, data_dir, SCORING), rules),
+        lambda: History(population_of(spark, data_dir, SCORING), rules),
         lambda: load_model(spark, stored_model_path(data_dir, model_path), rules),
     )
     folder = output_or_scratch(spark, output)
     earlier = rules.observation_end - timedelta(days_earlier)
 
     def select(matrix: DataFrame) -> DataFrame:
-        return targeting.outreach_list(targeting.value_members(matrix, model))
+        valued = targeting.value_members(matrix, model, policy.weights)
+        return targeting.outreach_list(valued, policy.cost_per_member)
 
     def store_first_list() -> None:
         if not Store(spark, folder).has_table(OUTREACH_LIST):
@@ -92,11 +101,14 @@ def treatment_effects(
 
 
 def priority_scores(
-    spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: FeatureRules = DEFAULT_RULES,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each scoring member's business priority, from diagnosis, health reading and tenure."""
     sources = [SCORING.roster, SCORING.claims, SCORING.web_visits]
-    return targeting.priority_scores(*read_inputs(spark, data_dir, sources), rules)
+    return targeting.priority_scores(*open_inputs(spark, data_dir, sources), rules, policy.weights)
 
 
 def ranked_members(
@@ -104,9 +116,10 @@ def ranked_members(
     data_dir: str,
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The whole scoring population, ranked by effect times priority times baseline risk."""
-    valued = valued_members(spark, data_dir, rules, model_path)
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
     columns = ("member_id", "cate", "churn_prob_no_outreach", "priority_score", "weighted_uplift")
     return project(targeting.rank_by_uplift(project(valued, *columns)), *columns, "rank")
 
@@ -117,9 +130,10 @@ def net_value_curve(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     costs: Sequence[float] = (0.0, 0.02),
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The cumulative net value of contacting members in rank order, at each contact cost."""
-    valued = valued_members(spark, data_dir, rules, model_path)
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
     ranked = targeting.accumulate_uplift(project(valued, "member_id", "weighted_uplift"))
     return targeting.net_value_curve(ranked, costs)
 
@@ -129,11 +143,12 @@ def outreach_size(
     data_dir: str,
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """How many members to contact if a contact is free: the knee of the cumulative uplift."""
-    valued = valued_members(spark, data_dir, rules, model_path)
+    """How many members to contact: the knee of the cumulative uplift, net of the cost."""
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
     return project(
-        targeting.outreach_sizes(valued, [0.0]),
+        targeting.outreach_sizes(valued, [policy.cost_per_member]),
         "members",
         "knee_found",
         "outreach_size",
@@ -149,9 +164,10 @@ def outreach_size_by_cost(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     costs: Sequence[float] = (0.0, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2),
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """How the knee, and the number of members worth their cost, move with that cost."""
-    valued = valued_members(spark, data_dir, rules, model_path)
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
     return project(
         targeting.outreach_sizes(valued, costs),
         "cost_per_member",
@@ -169,9 +185,11 @@ def compact_outreach_list(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     count: int = 500,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The top ``count`` members with just rank, effect and baseline risk, for a call team."""
-    return targeting.compact_list(valued_members(spark, data_dir, rules, model_path), count)
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
+    return targeting.compact_list(valued, count)
 
 
 def budget_outreach_list(
@@ -180,9 +198,31 @@ def budget_outreach_list(
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
     share: Fraction = Fraction(1, 10),
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The best ``share`` of the population, for when a budget and not the knee sets the size."""
-    return targeting.budget_list(valued_members(spark, data_dir, rules, model_path), share)
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
+    return targeting.budget_list(valued, share)
+
+
+def outreach_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    rules: FeatureRules = DEFAULT_RULES,
+    model_path: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """What each feature adds to each listed member's risk and effect, against a typical member."""
+    matrix, model = scoring_with_model(spark, data_dir, rules, model_path)
+    features = feature_names(rules)
+    others = [name for name in features if name not in targeting.PRIORITY_INPUTS]
+    valued = targeting.value_members(matrix, model, policy.weights, keep=others)
+    listed, typical = run_together(
+        spark,
+        lambda: targeting.outreach_list(valued, policy.cost_per_member, keep=others),
+        lambda: dict.fromkeys(features, 0.0) | lower_medians(valued, features),
+    )
+    return shapley_contributions(listed, model.to_ensemble(spark), typical, ["member_id", "rank"])
 
 
 def uplift_vs_risk_targeting(
@@ -190,9 +230,11 @@ def uplift_vs_risk_targeting(
     data_dir: str,
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Targeting by weighted uplift, by raw effect and by churn risk, at the same list size."""
-    return list_review.compare_strategies(valued_members(spark, data_dir, rules, model_path))
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
+    return list_review.compare_strategies(valued, policy.cost_per_member)
 
 
 def priority_weight_sensitivity(
@@ -200,9 +242,11 @@ def priority_weight_sensitivity(
     data_dir: str,
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """How much the outreach list depends on each of the three priority weights."""
-    return list_review.weight_sensitivity(valued_members(spark, data_dir, rules, model_path))
+    valued = valued_members(spark, data_dir, rules, model_path, policy)
+    return list_review.weight_sensitivity(valued, policy)
 
 
 def outreach_list_profile(
@@ -210,7 +254,9 @@ def outreach_list_profile(
     data_dir: str,
     rules: FeatureRules = DEFAULT_RULES,
     model_path: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Whom the outreach list reaches and misses, by tenure and priority condition."""
-    valued = valued_members(spark, data_dir, rules, model_path, keep=["tenure_band"])
-    return list_review.list_profile(valued, ["tenure_band", "has_priority_condition"])
+    valued = valued_members(spark, data_dir, rules, model_path, policy, keep=["tenure_band"])
+    groups = ["tenure_band", "has_priority_condition"]
+    return list_review.list_profile(valued, groups, policy.cost_per_member)

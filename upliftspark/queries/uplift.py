@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftspark.config import DEFAULT_RULES, FeatureRules
+from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, FeatureRules, TargetingPolicy
 from upliftspark.features.matrix import feature_names
 from upliftspark.functions.sql import literal, project
 from upliftspark.operators import effects, observed
 from upliftspark.operators.feature_stats import covariate_balance
 from upliftspark.plans.corrections import weigh_by_propensity
+from upliftspark.plans.ingest import open_inputs
+from upliftspark.plans.validation import backtest_targeting
 from upliftspark.queries.common import (
     labelled_effects,
     labelled_features,
+    labelled_with_model,
     output_or_scratch,
     scoring_effects,
 )
 from upliftspark.runtime import concurrently, materialize, union_all
 from upliftspark.sources.runs import publish
 from upliftspark.sources.schemas import LABELLED
-from upliftspark.sources.tables import read_inputs
 
 
 def _effects_and_outcomes(
@@ -87,11 +91,26 @@ def bootstrap_uplift_interval(
     return observed.bootstrap_uplift(_effects_and_outcomes(spark, data_dir, rules, model_path))
 
 
+def outreach_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    rules: FeatureRules = DEFAULT_RULES,
+    model_path: str | None = None,
+    output: str | None = None,
+    costs: Sequence[float] = (0.0, 0.02),
+    policy: TargetingPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """How many churns the targeting rule would have prevented among the labelled members."""
+    matrix, model = labelled_with_model(spark, data_dir, rules, model_path)
+    with publish(spark, output_or_scratch(spark, output)) as run:
+        return backtest_targeting(matrix, model, costs, run, rules, policy.weights)
+
+
 def observed_uplift_by_segment(
     spark: SparkSession, data_dir: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """How much less contacted members churned, by tenure and priority condition. No model."""
-    roster, claims = read_inputs(spark, data_dir, [LABELLED.roster, LABELLED.claims])
+    roster, claims = open_inputs(spark, data_dir, [LABELLED.roster, LABELLED.claims])
     return observed.uplift_by_segment(roster, claims, rules)
 
 
@@ -109,6 +128,6 @@ def outreach_propensity(
     output: str | None = None,
 ) -> DataFrame:
     """Each labelled member's chance of having been contacted, and the weight that corrects it."""
-    roster, claims = read_inputs(spark, data_dir, [LABELLED.roster, LABELLED.claims])
+    roster, claims = open_inputs(spark, data_dir, [LABELLED.roster, LABELLED.claims])
     with publish(spark, output_or_scratch(spark, output)) as run:
         return weigh_by_propensity(roster, claims, run, rules)
