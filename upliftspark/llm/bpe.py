@@ -87,9 +87,12 @@ def encode_documents(
     chunking: Chunking = Chunking(),
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
+    round_trip: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``, with the columns in ``keep`` and ``token_ids``.
 
+    ``round_trip`` adds ``decoded``, which is ``decode`` of the ids without a second Python process.
+
     A text that is a single chunk has nothing to stitch and is not shuffled. If an overlap has no
     shared boundary, as inside a very long word, the rest of that text is split in one scan. Null
     and empty texts have no ids. Strings such as ``<|endoftext|>`` are ordinary text.
@@ -98,8 +101,7 @@ def encode_documents(
         F.struct(*keep).alias("kept"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
-    encoder = _Encoder(vocabulary, chunking)
-    schema = rows.select("kept", F.lit(None).cast("array<int>").alias("token_ids")).schema
+    encoder = _Encoder(vocabulary, chunking, round_trip)
     size = chunking.chars + chunking.overlap
     is_long = F.expr(f"octet_length(text) > {size} AND length(text) > {size}")
 
@@ -111,16 +113,16 @@ def encode_documents(
         copies="max(copies)",
         chunks="array_sort(collect_list(struct(chunk_no, chunk))).chunk",
     )
-    stitched = chunks.select(
-        "kept",
-        "copies",
-        F.arrow_udf(encoder.stitch_texts, "array<int>")("chunks").alias("token_ids"),
-    ).select("kept", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
-    encoded = rows.where(~is_long).mapInArrow(encoder.encode_texts, schema)
-    names = [name for name in schema["kept"].dataType.names if name.lower() != "token_ids"]
-    return encoded.union(stitched.select("kept", "token_ids")).select(
-        *(F.col("kept")[name].alias(name) for name in names), "token_ids"
-    )
+    stitch = F.arrow_udf(encoder.stitch_texts, "array<int>")
+    stitched = chunks.withColumn("token_ids", stitch("chunks"))
+    stitched = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    results = ["token_ids", "decoded"] if round_trip else ["token_ids"]
+    stitched = stitched.withColumn("decoded", decode("token_ids", vocabulary))
+    stitched = stitched.select("kept", *results)
+
+    encoded = rows.where(~is_long).mapInArrow(encoder.encode_texts, stitched.schema)
+    kept = [F.col("kept")[name].alias(name) for name in keep if name.lower() not in results]
+    return encoded.union(stitched).select(*kept, *results)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -130,20 +132,22 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     tokens = pa.array(vocabulary.tokens, pa.binary())
 
-    def concatenate(lists: pa.Array) -> pa.Array:
-        ids = lists.values
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        pieces = tokens.take(pc.if_else(known, ids, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
-
     def decode_lists(lists: pa.Array) -> pa.Array:
         slices = (pa.concat_arrays([lists[at : at + 256]]) for at in range(0, len(lists), 256))
-        return pa.chunked_array(map(concatenate, slices), pa.binary()).combine_chunks()
+        decoded = [_concatenate(part, tokens) for part in slices]
+        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
 
     return F.arrow_udf(decode_lists, "binary")(token_ids)
 
 
+def _concatenate(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.values
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    pieces = tokens.take(pc.if_else(known, ids, None))
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def _chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
     """The chunks of each distinct row, dealt over the cluster, with the row's ``copies``."""
     step, size = chunking.chars, chunking.chars + chunking.overlap
@@ -179,15 +183,17 @@ class _PieceCache(dict):
 class _Encoder:
     """The steps that run in tasks."""
 
-    def __init__(self, vocabulary: Vocabulary, chunking: Chunking) -> None:
-        self.tokens, self.chunking = vocabulary.tokens, chunking
+    def __init__(self, vocabulary: Vocabulary, chunking: Chunking, round_trip: bool) -> None:
+        self.tokens, self.chunking, self.round_trip = vocabulary.tokens, chunking, round_trip
         self.pattern = regex.compile(vocabulary.pattern)
 
     def encode_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = pa.array(self.tokens, pa.binary())
         for batch in batches:
             for rows, texts in small_batches(batch["text"]):
-                packed = [self._encode(self._split(text)) for text in texts]
-                yield pa.record_batch({"kept": batch["kept"][rows], "token_ids": _lists(packed)})
+                ids = _lists([self._encode(self._split(text)) for text in texts])
+                decoded = {"decoded": _concatenate(ids, tokens)} if self.round_trip else {}
+                yield pa.record_batch({"kept": batch["kept"][rows], "token_ids": ids, **decoded})
 
     def split_chunks(self, texts: pa.Array, numbers: pa.Array) -> pa.Array:
         chunks = [

@@ -52,13 +52,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the closest of them."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    best = "nvl(array_max(matches.similarity), 0D)"
     return project(
         find_benchmark_items(docs, benchmark),
         "doc_id",
         contaminated="size(matches) > 0",
         n_items="BIGINT(size(matches))",
-        best_item="get(filter(matches, m -> m.similarity = array_max(matches.similarity)), 0).item_id",
-        best_similarity="nvl(array_max(matches.similarity), 0D)",
+        best_item=f"get(filter(matches, m -> m.similarity = {best}), 0).item_id",
+        best_similarity=best,
     )
 
 
@@ -81,12 +82,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the known licences and notices in it, and on which lines they start."""
+    written = "transform(matches, m -> concat_ws(':', m.license_id, m.scope, m.line))"
     return project(
         scan_licenses(read_table(spark, data_dir, "documents"), known_licenses(spark)),
         "doc_id",
         "has_license",
         licenses="array_join(licenses, ',')",
-        matches="array_join(transform(matches, m -> concat_ws(':', m.license_id, m.scope, m.line)), ',')",
+        matches=f"array_join({written}, ',')",
     )
 
 
@@ -95,15 +97,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     dictionaries = language_id.fit_dictionaries(docs.where(f"NOT {HELD_OUT}"))
     identified = language_id.identify_language(docs, dictionaries)
-    return project(identified, "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
+    held_out = f"{HELD_OUT} AS held_out"
+    return project(identified, "doc_id", held_out, "lang_pred", "score", "rejected")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of what they decode to."""
-    vocabulary = bpe.Vocabulary.load(rank_file)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
     return project(
-        encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary)),
+        bpe.encode_documents(docs, bpe.Vocabulary.load(rank_file), round_trip=True),
         "doc_id",
         n_tokens="BIGINT(size(token_ids))",
         ids_sha256="sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256)",
