@@ -2,17 +2,21 @@
 
 Each stage takes all that the one before it kept. ``run`` stores every result as Parquet and reads
 it back, so that no stage is computed twice and a lost executor costs only its running tasks.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upliftspark.llm import bpe, decontamination, jaccard, language_id
 from upliftspark.llm.pii import detector
 from upliftspark.llm.queries import HELD_OUT
-from upliftspark.runtime import scratch_folder
+from upliftspark.runtime import build_session, scratch_folder
 from upliftspark.sources.tables import read_table, write_table
 
 
@@ -52,13 +56,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     vocabulary = bpe.Vocabulary.load()
     docs = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     kept = ("doc_id", "lang", "source")
-    encoded = bpe.encode_documents(docs, vocabulary, keep=(*kept, "text_sha256"))
-    decoded_sha256 = F.sha2(bpe.decode("token_ids", vocabulary), 256)
+    encoded = bpe.encode_documents(docs, vocabulary, keep=(*kept, "text_sha256"), round_trip=True)
     return encoded.select(
         *kept,
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (decoded_sha256 == F.col("text_sha256")).alias("decodes_to_text"),
+        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes_to_text"),
     )
 
 
@@ -81,3 +84,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session("corpus-pipeline"), *sys.argv[1:])
