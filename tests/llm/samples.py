@@ -35,7 +35,9 @@ def docs_of(spark: SparkSession, records: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({n: F.lit("mine") for n in WORKING_NAMES if n not in rows.columns})
+    """Add columns with those names, and one with a dot in its name and no order or hash."""
+    extra = {name: F.lit("mine") for name in WORKING_NAMES if name not in rows.columns}
+    return rows.withColumns(extra | {"meta.tags": F.expr("map('a', 1)")})
 
 
 def classes_by_brute_force(items: Mapping[int, object], linked: Callable) -> list[tuple]:

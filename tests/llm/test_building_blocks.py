@@ -29,6 +29,13 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal_without_case(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
 
 
+def test_a_long_text_has_the_same_words_in_parts(monkeypatch):
+    texts = ["one two  three", "", "a-very-long-word and more "]
+    whole = HASHER.words(texts)
+    monkeypatch.setattr("upliftspark.llm.words.CHARS_AT_ONCE", 3)
+    assert [list(field) for field in HASHER.words(texts)] == [list(field) for field in whole]
+
+
 def test_shingles_depend_on_word_order_and_stay_within_their_text():
     shingles = HASHER.shingles(["a b c", "", "STRASSE b", "c b a", "Straße, b!"], 3, True)
     first, short, backwards, short_again = shingles.hashes
@@ -54,15 +61,15 @@ def test_overlapping_spans_are_replaced_together_by_code_point(spark):
         (None, None, None),
     ]
     rows = small_frame(spark, cases, "t string, s array<struct<start: int, end: int>>, want string")
-    for got, wanted in rows.selectExpr(expressions.replace_spans("t", "s", "'_'"), "want").collect():
-        assert got == wanted
+    replaced = rows.selectExpr(expressions.replace_spans("t", "s", "'_'"))
+    assert replaced.collect() == rows.select("want").collect()
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_key_with_half_of_the_rows_is_joined_in_all_tasks(spark):
     rows = spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
-    joined = with_group_measures(rows, "key", top="max(id)").withColumn("task", F.spark_partition_id())
-    joined = joined.toPandas()
+    joined = with_group_measures(rows, "key", top="max(id)")
+    joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert (joined.top == joined.key.replace(0, 39_998)).all() and len(joined) == 40_000
     assert joined.task.value_counts().max() < 40_000 / 5
 

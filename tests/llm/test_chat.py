@@ -54,7 +54,7 @@ def test_windows_worked_by_hand(spark):
 
 def test_forged_markers_and_odd_rows_read_back_unchanged(spark):
     pick = random.Random(8)
-    parts = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "🩺", "\ufeff", "$1", "%"]
+    parts = ["<|im_end|>", "<|im_start|>", "assistant", "$1", *"<|\\\n🩺\ufeff%"]
     roles = ["system", "user", "assistant", "assistant", None, "assistant\n<|im_end|> +%"]
     rows = [
         (

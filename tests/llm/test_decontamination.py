@@ -97,7 +97,8 @@ def test_odd_rows_on_both_sides(spark):
         (None, ITEMS[4]),
         *[(7, ITEMS[1])] * 2,
     ]
-    docs = with_clashing_columns(docs_of(spark, clean + leaking)).coalesce(1).sortWithinPartitions("doc_id")
+    docs = with_clashing_columns(docs_of(spark, clean + leaking))
+    docs = docs.coalesce(1).sortWithinPartitions("doc_id")
     odd_items = [(1, ITEMS[1]), (None, ITEMS[2]), (8, None), (9, ""), (10, "too short")]
     benchmark = with_clashing_columns(benchmark_of(spark, [*ITEMS.items(), *odd_items]))
 

@@ -45,7 +45,8 @@ def test_pairs_beside_the_threshold_a_crowded_cell_and_odd_vectors(spark):
     rows = [*by_id.items(), *list(by_id.items())[:5], (None, vectors[0])]
     embeddings = with_clashing_columns(small_frame(spark, rows, SCHEMA).repartition(3))
     settings = EmbeddingSettings(cell_items=50, block=BlockSize(items=40))
-    assert_same_rows(embedding_components(embeddings, settings), classes_by_brute_force(by_id, linked))
+    found = embedding_components(embeddings, settings)
+    assert_same_rows(found, classes_by_brute_force(by_id, linked))
 
 
 def test_the_query_matches_its_sql(spark, tmp_path):

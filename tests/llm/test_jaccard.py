@@ -63,7 +63,8 @@ def test_dropping_keeps_one_row_per_class_and_rows_without_an_id(spark):
     docs = with_clashing_columns(docs_of(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [(3, text), (None, text), (5, other), (6, None)])
+    expected = [(3, text), (None, text), (5, other), (6, None)]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_no_documents(spark):

@@ -71,7 +71,8 @@ def test_one_language_competes_with_none_and_no_language_rejects_all(spark, labe
 def test_the_sample_is_bounded_and_ignores_order_and_copies(labelled):
     settings = LanguageSettings(sample_texts=5, excerpt_chars=20)
     dictionaries = fit_dictionaries(labelled, settings)
-    assert {lang: len(text.decode()) for lang, text in dictionaries.items()} == {"ka": 104, "zu": 104}
+    sizes = {lang: len(text.decode()) for lang, text in dictionaries.items()}
+    assert sizes == {"ka": 104, "zu": 104}
     assert fit_dictionaries(labelled.union(labelled).repartition(5), settings) == dictionaries
     with pytest.raises(InputError, match="languages has more than 1"):
         fit_dictionaries(labelled, LanguageSettings(max_languages=1))

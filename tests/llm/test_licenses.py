@@ -50,8 +50,9 @@ def test_variants_near_misses_and_odd_rows(spark, monkeypatch, as_on_a_cluster,
 
 
 def test_a_catalogue_of_ones_own_with_odd_rows_and_empty_tables(spark):
-    known = [("B", "Do as you like"), ("A", "do as you LIKE!"), ("A", "Do as you like"), ("C", None)]
-    catalogue = small_frame(spark, [*known, (None, "x"), ("D", "")], "license_id string, text string")
+    known = [("B", "Do as you like"), ("A", "do as you LIKE!"), ("A", "Do as you like")]
+    known += [("C", None), (None, "x"), ("D", "")]
+    catalogue = small_frame(spark, known, "license_id string, text string")
     docs = docs_of(spark, [(1, "Do as\nyou like."), (2, "x"), (3, "")])
     assert_same_rows(
         licenses.scan_licenses(docs, catalogue).drop("matches"),

@@ -50,7 +50,8 @@ def detector(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     pick = random.Random(9)
-    parts = [*"@@..+ -_(a1🩺\n", "a@b.c", "1.2.3", "256", "0007", "4111 1111 1111 1111", "+1 555 0100 99"]
+    parts = [*"@@..+ -_(a1🩺\n", "a@b.c", "1.2.3", "256", "0007"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100 99"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(3_000)]
     found = find_personal_data(docs_of(spark, enumerate(texts)), detector)
     assert not PYTHON_OPERATORS.search(plan_of(found))

@@ -17,7 +17,8 @@ def given(spark):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, given, tmp_path):
     english = given.where("lang = 'en' AND n_chars > 1500 AND text RLIKE '^[A-Za-z .,\\n]*$'")
-    sources = sorted({row.text for row in english.collect()}, key=lambda text: -len({*text.split()}))
+    sources = sorted({row.text for row in english.collect()})
+    sources.sort(key=lambda text: -len(set(text.split())))
     clean, leaky, private, item = (" ".join(text.split()[:-200:-1]) for text in sources[:12:3])
     planted = {
         1000: clean,

@@ -10,10 +10,12 @@ from upliftspark.llm import queries, queries_sql
 from upliftspark.llm.url_filter import judge_urls
 from upliftspark.runtime import small_frame
 
+RULE_COLUMNS = "host string, path string, verdict string"
+
 
 def judge(spark, urls, rules, **options):
     pages = with_clashing_columns(small_frame(spark, zip(urls), "url string").repartition(3))
-    rules = with_clashing_columns(small_frame(spark, rules, "host string, path string, verdict string"))
+    rules = with_clashing_columns(small_frame(spark, rules, RULE_COLUMNS))
     return judge_urls(pages, rules, **options).select("url", "host", "path", "rule", "verdict")
 
 
@@ -49,7 +51,7 @@ def test_deeply_nested_rules_across_slices_and_a_hot_host(spark):
 
 def test_odd_urls_and_rules(spark):
     rules = [("Shop.test", None, "allow"), ("test", "/", "allow"), ("test", "/", "block")]
-    rules += [(None, "/", "allow"), ("", "", "allow"), ("x.test", "/", None), ("test", "/", "block")]
+    rules += [(None, "/", "allow"), ("", "", "allow"), ("x.test", "/", None), rules[-1]]
     long = "/" + "p" * 200_000
     expected = [
         (None, "", "", None, "block"),

@@ -156,7 +156,8 @@ def _in_segments(rows: DataFrame, budget: ChatBudget) -> DataFrame:
         spacing="(DOUBLE(max(entry.number)) - min(entry.number) + 1) / count(*)",
     ).where(f"group_size > {budget.segment_turns}")
 
-    position = "nvl((entry.number - DOUBLE(opening.number)) / spacing, nvl2(spacing, group_size, 0))"
+    numbered = "(entry.number - DOUBLE(opening.number)) / spacing"
+    position = f"nvl({numbered}, nvl2(spacing, group_size, 0))"
     rows = with_columns(
         join_groups(rows, long, "conversation", "left"),
         own=f"floor({position} / {budget.segment_turns})",

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from upliftspark.llm.batches import expand_ranges, map_texts, offsets_of
 from upliftspark.llm.words import Shingles, WordHasher, mix
+from upliftspark.runtime import materialize
 
 BITS = 64
 WINDOWS_AT_ONCE = 4_096
@@ -36,8 +37,8 @@ MATCHES = "array<struct<item_id: long, similarity: double>>"
 class DecontaminationSettings:
     """A verbatim item is always found. One at similarity 0.8 differs in 13 bits on average.
 
-    ``bytes_per_index`` bounds the benchmark text in one broadcast and one index. A larger
-    benchmark is dealt into several, with the same result.
+    ``bytes_per_index`` bounds the benchmark text that is broadcast and indexed at a time. A larger
+    benchmark is dealt into parts, each of which takes a pass over the documents.
     """
 
     shingle_words: int = 5
@@ -62,7 +63,11 @@ def find_benchmark_items(
     than an item is compared as a whole. A document or item that is null or has fewer words than a
     shingle matches nothing. Repeated items count once; repeated documents are each judged.
     """
-    return docs.withColumn("matches", _matches(benchmark, settings, text))
+    first, *others = _searches(benchmark, settings, text)
+    docs = docs.withColumn("matches", first)
+    for found in others:
+        docs = materialize(docs).withColumn("matches", F.concat("matches", found))
+    return docs.withColumn("matches", F.array_sort("matches"))
 
 
 def drop_contaminated(
@@ -72,10 +77,15 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_benchmark_items`` finds nothing, unchanged."""
-    return docs.where(F.size(_matches(benchmark, settings, text)) == 0)
+    first, *others = (F.size(found) == 0 for found in _searches(benchmark, settings, text))
+    docs = docs.where(first)
+    for is_clean in others:
+        docs = materialize(docs).where(is_clean)
+    return docs
 
 
-def _matches(benchmark: DataFrame, settings: DecontaminationSettings, text: str) -> Column:
+def _searches(benchmark: DataFrame, settings: DecontaminationSettings, text: str) -> list[Column]:
+    """The matches of ``text`` with each part of the benchmark."""
     items = benchmark.selectExpr("BIGINT(item_id)", "STRING(text)").where("text <> ''").distinct()
     size = items.selectExpr("nvl(sum(octet_length(text)), 1)").first()[0]
     parts = math.ceil(size / settings.bytes_per_index)
@@ -84,15 +94,16 @@ def _matches(benchmark: DataFrame, settings: DecontaminationSettings, text: str)
         rows = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").collect()
         shared = benchmark.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
         found.append(map_texts(_Search(shared, settings).matches, text, MATCHES))
-    return F.array_sort(F.concat(*found))
+    return found
 
 
 def simhashes(shingles: Shingles, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The fingerprint of each range of shingles, from prefix sums of their weighted votes."""
-    edges = np.zeros(len(shingles.hashes) + 1, np.int32)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, ends, -1)
-    covered = np.flatnonzero(np.cumsum(edges))
+    low = starts.min(initial=len(shingles.hashes))
+    edges = np.zeros(ends.max(initial=low) - low + 1, np.int32)
+    np.add.at(edges, starts - low, 1)
+    np.add.at(edges, ends - low, -1)
+    covered = low + np.flatnonzero(np.cumsum(edges))
     bits = np.unpackbits(shingles.hashes[covered].view(np.uint8)).reshape(-1, BITS)
     votes = np.zeros((len(covered) + 1, BITS), np.int32)
     votes[1:] = (2 * bits.view(np.int8) - 1) * shingles.weights[covered, None].astype(np.int32)
@@ -190,24 +201,33 @@ class _ItemIndex:
         promising = (surplus[lasts] >= surplus[firsts]) & (lasts > firsts)
         whole_texts, lengths = firsts[promising], (lasts - firsts)[promising]
 
-        waiting = {}
+        waiting = []
         for size in self.sizes:
             sliding = np.flatnonzero(surplus[size:] >= surplus[:-size])
-            waiting[size] = np.concatenate([sliding, whole_texts[lengths < size]])
-            counts = [len(starts) for starts in waiting.values()]
-            if sum(counts) >= (1 if size == self.sizes[-1] else WINDOWS_AT_ONCE):
-                sizes, starts = np.repeat(list(waiting), counts), np.concatenate([*waiting.values()])
-                owners = np.searchsorted(lasts, starts, "right")
-                ends = np.minimum(starts + sizes, lasts[owners])
-                fits = (ends == starts + sizes) | (starts == firsts[owners])
-                yield sizes[fits], owners[fits], starts[fits], ends[fits]
-                waiting = {}
+            for starts in (sliding, whole_texts[lengths < size]):
+                for at in range(0, len(starts), WINDOWS_AT_ONCE):
+                    waiting.append((size, starts[at : at + WINDOWS_AT_ONCE]))
+                    if sum(len(some) for _, some in waiting) >= WINDOWS_AT_ONCE:
+                        yield _within_texts(waiting, shingles.offsets)
+                        waiting = []
+        if waiting:
+            yield _within_texts(waiting, shingles.offsets)
 
     def _similarity(self, window: Counter, item: int) -> float:
         wanted = _bag(self.shingles, *self.shingles.offsets[item : item + 2])
         return (window & wanted).total() / max(window.total(), wanted.total())
 
 
+def _within_texts(windows: list[tuple], offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of sizes with their starts, the windows that lie in one text or are all of a shorter one."""
+    sizes = np.concatenate([np.full(len(starts), size) for size, starts in windows])
+    starts = np.concatenate([starts for _, starts in windows])
+    owners = np.searchsorted(offsets[1:], starts, "right")
+    ends = np.minimum(starts + sizes, offsets[owners + 1])
+    fits = (ends == starts + sizes) | (starts == offsets[owners])
+    return sizes[fits], owners[fits], starts[fits], ends[fits]
+
+
 def _bag(shingles: Shingles, start: int, end: int) -> Counter:
     """The total weight of each shingle in a range."""
     bag = Counter()

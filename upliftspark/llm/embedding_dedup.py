@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ QUERY_LEVELS = 15
 MAX_CELL_BITS = 30
 
 CODES = "struct<signs: binary, factor: float, levels: binary, lowest: float, step: float>"
-SKETCHES = f"id long, digest binary, sketch struct<codes: {CODES}, cells: array<long>>"
+SKETCHES = f"id long, digest string, sketch struct<codes: {CODES}, cells: array<long>>"
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ def embedding_components(
         F.col(vector).cast("array<double>").alias("vector"),
     )
     coder = Coder(settings, *settings.cells(vectors.count()))
-    digest = "concat(unhex(hex(xxhash64(vector))), unhex(hex(xxhash64(1, vector))))"
+    digest = "concat_ws(':', hex(xxhash64(vector)), hex(xxhash64(size(vector), vector)))"
     vectors = with_columns(vectors, digest=digest)
     copies = collapse_copies(vectors.mapInArrow(coder.sketches, SKETCHES))
     entries = stored(_plausible_groups(copies.items, coder, settings.block), "plausible")

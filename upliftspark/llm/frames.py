@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,12 @@ def unpack_rows(packed: DataFrame, /, **results: str) -> DataFrame:
     return packed.select(*columns.values())
 
 
+def row_hash(rows: DataFrame) -> str:
+    """A hash of the columns that Spark can hash. Unlike a random salt, it survives a retry."""
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return f"hash({', '.join(hashable)})"
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key`` and its ``group_size`` in rows.
 
@@ -51,11 +58,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     is_hot = f"group_size > {cutoff}"
     salts = f"IF({is_hot}, least(ceil(group_size / {ROWS_PER_SALT}), {MAX_SALTS}), 1)"
     hot = F.broadcast(project(groups.where(is_hot), key, _salts=salts))
-    dealt = with_columns(rows.join(hot, key, "left"), _salt="pmod(hash(*), nvl(_salts, 1))")
+    salt = f"IF(_salts IS NULL, 0, pmod({row_hash(rows)}, _salts))"
+    dealt = with_columns(rows.join(hot, key, "left"), _salt=salt)
     copied = with_columns(groups, _salt=f"explode(sequence(0L, {salts} - 1))")
     return dealt.drop("_salts").join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def with_group_measures(rows: DataFrame, key: str, **measures: str) -> DataFrame:
-    """Add ``group_size`` and ``measures`` as a window over ``key`` would, for groups of any size."""
+    """Add ``group_size`` and ``measures`` as a window over ``key`` would, at any group size."""
     return join_groups(rows, aggregate(rows, key, group_size="count(*)", **measures), key)

@@ -123,7 +123,7 @@ def canonical_lines(text: str) -> list[str]:
 
 
 def _digest(lines: Iterable[str]) -> bytes | None:
-    """Beside other text, a reservation of rights belongs to the copyright notice, and is left out."""
+    """Beside other text, a reservation of rights is part of the copyright notice, and left out."""
     lines = [line for line in lines if line]
     if not lines:
         return None

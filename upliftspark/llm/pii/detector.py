@@ -64,7 +64,7 @@ class Detector:
 
     def probability(self) -> str:
         """SQL for the chance that a described ``candidate`` is personal data."""
-        return sigmoid(f"{literal(self.slope)} * {self.trees.log_odds()} + {literal(self.intercept)}")
+        return _on_line(self.trees.log_odds(), self.slope, self.intercept)
 
 
 @lru_cache(maxsize=1)
@@ -79,8 +79,8 @@ def fit_detector(labelled: DataFrame, settings: DetectorSettings = DetectorSetti
     A proposal is right if it lies within a labelled span. Null spans mean that there are none.
     Both the fitted and the held-out texts must yield right and wrong proposals.
     """
-    share = settings.max_texts / max(labelled.count(), 1)
-    sample = labelled.select("text", "spans").where(f"pmod(hash(text), 1e9) < {literal(share * 1e9)}")
+    draw = f"pmod(xxhash64('sample', text), {max(labelled.count(), 1)})"
+    sample = labelled.select("text", "spans").where(f"{draw} < {settings.max_texts}").distinct()
     candidates = materialize(sample).selectExpr(
         "*", f"explode({described('text', proposals('text', POSSIBLE))}) AS candidate"
     )
@@ -141,6 +141,10 @@ def _reading_candidates(trees: TreeEnsemble) -> TreeEnsemble:
     return TreeEnsemble(leaves, list(map(field, trees.inputs)))
 
 
+def _on_line(log_odds: str, slope: float, intercept: float) -> str:
+    return sigmoid(f"{literal(slope)} * {log_odds} + {literal(intercept)}")
+
+
 def _calibrated(trees: TreeEnsemble, held_out: DataFrame, recall_weight: float) -> Detector:
     """Platt scaling, then the best threshold per kind. Of equal ones, the nearest to a half."""
     scored = materialize(
@@ -153,16 +157,13 @@ def _calibrated(trees: TreeEnsemble, held_out: DataFrame, recall_weight: float)
 
     steps = array(literal(step / THRESHOLD_STEPS) for step in range(1, THRESHOLD_STEPS))
     tried = with_columns(scored, threshold=f"explode({steps})")
-    chosen = f"{sigmoid(f'{literal(slope)} * log_odds + {literal(intercept)}')} >= threshold"
+    chosen = f"{_on_line('log_odds', slope, intercept)} >= threshold"
     f_score = f"""try_divide(
         count_if({chosen} AND is_right = 1),
         {literal(recall_weight**2)} * sum(is_right) + count_if({chosen}))"""
-    best = aggregate(
-        aggregate(tried, "kind", "threshold", f_score=f_score),
-        "kind",
-        best=f"""max_by(
-            threshold, struct(nvl(f_score, 1), -abs(threshold - {DEFAULT_THRESHOLD}), -threshold))""",
-    )
+    merit = f"struct(nvl(f_score, 1), -abs(threshold - {DEFAULT_THRESHOLD}), -threshold)"
+    scores = aggregate(tried, "kind", "threshold", f_score=f_score)
+    best = aggregate(scores, "kind", best=f"max_by(threshold, {merit})")
     return Detector(trees, slope, intercept, dict(best.collect()))
 
 
@@ -180,14 +181,17 @@ def _spans(text: str, detector: Detector) -> str:
     thresholds = array(literal(detector.thresholds.get(kind, DEFAULT_THRESHOLD)) for kind in KINDS)
     is_certain = f"s.kind_no < {len(CERTAIN)}"
     possible = described(text, f"filter(proposed, s -> NOT {is_certain})")
-    scored = f"transform({possible}, candidate -> {ranked('candidate.span', detector.probability())})"
+    with_score = ranked("candidate.span", detector.probability())
+    scored = f"transform({possible}, candidate -> {with_score})"
     chosen = f"""concat(
         transform(filter(proposed, s -> {is_certain}), s -> {ranked("s", "1D")}),
         filter({scored}, s -> s.score >= {thresholds}[s.kind_no]))"""
     uncovered = f"filter(chosen, (s, i) -> {is_certain} OR s.end > reach[i])"
-    in_order = f"""sort_array(transform(
-        {uncovered}, s -> {struct(start="s.start", kind_no="s.kind_no", end="s.end", score="s.score")}))"""
-    span = struct(kind=kind_of("s"), start="s.start", end="s.end", score="s.score", certain=is_certain)
+    by_start = struct(start="s.start", kind_no="s.kind_no", end="s.end", score="s.score")
+    in_order = f"sort_array(transform({uncovered}, s -> {by_start}))"
+    span = struct(
+        kind=kind_of("s"), start="s.start", end="s.end", score="s.score", certain=is_certain
+    )
     return let(
         f"transform({in_order}, s -> {span})",
         proposed=proposals(text, (*CERTAIN, *POSSIBLE)),

@@ -37,6 +37,7 @@ class Family(NamedTuple):
 PLAIN = ("", "it was ", "and then ", "see ", "of the ", "this is ", "\n", "| ", "so, ", "here: ")
 TRADE = ("order ", "invoice no. ", "tracking number ", "serial: ", "SKU ", "ref. ", "part #")
 SUMS = ("commit ", "sha256: ", 'checksum = "', "MD5 ", "revision ", "uuid: ", 'hash="', "digest ")
+PAYMENTS = ("card ", "Visa: ", "account number ", "acct #", "card no. ")
 SECRETS = ('token = "', "api_key=", "password: ", "Bearer ", 'SECRET = "', "access key ", "key: '")
 
 CARDS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
@@ -54,7 +55,7 @@ MAILBOXES = ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~~(at)~~~~.org", "~~~~ at ~~
 
 FAMILIES = (
     Family(True, CARDS, PLAIN),
-    Family(True, CARDS + LONG_NUMBERS, ("card ", "Visa: ", "account number ", "acct #", "card no. ")),
+    Family(True, CARDS + LONG_NUMBERS, PAYMENTS),
     Family(False, CARDS + LONG_NUMBERS, (*TRADE, "ISBN ", "timestamp=", "0.", "3.")),
     Family(False, LONG_NUMBERS + SHORT_NUMBERS, PLAIN),
     Family(True, PHONES + IDS, PLAIN),
@@ -89,22 +90,21 @@ def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
         return array(map(literal, values))
 
     families = array(
-        struct(is_personal=str(each.is_personal), masks=strings(each.masks), leads=strings(each.leads))
-        for each in FAMILIES
+        struct(is_personal=str(is_personal), masks=strings(masks), leads=strings(leads))
+        for is_personal, masks, leads in FAMILIES
     )
     cases = " ".join(
         f"WHEN {literal(mark)} THEN {draw(strings(alphabet), 'at')}"
         for mark, alphabet in ALPHABETS.items()
     )
     mask = draw("family.masks", "'mask'")
+    endings = f"IF(family.is_personal, {strings(ENDINGS)}, {strings(ENDINGS * 3 + UNITS)})"
     parts = project(
         project(spark.range(count, numPartitions=1), "id", family=draw(families, "'family'")),
         "family.is_personal",
         before=f"{draw(strings(OPENINGS), "'opening'")} || {draw('family.leads', "'lead'")}",
         value=f"array_join(transform(split({mask}, ''), (c, at) -> CASE c {cases} ELSE c END), '')",
-        after=draw(
-            f"IF(family.is_personal, {strings(ENDINGS)}, {strings(ENDINGS * 3 + UNITS)})", "'ending'"
-        ),
+        after=draw(endings, "'ending'"),
     )
     span = struct(start="length(before)", end="length(before) + length(value)")
     return project(

@@ -14,10 +14,9 @@ from __future__ import annotations
 import string
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
-from upliftspark.llm.frames import join_groups, unpack_rows
+from upliftspark.llm.frames import join_groups, row_hash, unpack_rows
 from upliftspark.operators.slicing import Slicing
 from upliftspark.sources.tables import stored
 
@@ -45,8 +44,9 @@ def judge_urls(
     a known verdict is ignored. Repeated rules count once, and repeated pages are each judged.
     """
     rows = project(
-        pages.select(F.struct("*").alias("row"), F.col(url).cast("string").alias("url")),
+        project(pages, row="struct(*)", url=f"STRING(`{url}`)", spread=row_hash(pages)),
         "row",
+        "spread",
         place=f"""struct(
             {_lowered(f"regexp_extract(nvl(url, ''), {HOST_AND_PATH}, 1)")} AS host,
             regexp_extract(nvl(url, ''), {HOST_AND_PATH}, 2) AS path)""",

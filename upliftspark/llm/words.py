@@ -23,6 +23,9 @@ UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{
 BASE = 0x9E3779B97F4A7C15
 STANDS_ALONE = 1 << 21
 
+# A longer text is hashed in parts that end at a space, which bounds the working arrays.
+CHARS_AT_ONCE = 1 << 19
+
 
 class Words(NamedTuple):
     """Text ``i`` has the words ``offsets[i]:offsets[i + 1]``.
@@ -58,20 +61,14 @@ class WordHasher:
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def words(self, texts: list[str]) -> Words:
-        """Each word's hash is a difference of two prefix sums of one polynomial over the batch."""
-        joined = "\n".join(["", *texts, ""]).encode("utf-32-le", "replace")
-        letters = self._letters.take(np.frombuffer(joined, np.uint32))
-        inside = letters != 0
-        joins = inside & (letters < STANDS_ALONE)
-        apart = ~(joins[1:] & joins[:-1])
-        starts, ends = np.flatnonzero(inside[1:] & apart), np.flatnonzero(inside[:-1] & apart)
-
-        self._reserve(len(letters))
-        sums = letters * self._powers[: len(letters)]
-        np.cumsum(sums, out=sums)
-        hashes = mix((sums[ends] - sums[starts]) * self._inverse_powers[starts])
+        joined, parts, start = "\n".join(texts) + " ", [], 0
+        while start < len(joined):
+            end = joined.find(" ", min(start + CHARS_AT_ONCE, len(joined) - 1)) + 1
+            parts.append(self._words_in(joined[start:end], start))
+            start = end
+        hashes, starts, lengths = map(np.concatenate, zip(*parts, strict=True))
         text_starts = offsets_of([len(text) + 1 for text in texts])
-        return Words(hashes, starts, ends - starts, np.searchsorted(starts, text_starts))
+        return Words(hashes, starts, lengths, np.searchsorted(starts, text_starts))
 
     def shingles(self, texts: list[str], size: int, keep_short: bool = False) -> Shingles:
         """All runs of ``size`` words, after Unicode compatibility and case folding.
@@ -92,6 +89,20 @@ class WordHasher:
         weights = characters[first + spans] - characters[first]
         return Shingles(mix(hashes), weights, offsets_of(counts))
 
+    def _words_in(self, part: str, offset: int) -> tuple[np.ndarray, ...]:
+        """A word's hash is the difference of two prefix sums of one polynomial over the part."""
+        letters = self._letters.take(np.frombuffer(f" {part}".encode("utf-32-le"), np.uint32))
+        inside = letters != 0
+        joins = inside & (letters < STANDS_ALONE)
+        apart = ~(joins[1:] & joins[:-1])
+        starts, ends = np.flatnonzero(inside[1:] & apart), np.flatnonzero(inside[:-1] & apart)
+
+        self._reserve(len(letters))
+        sums = letters * self._powers[: len(letters)]
+        np.cumsum(sums, out=sums)
+        hashes = mix((sums[ends] - sums[starts]) * self._inverse_powers[starts])
+        return hashes, starts + offset, ends - starts
+
     @cached_property
     def _letters(self) -> np.ndarray:
         """By code point: 0 outside words, otherwise the code point in lower case."""
