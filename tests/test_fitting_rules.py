@@ -62,7 +62,7 @@ def test_the_full_model_is_good_enough_on_fifteen_thousand_members(spark):
 
 def noisy_members(spark):
     inputs = spark.range(16_000).selectExpr("id AS member_id", "id % 97 AS a", "hash(id) % 50 AS b")
-    return with_columns(inputs, churn="INT(a + b + hash(1, id) % 80 > 70)")
+    return with_columns(inputs, churn="INT(a + b + hash(1, member_id) % 80 > 70)")
 
 
 def probabilities(spark) -> list[float]:
