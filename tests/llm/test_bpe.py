@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, data_dir
 from tests.llm.samples import docs_of, prose, with_clashing_columns
 from upliftspark.errors import ModelError
 from upliftspark.llm import bpe, queries
+from upliftspark.llm.words import all_characters
 from upliftspark.runtime import small_frame
 from upliftspark.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def test_any_cut_gives_the_same_ids(spark, pattern, chars, overlap):
 def test_odd_rows_survive_a_round_trip(spark):
     vocabulary, long = bpe.Vocabulary.load(), prose(40_000, "long")
     rows = [(1, None), (2, ""), (None, long), (3, long), (3, long), (3, "<|endoftext|>")]
-    rows.append((4, "x" * 150_000))
+    rows += [(4, "x" * 150_000), (5, "'s".join(all_characters()[:0x20000]))]
     docs = with_clashing_columns(docs_of(spark, rows))
     encode = whole_text_encoder(vocabulary)
     assert_same_rows(

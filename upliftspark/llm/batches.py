@@ -17,12 +17,17 @@ BATCH_BYTES = 256 * 1024
 
 
 def small_batches(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
-    """Runs of whole texts of about ``BATCH_BYTES``, with their positions. Null reads as empty."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    """Runs of whole texts of about ``BATCH_BYTES``, with their positions.
+
+    Null reads as empty, and bytes that are not UTF-8 as the replacement character.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    sizes = pc.binary_length(texts).to_numpy()
     batch = np.cumsum(sizes) // BATCH_BYTES
     cuts = np.flatnonzero(np.diff(batch, prepend=-1)).tolist()
     for start, end in pairwise([*cuts, len(texts)]):
-        yield slice(start, end), [text or "" for text in texts[start:end].to_pylist()]
+        rows = slice(start, end)
+        yield rows, [text.decode(errors="replace") for text in texts[rows].to_pylist()]
 
 
 def map_texts(kernel: Callable[[list[str]], Sequence], text: str, result_type: str) -> Column:

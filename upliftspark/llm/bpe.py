@@ -31,6 +31,7 @@ from upliftspark.errors import ModelError
 from upliftspark.functions.sql import aggregate
 from upliftspark.llm.batches import offsets_of, small_batches
 from upliftspark.llm.expressions import between, code_points, let
+from upliftspark.llm.words import WORD_CHARACTERS, all_characters
 
 # The split pattern that goes with the default rank file: contractions, words, numbers, other
 # characters and white space.
@@ -40,6 +41,8 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Where a chunk is cut off, its last piece may be incomplete and the one before it cut differently.
 UNSURE_PIECES = 2
 
+UNASSIGNED = "\uffff"
+
 MAX_CACHED_PIECES = 400_000
 MAX_CACHED_CHARS = 64
 
@@ -162,6 +165,16 @@ def _chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
     return aggregate(chunks, "kept", "digest", "chunk_no", "text", copies="count(*)")
 
 
+def _newer_than_tiktoken() -> frozenset[str]:
+    """The letters, digits and marks that are unassigned in the Unicode version of ``tiktoken``."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    unassigned = tiktoken.Encoding(
+        "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    known_here = "".join(regex.findall(WORD_CHARACTERS, all_characters()))
+    return frozenset(unassigned.decode(unassigned.encode_ordinary(known_here)))
+
+
 class _PieceCache(dict):
     """The ids of each piece as packed 32-bit integers. It starts afresh when it is full."""
 
@@ -185,7 +198,7 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary, chunking: Chunking, round_trip: bool) -> None:
         self.tokens, self.chunking, self.round_trip = vocabulary.tokens, chunking, round_trip
-        self.pattern = regex.compile(vocabulary.pattern)
+        self.pattern, self.too_new = regex.compile(vocabulary.pattern), _newer_than_tiktoken()
 
     def encode_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(self.tokens, pa.binary())
@@ -245,7 +258,11 @@ class _Encoder:
         return "".join(text[: self.chunking.chars] for text in texts[:-1]) + texts[-1]
 
     def _split(self, text: str) -> list[str]:
-        return self.pattern.findall(text, concurrent=False)
+        """The pieces that ``tiktoken`` would make, also around characters it does not know."""
+        if self.too_new.isdisjoint(text):
+            return self.pattern.findall(text, concurrent=False)
+        masked = "".join(UNASSIGNED if each in self.too_new else each for each in text)
+        return [text[piece.start() : piece.end()] for piece in self.pattern.finditer(masked)]
 
     def _encode(self, pieces: list[str]) -> bytes:
         return b"".join(map(self._cache.__getitem__, pieces))

@@ -117,7 +117,11 @@ def merge_roots(roots: np.ndarray, row: int, partners: np.ndarray) -> None:
 
 
 def _routes(entries: DataFrame, block: BlockSize) -> DataFrame:
-    """Per item with candidates: its ``block``, and the blocks that hold them, ``partners``."""
+    """Per item with candidates: its ``block``, and the blocks that hold them, ``partners``.
+
+    Items are grouped by the smallest id in any of their buckets, and each group is cut into blocks.
+    Of a bucket only the distinct blocks are gathered, never the items.
+    """
     buckets = aggregate(entries, "bucket", group_size="count(*)", leader="min(id)")
     shared = join_groups(entries, buckets.where("group_size > 1"), "bucket")
     candidates = aggregate(

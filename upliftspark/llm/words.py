@@ -54,6 +54,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def all_characters() -> str:
+    """Every character at the position of its code point, with NUL in place of surrogates."""
+    codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    codes[0xD800:0xE000] = 0
+    return codes.tobytes().decode("utf-32-le")
+
+
 class WordHasher:
     """Hashes words. Its tables are built on first use, so once in each task."""
 
@@ -106,9 +113,8 @@ class WordHasher:
     @cached_property
     def _letters(self) -> np.ndarray:
         """By code point: 0 outside words, otherwise the code point in lower case."""
-        codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-        codes[0xD800:0xE000] = 0
-        characters = codes.tobytes().decode("utf-32-le")
+        characters = all_characters()
+        codes = np.arange(len(characters), dtype=np.uint32)
         for capital in regex.finditer(r"\p{Changes_When_Lowercased}", characters):
             codes[capital.start()] = ord(capital[0].lower()[0])
         for run in regex.finditer(UNSPACED_SCRIPTS, characters):
