@@ -11,6 +11,14 @@ from tests.samples import write_planted_data
 from upliftspark.runtime import build_session
 from upliftspark.sources.store import Store, Table
 
+# The tests run many short jobs, on which the optimising compiler would be wasted.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xmn400m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,7 +30,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

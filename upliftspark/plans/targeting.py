@@ -28,12 +28,20 @@ def write_outreach_list(valued: DataFrame, cost_per_member: float, run: Run) ->
     Beside the list go the whole cumulative uplift curve with the knee marked, and reports on the
     effects and the size. Members are shuffled once, which leaves them in rank order for all files.
     """
+    run_together(
+        run.spark,
+        lambda: _write_list_and_curve(valued, cost_per_member, run),
+        lambda: run.report("scoring_effect_summary", effect_summary(valued)),
+    )
+    return read_outreach_list(run)
+
+
+def _write_list_and_curve(valued: DataFrame, cost_per_member: float, run: Run) -> None:
     costs = [cost_per_member]
-    ranked, (knee,), _ = run_together(
+    ranked, (knee,) = run_together(
         run.spark,
         lambda: targeting.accumulate_uplift(valued),
         lambda: run.report("outreach_size", targeting.outreach_sizes(valued, costs)),
-        lambda: run.report("scoring_effect_summary", effect_summary(valued)),
     )
     curve = with_columns(
         targeting.net_value_curve(ranked, costs),
@@ -45,7 +53,6 @@ def write_outreach_list(valued: DataFrame, cost_per_member: float, run: Run) ->
         lambda: run.write_table("uplift_curve", curve),
         lambda: run.write_csv(LIST_FOLDER, listed),
     )
-    return read_outreach_list(run)
 
 
 def run_targeting(
