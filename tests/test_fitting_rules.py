@@ -83,10 +83,11 @@ def test_the_model_is_the_same_on_one_core_and_on_many(spark):
 
 
 def test_a_fit_can_be_bounded_to_a_sample(spark):
+    """A child needs 400 rows, so a sample of about 600 cannot be split."""
     settings = TrainingSettings(trees=1, min_child_weight=100.0)
-    bounded = TrainingSettings(trees=1, min_child_weight=100.0, max_fit_rows=1_000)
+    bounded = TrainingSettings(trees=1, min_child_weight=100.0, max_fit_rows=600)
     full_model, sample_model = (
         fit_boosted_trees(noisy_members(spark), ["a", "b"], 1.0, each).to_ensemble(spark)
         for each in (settings, bounded)
     )
-    assert len(sample_model.trees[1]) == 2 < len(full_model.trees[1])
+    assert len(sample_model.trees[1]) == 1 < len(full_model.trees[1])

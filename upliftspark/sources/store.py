@@ -252,13 +252,14 @@ def apply_named(rows: DataFrame, folder: str, change: Change, batch: str) -> boo
     store = Store(rows.sparkSession, folder)
     checksum = "sum(CAST(xxhash64(*) AS DECIMAL(38)))"
     (contents,) = aggregate(rows, contents=f"concat_ws(':', count(*), {checksum})").first()
-    if store.has_table(NAMED_BATCHES):
-        known = store.read(NAMED_BATCHES).where(f"name = {literal(batch)}").first()
-        if known and known.contents != contents:
-            raise InputError(f"Batch {batch} was applied with other rows; send new ones apart")
-        if known:
-            logger.info("Skipped batch %s, which %s holds already", batch, folder)
-            return False
+    named = f"name = {literal(batch)}"
+    known = store.has_table(NAMED_BATCHES) and store.read(NAMED_BATCHES).where(named).first()
+    if known and known.contents != contents:
+        raise InputError(f"Batch {batch} was applied with other rows; send new ones apart")
+    # Stores from before there were checksums have their batch names in the ledger.
+    if known or store.has_applied(batch, 0):
+        logger.info("Skipped batch %s, which %s holds already", batch, folder)
+        return False
     change(store, rows)
     record = small_frame(store.spark, [(batch, contents)], "name string, contents string")
     store.append(NAMED_BATCHES, record)

@@ -18,11 +18,11 @@ _NULL_COUNTS = {
     "null_descriptions": "count_if(description IS NULL)",
 }
 
-# Copies of a row share their three hours of a day or, if they have no time, a hash bucket.
+# Copies of a row share their quarter of a day or, if they have no time, a hash bucket.
 SEEN_ROWS = Table(
     "seen_rows",
     partition_by="slice",
-    partition_value="log_day || '_' || nvl(hour(row_key.ts) DIV 3, pmod(hash(row_key), 16))",
+    partition_value="log_day || '_' || nvl(hour(row_key.ts) DIV 6, pmod(hash(row_key), 8))",
 )
 DAILY_QUALITY = Table(
     "daily_quality",
