@@ -73,7 +73,7 @@ def test_the_estimate_is_unbiased_over_rotations_and_its_bound_decides(cosine):
         estimates.append(float(estimate[0, 1]))
         bounds.append(estimate[0, 1] + slack[0, 1])
     assert np.mean(estimates) == pytest.approx(cosine, abs=4 * np.std(estimates) / math.sqrt(300))
-    assert np.mean(np.array(bounds) >= 0.95) == pytest.approx(cosine >= 0.95, abs=0.01)
+    assert np.mean(np.array(bounds) >= 0.95) == pytest.approx(float(cosine >= 0.95), abs=0.01)
 
 
 def test_cells_get_finer_as_the_table_grows():

@@ -28,6 +28,7 @@ from upliftspark.llm.words import Shingles, WordHasher, mix
 from upliftspark.runtime import materialize
 
 BITS = 64
+FIXED_POINT = 1_024
 WINDOWS_AT_ONCE = 4_096
 ITEMS_AT_ONCE = 1_024
 MATCHES = "array<struct<item_id: long, similarity: double>>"
@@ -163,10 +164,10 @@ class _ItemIndex:
         self.ids = [item_id for item_id, _ in items]
         self.shingles = self.hasher.shingles([text for _, text in items], settings.shingle_words)
 
-        # A table of flags with at least eight slots per shingle. It never misses one of them.
-        self.slot_mask = np.uint64((8 << len(self.shingles.hashes).bit_length()) - 1)
-        self.known = np.zeros(int(self.slot_mask) + 1, bool)
-        self.known[self.shingles.hashes & self.slot_mask] = True
+        self.known = np.unique(self.shingles.hashes)
+        self.slot_mask = np.uint64((8 << len(self.known).bit_length()) - 1)
+        self.is_slot_used = np.zeros(int(self.slot_mask) + 1, bool)
+        self.is_slot_used[self.known & self.slot_mask] = True
 
         sizes = np.diff(self.shingles.offsets)
         self.sizes = np.unique(sizes[sizes > 0]).tolist()
@@ -194,9 +195,9 @@ class _ItemIndex:
         A window shares no more weight with an item than it shares with the whole benchmark.
         Windows that fall short of the threshold even by that bound are not fingerprinted.
         """
-        known = self.known.take((shingles.hashes & self.slot_mask).view(np.int64))
-        threshold = math.floor(self.settings.threshold * 1024)
-        surplus = offsets_of(shingles.weights * (known * 1024 - threshold))
+        shares = self._is_known(shingles.hashes) * FIXED_POINT
+        threshold = math.floor(self.settings.threshold * FIXED_POINT)
+        surplus = offsets_of(shingles.weights * (shares - threshold))
         firsts, lasts = shingles.offsets[:-1], shingles.offsets[1:]
         promising = (surplus[lasts] >= surplus[firsts]) & (lasts > firsts)
         whole_texts, lengths = firsts[promising], (lasts - firsts)[promising]
@@ -213,6 +214,14 @@ class _ItemIndex:
         if waiting:
             yield _within_texts(waiting, shingles.offsets)
 
+    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
+        """Which shingles the benchmark has. A sparse table of flags spares most the search."""
+        is_known = self.is_slot_used.take((hashes & self.slot_mask).view(np.int64))
+        suspects = np.flatnonzero(is_known)
+        nearest = self.known.take(np.searchsorted(self.known, hashes[suspects]), mode="clip")
+        is_known[suspects] = nearest == hashes[suspects]
+        return is_known
+
     def _similarity(self, window: Counter, item: int) -> float:
         wanted = _bag(self.shingles, *self.shingles.offsets[item : item + 2])
         return (window & wanted).total() / max(window.total(), wanted.total())
