@@ -41,26 +41,30 @@ def row_hash(rows: DataFrame) -> str:
     return f"hash({', '.join(hashable)})"
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", hint: str | None = None
+) -> DataFrame:
     """Join ``rows`` to ``groups``, which has one row per ``key`` and its ``group_size`` in rows.
 
     The rows of the largest groups are salted, so that each such group meets in many tasks. Only
     the list of those keys is broadcast, and it has at most ``MAX_HOT_KEYS`` rows. A key that is not
-    on it holds less than one in ``MAX_HOT_KEYS`` rows, and is joined as it is.
+    on it holds less than one in ``MAX_HOT_KEYS`` rows, and is joined as it is. Without a join
+    ``hint``, Spark chooses the strategy by the stored size of ``groups``.
     """
     groups = stored(groups, "groups")
     sizes = groups.select("group_size").where(f"group_size > {ROWS_PER_SALT}")
     largest = sizes.orderBy(F.desc("group_size")).take(MAX_HOT_KEYS + 1)
     cutoff = largest[-1].group_size if len(largest) > MAX_HOT_KEYS else ROWS_PER_SALT
+    hinted = groups.hint(hint) if hint else groups
     if not largest:
-        return rows.join(groups, key, how)
+        return rows.join(hinted, key, how)
 
     is_hot = f"group_size > {cutoff}"
     salts = f"IF({is_hot}, least(ceil(group_size / {ROWS_PER_SALT}), {MAX_SALTS}), 1)"
     hot = F.broadcast(project(groups.where(is_hot), key, _salts=salts))
     salt = f"IF(_salts IS NULL, 0, pmod({row_hash(rows)}, _salts))"
     dealt = with_columns(rows.join(hot, key, "left"), _salt=salt)
-    copied = with_columns(groups, _salt=f"explode(sequence(0L, {salts} - 1))")
+    copied = with_columns(hinted, _salt=f"explode(sequence(0L, {salts} - 1))")
     return dealt.drop("_salts").join(copied, [key, "_salt"], how).drop("_salt")
 
 

@@ -52,9 +52,9 @@ def judge_urls(
             regexp_extract(nvl(url, ''), {HOST_AND_PATH}, 2) AS path)""",
     )
     places = stored(aggregate(rows, "place", group_size="count(*)"), "places")
-    judged = join_groups(rows, _deciding_rules(places, _canonical(rules)), "place", "left")
+    decided = _deciding_rules(places, _canonical(rules))
     return unpack_rows(
-        judged,
+        join_groups(rows, decided, "place", "left", hint="merge"),
         host="place.host",
         path="place.path",
         rule="rule.name",
