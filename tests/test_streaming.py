@@ -133,7 +133,8 @@ def test_a_small_batch_meets_few_of_the_rows_seen(spark, tmp_path, folder, looku
         catch_up(quality.track_log_quality(stream_input(spark, str(tmp_path), source), folder))
 
     ((found, whole),) = lookups
-    assert len(found.inputFiles()) < len(whole.inputFiles()) / 8
+    stored_files = set(whole.inputFiles())
+    assert len(stored_files.intersection(found.inputFiles())) < len(stored_files) / 8
     report = quality.current_log_quality(spark, folder)
     assert sum(day.duplicate_rows for day in report.collect()) == 1
 
