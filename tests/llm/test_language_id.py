@@ -60,6 +60,13 @@ def test_odd_and_unclear_texts(spark, labelled):
     assert identify_language(docs.limit(0), dictionaries).count() == 0
 
 
+def test_texts_too_short_to_be_worth_compressing_are_identified(spark, labelled):
+    spoken = [(lang, speak(lang, 2, seed)) for lang in VOCABULARIES for seed in range(200, 230)]
+    docs = small_frame(spark, spoken, "lang string, text string")
+    identified = identify_language(docs, fit_dictionaries(labelled))
+    assert identified.where("lang_pred = lang AND NOT rejected").count() > 0.9 * len(spoken)
+
+
 def test_one_language_competes_with_none_and_no_language_rejects_all(spark, labelled):
     docs = docs_of(spark, [(1, speak("ka", 30, 103)), (2, "Ωμέγα")])
     only_ka = fit_dictionaries(labelled.where("lang = 'ka'"))

@@ -29,6 +29,10 @@ PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
 # Texts are drawn at this many times the rate needed, so that the sample is practically always full.
 OVERSAMPLING = 4
 
+# Zstandard stores a piece as it is unless compressing saves more than its tables cost, which makes
+# a few words equally long in every language. A run after each piece always saves that much.
+PADDING = bytes(64)
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -128,16 +132,22 @@ class _Classifier:
         if not (self._compressors and LETTER.search(text)):
             return UNDETERMINED, 0.0, True
         data, step = text.lower().encode(), self.settings.piece_bytes
-        pieces = [data[start : start + step] for start in range(0, len(data), step)]
+        pieces = [data[start : start + step] + PADDING for start in range(0, len(data), step)]
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
-            return sum(map(len, map(compressor.compress, pieces)))
+            written = sum(map(len, map(compressor.compress, pieces)))
+            return max(written - len(pieces) * self._empty_piece_bytes, 1)
 
         (best, lang), *others = sorted((size(each), lang) for lang, each in self._compressors)
         second = others[0][0] if others else size(self._compressor(b""))
         margin = max(1 - best / second, 0.0)
         return lang, margin, margin < self.settings.min_margin
 
+    @cached_property
+    def _empty_piece_bytes(self) -> int:
+        """What headers and padding take. It says nothing of the language, so no margin has it."""
+        return len(self._compressor(b"").compress(PADDING))
+
     @cached_property
     def _compressors(self) -> list[tuple[str, zstandard.ZstdCompressor]]:
         contents = self.dictionaries.value.items()
