@@ -6,35 +6,59 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows, data_dir
-from tests.llm.samples import docs_of, prose, with_clashing_columns
+from tests.llm.samples import docs_of, prose, with_clashing_columns, words
 from upliftspark.llm import queries
 from upliftspark.llm.span_dedup import SpanSettings, remove_repeated_spans
+from upliftspark.llm.words import WordHasher
 from upliftspark.sources.tables import read_table
 
 SENTENCE = re.compile(r"(?s).*?(?:[.!?]\s+|\n\s*|\Z)")
+WORD = re.compile(r"[^\W_]+")
+HASHER = WordHasher()
 PASSAGE = "".join(f"{prose(9, number)}. " for number in range(4))
 
 
+def spans_of(text: str, settings: SpanSettings) -> list[tuple]:
+    """The start, end and words of every span, by trying each sentence and each passage."""
+    found = list(WORD.finditer(text))
+    sentences, first_word = [], 0
+    for match in SENTENCE.finditer(text):
+        if count := len(WORD.findall(match[0])):
+            sentences.append((match.start(), match.end(), first_word, first_word + count))
+            first_word += count
+
+    whole = set()
+    for first, (start, _, low, _) in enumerate(sentences):
+        for count, (_, end, _, high) in enumerate(sentences[first:], start=1):
+            is_whole = count >= settings.sentences and high - low >= settings.min_words
+            if is_whole or high - low >= settings.enough_words:
+                whole.add((start, end, low, high))
+                break
+
+    size, passage, stand_ins = settings.enough_words, settings.passage_words, set()
+    starts = [*(word.start() for word in found), len(text)]
+    hashes = HASHER.words([text]).hashes.tolist()
+    for at in range(len(found) - passage + 1 if passage else 0):
+        if not any(at < low and high < at + passage for *_, low, high in whole):
+            runs = range(at, at + passage - size + 1)
+            low = min(runs, key=lambda run: sum(hashes[run : run + size]) % 2**64)
+            if not any(span[2:] == (low, low + size) for span in whole):
+                stand_ins.add((starts[low], starts[low + size], low, low + size))
+    return [
+        (start, end, tuple(word[0].lower() for word in found[low:high]))
+        for start, end, low, high in sorted(whole | stand_ins)
+    ]
+
+
 def brute_force(texts: dict[int, str], settings: SpanSettings = SpanSettings()) -> list[tuple]:
     seen, results = set(), []
     for key, text in sorted(texts.items()):
-        sentences = [
-            (match.start(), match.end(), found)
-            for match in SENTENCE.finditer(text)
-            if (found := re.findall(r"[^\W_]+", match[0].lower()))
-        ]
         cut, repeats = set(), 0
-        for first, (start, _, _) in enumerate(sentences):
-            span = ()
-            for count, (_, end, found) in enumerate(sentences[first:], start=1):
-                span += tuple(found)
-                is_whole = count >= settings.sentences and len(span) >= settings.min_words
-                if is_whole or len(span) >= settings.enough_words:
-                    if span in seen:
-                        cut.update(range(start, end))
-                        repeats += 1
-                    seen.add(span)
-                    break
+        for start, end, span in spans_of(text, settings):
+            if span in seen:
+                cut.update(range(start, end))
+                repeats += 1
+            seen.add(span)
         kept = "".join(character for at, character in enumerate(text) if at not in cut)
         results.append((key, kept, repeats, len(cut)))
     return results
@@ -48,16 +72,45 @@ def test_the_given_documents(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_texts_drawn_from_few_sentences_and_a_passage_in_most_of_them(spark):
+@pytest.mark.parametrize("passage_words", [None, 15])
+def test_texts_drawn_from_few_sentences_and_a_passage_in_most_of_them(spark, passage_words):
     pick = random.Random(5)
     pool = [prose(size, size) + end for size in (1, 2, 4, 9) for end in (". ", "! 🩺 ", "\n\n")]
     texts = {key: "".join(pick.choices(pool, k=pick.randrange(12))) for key in range(-20, 40)}
     texts |= {key: f"{prose(3, key)}.\n{PASSAGE}{prose(3, -key)}" for key in range(100, 350)}
-    settings = SpanSettings(sentences=3, min_words=6, enough_words=12)
+    settings = SpanSettings(sentences=3, min_words=6, enough_words=12, passage_words=passage_words)
     cleaned = remove_repeated_spans(docs_of(spark, texts.items()), settings)
     assert_same_rows(cleaned, brute_force(texts, settings))
 
 
+def test_a_long_passage_is_found_wherever_its_sentences_end_and_a_short_one_is_left(spark):
+    pick, texts, passages = random.Random(3), {}, {}
+    for number in range(60):
+        passage = words(51, f"passage {number}")
+        for at in pick.sample(range(51), number % 5):
+            passage[at] += "."
+        long, short = " ".join(passage), prose(39, f"short {number}")
+        passages[200 + number] = long
+        for key, middle in ((0, short), (100, long), (200, long), (300, short)):
+            around = (prose(pick.randrange(1, 60), (key, number, side)) for side in "ab")
+            texts[key + number] = f" {middle} ".join(around)
+    for row in remove_repeated_spans(docs_of(spark, texts.items())).collect():
+        if row.doc_id in passages:
+            before, after = texts[row.doc_id].split(passages[row.doc_id])
+            assert row.removed_chars >= len(prose(20, 0))
+            assert row.text.startswith(before) and row.text.endswith(after.lstrip())
+        else:
+            assert row.text == texts[row.doc_id]
+
+
+def test_a_stand_in_is_no_repeat_of_the_sentence_that_it_equals(spark):
+    texts = [
+        (key, f'{prose(9, -key)}. "{prose(40, key)}." ({prose(9, key / 2)})')
+        for key in range(1, 40)
+    ]
+    assert remove_repeated_spans(docs_of(spark, texts)).where("removed_chars > 0").isEmpty()
+
+
 def test_odd_rows(spark):
     long, one_sentence = ". ".join(prose(7, n) for n in range(10, 20_000)), prose(55, "one")
     cases = [

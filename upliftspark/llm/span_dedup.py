@@ -9,14 +9,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import aggregate
-from upliftspark.llm.batches import offsets_of, small_batches
+from upliftspark.llm.batches import expand_ranges, offsets_of, small_batches
 from upliftspark.llm.expressions import replace_spans
 from upliftspark.llm.frames import join_groups, unpack_rows
-from upliftspark.llm.words import WordHasher
+from upliftspark.llm.words import WordHasher, Words
 from upliftspark.sources.tables import stored
 
 # A stop with any closing quotes and the space after it, a full-width stop, or a line break.
@@ -31,14 +32,20 @@ class SpanSettings:
 
     It grows until it has ``min_words`` words, because a few very short sentences repeat by chance.
     It ends early once it has ``enough_words``, so that a passage of few long sentences is seen.
+
+    A verbatim repeat of ``passage_words`` is always found. Where sentences are so long that such a
+    passage holds no whole span, ``enough_words`` of its words stand in for one. With None there
+    are no stand-ins, and only whole sentences are ever cut.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 40
+    passage_words: int | None = 51
 
     def __post_init__(self) -> None:
-        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
+        longest = self.enough_words if self.passage_words is None else self.passage_words
+        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words <= longest:
             raise ValueError(f"Out of range: {self}")
 
 
@@ -112,6 +119,27 @@ class _SpanHasher:
     def _spans_of(self, texts: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         words = self.hasher.words(texts)
         text_starts = offsets_of([len(text) + 1 for text in texts])
+        spans = self._sentence_spans(texts, words, text_starts)
+        spans = np.hstack([spans, self._stand_ins(spans, words, text_starts[-1])])
+        first_word, end_word, starts, ends = spans
+        owners = np.searchsorted(text_starts, starts, "right") - 1
+        ends = np.minimum(ends, text_starts[owners + 1] - 1)
+
+        hashes = memoryview(words.hashes)
+        ranges = zip(first_word.tolist(), end_word.tolist(), strict=True)
+        digests = b"".join([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in ranges])
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        return owners, {
+            "start": (starts - text_starts[owners]).astype(np.int32),
+            "end": (ends - text_starts[owners]).astype(np.int32),
+            "high": high,
+            "low": low.astype(np.int32),
+        }
+
+    def _sentence_spans(
+        self, texts: list[str], words: Words, text_starts: np.ndarray
+    ) -> np.ndarray:
+        """Four rows: where spans start and end in the words, and in the joined texts."""
         stops = [stop.end() for stop in SENTENCE_END.finditer("\n".join(texts))]
         cuts = np.sort(np.concatenate([np.array(stops, np.int64), text_starts]))
         words_before = np.searchsorted(words.starts, cuts)
@@ -125,16 +153,29 @@ class _SpanHasher:
             np.searchsorted(end_word, first_word + self.settings.enough_words),
         )
         first = np.flatnonzero(last < np.searchsorted(owners, owners, "right"))
-        last, owners = last[first], owners[first]
-
-        hashes = memoryview(words.hashes)
-        ranges = zip(first_word[first].tolist(), end_word[last].tolist(), strict=True)
-        digests = b"".join([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in ranges])
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        ends = np.minimum(cuts[sentences[last] + 1], text_starts[owners + 1] - 1)
-        return owners, {
-            "start": (cuts[sentences[first]] - text_starts[owners]).astype(np.int32),
-            "end": (ends - text_starts[owners]).astype(np.int32),
-            "high": high,
-            "low": low.astype(np.int32),
-        }
+        last = last[first]
+        starts, ends = cuts[sentences[first]], cuts[sentences[last] + 1]
+        return np.stack([first_word[first], end_word[last], starts, ends])
+
+    def _stand_ins(self, spans: np.ndarray, words: Words, chars: int) -> np.ndarray:
+        """The same four rows for a run of words in each passage that has none of ``spans`` inside.
+
+        The run with the smallest checksum is taken (winnowing; Schleimer et al., SIGMOD 2003). That
+        depends on the passage alone, so all its copies agree, and neighbours mostly share a run.
+        A run that is one of ``spans`` already is not listed again.
+        """
+        size, passage = self.settings.enough_words, self.settings.passage_words
+        if passage is None or len(words.hashes) < passage:
+            return spans[:, :0]
+        counts = np.maximum(np.diff(words.offsets) - passage + 1, 0)
+        _, passages = expand_ranges(words.offsets[:-1], counts)
+        next_span = np.searchsorted(spans[0], passages, "right")
+        bare = passages[np.append(spans[1], len(words.hashes))[next_span] >= passages + passage]
+
+        sums = np.append(np.uint64(0), np.cumsum(words.hashes))
+        checksums = sliding_window_view(sums[size:] - sums[:-size], passage - size + 1)
+        is_taken = np.zeros(len(words.hashes), bool)
+        is_taken[bare + checksums[bare].argmin(axis=1)] = True
+        is_taken[spans[0, spans[1] - spans[0] == size]] = False
+        first, starts = np.flatnonzero(is_taken), np.append(words.starts, chars)
+        return np.stack([first, first + size, starts[first], starts[first + size]])
