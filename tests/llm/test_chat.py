@@ -8,7 +8,12 @@ import pytest
 
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.samples import PYTHON_OPERATORS, with_clashing_columns
-from upliftspark.llm.chat import ChatBudget, conversation_digests, format_conversations
+from upliftspark.llm.chat import (
+    ChatBudget,
+    conversation_digests,
+    format_conversations,
+    read_windows,
+)
 from upliftspark.runtime import small_frame
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -95,5 +100,23 @@ def test_long_conversations_are_shared_by_tasks_and_keep_their_context(spark):
     assert (windows.n_repeated_turns == 3 * is_later).all()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_segments_keep_their_size_however_turns_are_numbered(spark):
+    numberings = {1: [7] * 100, 2: [None] * 100, 3: [*range(99), 2**63 - 1], None: [0, 1] * 50}
+    rows = [
+        (conv_id, number, ("user", "assistant")[at % 2], f"t{at}")
+        for conv_id, numbers in numberings.items()
+        for at, number in enumerate(numbers)
+    ]
+    rows += [(4, 0, "system", "same"), (4, 1, "assistant", "same")] * 50
+    windows = format_conversations(turns_of(spark, rows), ChatBudget(tokens=45, segment_turns=20))
+    digests = conversation_digests(windows).drop("formatted_chars")
+    assert_same_rows(digests, digests_by_brute_force(rows))
+
+    new_turns = read_windows(windows).selectExpr("conv_id", "segment", "explode(new_turns)")
+    expected = [(conv_id, segment, 20) for conv_id in (*numberings, 4) for segment in range(5)]
+    assert_same_rows(new_turns.groupBy("conv_id", "segment").count(), expected)
+
+
 def test_no_turns(spark):
     assert conversation_digests(format_conversations(turns_of(spark, []))).count() == 0

@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame
 
 from upliftspark.functions.sql import aggregate, literal, project, struct, with_columns
 from upliftspark.llm.expressions import between, code_points, let, running_sums
-from upliftspark.llm.frames import join_groups
+from upliftspark.llm.frames import join_groups, with_group_measures
+from upliftspark.operators.ordering import with_rank
+from upliftspark.sources.tables import stored
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 
+# Why a turn is in a segment, in the order in which such turns are written.
+PINNED, HISTORY, NEW = range(3)
+
 # Two markers, the role and two line breaks.
 TOKENS_AROUND_TEXT = 5
 
@@ -34,8 +39,8 @@ ESTIMATED_TOKENS = f"regexp_count(text, {literal(r'[\p{L}\p{N}]{1,4}|\S')})"
 class ChatBudget:
     """A window has ``tokens``, of which earlier turns take up to the two history limits.
 
-    A conversation of more than ``segment_turns`` is cut by turn number into segments of about that
-    many, which different tasks format. Each starts a new window.
+    A conversation of more than ``segment_turns`` is cut into segments of that many, however
+    its turns are numbered. Different tasks format them, and each starts a new window.
     """
 
     tokens: int = 1_024
@@ -74,7 +79,7 @@ def format_conversations(
         _in_segments(rows, budget),
         "conversation.conv_id AS conv_id",
         "segment",
-        turns="array_sort(collect_list(struct(entry.*, purpose)))",
+        turns="array_sort(collect_list(struct(purpose, entry.*)))",
     )
     return project(segments, "conv_id", "segment", f"inline({_windows(budget)})")
 
@@ -143,37 +148,32 @@ def _unescaped(text: str) -> str:
 
 def _in_segments(rows: DataFrame, budget: ChatBudget) -> DataFrame:
     """Each turn in its ``segment`` with the ``purpose`` new, and copies for later segments."""
-    without_text = struct(
-        **{name: f"entry.{name}" for name in ("unnumbered", "number", "role")},
-        text=f"IF(entry.role = '{SYSTEM}', entry.text, '')",
-        tokens=f"IF(entry.role = '{SYSTEM}', entry.tokens, 0)",
-    )
-    long = aggregate(
-        rows,
-        "conversation",
-        group_size="count(*)",
-        opening=f"min({without_text})",
-        spacing="(DOUBLE(max(entry.number)) - min(entry.number) + 1) / count(*)",
-    ).where(f"group_size > {budget.segment_turns}")
-
-    numbered = "(entry.number - DOUBLE(opening.number)) / spacing"
-    position = f"nvl({numbered}, nvl2(spacing, group_size, 0))"
-    rows = with_columns(
-        join_groups(rows, long, "conversation", "left"),
-        own=f"floor({position} / {budget.segment_turns})",
-        next=f"floor(({position} + {budget.history_turns}) / {budget.segment_turns})",
+    size = budget.segment_turns
+    long = aggregate(rows, "conversation", group_size="count(*)").where(f"group_size > {size}")
+    rows = join_groups(rows, long, "conversation", "left")
+    short = rows.where("group_size IS NULL")
+
+    is_pinned = f"position = 0 AND entry.role = '{SYSTEM}'"
+    needed_until = f"IF({is_pinned}, group_size - 1, position + {budget.history_turns})"
+    placed = with_columns(
+        _with_positions(rows.where("group_size IS NOT NULL").drop("group_size")),
+        segment=f"explode(sequence(position DIV {size}, {needed_until} DIV {size}))",
     )
-    placed = rows.selectExpr(
-        "conversation", "entry", "own", "explode(sequence(own, next)) AS segment"
-    ).selectExpr("conversation", "entry", "segment", "IF(segment = own, 'new', 'history') purpose")
-    pinned = project(
-        long.where(f"opening.role = '{SYSTEM}'"),
-        "conversation",
-        entry="opening",
-        segment=f"explode(sequence(1L, group_size DIV {budget.segment_turns}))",
-        purpose="'pinned'",
+    purpose = f"IF(segment = position DIV {size}, {NEW}, IF({is_pinned}, {PINNED}, {HISTORY}))"
+    return project(placed, "conversation", "entry", "segment", purpose=purpose).union(
+        project(short, "conversation", "entry", segment="0L", purpose=str(NEW))
     )
-    return placed.union(pinned)
+
+
+def _with_positions(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, from 0, among the ``group_size`` turns of its conversation.
+
+    All turns are ranked in ranges of equal size, which cut through conversations and equal rows.
+    """
+    rows = stored(with_columns(rows, tie="monotonically_increasing_id()"), "long_conversations")
+    ranked = with_rank(rows, ["conversation", "entry", "tie"]).drop("tie", "group_size")
+    ranked = with_group_measures(ranked, "conversation", first_rank="min(rank)")
+    return with_columns(ranked, position="rank - first_rank")
 
 
 def _windows(budget: ChatBudget) -> str:
@@ -194,7 +194,7 @@ def _windows(budget: ChatBudget) -> str:
     )
     has_room = f"size(cuts) > 0 AND {tokens('element_at(cuts, -1).history', 'i + 1')} <= budget"
     cuts = f"""aggregate(
-        filter(sequence(0, size(turns) - 1), i -> turns[i].purpose = 'new'),
+        filter(sequence(0, size(turns) - 1), i -> turns[i].purpose = {NEW}),
         CAST(array() AS array<struct<history: int, fresh: int>>),
         (cuts, i) -> IF({has_room}, cuts, concat(cuts, array({opened}))))"""
 
@@ -221,7 +221,7 @@ def _windows(budget: ChatBudget) -> str:
     return let(
         f"transform(cuts, (cut, n) -> {window})",
         budget=str(budget.tokens),
-        pinned=f"INT(turns[0].role = '{SYSTEM}' AND (segment = 0 OR turns[0].purpose = 'pinned'))",
+        pinned=f"INT(turns[0].role = '{SYSTEM}' AND (segment = 0 OR turns[0].purpose = {PINNED}))",
         sums=running_sums("turns.tokens"),
         cuts=cuts,
         headers=f"transform(turns, t -> concat('{TURN_START}', url_encode(t.role), '\\n'))",
