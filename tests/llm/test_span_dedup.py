@@ -15,6 +15,7 @@ from upliftspark.sources.tables import read_table
 SENTENCE = re.compile(r"(?s).*?(?:[.!?]\s+|\n\s*|\Z)")
 WORD = re.compile(r"[^\W_]+")
 HASHER = WordHasher()
+ANCHOR_WORDS = 4
 PASSAGE = "".join(f"{prose(9, number)}. " for number in range(4))
 
 
@@ -40,8 +41,9 @@ def spans_of(text: str, settings: SpanSettings) -> list[tuple]:
     hashes = HASHER.words([text]).hashes.tolist()
     for at in range(len(found) - passage + 1 if passage else 0):
         if not any(at < low and high < at + passage for *_, low, high in whole):
-            runs = range(at, at + passage - size + 1)
-            low = min(runs, key=lambda run: sum(hashes[run : run + size]) % 2**64)
+            anchors = range(at, at + passage - ANCHOR_WORDS + 1)
+            anchor = min(anchors, key=lambda i: sum(hashes[i : i + ANCHOR_WORDS]) % 2**64 >> 32)
+            low = at + (anchor - at) % (passage - size + 1)
             if not any(span[2:] == (low, low + size) for span in whole):
                 stand_ins.add((starts[low], starts[low + size], low, low + size))
     return [

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,9 @@ SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*+\s+|[。！？\n]\s*""")
 
 SPAN_COLUMNS = "id long, version int, start int, end int, high long, low int"
 
+MIN_ANCHOR_WORDS = 4
+POSITION_BITS = np.uint64(2**32 - 1)
+
 
 @dataclass(frozen=True)
 class SpanSettings:
@@ -160,8 +162,6 @@ class _SpanHasher:
     def _stand_ins(self, spans: np.ndarray, words: Words, chars: int) -> np.ndarray:
         """The same four rows for a run of words in each passage that has none of ``spans`` inside.
 
-        The run with the smallest checksum is taken (winnowing; Schleimer et al., SIGMOD 2003). That
-        depends on the passage alone, so all its copies agree, and neighbours mostly share a run.
         A run that is one of ``spans`` already is not listed again.
         """
         size, passage = self.settings.enough_words, self.settings.passage_words
@@ -172,10 +172,28 @@ class _SpanHasher:
         next_span = np.searchsorted(spans[0], passages, "right")
         bare = passages[np.append(spans[1], len(words.hashes))[next_span] >= passages + passage]
 
-        sums = np.append(np.uint64(0), np.cumsum(words.hashes))
-        checksums = sliding_window_view(sums[size:] - sums[:-size], passage - size + 1)
         is_taken = np.zeros(len(words.hashes), bool)
-        is_taken[bare + checksums[bare].argmin(axis=1)] = True
+        is_taken[_chosen_runs(words.hashes, bare, passage, size)] = True
         is_taken[spans[0, spans[1] - spans[0] == size]] = False
         first, starts = np.flatnonzero(is_taken), np.append(words.starts, chars)
         return np.stack([first, first + size, starts[first], starts[first + size]])
+
+
+def _chosen_runs(hashes: np.ndarray, starts: np.ndarray, passage: int, size: int) -> np.ndarray:
+    """For the ``passage`` words from each of ``starts``, where one run of ``size`` of them starts.
+
+    The choice depends on the passage alone, so all its copies agree. It is the place of the
+    *anchor*, the few words with the smallest checksum, modulo the number of runs. Overlapping
+    passages then mostly choose the same run (mod-minimizer; Groot Koerkamp and Pibiri, WABI 2024).
+    """
+    runs = passage - size + 1
+    anchor = min(MIN_ANCHOR_WORDS + (size - MIN_ANCHOR_WORDS) % runs, size)
+    sums = np.append(np.uint64(0), np.cumsum(hashes))
+    checksums = (sums[anchor:] - sums[:-anchor]) & ~POSITION_BITS
+    smallest = checksums | np.arange(len(checksums), dtype=np.uint64)
+
+    reach, places = 1, passage - anchor + 1
+    while step := min(reach, places - reach):
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        reach += step
+    return starts + ((smallest[starts] & POSITION_BITS).astype(np.int64) - starts) % runs
