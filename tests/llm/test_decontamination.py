@@ -28,15 +28,12 @@ def benchmark_of(spark, records):
 
 
 def brute_force(text: str, item: str) -> float:
-    """The best similarity among the windows within the radius, or 0 below the threshold."""
+    """The best similarity among all windows, or 0 below the threshold."""
 
     def shingles(source: str) -> list[tuple[int, int]]:
         found = HASHER.shingles([source], 5)
         return list(zip(found.hashes.tolist(), found.weights.tolist(), strict=True))
 
-    def bits(run: list[tuple[int, int]]) -> list[bool]:
-        return [sum(w if code >> bit & 1 else -w for code, w in run) > 0 for bit in range(64)]
-
     def bag(run: list[tuple[int, int]]) -> Counter:
         return Counter(code for code, weight in run for _ in range(weight))
 
@@ -45,7 +42,7 @@ def brute_force(text: str, item: str) -> float:
         window = own[start : start + len(wanted)]
         ours, theirs = bag(window), bag(wanted)
         similarity = (ours & theirs).total() / max(ours.total(), theirs.total())
-        if similarity >= 0.8 and np.not_equal(bits(window), bits(wanted)).sum() <= 15:
+        if similarity >= 0.8:
             best = max(best, similarity)
     return best
 
@@ -89,6 +86,22 @@ def test_edited_and_cut_items_match_as_in_a_scan_of_all_windows(spark, bytes_per
     assert_same_rows(find_benchmark_items(docs, benchmark, settings).drop("text"), expected)
 
 
+@pytest.mark.parametrize("settings", [DecontaminationSettings(), DecontaminationSettings(radius=0)])
+def test_items_just_above_the_threshold_are_found_whatever_their_fingerprints(spark, settings):
+    # Made-up items that share their opening, each quoted with one word changed for the test.
+    items = {key: words(10, "opening") + words(20 + key % 5, key) for key in range(100)}
+    texts = {
+        key: " ".join([*words(key % 3, "before"), *item[:15], "other", *item[16:]])
+        for key, item in items.items()
+    }
+    items = {key: " ".join(item) for key, item in items.items()}
+    expected = [(key, [(key, brute_force(texts[key], items[key]))]) for key in items]
+    assert all(0.8 <= found[0][1] < 0.85 for _, found in expected)
+
+    docs, benchmark = docs_of(spark, texts.items()), benchmark_of(spark, items.items())
+    assert_same_rows(find_benchmark_items(docs, benchmark, settings).drop("text"), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     first, second = ITEMS[1].split()[:30], ITEMS[1].split()[30:]
     clean = [(1, None), (2, ""), (3, "too short"), (4, " ".join(first)), (5, " ".join(second))]

@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, by the SimHash of item-sized windows.
 
 A window has as many shingles as the item it is compared with, and starts at any word. It is a
-candidate if its SimHash lies within a Hamming radius of the item's. Multi-index hashing (Norouzi
-et al., CVPR 2012) finds all of those. A candidate is a match if the exact weighted similarity of
-the two reaches the threshold.
+match if the exact weighted similarity of the two reaches the threshold. Windows whose SimHash lies
+within a Hamming radius of the item's are compared first. Multi-index hashing (Norouzi et al., CVPR
+2012) finds all of those. A match can lie at any distance, though, so every other window is then
+compared too, unless an exact bound shows that it cannot change the result.
 
 A shingle weighs as much as it has letters, so runs of short, common words count least. The
 similarity is the weight that window and item share, over the weight of the heavier one.
@@ -16,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark import Broadcast
@@ -36,7 +37,7 @@ MATCHES = "array<struct<item_id: long, similarity: double>>"
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """A verbatim item is always found. One at similarity 0.8 differs in 13 bits on average.
+    """Every item that reaches ``threshold`` is found. ``radius`` only says what is tried first.
 
     ``bytes_per_index`` bounds the benchmark text that is broadcast and indexed at a time. A larger
     benchmark is dealt into parts, each of which takes a pass over the documents.
@@ -144,6 +145,40 @@ class HammingIndex:
         return sorted(found)
 
 
+class _RareShingleIndex:
+    """Finds every item that a range of shingles could match, by prefix filtering.
+
+    It holds so many of each item's rarest shingles that the rest weigh less than the threshold
+    asks for. A match must thus have one of them, and wording that many items share is left out.
+    """
+
+    def __init__(self, items: Shingles, threshold: float) -> None:
+        sizes = np.diff(items.offsets)
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        _, kinds, counts = np.unique(items.hashes, return_inverse=True, return_counts=True)
+        by_rarity = np.lexsort((counts[kinds], owners))
+        before = offsets_of(items.weights[by_rarity])
+        remaining = before[items.offsets[1:]][owners] - before[:-1]
+        is_needed = remaining / np.diff(before[items.offsets])[owners] >= threshold
+
+        owners = owners[is_needed]
+        keys = items.hashes[by_rarity[is_needed]] ^ mix(sizes.astype(np.uint64))[owners]
+        order = np.argsort(keys)
+        self.keys, self.owners = keys[order], owners[order]
+
+    def search(
+        self, shingles: Shingles, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The position of each range, with each item of its size that has a rare shingle in it."""
+        ranges, places = expand_ranges(starts, ends - starts)
+        wanted = shingles.hashes[places] ^ mix(sizes.astype(np.uint64))[ranges]
+        first, last = (np.searchsorted(self.keys, wanted, side) for side in ("left", "right"))
+        hits = np.unique(np.stack([ranges, first, last], axis=1)[last > first], axis=0)
+        for at, slots in groupby(hits.tolist(), key=lambda hit: hit[0]):
+            items = np.concatenate([self.owners[low:high] for _, low, high in slots])
+            yield from ((at, item) for item in np.unique(items).tolist())
+
+
 class _Search:
     """Builds the index of one broadcast part of the benchmark in each task that needs it."""
 
@@ -175,20 +210,48 @@ class _ItemIndex:
         batches = np.array_split(np.arange(len(items)), len(items) // ITEMS_AT_ONCE + 1)
         fingerprints = [simhashes(self.shingles, offsets[at], offsets[at + 1]) for at in batches]
         self.index = HammingIndex(np.concatenate(fingerprints), sizes, settings.radius)
+        self.rare = _RareShingleIndex(self.shingles, settings.threshold)
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         shingles = self.hasher.shingles(texts, self.settings.shingle_words)
         best = [Counter() for _ in texts]
         for sizes, owners, starts, ends in self._windows(shingles):
             for _, window, item in self.index.search(simhashes(shingles, starts, ends), sizes):
-                found = best[owners[window]]
+                self._compare(shingles, starts[window], ends[window], item, best[owners[window]])
+            first, last = _overlapping_runs(sizes, starts, ends)
+            for at, item in self.rare.search(shingles, starts[first], ends[last], sizes[first]):
+                run, found = slice(first[at], last[at] + 1), best[owners[first[at]]]
                 if found[item] < 1:
-                    bag = _bag(shingles, starts[window], ends[window])
-                    similarity = self._similarity(bag, item)
-                    if similarity >= max(self.settings.threshold, found[item]):
-                        found[item] = similarity
+                    self._sweep(shingles, starts[run], ends[run], item, found)
         return [[(self.ids[item], value) for item, value in found.items()] for found in best]
 
+    def _compare(self, shingles: Shingles, start: int, end: int, item: int, found: Counter) -> None:
+        """Enter the window's similarity in ``found`` if it is the item's best match so far."""
+        if found[item] < 1:
+            similarity = self._similarity(_bag(shingles, start, end), item)
+            if similarity >= max(self.settings.threshold, found[item]):
+                found[item] = similarity
+
+    def _sweep(
+        self, shingles: Shingles, starts: np.ndarray, ends: np.ndarray, item: int, found: Counter
+    ) -> None:
+        """Compare all windows of a run that could be a better match than the one ``found``.
+
+        The bound counts a shingle of the item as often as the window has it, so it is never low.
+        """
+        low, high, own = starts[0], ends[-1], slice(*self.shingles.offsets[item : item + 2])
+        wanted, weight = self.shingles.hashes[own], self.shingles.weights[own].sum()
+        is_shared, weights = np.isin(shingles.hashes[low:high], wanted), shingles.weights[low:high]
+        shared, whole = (
+            sums[ends - low] - sums[starts - low]
+            for sums in (offsets_of(weights * is_shared), offsets_of(weights))
+        )
+        bounds = shared / np.maximum(whole, weight)
+        for window in np.argsort(-bounds):
+            if bounds[window] < self.settings.threshold or bounds[window] <= found[item]:
+                break
+            self._compare(shingles, starts[window], ends[window], item, found)
+
     def _windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of windows: the item size that each stands for, and its text, start and end.
 
@@ -237,6 +300,16 @@ def _within_texts(windows: list[tuple], offsets: np.ndarray) -> tuple[np.ndarray
     return sizes[fits], owners[fits], starts[fits], ends[fits]
 
 
+def _overlapping_runs(
+    sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of each run of windows of one size that start inside the one before."""
+    is_edge = np.ones(len(starts) + 1, bool)
+    is_edge[1:-1] = (np.diff(sizes) != 0) | (np.diff(starts) <= 0) | (starts[1:] >= ends[:-1])
+    edges = np.flatnonzero(is_edge)
+    return edges[:-1], edges[1:] - 1
+
+
 def _bag(shingles: Shingles, start: int, end: int) -> Counter:
     """The total weight of each shingle in a range."""
     bag = Counter()
