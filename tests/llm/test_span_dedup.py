@@ -30,11 +30,18 @@ def spans_of(text: str, settings: SpanSettings) -> list[tuple]:
 
     whole = set()
     for first, (start, _, low, _) in enumerate(sentences):
-        for count, (_, end, _, high) in enumerate(sentences[first:], start=1):
+        for count, (_, end, before, high) in enumerate(sentences[first:], start=1):
             is_whole = count >= settings.sentences and high - low >= settings.min_words
-            if is_whole or high - low >= settings.enough_words:
+            if is_whole or before - low < settings.enough_words <= high - low:
                 whole.add((start, end, low, high))
+            if is_whole:
                 break
+    for count, (start, _, low, _) in enumerate(reversed(sentences), start=1):
+        _, end, _, high = sentences[-1]
+        is_whole = count >= settings.sentences and high - low >= settings.min_words
+        if is_whole or high - low >= settings.enough_words:
+            whole.add((start, end, low, high))
+            break
 
     size, passage, stand_ins = settings.enough_words, settings.passage_words, set()
     starts = [*(word.start() for word in found), len(text)]
@@ -105,6 +112,21 @@ def test_a_long_passage_is_found_wherever_its_sentences_end_and_a_short_one_is_l
             assert row.text == texts[row.doc_id]
 
 
+def test_short_sentences_after_long_ones_go_with_the_rest_of_a_repeat(spark):
+    def sentences(*sizes: int) -> str:
+        return "".join(f"{prose(size, (sizes, at))}. " for at, size in enumerate(sizes))
+
+    cases = []
+    for run in (sentences(45, 3, 2), sentences(22, 21, 4)):
+        own = f"{prose(5, run)}. "
+        cases += [(run, run), (run, ""), (own + run + own, own + own)]
+    for copied in (sentences(45, 4), sentences(20, 15, 10, 3, 2, 2), sentences(9, 9, 9, 1, 1)):
+        cases += [(copied, copied), (copied, "")]
+    texts, kept = zip(*cases, strict=True)
+    cleaned = remove_repeated_spans(docs_of(spark, enumerate(texts)))
+    assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate(kept)))
+
+
 def test_a_stand_in_is_no_repeat_of_the_sentence_that_it_equals(spark):
     texts = [
         (key, f'{prose(9, -key)}. "{prose(40, key)}." ({prose(9, key / 2)})')

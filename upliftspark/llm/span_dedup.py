@@ -33,7 +33,8 @@ class SpanSettings:
     """A span starts at every sentence and has ``sentences`` sentences.
 
     It grows until it has ``min_words`` words, because a few very short sentences repeat by chance.
-    It ends early once it has ``enough_words``, so that a passage of few long sentences is seen.
+    Fewer sentences that have ``enough_words`` are a span too, so that a passage of few long ones is
+    seen. One more span grows backwards from a text's last sentence, so that its end lies in one.
 
     A verbatim repeat of ``passage_words`` is always found. Where sentences are so long that such a
     passage holds no whole span, ``enough_words`` of its words stand in for one. With None there
@@ -141,7 +142,10 @@ class _SpanHasher:
     def _sentence_spans(
         self, texts: list[str], words: Words, text_starts: np.ndarray
     ) -> np.ndarray:
-        """Four rows: where spans start and end in the words, and in the joined texts."""
+        """Four rows: where spans start and end in the words, and in the joined texts.
+
+        Each span is listed once, in order of its start and then of its end.
+        """
         stops = [stop.end() for stop in SENTENCE_END.finditer("\n".join(texts))]
         cuts = np.sort(np.concatenate([np.array(stops, np.int64), text_starts]))
         words_before = np.searchsorted(words.starts, cuts)
@@ -149,16 +153,34 @@ class _SpanHasher:
         sentences = np.flatnonzero(np.diff(words_before))
         first_word, end_word = words_before[sentences], words_before[sentences + 1]
         owners = np.searchsorted(text_starts, cuts[sentences], "right") - 1
-        last = np.clip(
-            np.arange(len(sentences)) + self.settings.sentences - 1,
-            np.searchsorted(end_word, first_word + self.settings.min_words),
-            np.searchsorted(end_word, first_word + self.settings.enough_words),
-        )
-        first = np.flatnonzero(last < np.searchsorted(owners, owners, "right"))
-        last = last[first]
+        first, last = self._sentence_ranges(first_word, end_word, owners)
         starts, ends = cuts[sentences[first]], cuts[sentences[last] + 1]
         return np.stack([first_word[first], end_word[last], starts, ends])
 
+    def _sentence_ranges(
+        self, first_word: np.ndarray, end_word: np.ndarray, owners: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last sentence of each span, from the words and text of each sentence."""
+        settings, count = self.settings, len(owners)
+        each = np.arange(count)
+        full = np.maximum(
+            each + settings.sentences - 1,
+            np.searchsorted(end_word, first_word + settings.min_words),
+        )
+        early = np.searchsorted(end_word, first_word + settings.enough_words)
+        closing = np.flatnonzero(np.diff(owners, append=-1))
+        backwards = np.clip(
+            closing - settings.sentences + 1,
+            np.searchsorted(first_word, end_word[closing] - settings.enough_words, "right") - 1,
+            np.searchsorted(first_word, end_word[closing] - settings.min_words, "right") - 1,
+        )
+        first = np.concatenate([each, each[early < full], backwards])
+        last = np.concatenate([full, early[early < full], closing])
+        fits = (first >= 0) & (last < count)
+        fits[fits] = owners[first[fits]] == owners[last[fits]]
+        ranges = np.sort((first * count + last)[fits])
+        return np.divmod(ranges[np.diff(ranges, prepend=-1) > 0], count)
+
     def _stand_ins(self, spans: np.ndarray, words: Words, chars: int) -> np.ndarray:
         """The same four rows for a run of words in each passage that has none of ``spans`` inside.
 
