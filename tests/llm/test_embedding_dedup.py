@@ -59,6 +59,16 @@ def test_the_query_matches_its_sql(spark, tmp_path):
     assert_matches_sql(result, str(tmp_path), queries_sql.EMBEDDING_DUPLICATES)
 
 
+def test_default_cells_keep_pairs_just_above_the_threshold(spark):
+    random = np.random.default_rng(4)
+    vectors = np.array([v for _ in range(2_000) for v in pair_at(0.9501, random)])
+    assert EmbeddingSettings().cells(len(vectors))[1] > 0
+    exact = np.array([(vectors @ vector >= 0.95).sum() - 1 for vector in vectors])
+    found = embedding_components(small_frame(spark, enumerate(vectors.tolist()), SCHEMA))
+    links = np.array([row.n_links for row in sorted(found.collect())])
+    assert (links <= exact).all() and links.sum() >= 0.997 * exact.sum()
+
+
 def test_no_vectors(spark):
     assert embedding_components(small_frame(spark, [], SCHEMA)).count() == 0
 
