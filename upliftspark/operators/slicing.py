@@ -32,14 +32,21 @@ class Slicing:
     bounds: str | None = None
 
     @classmethod
-    def sample(cls, rows: DataFrame, order_by: Sequence[str]) -> Slicing:
-        """Slices of about equal size. ``rows`` are read twice, and one task sorts a bounded sample.
+    def sample(
+        cls,
+        rows: DataFrame,
+        order_by: Sequence[str],
+        total: int | None = None,
+        rows_per_slice: int = ROWS_PER_SLICE,
+    ) -> Slicing:
+        """Slices of about equal size, from a bounded sample that one task sorts.
 
+        ``rows`` are counted first, unless their ``total`` is given, for which an estimate will do.
         Rows with equal keys share a slice, so the key should end in a tie-breaker.
         """
-        total = rows.count()
+        total = rows.count() if total is None else total
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(max(math.ceil(total / ROWS_PER_SLICE), MIN_SLICES), total, partitions)
+        wanted = min(max(math.ceil(total / rows_per_slice), MIN_SLICES), total, partitions)
         if wanted <= 1:
             return cls(order_by, 1)
 
