@@ -16,17 +16,20 @@ from pyspark.sql.types import DataType
 BATCH_BYTES = 256 * 1024
 
 
+def runs_of_bytes(values: pa.Array, size: int) -> Iterator[slice]:
+    """The positions of runs of whole values of about ``size`` bytes."""
+    run = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64) // size
+    cuts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+    return (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
+
+
 def small_batches(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Runs of whole texts of about ``BATCH_BYTES``, with their positions.
 
     Null reads as empty, and bytes that are not UTF-8 as the replacement character.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
-    sizes = pc.binary_length(texts).to_numpy()
-    batch = np.cumsum(sizes) // BATCH_BYTES
-    cuts = np.flatnonzero(np.diff(batch, prepend=-1)).tolist()
-    for start, end in pairwise([*cuts, len(texts)]):
-        rows = slice(start, end)
+    for rows in runs_of_bytes(texts, BATCH_BYTES):
         yield rows, [text.decode(errors="replace") for text in texts[rows].to_pylist()]
 
 
@@ -42,6 +45,17 @@ def map_texts(kernel: Callable[[list[str]], Sequence], text: str, result_type: s
     return F.arrow_udf(over_texts, spark_type)(F.col(text).cast("string"))
 
 
+def map_values(function: Callable, column: str, result_type: str) -> Column:
+    """A column with the result of ``function`` for each value, for array code on large values."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_values(values: pa.Array) -> pa.Array:
+        return pa.array([function(value.as_py()) for value in values], arrow_type)
+
+    return F.arrow_udf(over_values, spark_type)(column)
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several runs of ``sizes`` starts when laid end to end, and where all end."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import project
 from upliftspark.llm import bpe, language_id
+from upliftspark.llm.alignment.encoding import TokenizerPair
+from upliftspark.llm.alignment.fragments import align_tokens
+from upliftspark.llm.alignment.links import count_links, groups_digest, score_links
+from upliftspark.llm.clustering import cluster_vectors
 from upliftspark.llm.decontamination import find_benchmark_items
 from upliftspark.llm.embedding_dedup import embedding_components
 from upliftspark.llm.expressions import literal_frame
@@ -15,7 +20,7 @@ from upliftspark.llm.pii.candidates import CERTAIN
 from upliftspark.llm.pii.detector import default_detector, find_personal_data
 from upliftspark.llm.span_dedup import remove_repeated_spans
 from upliftspark.llm.url_filter import ALLOW, BLOCK, judge_urls
-from upliftspark.sources.tables import read_table
+from upliftspark.sources.tables import read_table, stored
 
 # Host, path and verdict.
 URL_RULES = (
@@ -117,3 +122,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the passages that occurred before, and how much was cut."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_spans(docs)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its cluster among 40 after five rounds, and how tight that and all clusters are."""
+    members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = "sha2(concat_ws(',', CAST(centroid AS array<string>)), 256)"
+    clusters = project(clusters, "cluster", "cluster_inertia", "inertia", centroid_sha256=digest)
+    described = members.join(F.broadcast(clusters), "cluster")
+    return described.select(*members.columns, *clusters.columns[1:])
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizers: TokenizerPair | None = None
+) -> DataFrame:
+    """Per document: how its tokens under two tokenizers line up, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = stored(align_tokens(docs, tokenizers or TokenizerPair.load()), "alignments")
+    scored = score_links(aligned.withColumn("digest", groups_digest()), count_links(aligned))
+    return project(scored, "* EXCEPT (digest)", groups_sha256="digest")
