@@ -34,7 +34,7 @@ def near_edited(spark, pairs, settings=FingerprintSettings()) -> np.ndarray:
     rows = [(key, *pair) for key, pair in enumerate(pairs)]
     docs = small_frame(spark, rows, "doc_id long, text string, edited_text string")
     compared = compare_edits(with_fingerprint(docs, settings), settings)
-    return np.array([near for _, near in sorted(compared.select("doc_id", "near_edited").collect())])
+    return np.array(sorted(compared.select("doc_id", "near_edited").collect()))[:, 1]
 
 
 @pytest.mark.parametrize(("bins", "bits"), [(256, 4), (192, 1), (12, 16)])

@@ -23,8 +23,8 @@ import tokenizers
 from upliftspark.errors import ModelError
 from upliftspark.llm.batches import offsets_of
 
-DEFAULT_BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 SPACE = ord(" ")
 PIECE_SPACE = "▁"
@@ -53,8 +53,8 @@ class TokenizerPair:
 
         Fails for a tokenizer whose tokens could cross words.
         """
-        byte_level = byte_level or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_BYTE_LEVEL_FILE)
-        pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_FILE)
+        byte_level = byte_level or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)
+        pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
         pair = cls(Path(byte_level).read_text("utf-8"), Path(pieces).read_bytes())
 
         splitter = json.loads(pair.byte_level).get("pre_tokenizer") or {}
@@ -160,7 +160,7 @@ def _byte_level_speller(definition: str) -> _Speller:
 
 
 def _piece_speller(model_file: bytes) -> _Speller:
-    """The model puts a space before any text. A word of our own takes that space, and is cut off."""
+    """The model puts a space before any text. A word of our own takes it, and is then cut off."""
     model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
 
     def bytes_of(token: int) -> bytes:

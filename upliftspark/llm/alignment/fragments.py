@@ -186,8 +186,9 @@ def cut_into_chunks(passage: bytes, size: int) -> list[tuple[bytes, int, int]]:
 def _chunks(rows: DataFrame, size: int) -> DataFrame:
     """The chunks of each distinct row, dealt over the cluster, with the row's ``copies``."""
     cut = map_values(partial(cut_into_chunks, size=size), "passage", CHUNKS)
-    chunks = rows.select(
-        "kept", F.sha2("passage", 256).alias("digest"), F.posexplode_outer(cut).alias("place", "chunk")
+    digest = F.sha2("passage", 256).alias("digest")
+    chunks = rows.select("kept", digest, cut.alias("chunks")).selectExpr(
+        "kept", "digest", "posexplode_outer(chunks) AS (place, chunk)"
     )
     return aggregate(chunks, "kept", "digest", "place", "chunk", copies="count(*)")
 

@@ -3,7 +3,7 @@
 Every A token of a group is *linked* to every B token of it. A pair of ids is counted once for each
 document that links it. Tasks add up their own documents first, so only sums are shuffled.
 
-To score documents, the commonest pairs are broadcast, up to a fixed number. These are the pairs that
+To score documents, the commonest pairs are broadcast, up to a fixed number. They are the ones that
 would overload a join. The others meet their documents in an ordinary join.
 """
 

@@ -246,8 +246,8 @@ def _quantized(
 
 def _first_centroids(vectors: DataFrame, settings: ClusteringSettings) -> np.ndarray:
     draw = f"sha2(concat('{settings.seed}:', nvl(STRING(id), '')), 256)"
-    chosen = project(vectors, "vector", draw=draw).orderBy("draw", "vector").limit(settings.clusters)
-    rows = sorted(stored(chosen, "first_centroids").select("draw", "vector").collect())
+    in_order = project(vectors, draw=draw, vector="vector").orderBy("draw", "vector")
+    rows = sorted(stored(in_order.limit(settings.clusters), "first_centroids").collect())
     return np.array([row.vector for row in rows], np.int64).reshape(-1, settings.dimensions)
 
 

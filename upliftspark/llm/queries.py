@@ -125,7 +125,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vector: its cluster among 40 after five rounds, and how tight that and all clusters are."""
+    """Per vector: its cluster among 40 after five rounds, and how tight the clusters are."""
     members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"))
     digest = "sha2(concat_ws(',', CAST(centroid AS array<string>)), 256)"
     clusters = project(clusters, "cluster", "cluster_inertia", "inertia", centroid_sha256=digest)
