@@ -86,7 +86,8 @@ def test_any_cut_and_any_tree_give_the_same_groups(spark, chunk_bytes, fan_in):
 
 def test_no_character_lets_a_token_depend_on_the_word_after_it():
     characters = all_characters()[:0x3100].replace("▁", "")
-    text = "".join(f"{each}{each}  b{each} " for each in characters)
+    text = "".join(f"{each}{each}  b{each}'s 1{each}1 {each}.. " for each in characters)
+    assert PAIR.merges_follow_ids
     ((a, b),) = PairEncoder(PAIR).encode([f" {text}".encode()])
     assert a.ids.tolist() == A.encode(f" {text}", add_special_tokens=False).ids
     assert b.ids.tolist() == B.encode(text)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -17,11 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from upliftspark.errors import ModelError
 from upliftspark.llm.batches import offsets_of
+from upliftspark.llm.bpe import SPLIT_PATTERN
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -35,6 +38,10 @@ WIDE_SPACES = (
     "\u2028\u2029\u202f\u205f▁\u3000"
 )
 
+# Latin, Greek, Cyrillic and common punctuation, which libraries class alike whatever their version
+# of Unicode. The length keeps a run of spaces within what their pattern engines can backtrack over.
+SETTLED_CHARACTERS = re.compile(r"[\x00-\u052f\u2010-\u2027]{,100000}")
+
 # Stands for each byte of a word whose tokens do not add up to it.
 UNSPELLED = -1
 WORDS_PER_CALL = 64
@@ -46,6 +53,7 @@ class TokenizerPair:
 
     byte_level: str = field(repr=False)
     pieces: bytes = field(repr=False)
+    merges_follow_ids: bool = False
 
     @classmethod
     def load(cls, byte_level: str | None = None, pieces: str | None = None) -> TokenizerPair:
@@ -55,14 +63,14 @@ class TokenizerPair:
         """
         byte_level = byte_level or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)
         pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
-        pair = cls(Path(byte_level).read_text("utf-8"), Path(pieces).read_bytes())
+        definition, model = Path(byte_level).read_text("utf-8"), Path(pieces).read_bytes()
 
-        splitter = json.loads(pair.byte_level).get("pre_tokenizer") or {}
+        splitter = json.loads(definition).get("pre_tokenizer") or {}
         if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
             raise ModelError(f"{byte_level} is not a byte-level tokenizer that splits words")
-        if any(b" " in token.lstrip(b" ") for token in _piece_speller(pair.pieces).tokens):
+        if any(b" " in token.lstrip(b" ") for token in _piece_speller(model).tokens.to_pylist()):
             raise ModelError(f"{pieces} has pieces that cross words")
-        return pair
+        return cls(definition, model, _merges_follow_ids(definition))
 
 
 class Tokens(NamedTuple):
@@ -77,7 +85,7 @@ class PairEncoder:
 
     def __init__(self, pair: TokenizerPair) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.spellers = _byte_level_speller(pair.byte_level), _piece_speller(pair.pieces)
+        self.spellers = _byte_level_speller(pair), _piece_speller(pair.pieces)
 
     def encode(self, passages: Sequence[bytes]) -> Iterator[tuple[Tokens, Tokens]]:
         """The A and B tokens of passages of whole words, each of which starts with a space."""
@@ -88,10 +96,10 @@ class PairEncoder:
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
         words, first_words = words.dictionary_encode(), np.searchsorted(starts, borders)
-        runs = _runs(words.dictionary.to_pylist())
+        runs = _runs(words.dictionary)
 
         def spelled_by(speller: _Speller) -> Iterator[Tokens]:
-            spelled = speller.spell(runs).take(words.indices)
+            spelled = speller.spell(words.dictionary, runs).take(words.indices)
             ids = spelled.values.to_numpy()
             for start, end in pairwise(spelled.offsets.to_numpy()[first_words].tolist()):
                 yield Tokens(ids[start:end], speller.lengths.take(ids[start:end]).cumsum())
@@ -110,53 +118,84 @@ def word_starts(data: bytes) -> np.ndarray:
     return is_start
 
 
-def _runs(words: list[bytes]) -> list[list[bytes]]:
-    """The words in runs that can be encoded as one text. A word that ends in a space ends a run."""
-    ends_run = ~word_starts(b"".join(words))[offsets_of([len(word) for word in words])]
+def _runs(words: pa.Array) -> np.ndarray:
+    """The borders of runs of words that can be encoded as one text. White space ends a run."""
+    data = _joined(words, np.array([0, len(words)]))[0].as_py()
+    ends_run = ~word_starts(data)[offsets_of(pc.binary_length(words).to_numpy())]
     ends_run[::WORDS_PER_CALL] = True
-    return [words[start:end] for start, end in pairwise(np.flatnonzero(ends_run).tolist())]
+    return np.flatnonzero(ends_run)
 
 
 class _Speller:
     """One tokenizer, as a function from text to ids and the bytes of each id."""
 
     def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes]) -> None:
-        self.encode, self.tokens = encode, tokens
-        self.lengths = np.array([*map(len, tokens), 1])
-
-    def spell(self, runs: list[list[bytes]]) -> pa.Array:
-        """A list of ids for each word."""
-        ids = array("i")
-        for run in runs:
-            ids.extend(self._spell_run(run))
-        ids = np.asarray(ids)
-        word_ends = offsets_of([len(word) for run in runs for word in run])
-        offsets = np.searchsorted(offsets_of(self.lengths[ids]), word_ends)
+        self.encode, self.tokens = encode, pa.array(tokens, pa.large_binary())
+        self.lengths = np.array([*map(len, tokens), 1], np.int32)
+
+    def spell(self, words: pa.Array, runs: np.ndarray) -> pa.Array:
+        """A list of ids for each word. The words between two of ``runs`` are encoded together."""
+        ids = self._ids(words, runs)
+        word_ends = offsets_of(pc.binary_length(words).to_numpy())
+        offsets = offsets_of(self.lengths[ids]).searchsorted(word_ends)
         return pa.LargeListArray.from_arrays(offsets, ids)
 
-    def _spell_run(self, words: list[bytes]) -> list[int]:
-        text = b"".join(words)
-        ids = self.encode(text.decode(errors="replace"))
-        if b"".join(map(self.tokens.__getitem__, ids)) == text:
-            return ids
-        if len(words) == 1:
-            return [UNSPELLED] * len(text)
-        return [token for word in words for token in self._spell_run([word])]
+    def _ids(self, words: pa.Array, runs: np.ndarray) -> np.ndarray:
+        texts = _joined(words, runs)
+        lists = [self.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+        ids = pa.array(lists, pa.large_list(pa.int32()))
+        differs = pc.not_equal(_joined(self.tokens.take(ids.values), ids.offsets), texts)
+        for at in pc.indices_nonzero(differs).to_pylist():
+            run = words[runs[at] : runs[at + 1]]
+            if len(run) > 1:
+                lists[at] = self._ids(run, np.arange(len(run) + 1))
+            else:
+                lists[at] = [UNSPELLED] * len(texts[at].as_py())
+        return (pa.array(lists, ids.type) if differs.true_count else ids).values.to_numpy()
+
+
+def _joined(parts: pa.Array, offsets: np.ndarray | pa.Array) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), pa.scalar(b"", parts.type))
+
+
+def _merges_follow_ids(definition: str) -> bool:
+    """Whether merging the two neighbours that make the smallest id is what the merge list does.
 
+    That is so if the merges come in the order of their ids, and each entry merges into itself.
+    """
+    model = json.loads(definition)["model"]
+    merged = ["".join(pair).replace(" ", "") for pair in model.get("merges", ())]
+    ids = [model["vocab"][entry] for entry in merged]
+    tokenize = tokenizers.Tokenizer.from_str(definition).model.tokenize
+    is_ordered = bool(ids) and ids == list(range(256, 256 + len(ids)))
+    return is_ordered and all(len(tokenize(entry)) == 1 for entry in merged)
 
-def _byte_level_speller(definition: str) -> _Speller:
-    """Entries write a printable byte as itself, and the others as the characters from U+0100 on."""
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
+
+def _byte_level_speller(pair: TokenizerPair) -> _Speller:
+    """Entries write a printable byte as itself, and the others as the characters from U+0100 on.
+
+    ``tiktoken`` is several times faster, and takes the texts for which its ids must be the same.
+    """
+    tokenizer = tokenizers.Tokenizer.from_str(pair.byte_level)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     hidden = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
     shown = dict(enumerate(hidden, start=256))
     entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    return _Speller(
-        lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-        [entry.translate(shown).encode("latin-1", "ignore") for entry in entries],
-    )
+    tokens = [entry.translate(shown).encode("latin-1", "ignore") for entry in entries]
+
+    added = tokenizer.get_added_tokens_decoder()
+    is_plain = tokenizer.normalizer is None and all(token.special for token in added.values())
+    ranks = {token: rank for rank, token in enumerate(tokens) if rank not in added}
+    quick = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if is_plain and pair.merges_follow_ids and SETTLED_CHARACTERS.fullmatch(text):
+            return quick.encode_ordinary(text)
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    return _Speller(encode, tokens)
 
 
 def _piece_speller(model_file: bytes) -> _Speller:

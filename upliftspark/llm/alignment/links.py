@@ -30,6 +30,9 @@ BYTES_PER_SUM = 4 * 1024 * 1024
 # A group with more links than this is reduced to its distinct ids before they are paired.
 MAX_PLAIN_LINKS = 4_096
 
+# A last row for the broadcast counts, so that every search ends inside them.
+BEYOND_ALL_PAIRS = (0, False, 2**63 - 1)
+
 ID_BITS = 32
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 SCORES = f"""struct<{", ".join(f"{name}: long" for name in SIZES)}, n_best: long, count_sum: long,
@@ -79,7 +82,8 @@ def score_links(
     counts = stored(project(counts, "n_docs", "is_best", pair=pair), "link_counts")
     least_common = _least_common_count(counts, max_broadcast_pairs)
     common = counts.where(f"n_docs >= {least_common}").toArrow().sort_by("pair")
-    shared = aligned.sparkSession.sparkContext.broadcast([part.to_numpy() for part in common])
+    arrays = [np.append(part, last) for part, last in zip(common, BEYOND_ALL_PAIRS, strict=True)]
+    shared = aligned.sparkSession.sparkContext.broadcast(arrays)
 
     others = ", ".join(f"`{name}`" for name in aligned.drop(alignment).columns)
     rows = project(aligned, row=f"struct({others})", packed=f"`{alignment}`")
@@ -102,18 +106,20 @@ def linked_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     billions of links but few distinct ids, so its links are multiplied out and never listed.
     """
     offsets = side_offsets(tokens)
-    sizes = np.diff(offsets)
-    a_starts, a_sizes, b_starts, b_sizes = offsets[:-1:2], sizes[::2], offsets[1::2], sizes[1::2]
-    is_large = a_sizes * b_sizes > MAX_PLAIN_LINKS
-    halves = np.where(tokens < 0, ~tokens, tokens.astype(np.int64) << ID_BITS)
-
-    partners = np.repeat(b_sizes * ~is_large, a_sizes)
-    owners, places = expand_ranges(np.repeat(b_starts, a_sizes), partners)
-    found = [np.unique(halves[tokens >= 0][owners] + halves[places], return_counts=True)]
-    for group in np.flatnonzero(is_large):
-        a, a_times = np.unique(halves[a_starts[group] :][: a_sizes[group]], return_counts=True)
-        b, b_times = np.unique(halves[b_starts[group] :][: b_sizes[group]], return_counts=True)
-        found.append((np.add.outer(a, b).ravel(), np.outer(a_times, b_times).ravel()))
+    a_starts, b_starts, ends = offsets[:-1:2], offsets[1::2], offsets[2::2]
+    b_sizes = ends - b_starts
+    sizes = (b_starts - a_starts) * b_sizes
+    large = (sizes > MAX_PLAIN_LINKS).nonzero()[0]
+    sizes[large] = 0
+
+    groups, numbers = expand_ranges(0, sizes)
+    ours, theirs = np.divmod(numbers, b_sizes.take(groups))
+    a, b = tokens.take(a_starts.take(groups) + ours), tokens.take(b_starts.take(groups) + theirs)
+    found = [np.unique(_pair(a, b), return_counts=True)]
+    for group in large:
+        a, a_times = np.unique(tokens[a_starts[group] : b_starts[group]], return_counts=True)
+        b, b_times = np.unique(tokens[b_starts[group] : ends[group]], return_counts=True)
+        found.append((_pair(a[:, None], b).ravel(), np.outer(a_times, b_times).ravel()))
     if len(found) == 1:
         return found[0]
 
@@ -124,6 +130,10 @@ def linked_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, links
 
 
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a.astype(np.int64) << ID_BITS) + ~b
+
+
 def _least_common_count(counts: DataFrame, max_pairs: int) -> int:
     """The smallest power of two that at most ``max_pairs`` counts reach, or 0 if all are so few."""
     sizes = aggregate(counts, "length(bin(n_docs)) AS bits", pairs="count(*)").collect()
@@ -137,15 +147,14 @@ def _least_common_count(counts: DataFrame, max_pairs: int) -> int:
 def _score(packed: bytes | None, common: Broadcast) -> tuple:
     tokens, (n_docs, is_best, known) = unpack(packed), common.value
     pairs, links = linked_pairs(tokens)
-    places = known.searchsorted(pairs)
-    is_known = places < len(known)
-    is_known[is_known] = known[places[is_known]] == pairs[is_known]
-    places, times = places[is_known], links[is_known]
-
     n_b = np.count_nonzero(tokens < 0)
-    sizes = len(tokens) - n_b, n_b, len(side_offsets(tokens)) // 2, links.sum()
-    rare = list(zip(pairs[~is_known].tolist(), links[~is_known].tolist(), strict=True))
-    return *sizes, times @ is_best[places], times @ n_docs[places], rare
+    sizes = len(tokens) - n_b, n_b, len(side_offsets(tokens)) // 2, int(links.sum())
+
+    places = known.searchsorted(pairs)
+    is_rare = known.take(places) != pairs
+    rare = list(zip(pairs[is_rare].tolist(), links[is_rare].tolist(), strict=True))
+    links[is_rare] = 0
+    return *sizes, int(links @ is_best.take(places)), int(links @ n_docs.take(places)), rare
 
 
 def _with_rare_pairs(scored: DataFrame, counts: DataFrame) -> DataFrame:
