@@ -72,7 +72,7 @@ def effect_summary(effects: DataFrame) -> DataFrame:
         bounds=median_bounds("cate"),
         positive_share=f"avg({flag('cate > 0')})",
     ).first()
-    median = median_between(effects, "cate", *bounds) if members else None
+    median = median_between(effects, "cate", *bounds, members) if members else None
     return small_frame(
         effects.sparkSession,
         [(members, mean, median, positive_share)],

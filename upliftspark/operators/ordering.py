@@ -25,8 +25,12 @@ from upliftspark.runtime import collect_bounded, materialize, small_frame
 
 SortKey = Sequence[str]
 
-# An approximate percentile is off by at most one in this many rows.
+# An approximate percentile is off by at most one in this many rows. Bounds keep three times that.
 SKETCH_ACCURACY = 10_000
+SKETCH_MARGIN = 3
+
+# How many rows, for each that is wanted, are few enough to be ranked.
+CONTENDERS_PER_PLACE = 1.1
 
 
 def best_first(score: str) -> SortKey:
@@ -53,14 +57,44 @@ def with_rank(rows: DataFrame, order_by: SortKey, groups: Sequence[str] = ()) ->
     return _add_earlier_slices(materialize(numbered), groups, values=())
 
 
+def contenders(rows: DataFrame, score: str, count: int, total: int | None = None) -> DataFrame:
+    """The rows that can be among the ``count`` with the greatest ``score``, by a filter alone.
+
+    At most a tenth more than ``count`` remain, beside any that tie exactly at the cut. A quantile
+    sketch gives a bound that is sure to be low enough. Its error grows with the rows that it saw,
+    so it is taken again of the rows above the bound, which leaves a thousandth of the surplus.
+
+    Nothing is shuffled, but ``rows`` are read several times and should be materialized. ``total``
+    is their number, if that is known. Scores must not be null.
+    """
+    if count <= 0:
+        return rows.where("FALSE")
+    total = rows.count() if total is None else total
+    while total > count * CONTENDERS_PER_PLACE:
+        share = max(1 - count / total - SKETCH_MARGIN / SKETCH_ACCURACY, 0.0)
+        sketch = f"percentile_approx({score}, {literal(share)}, {SKETCH_ACCURACY})"
+        (bound,) = aggregate(rows, bound=sketch).first()
+        above = rows.where(F.col(score) > bound)
+        total = above.count()
+        if total < count:
+            return rows.where(F.col(score) >= bound)
+        rows = above
+    return rows
+
+
 def with_running_sums(
-    rows: DataFrame, order_by: SortKey, values: Sequence[str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: SortKey,
+    values: Sequence[str],
+    groups: Sequence[str] = (),
+    total: int | None = None,
 ) -> DataFrame:
     """As ``with_rank``, plus ``running_X`` and ``total_X`` for the non-null columns ``values``.
 
-    Also one shuffle. ``rows`` are counted and sampled before it, so they should be materialized.
+    Also one shuffle. ``rows`` are sampled before it, and counted unless their ``total`` is given,
+    so they should be materialized.
     """
-    slicing = Slicing.sample(rows, [*groups, *order_by])
+    slicing = Slicing.sample(rows, [*groups, *order_by], total)
     so_far = f"""OVER (
         PARTITION BY {", ".join(["_slice", *groups])} ORDER BY {", ".join(order_by)}
         ROWS UNBOUNDED PRECEDING)"""
@@ -84,20 +118,22 @@ def exact_median(value: str, seen: str, total: str) -> str:
 
 def median_bounds(value: str) -> str:
     """Aggregate: two values between which the median is sure to lie."""
-    shares = array(literal(0.5 + side * 3 / SKETCH_ACCURACY) for side in (-1, 1))
+    shares = array(literal(0.5 + side * SKETCH_MARGIN / SKETCH_ACCURACY) for side in (-1, 1))
     return f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})"
 
 
-def median_between(rows: DataFrame, value: str, low: float, high: float) -> float:
-    """The exact median, given its ``median_bounds``.
+def median_between(rows: DataFrame, value: str, low: float, high: float, total: int) -> float:
+    """The exact median of ``total`` rows, given its ``median_bounds``.
 
     Moving the other values to the nearer bound keeps the median. They then collapse on the map
     side, so that only the few distinct values between the bounds are shuffled.
     """
     clamped = f"least(greatest({value}, {literal(low)}), {literal(high)}) AS value"
     counts = materialize(aggregate(rows, clamped, items="count(*)"))
+    between = total * 2 * SKETCH_MARGIN // SKETCH_ACCURACY
+    summed = with_running_sums(counts, ["value"], ["items"], total=between)
     median = exact_median("value", seen="running_items", total="total_items")
-    return aggregate(with_running_sums(counts, ["value"], ["items"]), median=median).first()[0]
+    return aggregate(summed, median=median).first()[0]
 
 
 def _add_earlier_slices(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -17,7 +18,7 @@ from upliftspark.functions.sql import aggregate, array, literal, project, with_c
 from upliftspark.models.base import ChurnModel
 from upliftspark.operators.effects import EFFECT_COLUMNS, with_effects
 from upliftspark.operators.knee import is_selected, knees
-from upliftspark.operators.ordering import best_first, with_rank, with_running_sums
+from upliftspark.operators.ordering import best_first, contenders, with_rank, with_running_sums
 from upliftspark.runtime import materialize
 
 PRIORITY_INPUTS = ("days_since_signup", "has_priority_condition", "health_content_pct")
@@ -135,9 +136,14 @@ def outreach_list(
     return project(rank_by_uplift(valued.where(is_selected(knee, net_value))), *LIST_COLUMNS, *keep)
 
 
-def top_members(valued: DataFrame, count: int) -> DataFrame:
-    """The ``count`` members with the greatest weighted uplift, ranked."""
-    return rank_by_uplift(valued).where(f"rank <= {count}")
+def top_members(valued: DataFrame, count: int, population: int | None = None) -> DataFrame:
+    """The ``count`` members with the greatest weighted uplift, ranked.
+
+    Only the members near or above the cut are shuffled, whatever ``count`` is. A tie at the cut
+    goes to the smaller ids. ``population`` is the number of members, if that is known.
+    """
+    near_or_above = contenders(valued, "weighted_uplift", count, population)
+    return rank_by_uplift(near_or_above).where(f"rank <= {count}").drop("group_size")
 
 
 def compact_list(valued: DataFrame, count: int) -> DataFrame:
@@ -154,8 +160,8 @@ def compact_list(valued: DataFrame, count: int) -> DataFrame:
 
 def budget_list(valued: DataFrame, share: Fraction) -> DataFrame:
     """The best ``share`` of the population, rounded up, and each one's part of their uplift."""
-    ranked = rank_by_uplift(project(valued, "member_id", "weighted_uplift"))
-    chosen = ranked.where(f"(rank - 1) * {share.denominator} < group_size * {share.numerator}")
+    uplifts, population = project(valued, "member_id", "weighted_uplift"), valued.count()
+    chosen = top_members(uplifts, math.ceil(population * share), population)
     total = aggregate(chosen, total="sum(weighted_uplift)").scalar()
     return project(
         chosen.withColumn("total", total),
