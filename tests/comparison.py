@@ -24,6 +24,16 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def files_read(rows: DataFrame) -> set[str]:
+    """The files that the scans of a plan open, after Spark has pruned their partitions."""
+    leaves, opened = rows._jdf.queryExecution().sparkPlan().collectLeaves(), set()
+    for scan in map(leaves.apply, range(leaves.size())):
+        if scan.getClass().getSimpleName() == "FileSourceScanExec":
+            tasks = scan.inputRDD().partitions()
+            opened |= {file.urlEncodedPath() for task in tasks for file in task.files()}
+    return opened
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -12,17 +12,17 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.samples import as_csv, deliveries_of
+from upliftspark.config import DEFAULT_CSV, CsvRules
 from upliftspark.errors import InputError
 from upliftspark.queries.inputs import load_scoring_csv
 from upliftspark.sources import csv_records
-from upliftspark.sources.csv_folders import MAX_WHOLE_FILE_BYTES, read_csv_files
+from upliftspark.sources.csv_folders import CsvInputs, read_csv_records
 from upliftspark.sources.runs import current_run
 from upliftspark.sources.schemas import LABELLED, SCORING
 
 NOON = datetime(2025, 7, 1, 12)
-BOTH_READERS = pytest.mark.parametrize("limit", [MAX_WHOLE_FILE_BYTES, 0], ids=["whole", "large"])
 
 
 def parse(spark, source, *texts: str):
@@ -70,7 +70,7 @@ def test_null_tokens_are_exact_and_a_quote_inside_a_field_is_text(spark):
 def test_other_null_tokens_replace_the_usual_ones(spark):
     text = "member_id,diagnosis_date,icd_code\n1,?,NA\n"
     deliveries = deliveries_of(spark, [(1, SCORING.claims, text)])
-    parsed = csv_records.parse_deliveries(deliveries, null_tokens=["?"])
+    parsed = csv_records.parse_deliveries(deliveries, rules=CsvRules(null_tokens=["?"]))
     assert_same_rows(good(parsed, SCORING.claims), [(1, None, "NA")])
 
 
@@ -109,8 +109,7 @@ def test_a_member_keeps_the_latest_date_of_their_last_file(spark):
     assert_same_rows(csv_records.latest_roster(records), [(1, datetime(2025, 1, 2)), (2, None)])
 
 
-@BOTH_READERS
-def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path, configure, limit):
+def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path, configure):
     pieces = tmp_path / "my data" / SCORING.web_visits.file_name
     pieces.mkdir(parents=True)
     visits = awkward_visits(300)
@@ -122,7 +121,7 @@ def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path, co
     (pieces / "d.csv").write_text(as_csv(SCORING.web_visits, []) + '-2,,u,5" disk,d\r\n\r\n' * 200)
     configure("spark.sql.files.maxPartitionBytes", "1500")
 
-    parsed = read_csv_files(spark, str(tmp_path / "my data"), [SCORING.web_visits], limit)
+    parsed = read_csv_records(spark, str(tmp_path / "my data"), [SCORING.web_visits])
     expected = [*visits, (-1, None, "u", "t", "d"), *[(-2, None, "u", '5" disk', "d")] * 200]
     assert_same_rows(good(parsed, SCORING.web_visits), expected)
     assert_same_rows(
@@ -144,18 +143,28 @@ def short_chunks(configure, monkeypatch):
     monkeypatch.setattr("upliftspark.sources.csv_lines.LINES_PER_CHUNK", 3)
 
 
-def read_visits(spark, folder, texts: list[str], limit: int = MAX_WHOLE_FILE_BYTES):
+def parse_visits(spark, texts: list[str]):
+    files = [(file_id, SCORING.web_visits, text) for file_id, text in enumerate(texts, start=1)]
+    return csv_records.parse_deliveries(deliveries_of(spark, files))
+
+
+def assert_same_records(first, second) -> None:
+    assert Counter(map(repr, first.collect())) == Counter(map(repr, second.collect()))
+
+
+def read_visits(spark, folder, texts: list[str], rules: CsvRules = DEFAULT_CSV):
     """The texts as files that were all modified at once, so that their names give their ids."""
     pieces = folder / SCORING.web_visits.file_name
     pieces.mkdir(parents=True, exist_ok=True)
     for number, text in enumerate(texts):
         (pieces / f"{number:03}.csv").write_text(text, newline="")
         os.utime(pieces / f"{number:03}.csv", (1_750_000_000,) * 2)
-    return read_csv_files(spark, str(folder), [SCORING.web_visits], limit)
+    inputs = CsvInputs({SCORING.web_visits.table: str(pieces)}, rules)
+    return inputs.read(spark, [SCORING.web_visits])
 
 
-@BOTH_READERS
-def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_chunks, limit):
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_chunks, from_files):
     inches, two_lines = '0,2025-07-01,u,waist 34",d\n', '0,2025-07-01,u,"\nt\n",d\n'
     bodies = {
         inches + VISITS: (301, 0),
@@ -164,7 +173,8 @@ def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_ch
         VISITS + VISITS_HEADER + VISITS: (600, 1),
         two_lines * 300: (300, 0),
     }
-    parsed = read_visits(spark, tmp_path, [VISITS_HEADER + body for body in bodies], limit)
+    texts = [VISITS_HEADER + body for body in bodies]
+    parsed = read_visits(spark, tmp_path, texts) if from_files else parse_visits(spark, texts)
     assert_same_rows(
         csv_records.record_counts(parsed, "file_id").drop("incomplete_files"),
         [(file_id, 1, *counts) for file_id, counts in enumerate(bodies.values(), start=1)],
@@ -179,20 +189,64 @@ def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_ch
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 @given(seed=st.integers())
-def test_both_readers_agree_on_arbitrary_text(spark, tmp_path_factory, short_chunks, seed):
+def test_files_and_table_rows_agree_on_arbitrary_text(spark, tmp_path_factory, short_chunks, seed):
     pick, texts = random.Random(seed), []
-    parts = [*'""",,,\n\n\n\rx\\🩺﻿', "1,,u,", '"\n', ',"', "\r\n", "1,,u,t,d\n" * 4]
+    parts = [*'""",,,\n\n\n\rx\\🩺\ufeff', "1,,u,", '"\n', ',"', "\r\n", "1,,u,t,d\n" * 4]
     for size in [pick.randrange(60) for _ in range(60)] + [3_000] * 3:
         texts.append(pick.choice(["", *[VISITS_HEADER] * 3]) + "".join(pick.choices(parts, k=size)))
     folder = tmp_path_factory.mktemp("arbitrary")
-    whole, by_lines = (read_visits(spark, folder, texts, limit) for limit in (10**6, 0))
-    assert Counter(map(repr, by_lines.collect())) == Counter(map(repr, whole.collect()))
+    assert_same_records(read_visits(spark, folder, texts), parse_visits(spark, texts))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_files_of_one_line_records_go_to_sparks_reader_unshuffled(spark, tmp_path, short_chunks):
+    pick = random.Random(5)
+
+    def field() -> str:
+        text = "".join(pick.choices([*'""",\\ \t#\'🩺1', "NA"], k=pick.randrange(5)))
+        is_bare = "," not in text and not text.startswith('"') and pick.random() < 0.7
+        return text if is_bare else '"' + text.replace('"', '""') + '"'
+
+    def text(header: str, end: str) -> str:
+        widths = pick.choices([0, 2, 4, 5, 5, 5, 5, 6, 6, 6, 7], k=2_000)
+        lines = [",".join(field() for _ in range(width)) for width in widths]
+        lines += [",".join(["1", "", field(), field(), field()]) for _ in range(2_000)]
+        return end.join([header, *lines, header])
+
+    header = VISITS_HEADER.strip()
+    texts = [text(header, "\n"), text(f'{header},"a ""b"""', "\r\n"), text("url,url,,x,y", "\n")]
+    parsed = read_visits(spark, tmp_path, texts)
+    plan = plan_of(parsed)
+    assert plan.count("FileScan csv") == 2 and "hashpartitioning" not in plan
+    assert "FileScan text" not in plan and "FileScan parquet" not in plan
+    assert parsed.rdd.getNumPartitions() > 20
+    assert_same_records(parsed, parse_visits(spark, texts))
+
+
+@pytest.mark.parametrize("title", ["t", '"two\nlines"'])
+def test_a_small_gzip_file_may_hold_more_text_than_fits_in_memory(spark, tmp_path, title):
+    path = tmp_path / SCORING.web_visits.file_name / "visits.csv.gz"
+    path.parent.mkdir(parents=True)
+    start = gzip.compress(f"{VISITS_HEADER}2,,u,{title},d\n".encode())
+    path.write_bytes(start + gzip.compress(f"1,,u,t,{'d' * 20_000}\n".encode() * 500) * 50)
+    assert path.stat().st_size < 2**20
+    counts = csv_records.record_counts(read_csv_records(spark, str(tmp_path), [SCORING.web_visits]))
+    assert_same_rows(counts, [(1, 25_001, 0, 0)])
+
+
+def test_a_record_beyond_the_limit_fails_with_the_name_of_its_file(spark, tmp_path, short_chunks):
+    for record in (f'1,,u,"{VISITS}",d', f"1,,u,t,{'d' * 5_000}"):
+        texts = [VISITS_HEADER + VISITS, f"{VISITS_HEADER}{VISITS}{record}\n{VISITS}"]
+        fitting = read_visits(spark, tmp_path, texts, CsvRules(max_record_bytes=len(record)))
+        assert good(fitting, SCORING.web_visits).count() == 901
+        with pytest.raises(InputError, match=f"001.csv has a record of {len(record):,} bytes"):
+            read_visits(spark, tmp_path, texts, CsvRules(max_record_bytes=len(record) - 1))
 
 
 def test_a_file_too_large_for_one_task_keeps_every_record(spark, tmp_path):
     ordinary = f"1,2025-07-01,u,t,{'d' * 900}\n" * 9_999
     text = f'{VISITS_HEADER}2,,u,waist 34",d\n{ordinary}3,,u,"a\nb",d\n4,,u,t,"oops\n{ordinary}'
-    assert len(text) > MAX_WHOLE_FILE_BYTES
+    assert len(text) > DEFAULT_CSV.max_record_bytes
     parsed = read_visits(spark, tmp_path, [text])
     assert_same_rows(
         parsed.where("status != 'header'").groupBy("status", "member_id", "title").count(),
@@ -212,7 +266,7 @@ def test_of_pieces_modified_at_once_the_last_by_name_wins_in_any_folder(spark, t
         for number in range(1, 10):
             (pieces / str(number)).write_text(f"member_id,signup_date\n7,2025-01-0{10 - number}\n")
             os.utime(pieces / str(number), (1_750_000_000,) * 2)
-        parsed = read_csv_files(spark, str(tmp_path / name), [SCORING.roster])
+        parsed = read_csv_records(spark, str(tmp_path / name), [SCORING.roster])
         roster = csv_records.latest_roster(csv_records.good_records(parsed, SCORING.roster))
         assert_same_rows(roster, [(7, datetime(2025, 1, 1))])
 
@@ -223,7 +277,7 @@ def test_a_file_that_was_modified_later_has_the_greater_id(spark, tmp_path):
     for second, name in enumerate("cadb"):
         (pieces / name).write_text(f"member_id,signup_date\n{second},\n")
         os.utime(pieces / name, (1_750_000_000 + second,) * 2)
-    parsed = read_csv_files(spark, str(tmp_path), [SCORING.roster])
+    parsed = read_csv_records(spark, str(tmp_path), [SCORING.roster])
     records = sorted(csv_records.good_records(parsed, SCORING.roster).collect())
     assert [record.member_id for record in records] == [0, 1, 2, 3]
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, files_read, plan_of
 from tests.samples import deliveries_of, rows_of
 from upliftspark.config import FeatureRules
 from upliftspark.errors import InputError
@@ -24,6 +24,7 @@ def test_daily_sessions_tell_kept_from_updated_and_inserted_rows(spark, folder):
         for rows, batch in ((first, "morning"), (second, "evening"), (second, "evening"))
     ]
     assert applied == [True, True, False]
+    Store(spark, folder).compact()
     assert_same_rows(
         incremental.stored_daily_sessions(spark, folder),
         [
@@ -54,7 +55,7 @@ def test_a_small_batch_reads_and_merges_only_its_part_of_the_rollup(
     incremental.upsert_claims_features(one_claim, "one", folder)
 
     found, whole = lookups[-1]
-    assert len(found.inputFiles()) < len(whole.inputFiles()) / 10
+    assert 0 < len(files_read(found)) < len(files_read(whole)) / 10
     above_filter, below_filter = plan_of(found).split("LeftSemi")
     assert "Aggregate" in above_filter and "Aggregate" not in below_filter
 
@@ -102,6 +103,16 @@ def test_the_roster_is_the_same_in_any_order_of_overlapping_batches(spark, folde
     assert_same_rows(quarantine.select("file_id", "record"), [(2, "yesterday,9")])
 
 
+def test_only_the_texts_of_repeated_files_are_shuffled(spark, folder):
+    files = [(number, SCORING.roster, f"text {number}") for number in (1, 2, 2, 3)]
+    fresh = incremental.new_deliveries(
+        deliveries_of(spark, files), Store(spark, folder), incremental.APPLIED_FILES
+    )
+    assert sorted(row.csv_text for row in fresh.collect()) == ["text 1", "text 2", "text 3"]
+    single, repeated = plan_of(fresh).split("Exchange hashpartitioning", 1)
+    assert "LeftAnti" in single and "LeftSemi" in repeated
+
+
 def test_refreshing_a_list_records_its_changes_once(spark, folder):
     old, new = [(7, 1), (8, 2)], [(9, 1), (7, 2)]
     changes = [

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, files_read
 from upliftspark.errors import InputError
 from upliftspark.runtime import small_frame
 from upliftspark.sources.ledger import Ledger
@@ -13,7 +13,7 @@ from upliftspark.sources.runs import current_run, publish, stale_runs
 from upliftspark.sources.store import Store, Table, apply_once
 
 MONDAY, TUESDAY = date(2025, 7, 7), date(2025, 7, 8)
-COUNTS = Table("counts", "day", ("member_id", "day"), {"visits": "sum(visits)"}, fold_ratio=3)
+COUNTS = Table("counts", "day", ("member_id", "day"), {"visits": "sum(visits)"})
 
 
 def counts(spark, *records):
@@ -51,9 +51,9 @@ def test_a_run_replaces_the_last_one_only_if_it_finishes(spark, folder):
     assert first.read_table("numbers").count() == 1
 
 
-def test_upserts_merge_by_key_and_fold_only_crowded_partitions(spark, folder):
+def test_upserts_merge_by_key_and_leave_other_partitions_alone(spark, folder):
     apply_once(counts(spark, (1, MONDAY, 1), (1, TUESDAY, 1), (None, None, 1)), folder, upsert, "a")
-    monday_files = Store(spark, folder).read(COUNTS, [MONDAY]).inputFiles()
+    monday_files = files_read(Store(spark, folder).read(COUNTS, [MONDAY]))
     for batch in "bc":
         rows = counts(spark, (1, TUESDAY, 2), (1, TUESDAY, 3), (2, TUESDAY, 1), (None, None, 1))
         assert apply_once(rows, folder, upsert, batch)
@@ -62,24 +62,35 @@ def test_upserts_merge_by_key_and_fold_only_crowded_partitions(spark, folder):
     store = Store(spark, folder)
     expected = [(1, MONDAY, 1), (1, TUESDAY, 11), (2, TUESDAY, 2), (None, None, 3)]
     assert_same_rows(store.read(COUNTS), expected)
-    assert store.read(COUNTS, [MONDAY]).inputFiles() == monday_files
-    assert len({Path(file).parent for file in store.read(COUNTS, [TUESDAY]).inputFiles()}) == 1
-
-    stale = store.stale_layers()
-    assert len(stale) == 6
-    assert not any(layer in file for layer in stale for file in store.read(COUNTS).inputFiles())
-
-
-def test_a_thousand_batches_leave_few_layers_and_rewrite_little():
-    layers, rewritten, most = {}, 0, 0
-    for batch in range(1000):
-        layers[f"batch-{batch}"] = 1
-        if due := Table("journal").due_for_folding(layers):
-            layers[f"fold-{batch}"] = sum(layers.pop(name) for name in due)
-            rewritten += layers[f"fold-{batch}"]
-        most = max(most, len(layers))
-    assert most < 25
-    assert rewritten < 3 * 1000
+    assert files_read(store.read(COUNTS, [MONDAY])) == monday_files and len(monday_files) == 1
+    assert store.stale_batches() == []
+    assert sorted(Ledger(spark, folder).entry) == ["applied", "batches", "settings", "version"]
+
+
+def test_compaction_leaves_one_batch_with_the_same_rows_and_the_same_memory(spark, folder):
+    tables = [COUNTS, Table("journal"), Table("latest", "day", is_snapshot=True)]
+
+    def change(store, rows):
+        for table in tables:
+            store.upsert(table, rows)
+
+    for number in range(3):
+        apply_once(counts(spark, (1, MONDAY, 1), (number, None, 1)), folder, change, "s", number)
+    before = [Store(spark, folder).read(table).collect() for table in tables]
+    assert list(map(len, before)) == [4, 6, 2]
+    Store(spark, folder).compact()
+
+    store = Store(spark, folder)
+    stale = store.stale_batches()
+    assert (store.version, len(stale)) == (3, 9) and all(Path(path).is_dir() for path in stale)
+    for table, rows in zip(tables, before, strict=True):
+        assert_same_rows(store.read(table), rows)
+        assert len(store.folders(table)) == 1
+        assert not any(path in file for path in stale for file in store.read(table).inputFiles())
+
+    assert not apply_once(counts(spark, (1, MONDAY, 1)), folder, change, "s", 2)
+    assert apply_once(counts(spark, (1, MONDAY, 1)), folder, change, "s", 3)
+    assert_same_rows(Store(spark, folder).read(COUNTS, [MONDAY]), [(1, MONDAY, 4)])
 
 
 def test_a_batch_that_fails_midway_changes_no_table_and_can_be_retried(spark, folder):

@@ -7,12 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, files_read, run_sql
 from tests.samples import END, write_parquet
 from upliftspark.config import FeatureRules
 from upliftspark.models.loading import load_model
 from upliftspark.queries import features_sql, targeting_sql
-from upliftspark.sources.csv_folders import MAX_WHOLE_FILE_BYTES
 from upliftspark.sources.schemas import ALL_INPUTS, DELIVERY_COLUMNS, LABELLED, SCORING
 from upliftspark.sources.store import Store
 from upliftspark.sources.tables import read_input
@@ -133,8 +132,8 @@ def test_a_small_batch_meets_few_of_the_rows_seen(spark, tmp_path, folder, looku
         catch_up(quality.track_log_quality(stream_input(spark, str(tmp_path), source), folder))
 
     ((found, whole),) = lookups
-    stored_files = set(whole.inputFiles())
-    assert len(stored_files.intersection(found.inputFiles())) < len(stored_files) / 8
+    stored_files = files_read(whole)
+    assert 0 < len(stored_files & files_read(found)) < len(stored_files) / 8
     report = quality.current_log_quality(spark, folder)
     assert sum(day.duplicate_rows for day in report.collect()) == 1
 
@@ -157,7 +156,7 @@ def test_restarts_reuse_the_features_and_refuse_another_model(
         arrive(3, load_model(spark, f"{planted}/model_leaves.parquet").first_trees(2))
     assert scoring.current_effects(spark, folder).count() == 2
     found, whole = lookups[-1]
-    assert len(found.inputFiles()) < len(whole.inputFiles()) / 10
+    assert 0 < len(files_read(found)) < len(files_read(whole)) / 10
 
 
 def test_arriving_members(spark, planted, live, folder, run_with_a_crash):
@@ -190,7 +189,7 @@ def test_a_large_file_in_the_stream_keeps_every_record(spark, tmp_path, folder):
     pieces = tmp_path / SCORING.claims.file_name
     pieces.mkdir(parents=True)
     header, record = "member_id,diagnosis_date,icd_code\n", f"1,2025-07-14,{'x' * 999}\n"
-    count = MAX_WHOLE_FILE_BYTES // len(record) + 1
+    count = 16 * 2**20 // len(record) + 1
     for name, records in {"a [1] 50%.csv": record, "b.csv": f'2,,5"\n{record * count}'}.items():
         (pieces / name).write_text(header + records)
         catch_up(csv_ingest.ingest_deliveries(stream_deliveries(spark, str(tmp_path)), folder))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from fractions import Fraction
 
 
 def _require_identifier(name: str) -> None:
@@ -135,6 +137,19 @@ class TargetingPolicy:
     cost_per_member: float = 0.0
 
 
+@dataclass(frozen=True)
+class TrialDesign:
+    """The list is cut into ``strata`` by rank, and ``control_share`` of each is not contacted."""
+
+    control_share: Fraction | float = Fraction(1, 5)
+    seed: int = 42
+    strata: int = 10
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.control_share <= 1 or self.strata < 1:
+            raise ValueError(f"Out of range: {self}")
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """The hold-out share and the boosted trees' settings.
@@ -158,9 +173,25 @@ class TrainingSettings:
     max_fit_rows: int | None = None
 
 
+@dataclass(frozen=True)
+class CsvRules:
+    """How the fields of CSV deliveries are read.
+
+    ``null_tokens`` stand for a missing value, whether quoted or not. ``wide_spellings`` also admits
+    what other tools export: an id that ends in a point and zeros, and a time with ``T`` for its
+    blank or with up to six fractional digits. A record in a file may have ``max_record_bytes``.
+    """
+
+    null_tokens: Sequence[str] = ("", "NA", "N/A", "NULL", "null", "NaN")
+    wide_spellings: bool = False
+    max_record_bytes: int = 16 * 2**20
+
+
+DEFAULT_CSV = CsvRules()
 DEFAULT_RULES = FeatureRules()
 DEFAULT_POLICY = TargetingPolicy()
 DEFAULT_TRAINING = TrainingSettings()
+DEFAULT_TRIAL = TrialDesign()
 
 
 def parse_settings(toml: str) -> tuple[FeatureRules, TrainingSettings, TargetingPolicy]:

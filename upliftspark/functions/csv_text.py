@@ -15,18 +15,30 @@ _LINE_END = r"\r?(?:\n|\z)"
 _CLOSING_QUOTE = f'"(?=,|{_LINE_END})'
 _PLAIN_FIELD = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = f'(?>"{_QUOTED_TEXT}{_CLOSING_QUOTE}|{_PLAIN_FIELD})'
-_BYTE_ORDER_MARK = r"(?:\A\x{FEFF}++)?+"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _RECORD = f"{_BYTE_ORDER_MARK}({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
 
 _OPEN_FIELD = rf'"{_QUOTED_TEXT}\z'
 _ENDS_IN_OPEN_FIELD = f"(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
 
+# A record on one line that Spark's CSV reader splits as these patterns do. That reader treats lone
+# carriage returns, NUL, byte order marks, lines of blanks and very wide lines in ways of its own.
+_TIDY_FIELD = r'(?>"(?:[^"\r\x00]++|"")*+"|(?!")[^,\r\x00]*+)'
+_UNTIDY_START = r"\x{FEFF}|(?!\r\z)[\x00-\x20]++\z"
+_PLAIN_LINE = rf"\A(?!{_UNTIDY_START}){_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,999}}+\r?\z"
+
 # What a field must look like to be read as each declared type. Integer columns are 0/1 labels.
 VALUE_PATTERNS = {
     "bigint": r"\A-?[0-9]+\z",
     "int": r"\A[01]\z",
     "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z",
 }
+WIDE_VALUE_PATTERNS = VALUE_PATTERNS | {
+    "bigint": r"\A-?[0-9]+(\.0+)?\z",
+    "timestamp_ntz": (
+        r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+    ),
+}
 
 
 def records_of(text: str) -> str:
@@ -34,6 +46,16 @@ def records_of(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_RECORD)}, 1)"
 
 
+def is_plain(line: str) -> str:
+    """Whether a line is blank or a well-formed record by itself."""
+    return f"{line} RLIKE {literal(_PLAIN_LINE)}"
+
+
+def without_line_end(line: str) -> str:
+    """A line without the carriage return that splitting at line feeds has left on it."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
 def has_unpaired_quote(line: str) -> str:
     """Whether a line could open or close a quoted field at all."""
     return f"""contains({line}, '"') AND {line} NOT RLIKE {literal(rf"\A{_QUOTED_TEXT}\z")}"""
@@ -63,13 +85,20 @@ def fields_of(record: str) -> str:
     return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
-def quoted(text: str) -> str:
-    """A text as a quoted field; null becomes the empty field."""
-    return f"""concat('"', replace(coalesce({text}, ''), '"', '""'), '"')"""
+def record_of(fields: str) -> str:
+    """Fields as a record, with quotes around those that need them."""
+    quoted = """concat('"', replace(field, '"', '""'), '"')"""
+    needs_quotes = f"""field RLIKE {literal(r'[",\r\n]')}"""
+    return f"array_join(transform({fields}, field -> IF({needs_quotes}, {quoted}, field)), ',')"
+
 
+def parsed_as(kind: str, text: str, wide_spellings: bool = False) -> str:
+    """The text as a value of a declared type; null if it is malformed or out of range.
 
-def parsed_as(kind: str, text: str) -> str:
-    """The text as a value of a declared type; null if it is malformed or out of range."""
+    An id such as ``12.0`` is cut at its point. Read as a float, a long one would lose digits.
+    """
     if kind == "string":
         return text
-    return f"IF({text} RLIKE {literal(VALUE_PATTERNS[kind])}, try_cast({text} AS {kind}), NULL)"
+    pattern = (WIDE_VALUE_PATTERNS if wide_spellings else VALUE_PATTERNS)[kind]
+    value = f"substring_index({text}, '.', 1)" if wide_spellings and kind == "bigint" else text
+    return f"IF({text} RLIKE {literal(pattern)}, try_cast({value} AS {kind}), NULL)"

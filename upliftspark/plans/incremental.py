@@ -15,8 +15,9 @@ from upliftspark.features.matrix import feature_groups
 from upliftspark.functions.sql import aggregate, literal, project, with_columns
 from upliftspark.runtime import cached, materialize, run_together
 from upliftspark.sources import csv_records
-from upliftspark.sources.schemas import SCORING
+from upliftspark.sources.schemas import DELIVERY_COLUMNS, SCORING
 from upliftspark.sources.store import BY_MEMBER_BUCKET, Store, Table, apply_named
+from upliftspark.sources.tables import stored
 
 # Rows remember the first and the last version of the store that wrote to them.
 _VERSIONS = {"first_version": "min(first_version)", "last_version": "max(last_version)"}
@@ -26,7 +27,6 @@ DAILY_SESSIONS = Table(
     partition_by="date",
     keys=("member_id", "date"),
     merge={"sessions": "sum(sessions)", **_VERSIONS},
-    fold_ratio=1,
 )
 DIAGNOSES = Table(
     "diagnoses",
@@ -50,7 +50,7 @@ ROSTER = Table(
 )
 APPLIED_FILES = Table("applied_files")
 QUARANTINE = Table("quarantine")
-OUTREACH_LIST = Table("outreach_list")
+OUTREACH_LIST = Table("outreach_list", is_snapshot=True)
 LIST_CHANGES = Table("list_changes", partition_by="version")
 
 
@@ -68,7 +68,7 @@ def _read_with_last_change(spark: SparkSession, folder: str, table: Table) -> Da
 
 
 def merge_daily_sessions(app_usage: DataFrame, batch: str, folder: str) -> bool:
-    """Add a batch of the app log to the stored counts, rewriting only the days that it touches."""
+    """Add a batch of the app log to the stored counts. No stored day is read or rewritten."""
 
     def merge(store: Store, rows: DataFrame) -> None:
         store.upsert(DAILY_SESSIONS, _stamped(daily_sessions(rows), store))
@@ -114,11 +114,19 @@ def stored_claims_features(
 
 
 def new_deliveries(deliveries: DataFrame, store: Store, loaded: Table) -> DataFrame:
-    """One delivery for each ``file_id`` that the store's table ``loaded`` does not have yet."""
+    """One delivery for each ``file_id`` that the store's table ``loaded`` does not have yet.
+
+    The ids are compared first, so that only the texts of repeated files are shuffled.
+    """
+    ids = project(deliveries, "file_id", is_loaded="FALSE")
     if store.has_table(loaded):
-        deliveries = deliveries.join(store.read(loaded), "file_id", "anti")
-    distinct = aggregate(deliveries, "file_id", file="min(struct(file_name, csv_text))")
-    return distinct.select("file_id", "file.*")
+        ids = ids.union(project(store.read(loaded), "file_id", is_loaded="TRUE"))
+    counts = aggregate(ids, "file_id", times="count(*)", is_loaded="any(is_loaded)")
+    repeated = stored(counts.where("times > 1"), "repeated_files")
+    copies = deliveries.join(repeated.where("NOT is_loaded"), "file_id", "semi")
+    chosen = aggregate(copies, "file_id", file="min(struct(file_name, csv_text))")
+    single = deliveries.join(repeated, "file_id", "anti").select(*DELIVERY_COLUMNS)
+    return single.union(chosen.select("file_id", "file.*"))
 
 
 def upsert_roster(deliveries: DataFrame, folder: str) -> bool:
@@ -176,7 +184,7 @@ def refresh_outreach_list(new_list: DataFrame, folder: str) -> DataFrame:
         status="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' ELSE 'kept' END",
     )
     if not (exists and compared.where("old IS DISTINCT FROM new").isEmpty()):
-        store.replace(OUTREACH_LIST, compared.where("new IS NOT NULL").select("new.*"))
+        store.append(OUTREACH_LIST, compared.where("new IS NOT NULL").select("new.*"))
         store.append(LIST_CHANGES, with_columns(changes, version=literal(store.version + 1)))
         store.commit()
     return changes

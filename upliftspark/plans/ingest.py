@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from upliftspark.config import DEFAULT_CSV, CsvRules
 from upliftspark.errors import InputError
 from upliftspark.functions.sql import aggregate, literal
 from upliftspark.runtime import cached, run_together, scratch_folder, union_all
 from upliftspark.sources import csv_records, files
-from upliftspark.sources.csv_folders import csv_paths, read_csv_records
-from upliftspark.sources.runs import Run
-from upliftspark.sources.schemas import ALL_INPUTS, LABELLED, SCORING, Input, Inputs, Population
+from upliftspark.sources.csv_folders import CsvInputs, csv_paths, read_csv_records
+from upliftspark.sources.runs import Run, publish
+from upliftspark.sources.schemas import (
+    ALL_INPUTS,
+    LABELLED,
+    SCORING,
+    Input,
+    Inputs,
+    Population,
+    inputs_named,
+)
 from upliftspark.sources.tables import read_inputs, table_path
 
 InputFormat = Literal["auto", "tables", "csv"]
@@ -41,24 +50,51 @@ def input_paths(
     return [files.require(spark, path) for path in paths]
 
 
-def load_csv(
-    folder: str,
-    inputs: Sequence[Input],
-    run: Run,
-    null_tokens: Sequence[str] = csv_records.NULL_TOKENS,
-) -> list[DataFrame]:
+def load_csv(folder: str, inputs: Sequence[Input], run: Run) -> list[DataFrame]:
+    """``store_records`` for the CSV deliveries of a data folder."""
+    return store_records(read_csv_records(run.spark, folder, inputs), inputs, run)
+
+
+def load_exports(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    output_folder: str,
+    rules: CsvRules = DEFAULT_CSV,
+) -> DataFrame:
+    """Publish CSV exports as typed tables, and return their good records by ``input_name``.
+
+    ``paths`` has a file or a folder of files, plain or compressed, for each input by the name of
+    its table. It may leave out a whole population, but no single input of one.
+    """
+    named = inputs_named(paths)
+    touched = [group for group in (LABELLED, SCORING) if any(s in named for s in group)]
+    inputs = [source for group in touched or [ALL_INPUTS] for source in group]
+    if missing := [source.table for source in inputs if source not in named]:
+        raise InputError(f"Missing input: no path for {missing}")
+
+    with publish(spark, output_folder) as run:
+        tables = store_records(CsvInputs(paths, rules).read(spark, inputs), inputs, run)
+    return union_all(
+        csv_records.as_records(table, source).selectExpr(
+            f"{literal(source.table)} AS input_name", *csv_records.RECORD_COLUMNS
+        )
+        for table, source in zip(tables, inputs, strict=True)
+    )
+
+
+def store_records(records: DataFrame, inputs: Sequence[Input], run: Run) -> list[DataFrame]:
     """Write the inputs' good records as typed tables of ``run``, and return those tables.
 
     Bad records go to a quarantine table, and both kinds are counted in a report. The text is
     parsed once. Fails, before writing any table, if an input has no file or a file lacks a column.
     """
     name = inputs.name if isinstance(inputs, Inputs) else "chosen"
-    with cached(read_csv_records(run.spark, folder, inputs, null_tokens)) as parsed:
+    with cached(records) as parsed:
         per_input = csv_records.record_counts(parsed, "file_name")
         counts = run.report(f"{name}_csv_records", per_input)
         undelivered = {source.file_name for source in inputs} - {row.file_name for row in counts}
         if undelivered:
-            raise InputError(f"Missing input: no file of {sorted(undelivered)} in {folder}")
+            raise InputError(f"Missing input: no file of {sorted(undelivered)}")
         if any(row.incomplete_files for row in counts):
             file = parsed.where("status = 'header' AND problem IS NOT NULL").first()
             raise InputError(f"File {file.file_id} of {file.file_name} has {file.problem}")

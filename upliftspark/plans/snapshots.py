@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from upliftspark.config import DEFAULT_RULES, FeatureRules
 from upliftspark.features.app import app_features, daily_sessions
@@ -16,10 +16,11 @@ from upliftspark.features.web import daily_visits, web_features
 from upliftspark.functions.dates import on_or_before
 from upliftspark.functions.sql import literal, project
 from upliftspark.runtime import concurrently, materialize
+from upliftspark.sources import files
 from upliftspark.sources.schemas import Population
 from upliftspark.sources.store import Store, Table
 
-SNAPSHOTS = Table("feature_snapshots", partition_by="as_of")
+AS_OF = "as_of"
 
 
 class History:
@@ -74,9 +75,17 @@ def backfill_features(
     store = Store(population.roster.sparkSession, folder)
 
     def write(day: date) -> None:
-        snapshot = project(history.features_as_of(day), f"{literal(day)} AS as_of", "*")
-        store.replace(SNAPSHOTS, snapshot, values=[day])
+        store.append(Table(f"{AS_OF}={day}", is_snapshot=True), history.features_as_of(day))
 
     concurrently(store.spark, write, set(days))
     store.commit()
-    return store.read(SNAPSHOTS)
+    return stored_snapshots(store.spark, folder)
+
+
+def stored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot of every day, as one table that is partitioned by ``as_of``."""
+    store = Store(spark, folder)
+    days = [name for name in files.children(spark, folder) if name.startswith(f"{AS_OF}=")]
+    newest = [path for day in days for path in store.folders(Table(day, is_snapshot=True))]
+    snapshots = spark.read.option("basePath", folder).parquet(*newest)
+    return project(snapshots, f"DATE({AS_OF}) AS {AS_OF}", f"* EXCEPT ({AS_OF}, batch)")

@@ -1,35 +1,69 @@
-"""Finding CSV deliveries in a data folder, as real files or as rows of the ``csv_files`` table.
+"""Finding CSV deliveries: at given paths, in a data folder, or as rows of its ``csv_files`` table.
 
-On disk, an input such as ``train/claims.csv`` is one file or a folder of pieces, which may be
-compressed. Files get their ``file_id`` in order of the second in which they were last modified,
-and then of their names, so moving or copying a folder does not change which correction wins.
+On disk, an input is one file or a folder of pieces, which may be compressed. Files get their
+``file_id`` in order of the second in which they were last modified, and then of their names, so
+moving or copying a folder does not change which correction wins.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import posixpath
+import tomllib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from upliftspark.config import DEFAULT_CSV, CsvRules
+from upliftspark.errors import InputError
 from upliftspark.functions.sql import literal, project
-from upliftspark.runtime import collect_bounded, concurrently, small_frame, union_all
+from upliftspark.runtime import collect_bounded, concurrently, union_all
 from upliftspark.sources import files
-from upliftspark.sources.csv_lines import split_lines
-from upliftspark.sources.csv_records import (
-    NULL_TOKENS,
-    parse_deliveries,
-    parse_records,
-    split_deliveries,
-)
-from upliftspark.sources.schemas import DELIVERY_COLUMNS, Input
+from upliftspark.sources.csv_files import CsvFile, split_files
+from upliftspark.sources.csv_records import parse_deliveries, parse_records
+from upliftspark.sources.schemas import ALL_INPUTS, DELIVERY_COLUMNS, Input, inputs_named
 from upliftspark.sources.tables import read_declared, table_path
 
 DELIVERIES_TABLE = "csv_files"
+DESCRIPTION_FILE = "inputs.toml"
 
-# A file up to this size is read by one task, and a larger one by many. The records are the same.
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
+
+@dataclass(frozen=True)
+class CsvInputs:
+    """The path of each input, by the name of its table, and the rules by which they are read."""
+
+    paths: Mapping[str, str]
+    rules: CsvRules = DEFAULT_CSV
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, folder: str) -> CsvInputs:
+        """The usual ``train/`` and ``test/`` files, unless the folder's ``inputs.toml`` differs.
+
+        Its keys are the fields of ``CsvRules``, and a table ``paths``. Relative paths start in the
+        folder. An unknown key or input is an error.
+        """
+        description = f"{folder}/{DESCRIPTION_FILE}"
+        text = files.read_text(spark, description) if files.exists(spark, description) else ""
+        try:
+            given = tomllib.loads(text)
+            own, rules = given.pop("paths", {}), CsvRules(**given)
+        except (TypeError, ValueError) as error:
+            raise InputError(f"{description}: {error}") from error
+        paths = {source.table: f"{folder}/{source.file_name}" for source in ALL_INPUTS}
+        for source in inputs_named(own):
+            path = own[source.table]
+            paths[source.table] = path if urlsplit(path).scheme else posixpath.join(folder, path)
+        return cls(paths, rules)
+
+    def read(self, spark: SparkSession, sources: Sequence[Input]) -> DataFrame:
+        """The parsed records of the files of ``sources``, each file read by its own header."""
+
+        def listing(source: Input) -> DataFrame:
+            path = files.without_globs(files.require(spark, self.paths[source.table]))
+            return as_listing(spark.read.load(path, "binaryFile", recursiveFileLookup=True), source)
+
+        return read_listed_files(union_all(concurrently(spark, listing, sources)), 1, self.rules)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,37 +72,21 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_paths(spark: SparkSession, folder: str, sources: Sequence[Input]) -> list[str]:
-    """Where ``read_csv_records`` looks for ``sources``."""
-    table = table_path(folder, DELIVERIES_TABLE)
-    return [table] if files.exists(spark, table) else [f"{folder}/{s.file_name}" for s in sources]
+    """The files and folders on which the result of ``read_csv_records`` depends."""
+    table, description = table_path(folder, DELIVERIES_TABLE), f"{folder}/{DESCRIPTION_FILE}"
+    present = [path for path in (table, description) if files.exists(spark, path)]
+    if table in present:
+        return present
+    paths = CsvInputs.of_folder(spark, folder).paths
+    return present + [paths[source.table] for source in sources]
 
 
-def read_csv_records(
-    spark: SparkSession,
-    folder: str,
-    sources: Sequence[Input],
-    null_tokens: Sequence[str] = NULL_TOKENS,
-) -> DataFrame:
+def read_csv_records(spark: SparkSession, folder: str, sources: Sequence[Input]) -> DataFrame:
     """The parsed records of ``sources``, from the folder's deliveries table or else its files."""
+    inputs = CsvInputs.of_folder(spark, folder)
     if files.exists(spark, table_path(folder, DELIVERIES_TABLE)):
-        return parse_deliveries(read_deliveries(spark, folder), sources, null_tokens)
-    return read_csv_files(spark, folder, sources, null_tokens=null_tokens)
-
-
-def read_csv_files(
-    spark: SparkSession,
-    folder: str,
-    sources: Sequence[Input],
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-) -> DataFrame:
-    """The parsed records of the CSV files of ``sources``, each file read by its own header."""
-    paths = [files.require(spark, f"{folder}/{source.file_name}") for source in sources]
-    found = concurrently(
-        spark, lambda path: spark.read.load(path, "binaryFile", recursiveFileLookup=True), paths
-    )
-    listed = _numbered(union_all(map(as_listing, found, sources)), first_id=1)
-    return parse_records(_split_files(listed, paths, max_whole_file_bytes), null_tokens)
+        return parse_deliveries(read_deliveries(spark, folder), sources, inputs.rules)
+    return inputs.read(spark, sources)
 
 
 def as_listing(binary_files: DataFrame, source: Input) -> DataFrame:
@@ -79,39 +97,14 @@ def as_listing(binary_files: DataFrame, source: Input) -> DataFrame:
         path="path",
         uri="_metadata.file_path",
         file_name=literal(source.file_name),
-        size="length",
     )
 
 
-def read_listed_files(listing: DataFrame, first_id: int) -> DataFrame:
-    """The parsed records of the one or more files in a listing, with ids from ``first_id``."""
-    listed = _numbered(listing, first_id)
-    without_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in listed.collect()]
-    return parse_records(_split_files(listed, without_globs, MAX_WHOLE_FILE_BYTES))
-
+def read_listed_files(listing: DataFrame, first_id: int, rules: CsvRules) -> DataFrame:
+    """The parsed records of the files in a listing, with ids from ``first_id``.
 
-def _numbered(listing: DataFrame, first_id: int) -> DataFrame:
-    """The listing with each ``file_id``. Spark holds a list of the files in one place anyway."""
+    The listing is collected. Spark holds a list of the files that it reads in one place anyway.
+    """
     in_order = sorted(collect_bounded(listing, "The list of CSV files"))
-    return small_frame(
-        listing.sparkSession,
-        ((file_id, *file[1:]) for file_id, file in enumerate(in_order, first_id)),
-        "file_id bigint, path string, uri string, file_name string, size bigint",
-    )
-
-
-def _split_files(listed: DataFrame, paths: list[str], max_whole_file_bytes: int) -> DataFrame:
-    def read(is_wanted: str, **options: bool | str) -> DataFrame:
-        texts = listed.sparkSession.read.text(paths, recursiveFileLookup=True, **options)
-        return project(
-            texts.where(f"_metadata.file_size {is_wanted}"),
-            "value",
-            uri="_metadata.file_path",
-            block="_metadata.file_block_start",
-        ).join(F.broadcast(listed.select("uri", "file_id", "file_name")), "uri")
-
-    whole_files = read(f"<= {max_whole_file_bytes}", wholetext=True)
-    records = split_deliveries(whole_files.withColumnRenamed("value", "csv_text"))
-    if listed.where(f"size > {max_whole_file_bytes}").isEmpty():
-        return records
-    return records.unionByName(split_lines(read(f"> {max_whole_file_bytes}", lineSep="\n")))
+    listed = [CsvFile(file_id, *file[1:]) for file_id, file in enumerate(in_order, first_id)]
+    return parse_records(split_files(listing.sparkSession, listed, rules.max_record_bytes), rules)

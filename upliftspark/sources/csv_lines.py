@@ -1,108 +1,146 @@
-"""Letting many tasks share one CSV file whose quoted fields may hold line breaks.
+"""Joining the lines of CSV records whose quoted fields hold line breaks.
 
 Spark's CSV source reads such a file in a single task, and lets one unclosed quote swallow all that
-follows. Here Spark's text source reads the lines, and those that may belong to one record are
-grouped again. The same parser as for whole files then reads each line or group, all of it.
+follows. Here window functions over a few flags per line find the lines that belong together: a
+quoted field is open at the end of one, and the next unpaired quote closes it. Only those lines are
+grouped. The windows run within chunks of lines, and over one row per chunk.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from upliftspark.functions import csv_text
-from upliftspark.functions.sql import aggregate, project, struct, with_columns
-from upliftspark.runtime import materialize
-from upliftspark.sources.csv_records import one_row_per_record, with_layout
+from upliftspark.functions.sql import aggregate, project, with_columns
 from upliftspark.sources.tables import stored
 
-LINES_PER_CHUNK = 1_024
+LINES_PER_CHUNK = 4_096
 
 _CHUNK = ["file_id", "block", "chunk"]
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """``split_deliveries`` for lines: ``file_id``, ``file_name``, ``block`` and ``value``.
-
-    Chunks end at irregular lines. Otherwise records of equal length could cross every such end.
-    """
-    size = LINES_PER_CHUNK
-    is_past_cut = f"position % {size} >= pmod(hash(position DIV {size}), {size})"
-    lines = project(
+@dataclass(frozen=True)
+class Regrouping:
+    """``parts`` has the ``first_line`` of each line that is a header or only part of a record."""
+
+    lines: DataFrame
+    parts: DataFrame
+
+    @classmethod
+    def plan(cls, lines: DataFrame) -> Regrouping:
+        """From ``file_id``, ``block``, ``position`` and ``line``. No text is moved yet.
+
+        ``if_closed`` and ``if_open`` say whether a field is open after a line, given that none was
+        or one was before it. ``closes`` is null for a line without an unpaired quote.
+        """
+        opens, reopens = csv_text.opens_field("line"), csv_text.reopens_field("line")
+        flagged = with_columns(
+            lines,
+            chunk=f"position DIV {LINES_PER_CHUNK}",
+            bytes="octet_length(line)",
+            closes=f"""CASE WHEN {csv_text.has_unpaired_quote("line")}
+                            THEN {csv_text.closes_field("line")} END""",
+            if_closed=f"closes IS NOT NULL AND {opens}",
+            if_open=f"closes IS NULL OR IF(closes, {reopens}, if_closed)",
+        )
+        flagged = stored(flagged, "lines")
+        parts = stored(_parts(flagged.drop("line")), "parts")
+        return cls(flagged.select("file_id", "position", "line"), parts)
+
+    def longest_records(self) -> DataFrame:
+        """Per file, the bytes of the ``longest`` record that ``records`` would put together."""
+        records = aggregate(self.parts, "file_id", "first_line", bytes="sum(bytes + 1) - 1")
+        return aggregate(records, "file_id", longest="max(bytes)")
+
+    def records(self) -> tuple[DataFrame, DataFrame]:
+        """The first ``record`` of each ``file_id``, and all the others that are not blank."""
+        keys = ["file_id", "position"]
+        joined = aggregate(
+            self.lines.join(self.parts, keys),
+            "file_id",
+            "first_line",
+            is_header="any(starts_file)",
+            line="array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')",
+        )
+        joined, alone = stored(joined, "records"), self.lines.join(self.parts, keys, "anti")
+        headers, several, alone = (
+            project(rows, "file_id", record=csv_text.without_line_end("line"))
+            for rows in (joined.where("is_header"), joined.where("NOT is_header"), alone)
+        )
+        return headers, several.union(alone).where("record != ''")
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    lines = lines.join(_chunks_with_parts(lines), _CHUNK)
+    lines, forwards = _with_quote_state(lines, _CHUNK, ["position"])
+    own_start = f"last(IF(starts_open AND will_close, NULL, position)) IGNORE NULLS {forwards}"
+    lines = with_columns(
         lines,
-        "file_id",
-        "file_name",
-        "block",
-        line="value",
-        position="monotonically_increasing_id()",
+        first_line=f"nvl({own_start}, open_since)",
+        starts_file=f"is_first_chunk AND row_number() {forwards} = 1",
     )
-    lines = materialize(with_columns(lines, chunk=f"position DIV {size} + INT({is_past_cut})"))
-    lines = lines.join(stored(_chunks_to_group(lines), "chunks"), _CHUNK, "left")
-
-    grouped = aggregate(
-        lines.where("group_no IS NOT NULL"),
-        "file_id",
-        "file_name",
-        "group_no",
-        text="array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')",
+    parts = lines.where("starts_file OR first_line != position OR ends_open AND closes_later")
+    return parts.select("file_id", "block", "position", "first_line", "starts_file", "bytes")
+
+
+def _chunks_with_parts(lines: DataFrame) -> DataFrame:
+    """The chunks whose lines may not each be a record, with what surrounds them in their file."""
+    mark = "struct(position, closes, if_closed, if_open)"
+    marks = f"sort_array(collect_list({mark}) FILTER (WHERE closes IS NOT NULL))"
+
+    def open_record(at_start: str) -> str:
+        """The first line of the record that is open at the chunk's end; -1 if it came before."""
+        return f"""aggregate(marks, IF({at_start}, -1L, NULL), (since, m) ->
+            IF(since IS NOT NULL AND m.closes,
+               IF(m.if_open, since, NULL), IF(m.if_closed, m.position, NULL)))"""
+
+    chunks = with_columns(
+        aggregate(lines, *_CHUNK, marks=marks),
+        closes="get(marks, 0).closes",
+        has_opening="exists(marks, m -> m.if_closed)",
+        since_if_closed=open_record("FALSE"),
+        since_if_open=open_record("TRUE"),
+        if_closed="since_if_closed IS NOT NULL",
+        if_open="since_if_open IS NOT NULL",
+        open_before="FALSE",
+        closed_after="FALSE",
     )
-    grouped = materialize(grouped)
-    headers = project(
-        grouped.where("group_no = 0"),
-        "file_id",
-        "file_name",
-        header=f"{csv_text.records_of('text')}[0]",
+    chunks, forwards = _with_quote_state(chunks.drop("marks"), _CHUNK[:1], _CHUNK[1:])
+    since = "nullif(IF(starts_open, since_if_open, since_if_closed), -1)"
+    chunks = with_columns(chunks, since=f"last({since}) IGNORE NULLS {forwards}")
+    chunks = with_columns(
+        chunks, open_since=f"lag(since) {forwards}", is_first_chunk=f"row_number() {forwards} = 1"
     )
-    alone = project(lines.where("group_no IS NULL"), *grouped.columns[:-1], text="line")
-
-    # A byte order mark is dropped only at the very start of a text, as it should be for a file.
-    texts = project(
-        grouped.union(alone),
-        "file_id",
-        starts_file="group_no <=> 0",
-        records=csv_text.records_of("IF(starts_file, text, '\n' || text)"),
+    return project(
+        chunks.where("is_first_chunk OR has_opening OR starts_open AND will_close"),
+        *_CHUNK,
+        "is_first_chunk",
+        "open_since",
+        open_before="starts_open",
+        closed_after="closes_later",
     )
-    laid_out = texts.join(stored(with_layout(headers), "layouts"), "file_id")
-    return one_row_per_record(laid_out, "starts_file").drop("starts_file")
 
 
-def _chunks_to_group(lines: DataFrame) -> DataFrame:
-    """The chunks whose lines may not each be a record, with a ``group_no`` from 0 in their file.
+def _with_quote_state(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, str]:
+    """For lines or chunks: whether a field is open at either end, and whether it gets closed.
 
-    A chunk shares its group with the next if a quoted field runs from one into the other: a field
-    is open at its end, and the next unpaired quote closes it. A chunk either fixes whether a field
-    is open, whatever held before, or keeps that, or flips it. Only these flags pass through the
-    windows, one row for a thousand lines.
+    A row either fixes whether a field is open, whatever held before, or keeps that, or flips it.
+    ``open_before`` and ``closed_after`` stand for all outside the window, which is also returned.
     """
-    opens, closes = csv_text.opens_field("line"), csv_text.closes_field("line")
-    mark = struct(
-        position="position",
-        closes=closes,
-        opens=opens,
-        reopens=f"IF({closes}, {csv_text.reopens_field('line')}, {opens})",
-    )
-    marks = f"sort_array(collect_list(IF({csv_text.has_unpaired_quote('line')}, {mark}, NULL)))"
-
-    def open_at_end(at_start: str) -> str:
-        return f"aggregate(marks, {at_start}, (is_open, m) -> IF(is_open, m.reopens, m.opens))"
-
-    chunks = project(
-        aggregate(lines, *_CHUNK, marks=marks),
-        *_CHUNK,
-        closes="get(marks, 0).closes",
-        has_opening="exists(marks, m -> m.opens)",
-        if_closed=open_at_end("FALSE"),
-        if_open=open_at_end("TRUE"),
+    forwards, backwards = (
+        f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(key + way for key in order)})"
+        for way in ("", " DESC")
     )
-    forwards = "OVER (PARTITION BY file_id ORDER BY block, chunk)"
-    backwards = "OVER (PARTITION BY file_id ORDER BY block DESC, chunk DESC)"
     fixed = "IF(if_closed = if_open, if_closed != is_flipped, NULL)"
     steps = {
+        "will_close": f"nvl(last(closes) IGNORE NULLS {backwards}, closed_after)",
+        "closes_later": f"nvl(lag(will_close) {backwards}, closed_after)",
         "is_flipped": f"count_if(if_closed AND NOT if_open) {forwards} % 2 = 1",
-        "ends_open": f"nvl(last({fixed}) IGNORE NULLS {forwards}, FALSE) != is_flipped",
-        "will_close": f"nvl(last(closes) IGNORE NULLS {backwards}, FALSE)",
-        "continues": f"lag(ends_open, 1, FALSE) {forwards} AND will_close",
-        "group_no": f"count_if(NOT continues) {forwards} - 1",
+        "ends_open": f"nvl(last({fixed}) IGNORE NULLS {forwards}, open_before) != is_flipped",
+        "starts_open": f"nvl(lag(ends_open) {forwards}, open_before)",
     }
     for name, sql in steps.items():
-        chunks = with_columns(chunks, **{name: sql})
-    return chunks.where("group_no = 0 OR has_opening OR continues").select(*_CHUNK, "group_no")
+        rows = with_columns(rows, **{name: sql})
+    return rows, forwards

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from upliftspark.config import DEFAULT_CSV, CsvRules
 from upliftspark.functions import csv_text
 from upliftspark.functions.sql import (
     aggregate,
@@ -23,9 +24,6 @@ from upliftspark.functions.sql import (
 )
 from upliftspark.sources.schemas import ALL_INPUTS, CSV_HEADER_NAMES, Input
 
-# Field texts that stand for a missing value, whether quoted or not.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
-
 QUARANTINE_COLUMNS = ("file_id", "file_name", "header", "record", "problem", "bad_values")
 
 
@@ -66,32 +64,30 @@ def with_layout(files: DataFrame) -> DataFrame:
 
 
 def split_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per ``record`` of each file, its header included, with the file's layout."""
+    """Each ``record`` that is not blank, headers included, with its ``fields`` and its layout."""
     files = project(deliveries, "file_id", "file_name", records=csv_text.records_of("csv_text"))
-    return one_row_per_record(with_layout(with_columns(files, header="records[0]")))
-
-
-def one_row_per_record(laid_out: DataFrame, starts_file: str = "TRUE") -> DataFrame:
-    """Explode ``records`` and skip blank ones. Where they start a file, the first is its header."""
-    records = laid_out.selectExpr(
+    records = with_layout(with_columns(files, header="records[0]")).selectExpr(
         "* EXCEPT (records)", "posexplode_outer(records) AS (line, record)"
     )
-    is_header = f"line = 0 AND {starts_file}"
-    return project(records.where("record != ''"), "* EXCEPT (line)", is_header=is_header)
+    return project(
+        records.where("record != ''"),
+        "* EXCEPT (line)",
+        fields=csv_text.fields_of("record"),
+        is_header="line = 0",
+    )
 
 
-def parse_records(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+def parse_records(records: DataFrame, rules: CsvRules = DEFAULT_CSV) -> DataFrame:
     """Read split records into the ``RECORD_COLUMNS``, and say what is wrong with the bad ones.
 
     ``status`` is ``header``, ``good`` or ``bad``. A record is bad if an id or a time is neither
     missing nor readable, if a label is not exactly 0 or 1, or if it does not fit its header.
-    Only bad records keep their raw text. Nothing is trimmed.
+    Only bad records keep their fields, or their raw text if it does not fit. Nothing is trimmed.
     """
-    fields = with_columns(records, fields=csv_text.fields_of("record"))
-    texts = with_columns(fields, **{f"{c}_text": f"get(fields, {c}_at)" for c in RECORD_COLUMNS})
-    typed = with_columns(texts, **{c: _value(c, null_tokens) for c in RECORD_COLUMNS})
+    texts = with_columns(records, **{f"{c}_text": f"get(fields, {c}_at)" for c in RECORD_COLUMNS})
+    typed = with_columns(texts, **{c: _value(c, rules) for c in RECORD_COLUMNS})
 
-    unreadable = {column: _is_unreadable(column, null_tokens) for column in _CHECKED_COLUMNS}
+    unreadable = {column: _is_unreadable(column, rules) for column in _CHECKED_COLUMNS}
     problem = f"""
         CASE WHEN size(missing_columns) > 0
                  THEN 'missing columns: ' || array_join(missing_columns, ', ')
@@ -110,35 +106,36 @@ def parse_records(records: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS)
         problem=problem,
         status="CASE WHEN is_header THEN 'header' WHEN problem IS NULL THEN 'good' ELSE 'bad' END",
         header="IF(status = 'bad', header, NULL)",
-        record="IF(status = 'bad', record, NULL)",
+        fields="IF(status = 'bad', fields, NULL)",
+        record="IF(size(fields) != width, record, NULL)",
         bad_values=f"IF(status = 'bad', array_compact({complaints}), NULL)",
     )
 
 
-def _is_missing(column: str, null_tokens: Sequence[str]) -> str:
-    return f"array_contains({array(map(literal, null_tokens))}, {column}_text)"
+def _is_missing(column: str, rules: CsvRules) -> str:
+    return f"array_contains({array(map(literal, rules.null_tokens))}, {column}_text)"
 
 
-def _value(column: str, null_tokens: Sequence[str]) -> str:
-    parsed = csv_text.parsed_as(RECORD_COLUMNS[column], f"{column}_text")
-    return f"IF({_is_missing(column, null_tokens)}, NULL, {parsed})"
+def _value(column: str, rules: CsvRules) -> str:
+    parsed = csv_text.parsed_as(RECORD_COLUMNS[column], f"{column}_text", rules.wide_spellings)
+    return f"IF({_is_missing(column, rules)}, NULL, {parsed})"
 
 
-def _is_unreadable(column: str, null_tokens: Sequence[str]) -> str:
+def _is_unreadable(column: str, rules: CsvRules) -> str:
     """Whether a field gave no value though it should have. A label may not even be missing."""
     if column in _LABELS:
         return f"{column} IS NULL AND {column}_text IS NOT NULL"
-    return f"{column} IS NULL AND NOT {_is_missing(column, null_tokens)}"
+    return f"{column} IS NULL AND NOT {_is_missing(column, rules)}"
 
 
 def parse_deliveries(
     deliveries: DataFrame,
     sources: Sequence[Input] = ALL_INPUTS,
-    null_tokens: Sequence[str] = NULL_TOKENS,
+    rules: CsvRules = DEFAULT_CSV,
 ) -> DataFrame:
     """The parsed records of the deliveries that belong to one of ``sources``."""
     wanted = deliveries.where(one_of("file_name", (source.file_name for source in sources)))
-    return parse_records(split_deliveries(wanted), null_tokens)
+    return parse_records(split_deliveries(wanted), rules)
 
 
 def good_records(parsed: DataFrame, source: Input) -> DataFrame:
@@ -157,8 +154,13 @@ def as_records(table: DataFrame, source: Input) -> DataFrame:
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
-    """The bad records as they were delivered, each with its header and what is wrong with it."""
-    return project(parsed.where("status = 'bad'"), *QUARANTINE_COLUMNS)
+    """The bad records, each with its header and what is wrong with it.
+
+    One that fits its header is written as well-formed CSV, ready to be corrected and sent again.
+    Any other is as it was delivered.
+    """
+    record = f"nvl(record, {csv_text.record_of('fields')})"
+    return project(with_columns(parsed.where("status = 'bad'"), record=record), *QUARANTINE_COLUMNS)
 
 
 def rejected_values(parsed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -28,6 +29,11 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def without_globs(path: str) -> str:
+    """A path that Spark's readers take literally, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden ones. A missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -58,7 +64,8 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
     It is computed on the executors from the listing alone. No file is opened.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    literal_paths = [without_globs(path) for path in paths]
+    listing = spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True)
     count, checksum = listing.selectExpr(
         "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
     ).first()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from upliftspark.errors import InputError
+
 MEMBER_COLUMNS = {"member_id": "bigint", "signup_date": "timestamp_ntz"}
 LABELLED_MEMBER_COLUMNS = MEMBER_COLUMNS | {"churn": "int", "outreach": "int"}
 APP_USAGE_COLUMNS = {"member_id": "bigint", "ts": "timestamp_ntz"}
@@ -78,3 +80,11 @@ SCORING = Inputs(
     Input("scoring_web_visits", "test/test_web_visits.csv", WEB_VISIT_COLUMNS),
 )
 ALL_INPUTS = (*LABELLED, *SCORING)
+
+
+def inputs_named(tables: Collection[str]) -> list[Input]:
+    """The inputs with these table names, in their usual order. Fails on any other name."""
+    unknown = sorted(set(tables) - {source.table for source in ALL_INPUTS})
+    if unknown:
+        raise InputError(f"Unknown inputs: {unknown}")
+    return [source for source in ALL_INPUTS if source.table in tables]

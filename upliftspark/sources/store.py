@@ -1,34 +1,32 @@
 """Parquet tables that batches append to and upsert into, each batch exactly once.
 
-A change is written as a new *layer* of a table, so its cost follows the batch and not the table.
-Reading a keyed table merges the rows of a key across layers with an ordinary aggregate. Now and
-then the newest layers of a partition are folded into one, which keeps them few. Partitions that a
-batch does not touch are neither read nor written, and looking up a batch's rows filters the layers
-before they are merged.
+A batch writes its rows to ``TABLE/batch=ID``, and counts once the ledger lists that id. Its cost
+thus follows the batch and not the table. Reading is a Parquet scan of the listed batches, pruned by
+Spark, and for a keyed table a ``groupBy``. ``compact`` writes that result as a single new batch.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from upliftspark.errors import InputError
-from upliftspark.functions.sql import aggregate, literal, with_columns
-from upliftspark.runtime import collect_bounded, small_frame
+from upliftspark.functions.sql import Constant, aggregate, literal, one_of, with_columns
+from upliftspark.runtime import collect_bounded, concurrently, small_frame
 from upliftspark.sources import files
 from upliftspark.sources.ledger import Ledger
 
 logger = logging.getLogger(__name__)
 
-# A partition's layer folders, oldest first, each with the number of batches that it holds.
-Layers = dict[str, int]
+BATCH = "batch="
 
-# The one partition of a table that is not divided.
-WHOLE_TABLE = ""
+# Beside a batch's Parquet files. It says how they merge, and has the schema even if there are none.
+DESCRIPTION_FILE = "_table.json"
 
 # The arguments of a ``Table`` whose rows are looked up by member.
 BY_MEMBER_BUCKET = {"partition_by": "bucket", "partition_value": "pmod(hash(member_id), 32)"}
@@ -42,69 +40,50 @@ class Table:
     Its result must not depend on their order or grouping.
 
     ``partition_by`` is a column, or else the name of ``partition_value``, which is computed from
-    the columns and which readers do not see.
-
-    A layer is folded with all newer ones once they hold ``fold_ratio`` times its batches together.
-    After n batches, a row has thus been rewritten about log n times. With a ratio of 1, each batch
-    rewrites the partitions that it touches, and reading needs no merge.
+    the columns and which readers do not see. Of a snapshot, only the newest batch is read.
     """
 
     name: str
     partition_by: str | None = None
-    keys: tuple[str, ...] = ()
+    keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
-    fold_ratio: int = 8
     partition_value: str | None = None
+    is_snapshot: bool = False
 
     def merged(self, rows: DataFrame) -> DataFrame:
-        return aggregate(rows, *self.keys, **self.merge)
+        return aggregate(rows, *self.keys, **self.merge) if self.keys else rows
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         computed = {self.partition_by: self.partition_value} if self.partition_value else {}
         return with_columns(rows, **computed)
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """Keep a large partition in many tasks, but save small ones from a file per task."""
-        if self.partition_by is None:
-            return rows
-        return self.with_partition(rows).hint("rebalance", self.partition_by)
-
-    def due_for_folding(self, layers: Layers) -> Layers:
-        """The newest layers of a partition if they should now become one, and else none."""
-        tail = dict(layers)
-        for oldest, batches in list(layers.items())[:-1]:
-            if sum(tail.values()) >= self.fold_ratio * batches:
-                return tail
-            del tail[oldest]
-        return {}
-
 
 NAMED_BATCHES = Table("named_batches")
 
 
 class Store:
-    """The tables in one folder. Changes to all of them become visible together, on ``commit``."""
+    """The tables in one folder. Changes to all of them become visible together, on ``commit``.
+
+    ``version`` is the number of batches committed so far.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self._folder = folder
+        self.spark, self.folder = spark, folder
         self._ledger = Ledger(spark, folder)
-        self._schemas: dict[str, dict] = self._ledger.entry.get("schemas", {})
-        self._tables: dict[str, dict[str, Layers]] = self._ledger.entry.get("tables", {})
+        if "tables" in self._ledger.entry:
+            raise InputError(f"{folder} has its tables in another layout; build it anew")
+        self.version: int = self._ledger.entry.get("version", 0)
+        self._batches: list[str] = self._ledger.entry.get("batches", [])
         self._applied: dict[str, int] = self._ledger.entry.get("applied", {})
         self._settings: str | None = self._ledger.entry.get("settings")
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._ledger.version
+        self._pending = self._ledger.fresh_name()
 
     def has_table(self, table: Table) -> bool:
         """Fails if the table is there but partitioned otherwise, since lookups would miss rows."""
-        names = {name.partition("=")[0] or None for name in self._tables.get(table.name, ())}
-        if names - {table.partition_by}:
-            raise InputError(f"{self._folder} has {table.name} in another layout; build it anew")
-        return table.name in self._schemas
+        folders = self.folders(table)
+        if folders and self._description(folders[-1])[0].partition_by != table.partition_by:
+            raise InputError(f"{self.folder} has {table.name} in another layout; build it anew")
+        return bool(folders)
 
     def has_applied(self, stream: str, number: int) -> bool:
         """Whether batch ``number`` of the named stream is committed."""
@@ -115,9 +94,15 @@ class Store:
         earlier, self._settings = self._settings, repr(settings)
         return earlier not in (None, self._settings)
 
-    def read(self, table: Table, values: Iterable[object] | None = None) -> DataFrame:
+    def folders(self, table: Table) -> list[str]:
+        """The table's batches, oldest first, with the one that awaits ``commit``."""
+        present = set(files.children(self.spark, f"{self.folder}/{table.name}"))
+        batches = [batch for batch in (*self._batches, self._pending) if BATCH + batch in present]
+        return [self._path(table, batch) for batch in batches[-1 if table.is_snapshot else 0 :]]
+
+    def read(self, table: Table, values: Iterable[Constant] | None = None) -> DataFrame:
         """The table's rows, or only those of the partitions with the given ``values``."""
-        return self._read_layers(table, self._partitions(table, values))
+        return table.merged(self._scan(table, values))
 
     def look_up(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
         """The table's rows that agree with a row of ``batch`` in ``keys``.
@@ -127,107 +112,80 @@ class Store:
         """
         touched = table.with_partition(batch).select(table.partition_by).distinct()
         values = [value for (value,) in collect_bounded(touched, "The partitions of a batch")]
-        return self._read_layers(table, self._partitions(table, values), batch.select(*keys))
+        rows = self._scan(table, values)
+        return table.merged(rows.join(batch.select(*keys), list(keys), "semi").select(rows.columns))
 
     def as_committed(self) -> Store:
         """The store without the changes that still await ``commit``."""
-        return Store(self.spark, self._folder)
+        return Store(self.spark, self.folder)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table. Returns them as written, so that they need not be computed again."""
-        partitions = self._tables.setdefault(table.name, {})
-        layer, touched = self._write_layer(table, table.balanced(rows))
-        for name in touched:
-            partitions.setdefault(name, {})[layer] = 1
-        self._fold(table, touched)
-        return self._read_layers(table, {name: {layer: 1} for name in touched})
+        """Write this batch's rows of a table. Returns them as stored, to be used without a rerun.
+
+        A large partition is written by many tasks, and a small one is saved from a file per task.
+        """
+        self.has_table(table)
+        path, partitions = self._path(table, self._pending), []
+        if table.partition_by:
+            partitions = [table.partition_by]
+            rows = table.with_partition(rows).hint("rebalance", table.partition_by)
+        rows.write.parquet(path, partitionBy=partitions)
+        description = json.dumps([asdict(table), rows.schema.jsonValue()])
+        files.create_text(self.spark, f"{path}/{DESCRIPTION_FILE}", description)
+        return self._scan(table, folders=[path])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """As ``append``, but a row whose key is stored already is merged into the stored row."""
         return self.append(table, table.merged(rows))
 
-    def clear(self, table: Table) -> None:
-        """Leave the table without rows. Its files stay where they are."""
-        self._tables[table.name] = {}
-
-    def replace(self, table: Table, rows: DataFrame, values: Iterable[object] = ()) -> None:
-        """Put ``rows`` in place of the partitions they fall in, and of those with ``values``."""
-        partitions = self._tables.setdefault(table.name, {})
-        layer, touched = self._write_layer(table, table.with_partition(rows))
-        for value in values:
-            partitions.pop(f"{table.partition_by}={value}", None)
-        partitions.update({name: {layer: 1} for name in touched})
-
     def commit(self, stream: str | None = None, number: int = 0) -> None:
         if stream is not None:
             self._applied[stream] = number
-        self._ledger.add(
-            {
-                "schemas": self._schemas,
-                "tables": self._tables,
-                "applied": self._applied,
-                "settings": self._settings,
-            }
-        )
-
-    def stale_layers(self) -> list[str]:
-        """The folders that are read no more: folded, replaced or left by a failed batch."""
+        self.version += 1
+        self._record([*self._batches, self._pending])
+
+    def compact(self) -> None:
+        """Rewrite every table as one batch. No reader sees a change, but all read fewer files."""
+        concurrently(self.spark, lambda table: self.append(table, self.read(table)), self._tables())
+        self._record([self._pending])
+
+    def stale_batches(self) -> list[str]:
+        """The folders that are read no more: compacted, replaced or left by a failed batch."""
         stale = []
-        for table, partitions in self._tables.items():
-            for layer in files.children(self.spark, f"{self._folder}/{table}"):
-                if not self._ledger.is_settled(layer.removeprefix("layer=")):
-                    continue
-                path = f"{self._folder}/{table}/{layer}"
-                is_divided = WHOLE_TABLE not in partitions
-                for name in files.children(self.spark, path) if is_divided else [WHOLE_TABLE]:
-                    if layer not in partitions.get(name, ()):
-                        stale.append(f"{path}/{name}")
-        return stale
-
-    def _partitions(self, table: Table, values: Iterable[object] | None) -> dict[str, Layers]:
-        if not self.has_table(table):
-            raise InputError(f"{self._folder} has no table {table.name}")
-        partitions = self._tables[table.name]
-        if values is None:
-            return partitions
-        wanted = {f"{table.partition_by}={value}" for value in values}
-        return {name: partitions[name] for name in wanted & partitions.keys()}
-
-    def _fold(self, table: Table, touched: Iterable[str]) -> None:
-        partitions = self._tables[table.name]
-        due = {name: old for name in touched if (old := table.due_for_folding(partitions[name]))}
-        if not due:
-            return
-        folded, _ = self._write_layer(table, table.balanced(self._read_layers(table, due)))
-        for name, old in due.items():
-            kept = {layer: count for layer, count in partitions[name].items() if layer not in old}
-            partitions[name] = kept | {folded: sum(old.values())}
-
-    def _write_layer(self, table: Table, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write a new layer. Returns its folder name and those of the partitions in it."""
-        layer = f"layer={self._ledger.fresh_name()}"
-        path = f"{self._folder}/{table.name}/{layer}"
-        self._schemas[table.name] = rows.schema.jsonValue()
-        if table.partition_by is None:
-            rows.write.parquet(path)
-            return layer, [WHOLE_TABLE]
-        rows.write.partitionBy(table.partition_by).parquet(path)
-        return layer, files.children(self.spark, path)
-
-    def _read_layers(
-        self, table: Table, partitions: Mapping[str, Layers], wanted: DataFrame | None = None
+        for table in self._tables():
+            names = files.children(self.spark, f"{self.folder}/{table.name}")
+            settled = filter(self._ledger.is_settled, (name.removeprefix(BATCH) for name in names))
+            stale += {self._path(table, batch) for batch in settled} - set(self.folders(table))
+        return sorted(stale)
+
+    def _scan(
+        self, table: Table, values: Iterable[Constant] | None = None, folders: Sequence[str] = ()
     ) -> DataFrame:
-        schema = StructType.fromJson(self._schemas[table.name])
-        base = f"{self._folder}/{table.name}"
-        paths = [f"{base}/{layer}/{name}" for name in partitions for layer in partitions[name]]
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*paths) if paths else small_frame(self.spark, [], schema)
-        rows = rows.selectExpr(*schema.names)
-        if table.partition_value:
-            rows = rows.drop(table.partition_by)
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "semi").select(*rows.columns)
-        return table.merged(rows) if table.keys and len(paths) > len(partitions) else rows
+        if not (folders or self.has_table(table)):
+            raise InputError(f"{self.folder} has no table {table.name}")
+        folders = folders or self.folders(table)
+        _, schema = self._description(folders[-1])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table.name}")
+        rows = reader.parquet(*folders).select(schema.names)
+        if values is not None:
+            rows = rows.where(one_of(table.partition_by, values))
+        return rows.drop(table.partition_by) if table.partition_value else rows
+
+    def _tables(self) -> list[Table]:
+        found = (self.folders(Table(name)) for name in files.children(self.spark, self.folder))
+        return [self._description(folders[-1])[0] for folders in found if folders]
+
+    def _description(self, folder: str) -> tuple[Table, StructType]:
+        table, schema = json.loads(files.read_text(self.spark, f"{folder}/{DESCRIPTION_FILE}"))
+        return Table(**table), StructType.fromJson(schema)
+
+    def _path(self, table: Table, batch: str) -> str:
+        return f"{self.folder}/{table.name}/{BATCH}{batch}"
+
+    def _record(self, batches: list[str]) -> None:
+        entry = {"version": self.version, "applied": self._applied, "settings": self._settings}
+        self._ledger.add(entry | {"batches": batches})
+        self._batches, self._pending = batches, self._ledger.fresh_name()
 
 
 Change = Callable[[Store, DataFrame], None]
@@ -256,8 +214,7 @@ def apply_named(rows: DataFrame, folder: str, change: Change, batch: str) -> boo
     known = store.has_table(NAMED_BATCHES) and store.read(NAMED_BATCHES).where(named).first()
     if known and known.contents != contents:
         raise InputError(f"Batch {batch} was applied with other rows; send new ones apart")
-    # Stores from before there were checksums have their batch names in the ledger.
-    if known or store.has_applied(batch, 0):
+    if known:
         logger.info("Skipped batch %s, which %s holds already", batch, folder)
         return False
     change(store, rows)

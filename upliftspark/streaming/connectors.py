@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from upliftspark.errors import InputError
 from upliftspark.runtime import union_all
 from upliftspark.sources import files
-from upliftspark.sources.csv_folders import DELIVERIES_TABLE, as_listing
+from upliftspark.sources.csv_folders import DELIVERIES_TABLE, CsvInputs, as_listing
 from upliftspark.sources.schemas import ALL_INPUTS, DELIVERY_COLUMNS, Input, ddl
 from upliftspark.sources.store import Change, Store, apply_once
 from upliftspark.sources.tables import table_path
@@ -45,13 +45,14 @@ def stream_deliveries(
     table = table_path(folder, DELIVERIES_TABLE)
     if files.exists(spark, table):
         return _stream_table(spark, table, DELIVERY_COLUMNS, max_files)
+    paths = CsvInputs.of_folder(spark, folder).paths
 
     def pieces(source: Input) -> DataFrame:
         reader = spark.readStream.option("maxFilesPerTrigger", max_files)
-        path = f"{folder}/{source.file_name}"
+        path = files.without_globs(paths[source.table])
         return as_listing(reader.load(path, "binaryFile", _BINARY_FILE_COLUMNS), source)
 
-    present = [s for s in ALL_INPUTS if files.exists(spark, f"{folder}/{s.file_name}")]
+    present = [s for s in ALL_INPUTS if files.exists(spark, paths[s.table])]
     if not present:
         raise InputError(f"Missing input: no CSV deliveries in {folder}")
     return union_all(map(pieces, present))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from upliftspark.config import DEFAULT_CSV, CsvRules
 from upliftspark.functions.sql import aggregate, project
 from upliftspark.plans.incremental import new_deliveries
 from upliftspark.runtime import cached, concurrently, union_all
@@ -18,7 +19,9 @@ QUARANTINE = Table("quarantine")
 LOADED_FILES = Table("loaded_files")
 
 
-def ingest_deliveries(deliveries: DataFrame, folder: str) -> DataStreamWriter:
+def ingest_deliveries(
+    deliveries: DataFrame, folder: str, rules: CsvRules = DEFAULT_CSV
+) -> DataStreamWriter:
     """Append good records to one typed table per input, and bad ones to the quarantine.
 
     A micro-batch is parsed once and committed to all tables together. A file that lacks a needed
@@ -28,11 +31,12 @@ def ingest_deliveries(deliveries: DataFrame, folder: str) -> DataStreamWriter:
 
     def append(store: Store, batch: DataFrame) -> None:
         if "csv_text" in batch.columns:
-            records = csv_records.parse_deliveries(new_deliveries(batch, store, LOADED_FILES))
+            fresh = new_deliveries(batch, store, LOADED_FILES)
+            records = csv_records.parse_deliveries(fresh, rules=rules)
         elif batch.isEmpty():
             return
         else:
-            records = read_listed_files(batch, first_id=_last_file_id(store) + 1)
+            records = read_listed_files(batch, _last_file_id(store) + 1, rules)
         with cached(records) as parsed:
             store.append(LOADED_FILES, csv_records.record_counts(parsed, "file_id", "file_name"))
             parts = [(Table(s.table), csv_records.good_records(parsed, s)) for s in ALL_INPUTS]

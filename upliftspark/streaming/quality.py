@@ -28,7 +28,6 @@ DAILY_QUALITY = Table(
     "daily_quality",
     keys=("log_day",),
     merge={name: f"sum({name})" for name in ("row_count", *_NULL_COUNTS, "duplicate_rows")},
-    fold_ratio=1,
 )
 
 

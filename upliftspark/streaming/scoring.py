@@ -20,7 +20,7 @@ from upliftspark.sources.tables import read_inputs, table_path
 from upliftspark.streaming.connectors import into_store
 
 MEMBER_EFFECTS = Table("member_effects")
-LOG_FEATURES = Table("log_features", **BY_MEMBER_BUCKET)
+LOG_FEATURES = Table("log_features", is_snapshot=True, **BY_MEMBER_BUCKET)
 
 
 def prepare_log_features(
@@ -40,7 +40,6 @@ def prepare_log_features(
     listing = files.fingerprint(spark, [table_path(data_dir, log.table) for log in logs])
     if store.change_settings((rules, listing)) or not store.has_table(LOG_FEATURES):
         blocks = log_blocks(*read_inputs(spark, data_dir, logs), rules)
-        store.clear(LOG_FEATURES)
         store.append(LOG_FEATURES, reduce(lambda a, b: a.join(b, "member_id", "full"), blocks))
         store.commit()
     return store
