@@ -160,6 +160,7 @@ def test_update_stores_the_outreach_list(spark, planted, folder):
 def test_what_a_job_stores_can_be_exported(spark, landing, tmp_path, folder, job, view, column):
     stored = str(tmp_path / "stored")
     main([*job.split(), "--input", landing, "--output", stored])
+    main(["compact", "--output", stored])
     main(["export", view, "--input", stored, "--output", folder])
     assert any(row[column] for row in current_run(spark, folder).read_table(view).collect())
 

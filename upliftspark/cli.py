@@ -8,13 +8,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from fractions import Fraction
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from upliftspark.config import parse_settings
+from upliftspark.config import DEFAULT_CSV, DEFAULT_TRIAL, CsvRules, TrialDesign, parse_settings
 from upliftspark.errors import InputError, ModelError
 from upliftspark.features.matrix import feature_matrix
 from upliftspark.models.base import ChurnModel
@@ -22,17 +23,19 @@ from upliftspark.models.loading import load_model
 from upliftspark.operators.targeting import outreach_list, value_members
 from upliftspark.plans import incremental
 from upliftspark.plans.full_run import run_training_and_targeting
+from upliftspark.plans.ingest import load_exports
 from upliftspark.plans.resumable import ResumableTargeting
 from upliftspark.plans.targeting import run_targeting
 from upliftspark.plans.training import run_training
+from upliftspark.plans.trial import OUTCOME_COLUMNS, evaluate_trial, plan_trial
 from upliftspark.queries.catalog import QUERIES
 from upliftspark.queries.common import stored_model_path
 from upliftspark.runtime import build_session
-from upliftspark.sources.csv_folders import read_deliveries
+from upliftspark.sources.csv_folders import CsvInputs, read_deliveries
 from upliftspark.sources.runs import current_run, publish, stale_runs
 from upliftspark.sources.schemas import LABELLED, SCORING
 from upliftspark.sources.store import Store
-from upliftspark.sources.tables import read_input, read_population
+from upliftspark.sources.tables import read_declared, read_input, read_population
 from upliftspark.streaming import csv_ingest, engagement, quality, reading, scoring, targeting
 from upliftspark.streaming.connectors import stream_deliveries, stream_input
 
@@ -79,6 +82,24 @@ def target(spark: SparkSession, job: Options) -> None:
         run_targeting(*arguments)
 
 
+def trial(spark: SparkSession, job: Options) -> None:
+    """Publish the outreach list as a campaign with a random control group."""
+    model_path = stored_model_path(job.input, job.model_path)
+    design = TrialDesign(job.control_share, job.seed)
+    plan_trial(spark, job.input, model_path, job.output, design, job.rules, job.policy, job.format)
+
+
+def measure(spark: SparkSession, job: Options) -> None:
+    """Publish the effect that a trial had, and its members as a labelled roster."""
+    evaluate_trial(read_declared(spark, job.outcomes, OUTCOME_COLUMNS), job.plan, job.output)
+
+
+def load(spark: SparkSession, job: Options) -> None:
+    """Publish CSV exports, each from a path of its own, as typed tables."""
+    rules = CsvRules(wide_spellings=job.wide_spellings, max_record_bytes=job.max_record_bytes)
+    load_exports(spark, dict(job.path), job.output, rules)
+
+
 def query(spark: SparkSession, job: Options) -> None:
     """Run a ready-made query, and show its first rows or publish all of them."""
     _show_or_publish(spark, job, QUERIES[job.name])
@@ -156,7 +177,9 @@ def _stream_writer(spark: SparkSession, job: Options) -> DataStreamWriter:
             features = scoring.prepare_log_features(spark, job.input, folder, inputs, rules)
             return scoring.score_arrivals(live(inputs.roster), features, model, folder, rules)
         case _:
-            return csv_ingest.ingest_deliveries(stream_deliveries(spark, job.input), folder)
+            deliveries = stream_deliveries(spark, job.input)
+            csv_rules = CsvInputs.of_folder(spark, job.input).rules
+            return csv_ingest.ingest_deliveries(deliveries, folder, csv_rules)
 
 
 def current(spark: SparkSession, job: Options) -> None:
@@ -167,9 +190,17 @@ def current(spark: SparkSession, job: Options) -> None:
     print(published.folder)
 
 
+def compact(spark: SparkSession, job: Options) -> None:
+    """Rewrite what update or stream keeps as a single batch. Run it while neither is writing."""
+    store = Store(spark, job.output)
+    if not store.version:
+        raise InputError(f"No batch has been stored under {job.output}")
+    store.compact()
+
+
 def stale(spark: SparkSession, job: Options) -> None:
     """Print the folders that no reader uses any more, for a retention policy to remove."""
-    for folder in (*stale_runs(spark, job.output), *Store(spark, job.output).stale_layers()):
+    for folder in (*stale_runs(spark, job.output), *Store(spark, job.output).stale_batches()):
         print(folder)
 
 
@@ -192,16 +223,18 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--observation-end", type=date.fromisoformat, metavar="YYYY-MM-DD")
         return options
 
-    jobs = {function: job(function) for function in (run, train, target, query, update, stream)}
+    jobs = {each: job(each) for each in (run, train, target, trial, query, update, stream)}
+    loading, measuring = command(load), command(measure)
     job(export).add_argument("name", choices=EXPORTS)
     command(current)
+    command(compact)
     command(stale)
 
-    for function in (run, train, target):
+    for function in (run, train, target, trial):
         jobs[function].add_argument("--format", choices=("auto", "tables", "csv"), default="auto")
-    for function in (run, target, query, update):
+    for function in (run, target, trial, query, update):
         jobs[function].add_argument("--cost-per-member", type=float, help="in weighted uplift")
-    for function in (target, query, update, stream):
+    for function in (target, trial, query, update, stream):
         jobs[function].add_argument(
             "--model", dest="model_path", help="default: model_leaves.parquet in the data folder"
         )
@@ -209,6 +242,18 @@ def _parser() -> argparse.ArgumentParser:
         jobs[function].add_argument("table", choices=tables)
         jobs[function].add_argument("--population", choices=POPULATIONS, default="scoring")
 
+    loading.add_argument(
+        "--path", nargs=2, action="append", required=True, metavar=("INPUT", "PATH")
+    )
+    loading.add_argument("--wide-spellings", action="store_true", help="admit 12.0 and ISO times")
+    loading.add_argument("--max-record-bytes", type=int, default=DEFAULT_CSV.max_record_bytes)
+    measuring.add_argument("--plan", required=True, help="the output folder of the trial")
+    measuring.add_argument("--outcomes", required=True, help="Parquet with member_id and churn")
+    jobs[trial].add_argument("--control-share", type=Fraction, default=DEFAULT_TRIAL.control_share)
+    jobs[trial].add_argument("--seed", type=int, default=DEFAULT_TRIAL.seed)
+    jobs[query].add_argument(
+        "--resamples", type=int, default=argparse.SUPPRESS, help="for outreach_list_stability"
+    )
     jobs[target].add_argument("--resume", action="store_true", help="store and reuse stages")
     jobs[update].add_argument("--batch", help="the batch's name; default: its folder")
     jobs[update].add_argument(

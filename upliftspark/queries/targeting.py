@@ -8,7 +8,14 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, FeatureRules, TargetingPolicy
+from upliftspark.config import (
+    DEFAULT_POLICY,
+    DEFAULT_RULES,
+    DEFAULT_TRIAL,
+    FeatureRules,
+    TargetingPolicy,
+    TrialDesign,
+)
 from upliftspark.features.matrix import feature_names
 from upliftspark.functions.sql import project
 from upliftspark.models.loading import load_model
@@ -16,10 +23,12 @@ from upliftspark.models.shapley import shapley_contributions
 from upliftspark.operators import list_review, targeting
 from upliftspark.operators.effects import EFFECT_COLUMNS
 from upliftspark.operators.feature_stats import lower_medians
+from upliftspark.operators.trial import ASSIGNMENT_COLUMNS
 from upliftspark.plans.incremental import OUTREACH_LIST, refresh_outreach_list
 from upliftspark.plans.ingest import open_inputs
 from upliftspark.plans.snapshots import History
 from upliftspark.plans.targeting import run_targeting
+from upliftspark.plans.trial import plan_trial
 from upliftspark.queries.common import (
     output_or_scratch,
     population_of,
@@ -205,6 +214,21 @@ def budget_outreach_list(
     return targeting.budget_list(valued, share)
 
 
+def outreach_trial_plan(
+    spark: SparkSession,
+    data_dir: str,
+    rules: FeatureRules = DEFAULT_RULES,
+    model_path: str | None = None,
+    output: str | None = None,
+    policy: TargetingPolicy = DEFAULT_POLICY,
+    design: TrialDesign = DEFAULT_TRIAL,
+) -> DataFrame:
+    """The outreach list as a campaign with a random control group in each tenth of its ranks."""
+    model_path, output = stored_model_path(data_dir, model_path), output_or_scratch(spark, output)
+    assigned = plan_trial(spark, data_dir, model_path, output, design, rules, policy)
+    return project(assigned, "member_id", "rank", "cate", *ASSIGNMENT_COLUMNS)
+
+
 def outreach_reasons(
     spark: SparkSession,
     data_dir: str,
