@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from upliftspark.llm import expressions
 from upliftspark.llm.components import component_roots
-from upliftspark.llm.frames import with_group_measures
+from upliftspark.llm.frames import split_by_keys, with_group_measures
 from upliftspark.llm.words import WordHasher
 from upliftspark.runtime import small_frame
 
@@ -79,3 +79,12 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 900)), (7, 7), (999, 500)]
     expected = [(node, 0) for node in range(1, 100)] + [(n, 500) for n in [*range(501, 900), 999]]
     assert_same_rows(component_roots(small_frame(spark, edges, "id long, root long")), expected)
+
+
+def test_the_filter_loses_no_key_even_when_it_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("upliftspark.llm.frames.FILTER_WORDS", 64)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS key")
+    parts = split_by_keys(rows, rows.where("key IS NULL OR key < 300"), "key")
+    passed, others = ({row.key for row in part.collect()} for part in parts)
+    assert passed > set(range(1, 300)) and len(passed) < 600
+    assert None in others and len(passed | others) == len(passed) + len(others) == 10_000

@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from tests.comparison import assert_same_rows, data_dir
+from tests.comparison import assert_same_rows, data_dir, plan_of
 from tests.llm.samples import classes_by_brute_force, docs_of, prose, with_clashing_columns, words
-from upliftspark.llm import queries
+from upliftspark.llm import linking, queries
 from upliftspark.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_classes
 from upliftspark.llm.linking import BlockSize
 from upliftspark.sources.tables import read_table
@@ -67,6 +67,20 @@ def test_dropping_keeps_one_row_per_class_and_rows_without_an_id(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_are_filtered_by_their_candidates_before_they_are_shuffled(spark, monkeypatch):
+    stored, plans = linking.stored, {}
+
+    def recording(rows, name: str):
+        plans[name] = plan_of(rows)
+        return stored(rows, name)
+
+    monkeypatch.setattr(linking, "stored", recording)
+    queries.near_duplicates(spark, data_dir("sf0.001"))
+    above_texts = re.split(r"FileScan parquet \[doc_id#\d+L,text", plans["links"])[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_texts.rpartition("Exchange")[2])
+
+
 def test_no_documents(spark):
     assert jaccard_classes(docs_of(spark, [])).count() == 0
 

@@ -15,6 +15,10 @@ ROWS_PER_SALT = 200
 MAX_SALTS = 50_000
 MAX_HOT_KEYS = 1_000
 
+# A Bloom filter has at most this many words of 64 bits, and a key sets a few bits in one of them.
+FILTER_WORDS = 1 << 21
+FILTER_BITS = 3
+
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same name."""
@@ -41,6 +45,22 @@ def row_hash(rows: DataFrame) -> str:
     return f"hash({', '.join(hashable)})"
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose key is not or is null.
+
+    No row is shuffled, so this spares a join most of a wide table. What is broadcast is a Bloom
+    filter of at most ``FILTER_WORDS`` rows. It lets one in 70 other rows through at ten million
+    keys, and more beyond that. The key must have the same type on both sides.
+    """
+    hashed = f"xxhash64({key})"
+    word = f"pmod(shiftright({hashed}, {6 * FILTER_BITS}), {FILTER_WORDS})"
+    places = (f"INT(shiftright({hashed}, {6 * bit}) & 63)" for bit in range(FILTER_BITS))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    bloom = F.broadcast(aggregate(keys, f"{word} AS _word", _bits=f"bit_or({bits})"))
+    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits AND {key} IS NOT NULL")
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", hint: str | None = None
 ) -> DataFrame:

@@ -12,10 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upliftspark.functions.sql import project
+from upliftspark.functions.sql import aggregate, project
 from upliftspark.llm.batches import map_texts, offsets_of, small_batches
+from upliftspark.llm.frames import split_by_keys
 from upliftspark.llm.linking import BlockSize, collapse_copies, link_classes
 from upliftspark.llm.words import BASE, WordHasher, mix
+from upliftspark.sources.tables import stored
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,12 @@ def jaccard_classes(
 
     Two documents are linked if they agree in a band of their MinHash signatures and their full
     sets of n-grams reach the threshold. ``class_id`` is the smallest id that links reach, and that
-    document is the one kept. Only band hashes are shuffled to find candidates.
+    document is the one kept. Band hashes are shuffled to find candidates, and then their texts.
 
     A text with fewer words than an n-gram is one n-gram. A text without words, such as the empty
     one, links only to its exact copies, and a null text to nothing. Rows without an id are left
-    out. Rows with the same id are one document, whose text is that with the smallest digest.
+    out. Rows with the same id are one document, whose text is that with the smallest digest. A
+    very long text is compared whole, an empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(
         F.col(id_column).cast("long").alias("id"),
@@ -84,17 +87,21 @@ def drop_near_duplicates(
     """One row of each class of ``jaccard_classes``, with all its columns.
 
     Of the rows of a kept id, the one whose text was compared stays. Rows without an id all stay.
+    Only rows whose id may be dropped or repeated are shuffled for this.
     """
-    kept = jaccard_classes(docs, settings, id_column, text).where("kept").select(id_column)
     digest = F.sha2(F.col(text).cast("string"), 256)
-    whole_row = F.struct(*(docs[f"`{name}`"] for name in docs.columns))
-    chosen = (
-        docs.join(kept, id_column, "semi")
-        .groupBy(id_column)
-        .agg(F.min_by(whole_row, F.struct(digest.isNull(), digest)))
-        .toDF("id", "row")
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.struct(digest.isNull(), digest).alias("preference"),
+        F.struct("*").alias("row"),
     )
-    return chosen.select("row.*").union(docs.where(F.col(id_column).isNull()))
+    classes = jaccard_classes(docs, settings, id_column, text)
+    repeated = aggregate(rows, "id", kept="count(*) > 1").where("kept")
+    affected = stored(repeated.union(classes.where("NOT kept").select(id_column, "kept")), "ids")
+    doubtful, untouched = split_by_keys(rows, affected, "id")
+    remaining = doubtful.join(affected.where("NOT kept"), "id", "anti")
+    chosen = aggregate(remaining, "id", row="min_by(row, preference)")
+    return untouched.select("row.*").union(chosen.select("row.*"))
 
 
 class _MinHasher:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from upliftspark.functions.sql import aggregate, project, with_columns
 from upliftspark.llm.components import component_roots
-from upliftspark.llm.frames import join_groups, with_group_measures
+from upliftspark.llm.frames import join_groups, split_by_keys, with_group_measures
 from upliftspark.sources.tables import stored
 
 # Given a tile's rows and a matrix of the pairs to decide, yields rows and the rows they link to.
@@ -77,9 +77,11 @@ def link_classes(
     """Per member: ``id``, ``n_links`` to other members, and the smallest id reached, ``class_id``.
 
     ``entries`` has a row of ``id``, ``bucket`` and ``payload_bytes`` for each bucket of an item.
-    ``payloads`` has ``id``, ``digest`` and whatever ``verify`` needs beside the sketch.
+    ``payloads`` has ``id``, ``digest`` and whatever ``verify`` needs beside the sketch. They are
+    filtered before they are shuffled, so that little more than those of candidates moves.
     """
     routes = stored(copies.items.join(_routes(entries, block), "id"), "routes")
+    payloads, _ = split_by_keys(payloads, routes, "id")
     tiled = with_columns(
         payloads.join(routes, ["id", "digest"]).dropDuplicates(["id", "digest"]),
         partner="explode(partners)",
