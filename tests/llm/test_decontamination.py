@@ -1,25 +1,24 @@
 """Benchmark items are found wherever a literal scan of all windows finds them."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows, data_dir
+from tests.comparison import assert_same_rows, data_dir, plan_of
 from tests.llm.samples import docs_of, prose, with_clashing_columns, words
-from upliftspark.llm import queries
+from upliftspark.llm import decontamination, queries
 from upliftspark.llm.decontamination import (
     DecontaminationSettings,
     HammingIndex,
     drop_contaminated,
     find_benchmark_items,
 )
-from upliftspark.llm.words import WordHasher
 from upliftspark.runtime import small_frame
 from upliftspark.sources.tables import read_table
 
-HASHER = WordHasher()
 ITEMS = {1: prose(60, "first"), 2: prose(14, "second"), 3: prose(60, "third"), 4: prose(5, "tiny")}
 
 
@@ -27,15 +26,19 @@ def benchmark_of(spark, records):
     return small_frame(spark, records, "item_id bigint, text string")
 
 
+def as_words(fingerprints: list[int]) -> np.ndarray:
+    return np.array([divmod(value, 2**64) for value in fingerprints], np.uint64)
+
+
 def brute_force(text: str, item: str) -> float:
     """The best similarity among all windows, or 0 below the threshold."""
 
-    def shingles(source: str) -> list[tuple[int, int]]:
-        found = HASHER.shingles([source], 5)
-        return list(zip(found.hashes.tolist(), found.weights.tolist(), strict=True))
+    def shingles(source: str) -> list[tuple[str, ...]]:
+        found = re.findall(r"[^\W_]+", source.casefold())
+        return [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
 
-    def bag(run: list[tuple[int, int]]) -> Counter:
-        return Counter(code for code, weight in run for _ in range(weight))
+    def bag(run: list[tuple[str, ...]]) -> Counter:
+        return Counter({each: times * len("".join(each)) for each, times in Counter(run).items()})
 
     wanted, own, best = shingles(item), shingles(text), 0.0
     for start in range(max(len(own) - len(wanted), 0) + 1):
@@ -47,23 +50,23 @@ def brute_force(text: str, item: str) -> float:
     return best
 
 
-@pytest.mark.parametrize("radius", [0, 3, 15, 20])
+@pytest.mark.parametrize("radius", [0, 3, 15, 44])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     pick = random.Random(radius)
-    stored = [pick.getrandbits(64) for _ in range(100)]
+    stored = [pick.getrandbits(128) for _ in range(100)]
     asked = [
-        value ^ sum(1 << bit for bit in pick.sample(range(64), radius + extra))
+        value ^ sum(1 << bit for bit in pick.sample(range(128), radius + extra))
         for value in stored
         for extra in (0, 0, 1)
     ]
-    index = HammingIndex(np.array(stored, np.uint64), np.arange(100) % 2, radius)
+    index = HammingIndex(as_words(stored), np.arange(100) % 2, radius)
     expected = [
         ((query ^ value).bit_count(), at, held)
         for at, query in enumerate(asked)
         for held, value in enumerate(stored)
         if (query ^ value).bit_count() <= radius and at % 2 == held % 2
     ]
-    assert index.search(np.array(asked, np.uint64), np.arange(300) % 2) == sorted(expected)
+    assert index.search(as_words(asked), np.arange(300) % 2) == sorted(expected)
 
 
 @pytest.mark.parametrize("bytes_per_index", [2**20, 300])
@@ -86,8 +89,7 @@ def test_edited_and_cut_items_match_as_in_a_scan_of_all_windows(spark, bytes_per
     assert_same_rows(find_benchmark_items(docs, benchmark, settings).drop("text"), expected)
 
 
-@pytest.mark.parametrize("settings", [DecontaminationSettings(), DecontaminationSettings(radius=0)])
-def test_items_just_above_the_threshold_are_found_whatever_their_fingerprints(spark, settings):
+def test_items_just_above_the_threshold_lie_within_the_radius(spark):
     # Made-up items that share their opening, each quoted with one word changed for the test.
     items = {key: words(10, "opening") + words(20 + key % 5, key) for key in range(100)}
     texts = {
@@ -99,14 +101,58 @@ def test_items_just_above_the_threshold_are_found_whatever_their_fingerprints(sp
     assert all(0.8 <= found[0][1] < 0.85 for _, found in expected)
 
     docs, benchmark = docs_of(spark, texts.items()), benchmark_of(spark, items.items())
-    assert_same_rows(find_benchmark_items(docs, benchmark, settings).drop("text"), expected)
+    assert_same_rows(find_benchmark_items(docs, benchmark).drop("text"), expected)
+
+
+def test_nothing_is_found_that_the_hamming_search_does_not_propose(spark, monkeypatch):
+    docs, benchmark = docs_of(spark, ITEMS.items()), benchmark_of(spark, ITEMS.items())
+    assert drop_contaminated(docs, benchmark).count() == 0
+    blind = type("Blind", (HammingIndex,), {"search": lambda *_: []})
+    monkeypatch.setattr(decontamination, "HammingIndex", blind)
+    assert drop_contaminated(docs, benchmark).count() == len(ITEMS)
+
+
+def test_the_radius_follows_from_threshold_and_recall():
+    radii = [DecontaminationSettings(5, *target).radius for target in ((1, 0.5), (0.8, 0.5))]
+    assert [*radii, DecontaminationSettings().radius] == [0, 26, 44]
+
 
+def test_a_benchmark_of_many_parts_takes_one_pass_over_the_texts(spark, monkeypatch):
+    stored, plans = decontamination.stored, []
 
-def test_odd_rows_on_both_sides(spark):
+    def recording(rows, name: str):
+        plans.append(plan_of(rows))
+        return stored(rows, name)
+
+    monkeypatch.setattr(decontamination, "stored", recording)
+    docs = docs_of(spark, [*ITEMS.items(), (9, prose(500, "clean"))])
+    settings = DecontaminationSettings(bytes_per_index=100)
+    kept = drop_contaminated(docs, benchmark_of(spark, ITEMS.items()), settings)
+    assert [row.doc_id for row in kept.collect()] == [9]
+    over_items, *over_documents = re.findall("ArrowEvalPython", "".join([*plans, plan_of(kept)]))
+    assert len(over_documents) == 1
+
+
+def test_the_query_counts_items_and_gives_a_tie_to_the_smaller_id(spark, tmp_path):
+    edited = ITEMS[1].replace(ITEMS[1].split()[30], "edit")
+    rows = [(1, f"{ITEMS[3]} {edited} {ITEMS[2]}"), (2, edited), (3, prose(80, "clean"))]
+    docs_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark_of(spark, ITEMS.items()).write.parquet(f"{tmp_path}/benchmark.parquet")
+    close = brute_force(edited, ITEMS[1])
+    assert_same_rows(
+        queries.benchmark_contamination(spark, str(tmp_path)),
+        [(1, True, 3, 2, 1.0), (2, True, 1, 1, close), (3, False, 0, None, 0.0)],
+    )
+
+
+@pytest.mark.parametrize("bytes_per_index", [2**20, 800])
+def test_odd_rows_on_both_sides(spark, bytes_per_index):
+    settings = DecontaminationSettings(bytes_per_index=bytes_per_index)
+    filler = prose(min(100_000, bytes_per_index), "long")
     first, second = ITEMS[1].split()[:30], ITEMS[1].split()[30:]
     clean = [(1, None), (2, ""), (3, "too short"), (4, " ".join(first)), (5, " ".join(second))]
     leaking = [
-        (6, f"{prose(100_000, 'long')} {ITEMS[2].upper().replace(' ', ',\n')}"),
+        (6, f"{filler} {ITEMS[2].upper().replace(' ', ',\n')}"),
         (None, ITEMS[4]),
         *[(7, ITEMS[1])] * 2,
     ]
@@ -115,10 +161,10 @@ def test_odd_rows_on_both_sides(spark):
     odd_items = [(1, ITEMS[1]), (None, ITEMS[2]), (8, None), (9, ""), (10, "too short")]
     benchmark = with_clashing_columns(benchmark_of(spark, [*ITEMS.items(), *odd_items]))
 
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, settings)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), clean)
-    found = find_benchmark_items(docs, benchmark).where("size(matches) > 0")
+    found = find_benchmark_items(docs, benchmark, settings).where("size(matches) > 0")
     assert_same_rows(
         found.select("doc_id", "matches.item_id"), [(6, [None, 2]), (None, [4]), (7, [1]), (7, [1])]
     )

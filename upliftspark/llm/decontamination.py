@@ -1,10 +1,9 @@
 """Finding benchmark items inside documents, by the SimHash of item-sized windows.
 
 A window has as many shingles as the item it is compared with, and starts at any word. It is a
-match if the exact weighted similarity of the two reaches the threshold. Windows whose SimHash lies
-within a Hamming radius of the item's are compared first. Multi-index hashing (Norouzi et al., CVPR
-2012) finds all of those. A match can lie at any distance, though, so every other window is then
-compared too, unless an exact bound shows that it cannot change the result.
+candidate if its SimHash lies within a Hamming radius of the item's. Multi-index hashing (Norouzi et
+al., CVPR 2012) finds all of those. A candidate is a match if its exact weighted similarity to the
+item reaches the threshold.
 
 A shingle weighs as much as it has letters, so runs of short, common words count least. The
 similarity is the weight that window and item share, over the weight of the heavier one.
@@ -16,42 +15,58 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby, pairwise
+from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upliftspark.llm.batches import expand_ranges, map_texts, offsets_of
+from upliftspark.functions.sql import aggregate, with_columns
+from upliftspark.llm.batches import expand_ranges, map_texts, offsets_of, small_batches
+from upliftspark.llm.frames import join_groups, row_hash, split_by_keys, unpack_rows
 from upliftspark.llm.words import Shingles, WordHasher, mix
-from upliftspark.runtime import materialize
+from upliftspark.sources.tables import stored
 
-BITS = 64
+BITS = 128
+VOTE_SCALE = 8
 FIXED_POINT = 1_024
 WINDOWS_AT_ONCE = 4_096
-ITEMS_AT_ONCE = 1_024
+MAX_SCREEN_WORDS = 1 << 23
+
 MATCHES = "array<struct<item_id: long, similarity: double>>"
+SKETCH = "struct<hashes: array<long>, weights: array<long>, fingerprint: array<long>>"
+FOUND = pa.schema({"digest": pa.string(), "item_id": pa.int64(), "similarity": pa.float64()})
 
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """Every item that reaches ``threshold`` is found. ``radius`` only says what is tried first.
+    """``recall`` is the chance that a window at ``threshold`` is found. Closer ones fare better.
 
-    ``bytes_per_index`` bounds the benchmark text that is broadcast and indexed at a time. A larger
-    benchmark is dealt into parts, each of which takes a pass over the documents.
+    ``bytes_per_index`` bounds the benchmark text that one task indexes. It changes no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 15
-    bytes_per_index: int = 16 * 1024 * 1024
+    recall: float = 0.9999
+    bytes_per_index: int = 8 * 1024 * 1024
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 <= self.radius < BITS):
+        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError(f"Out of range: {self}")
 
+    @property
+    def radius(self) -> int:
+        """The smallest Hamming radius that reaches the recall.
+
+        A shingle votes with the root of its weight, so the cosine of two texts' votes is at least
+        their similarity. Each bit differs with a chance of their angle over pi (Charikar, 2002).
+        """
+        flips = math.acos(self.threshold) / math.pi
+        exactly = (math.comb(BITS, n) * flips**n * (1 - flips) ** (BITS - n) for n in range(BITS))
+        return sum(within < self.recall for within in accumulate(exactly))
+
 
 def find_benchmark_items(
     docs: DataFrame,
@@ -61,15 +76,15 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Add ``matches``: the ``item_id`` and best ``similarity`` of each item found, by item id.
 
-    ``benchmark`` has ``item_id`` and ``text``. Documents are not shuffled. One that is shorter
-    than an item is compared as a whole. A document or item that is null or has fewer words than a
-    shingle matches nothing. Repeated items count once; repeated documents are each judged.
+    ``benchmark`` has ``item_id`` and ``text``. Whatever its size, the documents are shingled in one
+    pass. If it fits one index, that is broadcast and nothing is shuffled.
+
+    A very long document is searched whole, and one that is shorter than an item is one window. A
+    document or item that is null or has fewer words than a shingle matches nothing. Repeated items
+    count once; repeated documents are each judged. An empty benchmark matches nothing, an empty
+    table stays empty, and a column named ``matches`` is replaced.
     """
-    first, *others = _searches(benchmark, settings, text)
-    docs = docs.withColumn("matches", first)
-    for found in others:
-        docs = materialize(docs).withColumn("matches", F.concat("matches", found))
-    return docs.withColumn("matches", F.array_sort("matches"))
+    return unpack_rows(_search(docs, benchmark, settings, text), matches="array_sort(matches)")
 
 
 def drop_contaminated(
@@ -79,215 +94,224 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_benchmark_items`` finds nothing, unchanged."""
-    first, *others = (F.size(found) == 0 for found in _searches(benchmark, settings, text))
-    docs = docs.where(first)
-    for is_clean in others:
-        docs = materialize(docs).where(is_clean)
-    return docs
-
-
-def _searches(benchmark: DataFrame, settings: DecontaminationSettings, text: str) -> list[Column]:
-    """The matches of ``text`` with each part of the benchmark."""
-    items = benchmark.selectExpr("BIGINT(item_id)", "STRING(text)").where("text <> ''").distinct()
-    size = items.selectExpr("nvl(sum(octet_length(text)), 1)").first()[0]
-    parts = math.ceil(size / settings.bytes_per_index)
-    found = []
-    for part in range(parts):
-        rows = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").collect()
-        shared = benchmark.sparkSession.sparkContext.broadcast([tuple(row) for row in rows])
-        found.append(map_texts(_Search(shared, settings).matches, text, MATCHES))
-    return found
+    return unpack_rows(_search(docs, benchmark, settings, text).where("size(matches) = 0"))
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings, text: str
+) -> DataFrame:
+    """Each document as ``row``, with its ``matches``. Items are fingerprinted once, in tasks."""
+    hasher = WordHasher()
+
+    def sketches(texts: list[str]) -> list[tuple]:
+        hashes, weights, offsets = shingles = hasher.shingles(texts, settings.shingle_words)
+        parts = (np.split(values.view(np.int64), offsets[1:-1]) for values in (hashes, weights))
+        fingerprints = simhashes(shingles, offsets[:-1], offsets[1:]).view(np.int64)
+        return list(zip(*parts, fingerprints, strict=True))
+
+    items = benchmark.selectExpr("BIGINT(item_id)", "STRING(text)").distinct()
+    items = items.withColumn("sketch", map_texts(sketches, "text", SKETCH))
+    items = items.selectExpr("item_id", "octet_length(text) AS bytes", "sketch.*")
+    items = stored(items, "benchmark").where("size(hashes) > 0")
+    (size,) = aggregate(items, size="nvl(sum(bytes), 0)").first()
+
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
+    if size <= settings.bytes_per_index:
+        index = _ItemIndex(items.toArrow(), settings, hasher)
+        return rows.withColumn("matches", map_texts(index.matches, "text", MATCHES))
+
+    found = _search_in_parts(rows, items, math.ceil(size / settings.bytes_per_index), settings)
+    digest = F.sha2(F.col(text).cast("string"), 256).alias("digest")
+    rows = docs.select(F.struct("*").alias("row"), digest, F.expr(row_hash(docs)).alias("spread"))
+    suspects, clean = split_by_keys(rows, found, "digest")
+    rows = join_groups(suspects, found, "digest", "left").unionByName(clean, True)
+    return with_columns(rows, matches="nvl(matches, array())")
+
+
+def _search_in_parts(
+    rows: DataFrame, items: DataFrame, parts: int, settings: DecontaminationSettings
+) -> DataFrame:
+    """Per ``digest`` of a contaminated text: its ``matches``, and its ``group_size`` in rows.
+
+    A screen of bounded size picks the distinct texts that have a window worth fingerprinting. Only
+    those are shuffled, to meet the index of each part of the benchmark in blocks of equal size.
+    """
+    is_suspect = map_texts(_Screen(items, settings).has_window, "text", "boolean")
+    suspects = aggregate(rows.where(is_suspect), "text", group_size="count(*)")
+    suspects = stored(with_columns(suspects, digest="sha2(text, 256)"), "suspects")
+    (size,) = aggregate(suspects, size="nvl(sum(octet_length(text)), 1)").first()
+    blocks, hasher = math.ceil(size / settings.bytes_per_index), WordHasher()
+
+    def search(texts: pa.Table, part: pa.Table) -> pa.Table:
+        index, found = _ItemIndex(part, settings, hasher), []
+        for run, batch in small_batches(texts["text"].combine_chunks()):
+            for digest, matches in zip(texts["digest"][run], index.matches(batch), strict=True):
+                found += [(digest.as_py(), *match) for match in matches]
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(FOUND)))
+
+    texts = with_columns(suspects, block=f"pmod(hash(digest), {blocks})")
+    items = with_columns(items, part=f"pmod(hash(item_id, fingerprint), {parts})")
+    texts = with_columns(texts, part=f"explode(sequence(0, {parts - 1}))").groupBy("part", "block")
+    items = with_columns(items, block=f"explode(sequence(0, {blocks - 1}))")
+    found = texts.cogroup(items.groupBy("part", "block")).applyInArrow(
+        lambda ours, theirs: search(ours, theirs), "digest string, item_id long, similarity double"
+    )
+    found = aggregate(found, "digest", matches="collect_list(struct(item_id, similarity))")
+    return stored(found.join(suspects.select("digest", "group_size"), "digest"), "contaminated")
 
 
 def simhashes(shingles: Shingles, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The fingerprint of each range of shingles, from prefix sums of their weighted votes."""
+    """The fingerprint of each range of shingles as two words, from prefix sums of their votes."""
     low = starts.min(initial=len(shingles.hashes))
     edges = np.zeros(ends.max(initial=low) - low + 1, np.int32)
     np.add.at(edges, starts - low, 1)
     np.add.at(edges, ends - low, -1)
     covered = low + np.flatnonzero(np.cumsum(edges))
-    bits = np.unpackbits(shingles.hashes[covered].view(np.uint8)).reshape(-1, BITS)
+
+    hashes = shingles.hashes[covered]
+    bits = np.unpackbits(np.stack([hashes, mix(hashes)], axis=1).view(np.uint8), axis=1)
+    strengths = np.rint(VOTE_SCALE * np.sqrt(shingles.weights[covered, None])).astype(np.int32)
     votes = np.zeros((len(covered) + 1, BITS), np.int32)
-    votes[1:] = (2 * bits.view(np.int8) - 1) * shingles.weights[covered, None].astype(np.int32)
+    votes[1:] = (2 * bits.view(np.int8) - 1) * strengths
     np.cumsum(votes, axis=0, out=votes)
     first = np.searchsorted(covered, starts)
-    return np.packbits(votes[first + ends - starts] - votes[first] > 0).view(np.uint64)
+    return np.packbits(votes[first + ends - starts] - votes[first] > 0, axis=1).view(np.uint64)
 
 
 class HammingIndex:
     """Finds every stored fingerprint that has a query's size and is within ``radius`` bits of it.
 
-    Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that differed by two bits in every
-    block would be too far apart, so it is enough to index each block with its one-bit variants.
+    Fingerprints, which are rows of words, are cut into more than ``radius / 2`` blocks. Two that
+    differed by two bits in every block would be too far apart, so it is enough to index each block
+    with its one-bit variants.
     """
 
     def __init__(self, fingerprints: np.ndarray, sizes: np.ndarray, radius: int) -> None:
         self.fingerprints, self.sizes, self.radius, self.tables = fingerprints, sizes, radius, []
-        blocks, size_keys = radius // 2 + 1, mix(sizes.astype(np.uint64))
-        for low, high in pairwise(BITS * block // blocks for block in range(blocks + 1)):
-            mask = np.uint64((1 << high) - (1 << low))
-            flips = np.array([0, *(1 << bit for bit in range(low, high))], np.uint64)
-            keys = ((fingerprints & mask ^ size_keys)[:, None] ^ flips).ravel()
-            order = np.argsort(keys)
-            self.tables.append((mask, keys[order], (order // len(flips)).astype(np.int32)))
+        blocks, size_keys = radius // (2 * fingerprints.shape[1]) + 1, mix(sizes.astype(np.uint64))
+        for word, values in enumerate(fingerprints.T):
+            for low, high in pairwise(64 * block // blocks for block in range(blocks + 1)):
+                mask = np.uint64((1 << high) - (1 << low))
+                flips = np.array([0, *(1 << bit for bit in range(low, high))], np.uint64)
+                keys = ((values & mask ^ size_keys)[:, None] ^ flips).ravel()
+                order = np.argsort(keys)
+                keys, starts = np.unique(keys[order], return_index=True)
+                owners = (order // len(flips)).astype(np.int32)
+                self.tables.append((word, mask, keys, np.append(starts, len(order)), owners))
 
     def search(self, queries: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int, int]]:
         """Each distance with the positions of its query and stored fingerprint, nearest first."""
         found, size_keys = set(), mix(sizes.astype(np.uint64))
-        for mask, keys, owners in self.tables:
-            wanted = queries & mask ^ size_keys
-            first, last = (np.searchsorted(keys, wanted, side) for side in ("left", "right"))
+        for word, mask, keys, starts, owners in self.tables:
+            wanted = queries[:, word] & mask ^ size_keys
+            first, last = (starts[keys.searchsorted(wanted, side)] for side in ("left", "right"))
             asked, slots = expand_ranges(first, last - first)
             held = owners[slots]
-            distances = np.bitwise_count(queries[asked] ^ self.fingerprints[held])
+            differing = queries.take(asked, axis=0) ^ self.fingerprints.take(held, axis=0)
+            distances = sum(np.bitwise_count(differing).T)
             near = (distances <= self.radius) & (sizes[asked] == self.sizes[held])
-            found.update(map(tuple, np.stack([distances, asked, held], axis=1)[near].tolist()))
+            found.update(zip(*(each[near].tolist() for each in (distances, asked, held))))
         return sorted(found)
 
 
-class _RareShingleIndex:
-    """Finds every item that a range of shingles could match, by prefix filtering.
-
-    It holds so many of each item's rarest shingles that the rest weigh less than the threshold
-    asks for. A match must thus have one of them, and wording that many items share is left out.
-    """
-
-    def __init__(self, items: Shingles, threshold: float) -> None:
-        sizes = np.diff(items.offsets)
-        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        _, kinds, counts = np.unique(items.hashes, return_inverse=True, return_counts=True)
-        by_rarity = np.lexsort((counts[kinds], owners))
-        before = offsets_of(items.weights[by_rarity])
-        remaining = before[items.offsets[1:]][owners] - before[:-1]
-        is_needed = remaining / np.diff(before[items.offsets])[owners] >= threshold
-
-        owners = owners[is_needed]
-        keys = items.hashes[by_rarity[is_needed]] ^ mix(sizes.astype(np.uint64))[owners]
-        order = np.argsort(keys)
-        self.keys, self.owners = keys[order], owners[order]
-
-    def search(
-        self, shingles: Shingles, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """The position of each range, with each item of its size that has a rare shingle in it."""
-        ranges, places = expand_ranges(starts, ends - starts)
-        wanted = shingles.hashes[places] ^ mix(sizes.astype(np.uint64))[ranges]
-        first, last = (np.searchsorted(self.keys, wanted, side) for side in ("left", "right"))
-        hits = np.unique(np.stack([ranges, first, last], axis=1)[last > first], axis=0)
-        for at, slots in groupby(hits.tolist(), key=lambda hit: hit[0]):
-            items = np.concatenate([self.owners[low:high] for _, low, high in slots])
-            yield from ((at, item) for item in np.unique(items).tolist())
-
-
-class _Search:
-    """Builds the index of one broadcast part of the benchmark in each task that needs it."""
-
-    def __init__(self, items: Broadcast, settings: DecontaminationSettings) -> None:
-        self.items, self.settings = items, settings
-
-    @cached_property
-    def index(self) -> _ItemIndex:
-        return _ItemIndex(self.items.value, self.settings)
-
-    def matches(self, texts: list[str]) -> list[list[tuple]]:
-        return self.index.matches(texts)
-
-
 class _ItemIndex:
-    def __init__(self, items: list[tuple[int, str]], settings: DecontaminationSettings) -> None:
-        self.settings, self.hasher = settings, WordHasher()
-        self.ids = [item_id for item_id, _ in items]
-        self.shingles = self.hasher.shingles([text for _, text in items], settings.shingle_words)
+    """The fingerprints and shingles of some items, ready to be searched."""
 
-        self.known = np.unique(self.shingles.hashes)
+    def __init__(
+        self, items: pa.Table, settings: DecontaminationSettings, hasher: WordHasher
+    ) -> None:
+        self.settings, self.hasher, self.ids = settings, hasher, items["item_id"].to_pylist()
+        lists = [items[name].combine_chunks() for name in ("hashes", "weights", "fingerprint")]
+        hashes, weights, fingerprints = (each.flatten().to_numpy() for each in lists)
+        sizes = lists[0].value_lengths().to_numpy()
+        self.shingles = Shingles(hashes.view(np.uint64), weights, offsets_of(sizes))
+        self.sizes = sorted(set(sizes.tolist()))
+        fingerprints = fingerprints.view(np.uint64).reshape(-1, BITS // 64)
+        self.index = HammingIndex(fingerprints, sizes, settings.radius)
+
+        self.known = np.sort(self.shingles.hashes)
         self.slot_mask = np.uint64((8 << len(self.known).bit_length()) - 1)
         self.is_slot_used = np.zeros(int(self.slot_mask) + 1, bool)
         self.is_slot_used[self.known & self.slot_mask] = True
 
-        sizes = np.diff(self.shingles.offsets)
-        self.sizes = np.unique(sizes[sizes > 0]).tolist()
-        offsets = self.shingles.offsets
-        batches = np.array_split(np.arange(len(items)), len(items) // ITEMS_AT_ONCE + 1)
-        fingerprints = [simhashes(self.shingles, offsets[at], offsets[at + 1]) for at in batches]
-        self.index = HammingIndex(np.concatenate(fingerprints), sizes, settings.radius)
-        self.rare = _RareShingleIndex(self.shingles, settings.threshold)
-
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         shingles = self.hasher.shingles(texts, self.settings.shingle_words)
+        windows = _windows(shingles, self._is_known(shingles.hashes), self.sizes, self.settings)
+        item_bag = cache(lambda item: _bag(self.shingles, *self.shingles.offsets[item : item + 2]))
         best = [Counter() for _ in texts]
-        for sizes, owners, starts, ends in self._windows(shingles):
-            for _, window, item in self.index.search(simhashes(shingles, starts, ends), sizes):
-                self._compare(shingles, starts[window], ends[window], item, best[owners[window]])
-            first, last = _overlapping_runs(sizes, starts, ends)
-            for at, item in self.rare.search(shingles, starts[first], ends[last], sizes[first]):
-                run, found = slice(first[at], last[at] + 1), best[owners[first[at]]]
+        for sizes, owners, starts, ends in windows:
+            for _, at, item in self.index.search(simhashes(shingles, starts, ends), sizes):
+                found = best[owners[at]]
                 if found[item] < 1:
-                    self._sweep(shingles, starts[run], ends[run], item, found)
+                    similarity = _similarity(_bag(shingles, starts[at], ends[at]), item_bag(item))
+                    if similarity >= max(self.settings.threshold, found[item]):
+                        found[item] = similarity
         return [[(self.ids[item], value) for item, value in found.items()] for found in best]
 
-    def _compare(self, shingles: Shingles, start: int, end: int, item: int, found: Counter) -> None:
-        """Enter the window's similarity in ``found`` if it is the item's best match so far."""
-        if found[item] < 1:
-            similarity = self._similarity(_bag(shingles, start, end), item)
-            if similarity >= max(self.settings.threshold, found[item]):
-                found[item] = similarity
-
-    def _sweep(
-        self, shingles: Shingles, starts: np.ndarray, ends: np.ndarray, item: int, found: Counter
-    ) -> None:
-        """Compare all windows of a run that could be a better match than the one ``found``.
-
-        The bound counts a shingle of the item as often as the window has it, so it is never low.
-        """
-        low, high, own = starts[0], ends[-1], slice(*self.shingles.offsets[item : item + 2])
-        wanted, weight = self.shingles.hashes[own], self.shingles.weights[own].sum()
-        is_shared, weights = np.isin(shingles.hashes[low:high], wanted), shingles.weights[low:high]
-        shared, whole = (
-            sums[ends - low] - sums[starts - low]
-            for sums in (offsets_of(weights * is_shared), offsets_of(weights))
-        )
-        bounds = shared / np.maximum(whole, weight)
-        for window in np.argsort(-bounds):
-            if bounds[window] < self.settings.threshold or bounds[window] <= found[item]:
-                break
-            self._compare(shingles, starts[window], ends[window], item, found)
-
-    def _windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of windows: the item size that each stands for, and its text, start and end.
-
-        A window shares no more weight with an item than it shares with the whole benchmark.
-        Windows that fall short of the threshold even by that bound are not fingerprinted.
-        """
-        shares = self._is_known(shingles.hashes) * FIXED_POINT
-        threshold = math.floor(self.settings.threshold * FIXED_POINT)
-        surplus = offsets_of(shingles.weights * (shares - threshold))
-        firsts, lasts = shingles.offsets[:-1], shingles.offsets[1:]
-        promising = (surplus[lasts] >= surplus[firsts]) & (lasts > firsts)
-        whole_texts, lengths = firsts[promising], (lasts - firsts)[promising]
-
-        waiting = []
-        for size in self.sizes:
-            sliding = np.flatnonzero(surplus[size:] >= surplus[:-size])
-            for starts in (sliding, whole_texts[lengths < size]):
-                for at in range(0, len(starts), WINDOWS_AT_ONCE):
-                    waiting.append((size, starts[at : at + WINDOWS_AT_ONCE]))
-                    if sum(len(some) for _, some in waiting) >= WINDOWS_AT_ONCE:
-                        yield _within_texts(waiting, shingles.offsets)
-                        waiting = []
-        if waiting:
-            yield _within_texts(waiting, shingles.offsets)
-
     def _is_known(self, hashes: np.ndarray) -> np.ndarray:
-        """Which shingles the benchmark has. A sparse table of flags spares most the search."""
+        """Which shingles the items have. A sparse table of flags spares most the search."""
         is_known = self.is_slot_used.take((hashes & self.slot_mask).view(np.int64))
         suspects = np.flatnonzero(is_known)
         nearest = self.known.take(np.searchsorted(self.known, hashes[suspects]), mode="clip")
         is_known[suspects] = nearest == hashes[suspects]
         return is_known
 
-    def _similarity(self, window: Counter, item: int) -> float:
-        wanted = _bag(self.shingles, *self.shingles.offsets[item : item + 2])
-        return (window & wanted).total() / max(window.total(), wanted.total())
+
+class _Screen:
+    """A Bloom filter of all shingles of a benchmark. The fuller it is, the more texts pass."""
+
+    SHIFTS = (40, 46, 52, 58)
+
+    def __init__(self, items: DataFrame, settings: DecontaminationSettings) -> None:
+        self.settings, self.hasher = settings, WordHasher()
+        count, self.sizes = aggregate(
+            items, count="sum(size(hashes))", sizes="array_sort(collect_set(size(hashes)))"
+        ).first()
+        self.words = np.zeros(min(1 << count.bit_length(), MAX_SCREEN_WORDS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, INT(shiftright(h, {by}) & 63))" for by in self.SHIFTS)
+        words = aggregate(
+            items.selectExpr("explode(hashes) AS h"),
+            f"h & {len(self.words) - 1} AS word",
+            bits=f"bit_or({bits})",
+        ).toArrow()
+        self.words[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def has_window(self, texts: list[str]) -> np.ndarray:
+        shingles = self.hasher.shingles(texts, self.settings.shingle_words)
+        hashes = shingles.hashes.view(np.int64)
+        bits = np.bitwise_or.reduce([1 << (hashes >> by & 63) for by in self.SHIFTS])
+        may_be_known = self.words[hashes & (len(self.words) - 1)] & bits == bits
+        has_window = np.zeros(len(texts), bool)
+        for _, owners, _, _ in _windows(shingles, may_be_known, self.sizes, self.settings):
+            has_window[owners] = True
+        return has_window
+
+
+def _windows(
+    shingles: Shingles, is_known: np.ndarray, sizes: list[int], settings: DecontaminationSettings
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of windows: the item size that each stands for, and its text, start and end.
+
+    A window shares no more weight with an item than it shares with the whole benchmark. Windows
+    that fall short of the threshold even by that bound are not worth fingerprinting.
+    """
+    threshold = math.floor(settings.threshold * FIXED_POINT)
+    surplus = offsets_of(shingles.weights * (is_known * FIXED_POINT - threshold))
+    firsts, lasts = shingles.offsets[:-1], shingles.offsets[1:]
+    promising = (surplus[lasts] >= surplus[firsts]) & (lasts > firsts)
+    whole_texts, lengths = firsts[promising], (lasts - firsts)[promising]
+
+    waiting = []
+    for size in sizes:
+        sliding = np.flatnonzero(surplus[size:] >= surplus[:-size])
+        for starts in (sliding, whole_texts[lengths < size]):
+            for at in range(0, len(starts), WINDOWS_AT_ONCE):
+                waiting.append((size, starts[at : at + WINDOWS_AT_ONCE]))
+                if sum(len(some) for _, some in waiting) >= WINDOWS_AT_ONCE:
+                    yield _within_texts(waiting, shingles.offsets)
+                    waiting = []
+    if waiting:
+        yield _within_texts(waiting, shingles.offsets)
 
 
 def _within_texts(windows: list[tuple], offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -300,16 +324,6 @@ def _within_texts(windows: list[tuple], offsets: np.ndarray) -> tuple[np.ndarray
     return sizes[fits], owners[fits], starts[fits], ends[fits]
 
 
-def _overlapping_runs(
-    sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last of each run of windows of one size that start inside the one before."""
-    is_edge = np.ones(len(starts) + 1, bool)
-    is_edge[1:-1] = (np.diff(sizes) != 0) | (np.diff(starts) <= 0) | (starts[1:] >= ends[:-1])
-    edges = np.flatnonzero(is_edge)
-    return edges[:-1], edges[1:] - 1
-
-
 def _bag(shingles: Shingles, start: int, end: int) -> Counter:
     """The total weight of each shingle in a range."""
     bag = Counter()
@@ -317,3 +331,7 @@ def _bag(shingles: Shingles, start: int, end: int) -> Counter:
     for shingle, weight in zip(hashes, weights, strict=True):
         bag[shingle] += weight
     return bag
+
+
+def _similarity(window: Counter, item: Counter) -> float:
+    return (window & item).total() / max(window.total(), item.total())
