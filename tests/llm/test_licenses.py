@@ -1,6 +1,9 @@
 """Licences are recognised in any layout, but not after a change of wording. Holders are made up."""
 
+import random
+import re
 import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -49,6 +52,58 @@ def test_variants_near_misses_and_odd_rows(spark, monkeypatch, as_on_a_cluster,
     assert_same_rows(found.select("doc_id", "matches"), expected)
 
 
+def test_ordinary_headers_and_the_whole_texts_of_long_licences(spark):
+    mit, (bsd, _) = license_texts.MIT, license_texts.TEXTS["BSD-3-Clause"]
+    reserved, long = "LicenseRef-All-Rights-Reserved", license_texts.long_texts()
+    cases = [
+        (f"{mit}\nint x;", ["MIT"]),
+        (f"Copyright (c) 2020, Nobody\nAll rights reserved.\n\n{bsd}\n\nint x;", ["BSD-3-Clause"]),
+        (as_comment(f"Copyright 2020 Nobody Inc. All rights reserved. {bsd}"), ["BSD-3-Clause"]),
+        ("Copyright 2020 A. Licensed under the MIT License.", ["MIT"]),
+        ("(c) 2020 Nobody, released under the MIT licence. See the file.", ["MIT"]),
+        ("Copyright 2020 A. Nobody. All Rights Reserved.", [reserved]),
+        (f"All rights reserved.\n{prose(200, 1)}\n{mit}", [reserved, "MIT"]),
+        ("Not all rights reserved.", []),
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0-only"]),
+        (long["MPL-2.0"].replace("royalty-free", "paid"), []),
+        (long["GPL-2.0"].replace("Copyright (C) 1989", "At a new address\n(C) 1989"), ["GPL-2.0"]),
+    ]
+    for name, text in long.items():
+        cases += [(text, [name]), (f"/*\n{textwrap.indent(text, ' * ')} */\nint x;", [name])]
+    docs = docs_of(spark, enumerate(text for text, _ in cases))
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark))
+    assert_same_rows(found.select("doc_id", "licenses"), enumerate(names for _, names in cases))
+
+
+def test_runs_of_lines_match_as_when_each_is_compared_with_each_known_text(spark):
+    def normal(text: str) -> str:
+        text = text.lower().replace("licence", "license").replace("&", "and")
+        return " ".join(re.findall("[a-z]+", re.sub("(?m)copyright 20.*$", "", text)))
+
+    def line() -> str:
+        return " ".join(pick.choices(["use", "Licence", "LICENSE,", "&", "and", "#"], k=3))
+
+    pick, expected = random.Random(2), []
+    known = [line(), *(f"{line()}\n{line()}" for _ in range(30))]
+    known = [(normal(text), text) for text in known]
+    texts = [
+        [pick.choice([line(), line(), line(), "", "Copyright 2020 Nobody"]) for _ in range(12)]
+        for _ in range(300)
+    ]
+    for key, lines in enumerate(texts):
+        lines = [each for each in lines if normal(each)]
+        spans = combinations(range(len(lines) + 1), 2)
+        runs = [(set(range(a, b)), normal("\n".join(lines[a:b]))) for a, b in spans]
+        found = [(span, name) for span, name in runs if name in dict(known)]
+        names = {name for span, name in found if not any(span < other for other, _ in found)}
+        expected.append((key, sorted(names)))
+    assert 50 < sum(bool(names) for _, names in expected) < 290
+
+    docs = docs_of(spark, enumerate(map("\n".join, texts)))
+    catalogue = small_frame(spark, known, "license_id string, text string")
+    assert_same_rows(licenses.scan_licenses(docs, catalogue).select("doc_id", "licenses"), expected)
+
+
 def test_a_catalogue_of_ones_own_with_odd_rows_and_empty_tables(spark):
     known = [("B", "Do as you like"), ("A", "do as you LIKE!"), ("A", "Do as you like")]
     known += [("C", None), (None, "x"), ("D", "")]

@@ -1,11 +1,13 @@
-"""The built-in catalogue: short public licences, standard headers and one-line notices.
+"""The built-in catalogue: public licences, standard headers and one-line notices.
 
-Licences go by their SPDX identifiers. For long licences, pass a catalogue of your own.
+Licences go by their SPDX identifiers. The long ones are the files in ``license_files``, as their
+stewards publish them. To know another, add its text there under its identifier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -102,6 +104,7 @@ NAMES = {
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPLv2", "GPLv2", "GPL 2.0"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPLv3", "GPLv3", "GPL 3.0"],
     "ISC": ["ISC"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPLv2.1", "LGPL 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPLv3", "LGPL 3.0"],
     "MIT": ["MIT"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
@@ -110,14 +113,29 @@ SUBJECTS = ("", "This work is", "This project is", "This software is")
 VERBS = ("licensed", "released", "distributed")
 OBJECTS = ("{}", "the {}", "the {} License", "a {} License")
 
+# Long licences are often copied without what stands above the first of these, or below the second.
+PREAMBLE, END_OF_TERMS = "Preamble", "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The whole text of each long licence."""
+    found = files(__package__).joinpath("license_files").iterdir()
+    return dict(sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in found))
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every licence identifier with each of its texts and notices."""
     for license_id, (text, titles) in TEXTS.items():
         for title in ("", *titles):
             yield license_id, f"{title}\n\n{text}"
-    for license_id in sorted({*TEXTS, *NAMES}):
-        yield license_id, f"SPDX-License-Identifier: {license_id}"
+    for license_id, text in long_texts().items():
+        for copy in dict.fromkeys([text, "".join(text.partition(END_OF_TERMS)[:2])]):
+            for start in {0, max(copy.find(PREAMBLE), 0)}:
+                yield license_id, copy[start:]
+    for name in sorted({*TEXTS, *NAMES, *long_texts()}):
+        has_versions = name.partition("-")[0].endswith(("GPL", "GFDL")) and name[-1].isdigit()
+        for license_id in (name, f"{name}-only", f"{name}-or-later") if has_versions else (name,):
+            yield license_id, f"SPDX-License-Identifier: {license_id}"
     for license_id, names in NAMES.items():
         for subject, verb, named, name in product(SUBJECTS, VERBS, OBJECTS, names):
             yield license_id, f"{subject} {verb} under {named.format(name)}."

@@ -1,33 +1,41 @@
 """Finding licences by the digests of canonical text.
 
 The canonical form of a text is its words without case, punctuation, layout, list numbers and
-copyright lines, with one spelling for equivalent words. A document, and each of its paragraphs and
-lines, is hashed whole in that form and joined to the digests of known licences. A changed word
-therefore is no match: "not licensed under the MIT License" does not count as MIT.
+copyright statements, with one spelling for equivalent words. A document is hashed whole in that
+form and joined to the digests of known licences. So is every run of whole lines or sentences that
+starts like a known text and has as many words. A changed word therefore is no match: "not licensed
+under the MIT License" does not count as MIT.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upliftspark.functions.sql import aggregate, project, with_columns
-from upliftspark.llm.batches import map_texts
+from upliftspark.functions.sql import aggregate, project, struct
+from upliftspark.llm.batches import expand_ranges, map_texts, offsets_of
+from upliftspark.llm.expressions import let, running_maxima
 from upliftspark.llm.license_texts import known_texts
-from upliftspark.runtime import small_frame
+from upliftspark.llm.words import WordHasher
+from upliftspark.runtime import collect_bounded, small_frame
 from upliftspark.sources.tables import stored
 
 MAX_BROADCAST_DIGESTS = 1_000_000
 
+# First words are told apart by this many hash values, which bounds what tasks know of a catalogue.
+OPENINGS = 1_024
+
 # Spellings that the SPDX matching guidelines treat as the same, and the one used for each.
 EQUIVALENT_WORDS = {
-    "&": "and",
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
     "authorisation": "authorization",
@@ -57,13 +65,25 @@ EQUIVALENT_PHRASES = {
     "per cent": "percent",
     "sub license": "sublicense",
 }
+
+# A reservation of rights is part of the notice of a licence that starts within this many words.
 RESERVATION = "all rights reserved"
+NOTICE_WORDS = 50
+
+# A copyright statement runs to the end of its sentence or line, or up to a notice. Sentences of one
+# or two words after it, such as those that follow an initial, are the rest of the holder's name.
+COPYRIGHT_MARKS = ("©", "(c)", "copyright")
+_MARK = r"©|\(c\)\s*\d{4}|copyright:?\s*(?:©|\(c\)|\d{4}|[\[<{])"
+_NOTICE = rf"(?:{RESERVATION}|(?:licen[cs]ed|released|distributed) under|spdx-)"
+_NAME = r"(?:(?!licen|\.\s)\S)++"
+_MORE_NAME = rf"\.[ \t]++{_NAME}(?:[ \t]++{_NAME})??(?=\.\s|[ \t\r]*+(?:$|{_NOTICE}))"
+COPYRIGHT = re.compile(rf"(?:{_MARK})(?:(?!{_NOTICE}|\.\s).)*+(?:{_MORE_NAME})*+", re.MULTILINE)
 
-WORD = re.compile(r"[^\W_]+|&")
-COPYRIGHT_LINE = re.compile(r"\W*?(?:©|\(c\)\s*\d{4}|copyright:?\s*(?:©|\(c\)|\d{4}|[\[<{]))")
-LIST_NUMBER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s")
+# A list number is known by the end of the clause before it, so that line breaks do not matter.
+LIST_NUMBER = re.compile(r"([.:;](?<!\bv\.)\s[\W_]{,400}+)(?:\d\d?|[a-z]|[ivx]{2,4})(?=[.)]\s)")
 
-UNITS = "array<struct<scope: string, line: int, digest: binary>>"
+ENTRY = "struct<digest: binary, opening: int, words: int>"
+UNITS = "array<struct<scope: string, line: int, start: int, end: int, digest: binary>>"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -77,78 +97,159 @@ def scan_licenses(
     """One row per id: ``has_license``, the sorted ``licenses``, and the ``matches`` behind them.
 
     ``catalogue`` has ``license_id`` and ``text``. A match has the ``line`` on which it starts, from
-    1, its ``scope`` (text, paragraph or line) and its ``license_id``. If a whole text matches, its
-    parts are not listed. The catalogue's digests are broadcast if they are few, and otherwise both
-    sides shuffle digests alone.
-
-    Null and empty texts match nothing. Rows with the same id, or without one, are taken together.
-    Catalogue rows without an id or words are ignored, and a text known under two ids matches both.
+    1, its ``license_id``, and its ``scope``: the whole text, a paragraph or more, or one line. A
+    match hides those inside it, and a reservation of rights just above it. The catalogue's digests
+    are broadcast if they are few, and otherwise both sides shuffle digests alone.
+
+    Null and empty texts match nothing, and a very long one is scanned whole. Rows with the same id,
+    or without one, are taken together. Catalogue rows without an id or words are ignored, and a
+    text known under two ids matches both. An empty table gives no rows, and an empty catalogue no
+    matches. Other columns are ignored, whatever their names.
     """
-    known = catalogue.where("license_id IS NOT NULL").select(
-        "license_id", map_texts(_whole_digests, "text", "binary").alias("digest")
-    )
-    known = stored(known.where("digest IS NOT NULL").distinct(), "licenses")
-    is_small = known.count() <= MAX_BROADCAST_DIGESTS
+    entries = catalogue.withColumn("entry", map_texts(_Scanner().entries, "text", ENTRY))
+    entries = entries.where("license_id IS NOT NULL").select("license_id", "entry.*")
+    known = aggregate(entries, "digest", "opening", "words", license_ids="collect_set(license_id)")
+    known = stored(known, "licenses").where("digest IS NOT NULL")
+    shapes = aggregate(known, "opening", "words", digests="count(*)")
+    shapes = collect_bounded(shapes, "The list of licence lengths")
+    is_small = sum(shape.digests for shape in shapes) <= MAX_BROADCAST_DIGESTS
+
+    scanner = _Scanner([shape[:2] for shape in shapes])
     units = docs.select(
-        F.col(id_column).alias("id"), F.inline_outer(map_texts(_units, text, UNITS))
-    )
+        F.col(id_column).alias("id"),
+        F.xxhash64(F.col(text).cast("string")).alias("version"),
+        map_texts(scanner.units, text, UNITS).alias("units"),
+    ).selectExpr("id", "version", "inline_outer(units)")
     joined = units.join(known.hint("broadcast" if is_small else "shuffle_hash"), "digest", "left")
-    found = aggregate(
-        joined.where("license_id IS NOT NULL OR scope IS NULL OR scope = 'text'"),
+    texts = aggregate(
+        joined.where("license_ids IS NOT NULL OR scope = 'text'"),
         "id",
-        matches="""array_sort(
-            collect_set(struct(line, scope, license_id)) FILTER (WHERE license_id IS NOT NULL))""",
+        "version",
+        found="""array_sort(collect_set(struct(start, -end, end, line, scope, license_ids))
+                            FILTER (WHERE license_ids IS NOT NULL))""",
     )
-    whole = "filter(matches, m -> m.scope = 'text')"
+    outermost = let("filter(found, (m, i) -> m.end > reach[i])", reach=running_maxima("found.end"))
+    match = struct(line="m.line", scope="m.scope", license_id="name")
+    matches = f"flatten(transform({outermost}, m -> transform(m.license_ids, name -> {match})))"
     return project(
-        with_columns(found, matches=f"IF(size({whole}) > 0, {whole}, matches)"),
+        aggregate(texts, "id", found=f"array_distinct(flatten(collect_set({matches})))"),
         **{id_column: "id"},
-        has_license="size(matches) > 0",
-        licenses="array_sort(array_distinct(matches.license_id))",
-        matches="matches",
+        has_license="size(found) > 0",
+        licenses="array_sort(array_distinct(found.license_id))",
+        matches="array_sort(found)",
     )
 
 
-def canonical_lines(text: str) -> list[str]:
-    """The canonical words of each line. Of a copyright line only a reservation of rights stays."""
-    lines = []
-    for line in unicodedata.normalize("NFKC", text).casefold().split("\n"):
-        number = LIST_NUMBER.match(line)
-        words = WORD.findall(line, number.end() if number else 0)
-        canonical = " ".join(map(EQUIVALENT_WORDS.get, words, words))
-        if COPYRIGHT_LINE.match(line):
-            canonical = RESERVATION if canonical.endswith(RESERVATION) else ""
-        lines.append(canonical)
-    return lines
-
-
-def _digest(lines: Iterable[str]) -> bytes | None:
-    """Beside other text, a reservation of rights is part of the copyright notice, and left out."""
-    lines = [line for line in lines if line]
-    if not lines:
-        return None
-    joined = " ".join(line for line in lines if line != RESERVATION) or RESERVATION
-    for phrase, spelling in EQUIVALENT_PHRASES.items():
-        joined = joined.replace(phrase, spelling)
-    return xxhash.xxh3_128_digest(joined.encode())
-
-
-def _whole_digests(texts: list[str]) -> list[bytes | None]:
-    return [_digest(canonical_lines(text)) for text in texts]
-
-
-def _units(texts: list[str]) -> list[list[tuple]]:
-    return [_units_of(canonical_lines(text)) for text in texts]
-
-
-def _units_of(lines: list[str]) -> list[tuple]:
-    """Each distinct digest of a text once, with the widest scope and first line that have it."""
-    units = {_digest(lines): ("text", 1)}
-    numbered = list(enumerate(lines, start=1))
-    for has_words, run in groupby(numbered, key=lambda entry: bool(entry[1])):
-        numbers, paragraph = zip(*run, strict=True)
-        if has_words and 1 < len(paragraph) < len(lines):
-            units.setdefault(_digest(paragraph), ("paragraph", numbers[0]))
-    for number, line in numbered:
-        units.setdefault(_digest([line]), ("line", number))
-    return [(*unit, digest) for digest, unit in units.items() if digest]
+class _Canonical(NamedTuple):
+    """The canonical words of a batch, of which text ``i`` has ``offsets[i]:offsets[i + 1]``.
+
+    ``is_edge`` says whether a line or sentence starts at a word, and ends with one more True. A
+    reservation of rights is no part of the words. It has its text, its line and the word after it.
+    """
+
+    hashes: np.ndarray
+    lines: np.ndarray
+    is_edge: np.ndarray
+    offsets: np.ndarray
+    reservations: list[list[int]]
+
+
+class _Scanner:
+    """The steps that run in tasks. ``shapes`` are the opening and word count of known texts."""
+
+    def __init__(self, shapes: Sequence[tuple[int, int]] = ()) -> None:
+        self.hasher = WordHasher()
+        self.openings, self.lengths = np.array(sorted(shapes), np.int64).reshape(-1, 2).T
+
+    def entries(self, texts: list[str]) -> list[tuple | None]:
+        words = self._canonical(texts)
+        runs = np.split(words.hashes, words.offsets[1:-1])
+        for text, *_ in words.reservations:
+            runs[text] = runs[text] if len(runs[text]) else self._hashes(RESERVATION)
+        return [(_digest(run), run[0] % OPENINGS, len(run)) if len(run) else None for run in runs]
+
+    def units(self, texts: list[str]) -> list[list[tuple]]:
+        """What could be a known text: each text itself, runs of its words, and its reservations."""
+        hashes, lines, is_edge, offsets, reservations = self._canonical(texts)
+        spans = list(pairwise(offsets.tolist()))
+        units = [[("text", 1, 0, end - at + 1, _digest(hashes[at:end]))] for at, end in spans]
+
+        starts = np.flatnonzero(is_edge[:-1])
+        openings = (hashes[starts] % OPENINGS).view(np.int64)
+        first, last = (self.openings.searchsorted(openings, side) for side in ("left", "right"))
+        tried, shapes = expand_ranges(first, last - first)
+        starts, ends = starts[tried], starts[tried] + self.lengths[shapes]
+        owners = offsets.searchsorted(starts, "right") - 1
+        fits = (ends <= offsets[owners + 1]) & is_edge.take(ends, mode="clip")
+        for text, start, end in np.stack([owners, starts, ends], axis=1)[fits].tolist():
+            scope = "line" if lines[start] == lines[end - 1] else "paragraph"
+            place = int(lines[start]), start - spans[text][0], end - spans[text][0]
+            units[text].append((scope, *place, _digest(hashes[start:end])))
+
+        # Placed like this, a reservation lies inside any match that covers it or follows closely.
+        reserved = _digest(self._hashes(RESERVATION))
+        for text, line, word in reservations:
+            word -= spans[text][0]
+            units[text].append(("line", line, word + NOTICE_WORDS, word + 1, reserved))
+        return units
+
+    def _canonical(self, texts: list[str]) -> _Canonical:
+        texts = [_without_asides(text) for text in texts]
+        hashes, starts, _, offsets = self.hasher.words(texts)
+        characters = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+        breaks = np.flatnonzero(characters == ord("\n"))
+        stops = np.flatnonzero(np.isin(characters, [*b".!?"]))
+        stops = stops[characters[stops + 1] <= ord(" ")]
+        is_edge = np.zeros(len(hashes) + 1, bool)
+        is_edge[starts.searchsorted(np.concatenate((breaks, stops)))] = True
+
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        first_lines = breaks.searchsorted(offsets_of([len(text) + 1 for text in texts]))
+        passed = np.bincount(starts.searchsorted(breaks), minlength=len(hashes)).cumsum()
+        lines = passed[: len(hashes)] - first_lines[owners] + 1
+
+        is_kept = np.ones(len(hashes), bool)
+        for variant, standard in self._spellings:
+            places = _occurrences(hashes, owners, variant)
+            hashes[places[:, : len(standard)]] = standard
+            is_kept[places[:, len(standard) :]] = False
+        reserved = _occurrences(hashes, owners, self._hashes(RESERVATION))
+        reserved = reserved[is_edge[reserved[:, 0]] & is_edge[reserved[:, -1] + 1]]
+        is_kept[reserved] = False
+
+        at, kept_before = reserved[:, 0], offsets_of(is_kept)
+        return _Canonical(
+            hashes[is_kept],
+            lines[is_kept],
+            is_edge[np.append(is_kept, True)],
+            kept_before[offsets],
+            np.stack([owners[at], lines[at], kept_before[at]], axis=1).tolist(),
+        )
+
+    def _hashes(self, phrase: str) -> np.ndarray:
+        return self.hasher.words([phrase]).hashes
+
+    @cached_property
+    def _spellings(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        pairs = (EQUIVALENT_WORDS | EQUIVALENT_PHRASES).items()
+        return [(self._hashes(variant), self._hashes(standard)) for variant, standard in pairs]
+
+
+def _without_asides(text: str) -> str:
+    """A text in lower case, without copyright statements and list numbers, on the same lines."""
+    text = ". " + unicodedata.normalize("NFKC", text).casefold().replace("&", " and ")
+    if any(mark in text for mark in COPYRIGHT_MARKS):
+        text = COPYRIGHT.sub(lambda statement: ". " + "\n" * statement[0].count("\n"), text)
+    return LIST_NUMBER.sub(r"\1", text)
+
+
+def _occurrences(hashes: np.ndarray, owners: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """The positions of a phrase's words, with one row for each place where a text has it."""
+    places = np.flatnonzero(hashes == phrase[0])[:, None] + np.arange(len(phrase))
+    places = places[places[:, -1] < len(hashes)]
+    in_one_text = owners[places[:, 0]] == owners[places[:, -1]]
+    return places[in_one_text & (hashes[places] == phrase).all(axis=1)]
+
+
+def _digest(hashes: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(hashes)
