@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -38,6 +39,7 @@ def test_pairs_beside_the_threshold_a_crowded_cell_and_odd_vectors(spark):
     vectors += [vectors[0] + 0.028 * random.standard_normal(64) for _ in range(70)]
     vectors += [vectors[4] * scale for scale in (1, 1, 1e-100, 1e100, -1)]
     vectors += pair_at(0.96, random, size=100) + pair_at(0.96, random, size=3)
+    vectors += pair_at(0.96, random, size=50_000) + [np.ones(1), np.full(1, 2.0), -np.ones(1)]
     vectors = [vector.tolist() for vector in vectors]
     vectors += [None, [], [0.0] * 64, [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     by_id = dict(zip(random.permutation(len(vectors)).tolist(), vectors, strict=True))
@@ -62,7 +64,7 @@ def test_the_query_matches_its_sql(spark, tmp_path):
 def test_default_cells_keep_pairs_just_above_the_threshold(spark):
     random = np.random.default_rng(4)
     vectors = np.array([v for _ in range(2_000) for v in pair_at(0.9501, random)])
-    assert EmbeddingSettings().cells(len(vectors))[1] > 0
+    assert fitted_coder(vectors, len(vectors)).cells[64].codebooks
     exact = np.array([(vectors @ vector >= 0.95).sum() - 1 for vector in vectors])
     found = embedding_components(small_frame(spark, enumerate(vectors.tolist()), SCHEMA))
     links = np.array([row.n_links for row in sorted(found.collect())])
@@ -86,7 +88,53 @@ def test_the_estimate_is_unbiased_over_rotations_and_its_bound_decides(cosine):
     assert np.mean(np.array(bounds) >= 0.95) == pytest.approx(float(cosine >= 0.95), abs=0.01)
 
 
+def fitted_coder(vectors: np.ndarray, total: int) -> Coder:
+    return Coder.fit(pa.array(list(vectors[:8_192])), total, EmbeddingSettings())
+
+
+def cells_of(coder: Coder, vectors: np.ndarray) -> np.ndarray:
+    nothing = pa.nulls(len(vectors), pa.string())
+    batch = pa.record_batch({"id": nothing, "digest": nothing, "vector": list(vectors)})
+    (sketches,) = coder.sketches([batch])
+    return sketches["sketch"].field("cells").flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def around_directions(count: int, directions: int, cosine: float) -> np.ndarray:
+    """Vectors that have about ``cosine`` with all others of their direction."""
+    random = np.random.default_rng(5)
+    common = unit(random.standard_normal((directions, 64)))[np.arange(count) % directions]
+    own = unit(random.standard_normal((count, 64)))
+    return unit(math.sqrt(cosine) * common + math.sqrt(1 - cosine) * own)
+
+
+def partners_of(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    aside = np.random.default_rng(6).standard_normal(vectors.shape)
+    aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * aside
+
+
+@pytest.mark.parametrize("directions", [1, 5])
+def test_vectors_that_share_directions_meet_few_others_but_their_partners(directions):
+    vectors = around_directions(200_000, directions, cosine=0.7)
+    coder = fitted_coder(vectors, len(vectors))
+    cells = cells_of(coder, vectors)
+    assert (np.bincount(cells.ravel()) ** 2).sum() < 0.1 * len(vectors) ** 2
+    theirs = cells_of(coder, partners_of(vectors[-3_000:], 0.95))
+    assert (cells[-3_000:, :, None] == theirs[:, None]).any(axis=(1, 2)).mean() > 0.99
+
+
+def test_links_among_vectors_that_share_a_direction(spark):
+    vectors = around_directions(6_000, 1, cosine=0.7)
+    near, nearly = partners_of(vectors[:1_000], 0.9501), partners_of(vectors[-1_000:], 0.9499)
+    vectors = np.vstack([vectors, near, nearly])
+    exact = np.array([(vectors @ vector >= 0.95).sum() - 1 for vector in vectors])
+    found = embedding_components(small_frame(spark, enumerate(vectors.tolist()), SCHEMA))
+    links = np.array([row.n_links for row in sorted(found.collect())])
+    assert (links <= exact).all() and links.sum() >= 0.99 * exact.sum()
+
+
 def test_cells_get_finer_as_the_table_grows():
-    assert EmbeddingSettings().cells(500) == (1, 0)
-    partitions, planes = EmbeddingSettings().cells(10**9)
-    assert 10**9 / 2**planes <= 800 and partitions < 70
+    sample = around_directions(2_000, 1, cosine=0)
+    few, many = (fitted_coder(sample, total).cells[64] for total in (500, 10**8))
+    assert (few.codebooks, few.probes) == ((), 1)
+    assert 10**8 * many.probes / math.prod(map(len, many.codebooks)) <= 800 and many.probes < 70

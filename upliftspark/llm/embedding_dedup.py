@@ -1,20 +1,21 @@
 """Near-duplicate vectors, by binary codes with error bounds (RaBitQ; Gao and Long, SIGMOD 2024).
 
-A unit vector is rotated at random, and its signs are its *code*. The inner product of the code
-and the vector is stored as its correction *factor*. The code's inner product with any other
-vector, divided by the factor, is an unbiased estimate of the two vectors' cosine, with a known
-spread. For that purpose four randomly rounded bits per dimension stand in for the other vector.
-
-Only these five bits per dimension are shuffled to look for partners, within coarse cells of
-random hyperplanes. Full vectors move only if a confidence bound reaches the threshold, and only
-such pairs are recomputed in double precision.
+A unit vector is rotated at random, and the centre of its cell is taken off. The signs of what is
+left are its *code*, and the inner product of the two is stored as its correction *factor*. From the
+code, the factor and any other vector of the cell follows an unbiased estimate of the two vectors'
+cosine, with a known spread. Four randomly rounded bits per dimension stand in for the other vector.
+
+Only these five bits per dimension go to the cells, to look for partners. Full vectors meet only if
+a confidence bound reaches the threshold, and only such pairs are recomputed in double precision.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upliftspark.functions.sql import aggregate, project, with_columns
+from upliftspark.llm.cells import Cells, fit_cells
 from upliftspark.llm.frames import join_groups
 from upliftspark.llm.linking import (
     BlockSize,
@@ -35,24 +37,33 @@ from upliftspark.sources.tables import stored
 
 CODE_WORD_BITS = 64
 QUERY_LEVELS = 15
-MAX_CELL_BITS = 30
+ROTATION_ROUNDS = 3
+CELL_BITS = 40
+VALUES_AT_ONCE = 1 << 19
+
+# More than single precision can cost an estimate.
+ROUNDING = 1e-5
 
-CODES = "struct<signs: binary, factor: float, levels: binary, lowest: float, step: float>"
+CODES = """struct<signs: binary, factor: float, levels: binary, lowest: float, step: float,
+    norm: float>"""
 SKETCHES = f"id long, digest string, sketch struct<codes: {CODES}, cells: array<long>>"
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """``recall`` is the least chance that a pair at ``threshold`` shares a cell.
+    """``recall`` is the share of trial pairs at ``threshold`` that must meet in a cell.
 
-    ``confidence`` is the width of the bound in standard deviations of the estimate. Cells hold
-    at most ``cell_items`` vectors on average, so they get finer as the table grows.
+    Cells hold ``cell_items`` vectors on average, so they get finer as the table grows. They are
+    fitted on at most ``sample_vectors`` vectors with ``sample_values`` components in all.
+    ``confidence`` is the width of the bound in standard deviations of the estimate.
     """
 
     threshold: float = 0.95
     recall: float = 0.999
     confidence: float = 5.0
-    cell_items: int = 800
+    cell_items: int = 400
+    sample_vectors: int = 8_192
+    sample_values: int = 1 << 22
     seed: int = 42
     block: BlockSize = BlockSize()
 
@@ -60,12 +71,6 @@ class EmbeddingSettings:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError(f"Out of range: {self}")
 
-    def cells(self, vectors: int) -> tuple[int, int]:
-        """How many independent partitions into cells reach the recall, and hyperplanes in each."""
-        planes = min(math.ceil(math.log2(max(vectors / self.cell_items, 1))), MAX_CELL_BITS)
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-together)) if planes else 1, planes
-
 
 def embedding_components(
     embeddings: DataFrame,
@@ -80,17 +85,18 @@ def embedding_components(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths link. Rows without an id are left out, and rows with the
-    same id are one vector, that with the smallest digest.
+    same id are one vector, that with the smallest digest. Vectors may have any length, an empty
+    table gives no rows, and other columns are ignored, whatever their names.
     """
     vectors = embeddings.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(vector).cast("array<double>").alias("vector"),
     )
-    coder = Coder(settings, *settings.cells(vectors.count()))
     digest = "concat_ws(':', hex(xxhash64(vector)), hex(xxhash64(size(vector), vector)))"
     vectors = with_columns(vectors, digest=digest)
+    coder = Coder.fit(*_sample(vectors, settings), settings)
     copies = collapse_copies(vectors.mapInArrow(coder.sketches, SKETCHES))
-    entries = stored(_plausible_groups(copies.items, coder, settings.block), "plausible")
+    entries = stored(_plausible_groups(vectors, copies.items, coder), "plausible")
     classes = link_classes(copies, entries, vectors, coder.verify, settings.block)
     return classes.select(
         F.col("id").alias(id_column),
@@ -100,10 +106,24 @@ def embedding_components(
     )
 
 
-def _plausible_groups(items: DataFrame, coder: Coder, block: BlockSize) -> DataFrame:
+def _sample(vectors: DataFrame, settings: EmbeddingSettings) -> tuple[pa.Array, int]:
+    """A bounded sample of the distinct vectors, and about how many of those there are."""
+    distinct, typical_length = aggregate(
+        vectors, distinct="approx_count_distinct(digest)", length="greatest(avg(size(vector)), 1)"
+    ).first()
+    size = min(settings.sample_vectors, math.ceil(settings.sample_values / typical_length))
+    drawn = vectors.where(f"pmod(xxhash64(digest), {max(distinct, 1)}) < {2 * size}")
+    sample = drawn.dropDuplicates(["digest"]).orderBy("digest").limit(size).select("vector")
+    return sample.toArrow()["vector"].combine_chunks(), distinct
+
+
+def _plausible_groups(vectors: DataFrame, items: DataFrame, coder: Coder) -> DataFrame:
     """Buckets of the vectors that the codes cannot tell apart. A crowded cell is cut into tiles."""
-    members = project(items, "id", "sketch.codes", cell="explode(sketch.cells)")
-    crowded = aggregate(members, "cell", group_size="count(*)").where(f"group_size > {block.items}")
+    block, keys = coder.settings.block, ["id", "digest"]
+    sizes = aggregate(project(items, cell="explode(sketch.cells)"), "cell", group_size="count(*)")
+    crowded = sizes.where(f"group_size > {block.items}")
+    placed = vectors.join(items.select(*keys, "sketch.cells"), keys).dropDuplicates(keys)
+    members = placed.mapInArrow(coder.cell_members, f"id long, cell long, codes {CODES}")
     members = with_columns(
         join_groups(members, crowded, "cell", "left"),
         blocks=f"ceil(nvl(group_size, 1) / {block.items})",
@@ -127,51 +147,65 @@ def _plausible_groups(items: DataFrame, coder: Coder, block: BlockSize) -> DataF
 class Coder:
     """The steps that run in tasks. Rotations follow from the seed, so every task has the same."""
 
-    def __init__(self, settings: EmbeddingSettings, partitions: int = 1, planes: int = 0) -> None:
-        self.settings, self.partitions, self.planes = settings, partitions, planes
-        self._projections: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    def __init__(self, settings: EmbeddingSettings) -> None:
+        self.settings = settings
+        self.cells: dict[int, Cells] = defaultdict(Cells)
+
+    @classmethod
+    def fit(cls, sample: pa.Array, total: int, settings: EmbeddingSettings) -> Coder:
+        """With cells for each length in a ``sample`` of ``total`` vectors. Others get one cell."""
+        coder, targets = cls(settings), (settings.threshold, settings.recall, settings.seed)
+        for _, units in _by_length(pa.record_batch({"vector": sample})):
+            usable = coder._rotated(units)[units.any(axis=1)]
+            cells_per_probe = total * len(usable) / len(sample) / settings.cell_items
+            if len(usable):
+                coder.cells[units.shape[1]] = fit_cells(usable, cells_per_probe, *targets)
+        return coder
 
     def sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"]).fill_null(0)
-            for length in lengths.unique():
-                rows = batch.filter(pc.equal(lengths, length))
-                units = _unit_vectors(rows["vector"])
-                unusable = pa.array(~units.any(axis=1))
-                sketch = pa.StructArray.from_arrays(
-                    [self.codes(units), self._cells(units)], ["codes", "cells"], mask=unusable
-                )
-                digest = pc.if_else(unusable, None, rows["digest"])
-                yield pa.record_batch({"id": rows["id"], "digest": digest, "sketch": sketch})
+        for rows, units in chain.from_iterable(map(_by_length, batches)):
+            unusable = pa.array(~units.any(axis=1))
+            cells = self.cells[units.shape[1]].nearest(self._rotated(units))
+            cells = pa.array(list(cells), pa.list_(pa.int64()))
+            sketch = pa.StructArray.from_arrays(
+                [self.codes(units), cells], ["codes", "cells"], mask=unusable
+            )
+            digest = pc.if_else(unusable, None, rows["digest"])
+            yield pa.record_batch({"id": rows["id"], "digest": digest, "sketch": sketch})
+
+    def cell_members(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector in each of its cells, with its codes about that cell's centre."""
+        for rows, units in chain.from_iterable(map(_by_length, batches)):
+            length, rotated, ids = units.shape[1], self._rotated(units), rows["id"].to_numpy()
+            cells = rows["cells"].flatten().to_numpy()
+            owners = np.arange(len(cells)) // (len(cells) // len(rows))
+            step = max(VALUES_AT_ONCE // rotated.shape[1], 1)
+            for part in (slice(at, at + step) for at in range(0, len(cells), step)):
+                codes = self._codes(rotated[owners[part]] - self.cells[length].centres(cells[part]))
+                names = cells[part] + (length << CELL_BITS)
+                yield pa.record_batch({"id": ids[owners[part]], "cell": names, "codes": codes})
 
     def codes(self, units: np.ndarray) -> pa.StructArray:
-        rotated = units @ self._projection(units.shape[1])[0]
-        bits = rotated.shape[1]
-        lowest = rotated.min(axis=1, keepdims=True)
-        step = np.maximum(np.ptp(rotated, axis=1, keepdims=True) / QUERY_LEVELS, 1e-12)
-        dither = np.random.default_rng(self.settings.seed).random(bits)
-        levels = np.minimum((rotated - lowest) / step + dither, QUERY_LEVELS).astype(np.uint8)
-        fields = {
-            "signs": _binary_rows(np.packbits(rotated > 0, axis=1)),
-            "factor": (np.abs(rotated).sum(axis=1) / math.sqrt(bits)).astype(np.float32),
-            "levels": _binary_rows(levels[:, : bits // 2] << 4 | levels[:, bits // 2 :]),
-            "lowest": lowest.ravel().astype(np.float32),
-            "step": step.ravel().astype(np.float32),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        """The codes about the mean of all vectors, by which those of any cells can be compared."""
+        return self._codes(self._rotated(units) - self.cells[units.shape[1]].mean)
 
     def estimates(self, codes: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated cosine of every pair, and how far below the threshold a link may seem."""
-        signs, factor, levels, lowest, step = codes.flatten()
-        factor, lowest, step = (column.to_numpy()[:, None] for column in (factor, lowest, step))
+        """The estimated cosine of every pair, and how far below the threshold a link may seem.
+
+        A code errs only on the part of the other vector that is at right angles to its own, and for
+        a link that part is no longer than the distance between the two.
+        """
+        signs, factor, levels, *numbers = codes.flatten()
+        factor, lowest, step, norm = (column.to_numpy()[:, None] for column in (factor, *numbers))
         signs, levels = np.unpackbits(_byte_matrix(signs), axis=1), _byte_matrix(levels)
         bits = signs.shape[1]
-        corrected = (2 * signs.astype(np.float32) - 1) / (factor * math.sqrt(bits))
+        corrected = (2 * signs.astype(np.float32) - 1) * (norm / factor / math.sqrt(bits))
         queries = lowest + step * np.hstack([levels >> 4, levels & QUERY_LEVELS])
-        from_code = (1 - factor**2) * (1 - self.settings.threshold**2) / (bits - 1)
+        from_code = np.maximum(1 - factor**2, 0) * 2 * (1 - self.settings.threshold) / (bits - 1)
         from_rounding = step.T**2 / 4
-        slack = np.sqrt(from_code + from_rounding) * (self.settings.confidence / factor)
-        return corrected @ queries.T, slack
+        slack = np.sqrt(from_code + from_rounding) * (self.settings.confidence * norm / factor)
+        from_centre = (1 - norm**2) / 2
+        return corrected @ queries.T + from_centre + from_centre.T, slack
 
     def plausible_groups(self, tile: pa.Table) -> pa.Table:
         codes = tile["codes"].combine_chunks()
@@ -195,27 +229,48 @@ class Coder:
     def _plausible(self, codes: pa.StructArray) -> np.ndarray:
         """The pairs whose upper bounds, from the code of either side, reach the threshold."""
         estimates, slack = self.estimates(codes)
-        reaches = estimates + slack >= self.settings.threshold
+        reaches = estimates + slack >= self.settings.threshold - ROUNDING
         return reaches & reaches.T
 
-    def _cells(self, units: np.ndarray) -> pa.Array:
-        """A cell is named by the vector's length, the partition, and its side of each plane."""
-        count, length = units.shape
-        sides = units @ self._projection(length)[1] > 0
-        sides = sides.reshape(count, self.partitions, self.planes)
-        partition = length * self.partitions + np.arange(self.partitions)
-        cells = sides @ (1 << np.arange(self.planes)) + (partition << MAX_CELL_BITS)
-        return pa.array(list(cells), pa.list_(pa.int64()))
-
-    def _projection(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """A random rotation into a whole number of code words, and the normals of all planes."""
-        if length not in self._projections:
-            random = np.random.default_rng([self.settings.seed, length])
-            bits = CODE_WORD_BITS * max(math.ceil(length / CODE_WORD_BITS), 1)
-            basis, triangle = np.linalg.qr(random.standard_normal((bits, length)))
-            normals = random.standard_normal((length, self.partitions * self.planes))
-            self._projections[length] = (basis * np.sign(np.diag(triangle))).T, normals
-        return self._projections[length]
+    def _codes(self, residuals: np.ndarray) -> pa.StructArray:
+        bits, norm = residuals.shape[1], np.linalg.norm(residuals, axis=1)
+        along_signs = np.abs(residuals).sum(axis=1) / math.sqrt(bits)
+        factor = np.divide(along_signs, norm, out=np.ones_like(norm), where=norm > 0)
+        lowest = residuals.min(axis=1, keepdims=True)
+        step = np.maximum(np.ptp(residuals, axis=1, keepdims=True) / QUERY_LEVELS, 1e-12)
+        dither = np.random.default_rng(self.settings.seed).random(bits)
+        levels = np.minimum((residuals - lowest) / step + dither, QUERY_LEVELS).astype(np.uint8)
+        fields = {
+            "signs": _binary_rows(np.packbits(residuals > 0, axis=1)),
+            "factor": factor.astype(np.float32),
+            "levels": _binary_rows(levels[:, : bits // 2] << 4 | levels[:, bits // 2 :]),
+            "lowest": lowest.ravel().astype(np.float32),
+            "step": step.ravel().astype(np.float32),
+            "norm": norm.astype(np.float32),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def _rotated(self, units: np.ndarray) -> np.ndarray:
+        """A random rotation into a whole number of code words, without a matrix.
+
+        Random signs alternate with the Hartley transform, which keeps lengths and angles.
+        """
+        length = units.shape[1]
+        bits = CODE_WORD_BITS * max(math.ceil(length / CODE_WORD_BITS), 1)
+        random = np.random.default_rng([self.settings.seed, length])
+        rotated = np.pad(units, ((0, 0), (0, bits - length)))
+        for signs in random.choice([-1.0, 1.0], (ROTATION_ROUNDS, bits)):
+            spectrum = np.fft.fft(rotated * signs, norm="ortho")
+            rotated = spectrum.real - spectrum.imag
+        return rotated
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows with each length of vector, and their unit vectors."""
+    lengths = pc.list_value_length(batch["vector"]).fill_null(0)
+    for length in lengths.unique():
+        rows = batch.filter(pc.equal(lengths, length))
+        yield rows, _unit_vectors(rows["vector"])
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -228,8 +283,10 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
 
 
 def _binary_rows(matrix: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+    rows, buffers = pa.binary(matrix.shape[1]), [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(rows, len(matrix), buffers).cast(pa.binary())
 
 
 def _byte_matrix(rows: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(rows), -1)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.uint8).reshape(len(rows), -1)
