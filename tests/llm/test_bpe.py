@@ -41,10 +41,11 @@ def awkward_texts(count: int) -> list[str]:
         (NUMBERS_IN_THREES, 11, 8),
     ],
 )
-def test_any_cut_gives_the_same_ids(spark, pattern, chars, overlap):
+@pytest.mark.parametrize("chunks_per_task", [1, 1_000])
+def test_any_cut_gives_the_same_ids(spark, pattern, chars, overlap, chunks_per_task):
     vocabulary, texts = bpe.Vocabulary.load(pattern=pattern), awkward_texts(1500)
     docs = docs_of(spark, enumerate(texts))
-    encoded = bpe.encode_documents(docs, vocabulary, bpe.Chunking(chars, overlap))
+    encoded = bpe.encode_documents(docs, vocabulary, bpe.Chunking(chars, overlap, chunks_per_task))
     assert_same_rows(encoded, enumerate(map(whole_text_encoder(vocabulary), texts)))
 
 
@@ -78,6 +79,14 @@ def test_a_rank_file_must_cover_all_bytes(tmp_path):
         bpe.Vocabulary.load(str(tmp_path / "ranks"))
 
 
+def test_the_given_documents_are_stitched_at_the_default_settings(spark, monkeypatch):
+    docs, vocabulary = read_table(spark, data_dir("sf0.01"), "documents"), bpe.Vocabulary.load()
+    losing_seams = type("LosingSeams", (bpe._Encoder,), {"_seam": lambda *_: []})
+    monkeypatch.setattr(bpe, "_Encoder", losing_seams)
+    encoded = bpe.encode_documents(docs, vocabulary, keep=["text"], round_trip=True)
+    assert encoded.where("decoded != BINARY(text)").count() > docs.count() / 3
+
+
 def test_the_digests_of_the_given_documents(spark):
     def sha256(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()

@@ -1,11 +1,11 @@
 """Byte-level BPE encoding in overlapping chunks, and decoding.
 
 A split pattern cuts text into *pieces* (pre-tokens), and each piece is merged into tokens by
-itself. A long text is cut into overlapping chunks, which different tasks split. A chunk may start
+itself. Every text is cut into overlapping chunks, which are split independently. A chunk may start
 in the middle of a piece, so its first pieces can be wrong, as can its last two. But once two scans
-share a boundary they agree from there on. Each task therefore encodes the inside of its chunk and
-hands on the pieces of both overlaps, which are stitched at their first shared boundary and then
-encoded. The ids are those of one scan over the whole text.
+share a boundary they agree from there on. The inside of a chunk is therefore encoded at once, while
+the pieces of both overlaps are stitched at their first shared boundary and then encoded. The ids
+are those of one scan over the whole text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upliftspark.errors import ModelError
-from upliftspark.functions.sql import aggregate
+from upliftspark.functions.sql import aggregate, project
 from upliftspark.llm.batches import offsets_of, small_batches
 from upliftspark.llm.expressions import between, code_points, let
 from upliftspark.llm.words import WORD_CHARACTERS, all_characters
@@ -74,13 +74,18 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk starts every ``chars`` characters and runs ``overlap`` more. Ids do not change."""
+    """A chunk starts every ``chars`` characters and runs ``overlap`` more.
 
-    chars: int = 65_536
-    overlap: int = 256
+    The chunks of a text that has more than ``chunks_per_task`` are dealt over the cluster. Those of
+    any other are split and stitched where the text is. None of this changes the ids.
+    """
+
+    chars: int = 2_048
+    overlap: int = 64
+    chunks_per_task: int = 32
 
     def __post_init__(self) -> None:
-        if not 0 < self.overlap <= self.chars:
+        if not 0 < self.overlap <= self.chars or self.chunks_per_task < 1:
             raise ValueError(f"Out of range: {self}")
 
 
@@ -96,16 +101,17 @@ def encode_documents(
 
     ``round_trip`` adds ``decoded``, which is ``decode`` of the ids without a second Python process.
 
-    A text that is a single chunk has nothing to stitch and is not shuffled. If an overlap has no
-    shared boundary, as inside a very long word, the rest of that text is split in one scan. Null
-    and empty texts have no ids. Strings such as ``<|endoftext|>`` are ordinary text.
+    Only very long texts are shuffled. If an overlap has no shared boundary, as inside a very long
+    word, the rest of that text is split in one scan. Null and empty texts have no ids. Strings such
+    as ``<|endoftext|>`` are ordinary text. Repeated rows all stay, an empty table stays empty, and
+    a kept column that has the name of a result is replaced.
     """
     rows = docs.select(
         F.struct(*keep).alias("kept"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
     )
     encoder = _Encoder(vocabulary, chunking, round_trip)
-    size = chunking.chars + chunking.overlap
+    size = chunking.chars * chunking.chunks_per_task + chunking.overlap
     is_long = F.expr(f"octet_length(text) > {size} AND length(text) > {size}")
 
     split = F.arrow_udf(encoder.split_chunks, CHUNK)("text", "chunk_no")
@@ -116,14 +122,12 @@ def encode_documents(
         copies="max(copies)",
         chunks="array_sort(collect_list(struct(chunk_no, chunk))).chunk",
     )
-    stitch = F.arrow_udf(encoder.stitch_texts, "array<int>")
-    stitched = chunks.withColumn("token_ids", stitch("chunks"))
-    stitched = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    results = ["token_ids", "decoded"] if round_trip else ["token_ids"]
-    stitched = stitched.withColumn("decoded", decode("token_ids", vocabulary))
-    stitched = stitched.select("kept", *results)
-
-    encoded = rows.where(~is_long).mapInArrow(encoder.encode_texts, stitched.schema)
+    results = {"token_ids": "array<int>"} | ({"decoded": "binary"} if round_trip else {})
+    columns = {name: f"CAST(NULL AS {kind})" for name, kind in results.items()}
+    schema = project(rows, "kept", **columns).schema
+    chunks = chunks.selectExpr("kept", "chunks", "explode(sequence(1, copies))")
+    stitched = chunks.mapInArrow(encoder.stitch_texts, schema)
+    encoded = rows.where(~is_long).mapInArrow(encoder.encode_texts, schema)
     kept = [F.col("kept")[name].alias(name) for name in keep if name.lower() not in results]
     return encoded.union(stitched).select(*kept, *results)
 
@@ -201,32 +205,42 @@ class _Encoder:
         self.pattern, self.too_new = regex.compile(vocabulary.pattern), _newer_than_tiktoken()
 
     def encode_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(self.tokens, pa.binary())
         for batch in batches:
             for rows, texts in small_batches(batch["text"]):
-                ids = _lists([self._encode(self._split(text)) for text in texts])
-                decoded = {"decoded": _concatenate(ids, tokens)} if self.round_trip else {}
-                yield pa.record_batch({"kept": batch["kept"][rows], "token_ids": ids, **decoded})
+                yield self._stitched_rows(batch["kept"][rows], map(self._chunks_of, texts))
 
     def split_chunks(self, texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        chunks = [
-            self._split_chunk(text.as_py(), is_first=number.as_py() == 0)
-            for text, number in zip(texts, numbers, strict=True)
-        ]
+        texts = (text for _, batch in small_batches(texts) for text in batch)
         pieces = pa.list_(pa.string())
         fields = {"head": pieces, "body": pa.binary(), "tail": pieces, "tail_start": pa.int32()}
-        return pa.array(chunks, pa.struct(fields))
+        return pa.array(map(self._split_chunk, texts, numbers.to_pylist()), pa.struct(fields))
+
+    def stitch_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            yield self._stitched_rows(row["kept"], row["chunks"].to_pylist())
 
-    def stitch_texts(self, texts: pa.Array) -> pa.Array:
-        return _lists([self._stitch(chunks.as_py()) for chunks in texts])
+    def _stitched_rows(self, kept: pa.Array, texts: Iterable[list[dict]]) -> pa.RecordBatch:
+        ids = _lists([self._stitch(chunks) for chunks in texts])
+        decoded = {"decoded": _concatenate(ids, self._token_bytes)} if self.round_trip else {}
+        return pa.record_batch({"kept": kept, "token_ids": ids, **decoded})
 
-    def _split_chunk(self, text: str, is_first: bool) -> tuple:
+    def _chunks_of(self, text: str) -> list[dict]:
+        step, overlap = self.chunking.chars, self.chunking.overlap
+        starts = enumerate(range(0, max(len(text) - overlap, 1), step))
+        return [self._split_chunk(text[at : at + step + overlap], number) for number, at in starts]
+
+    def _split_chunk(self, text: str, number: int) -> dict:
         pieces = self._split(text)
-        starts = offsets_of(list(map(len, pieces)))
-        tail = np.searchsorted(starts, self.chunking.chars, "right") - 1
-        tail = max(min(tail, len(pieces) - UNSURE_PIECES), 0)
-        head = 0 if is_first else min(np.searchsorted(starts, self.chunking.overlap), tail)
-        return pieces[:head], self._encode(pieces[head:tail]), pieces[tail:], int(starts[tail])
+        sure, tail, tail_start = len(pieces) - UNSURE_PIECES, len(pieces), len(text)
+        while tail and (tail > sure or tail_start > self.chunking.chars):
+            tail -= 1
+            tail_start -= len(pieces[tail])
+        head = head_end = 0
+        while number and head < tail and head_end < self.chunking.overlap:
+            head_end += len(pieces[head])
+            head += 1
+        body = self._encode(pieces[head:tail])
+        return dict(head=pieces[:head], body=body, tail=pieces[tail:], tail_start=tail_start)
 
     def _stitch(self, chunks: list[dict]) -> bytes:
         parts = [chunks[0]["body"]]
@@ -271,6 +285,10 @@ class _Encoder:
     def _cache(self) -> _PieceCache:
         return _PieceCache(self.tokens)
 
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        return pa.array(self.tokens, pa.binary())
+
 
 def _lists(packed: list[bytes]) -> pa.Array:
     offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
