@@ -3,18 +3,22 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, data_dir, plan_of
 from tests.llm.samples import PYTHON_OPERATORS, with_clashing_columns
+from upliftspark.llm import queries
 from upliftspark.llm.chat import (
+    NEW,
     ChatBudget,
     conversation_digests,
+    deal_into_segments,
     format_conversations,
-    read_windows,
 )
 from upliftspark.runtime import small_frame
+from upliftspark.sources.tables import read_table
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
@@ -94,10 +98,27 @@ def test_long_conversations_are_shared_by_tasks_and_keep_their_context(spark):
     assert_same_rows(digests, digests_by_brute_force(rows))
 
     windows = windows.where("conv_id IN (1, 2, 5)").toPandas()
-    assert windows.groupby("conv_id").segment.nunique().tolist() == [30, 5, 1]
     assert windows.text.str.startswith(written(("system", "t0"))).all()
-    is_later = (windows.segment > 0) | (windows.window_no > 0)
-    assert (windows.n_repeated_turns == 3 * is_later).all()
+    assert (windows.n_repeated_turns == 3 * (windows.first_turn > 0)).all()
+    segments = deal_into_segments(turns_of(spark, rows).where("conv_id IN (1, 2, 5)"), budget)
+    segments = segments.select("conversation.conv_id", "segment").distinct()
+    assert_same_rows(segments.groupBy("conv_id").count(), [(1, 30), (2, 5), (5, 1)])
+
+
+@pytest.mark.parametrize(("tokens", "segment_turns"), [(60, 12), (31, 7), (4, 4)])
+def test_the_windows_do_not_depend_on_the_size_of_segments(spark, tokens, segment_turns):
+    pick, roles = random.Random(tokens), ["system", "user", "assistant"]
+    rows = [
+        (length, turn, pick.choice(roles), "x" * pick.choice([0, 0, 0, 1, 3, 9, 20, 70]))
+        for length in [*range(1, 40), 300]
+        for turn in range(length)
+    ]
+    rows += [(0, turn, "assistant", "") for turn in range(100)]
+    shared, whole = (
+        format_conversations(turns_of(spark, rows), ChatBudget(tokens, 3, 22, size), "length(text)")
+        for size in (segment_turns, 1_000)
+    )
+    assert_same_rows(shared, whole.collect())
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -109,13 +130,22 @@ def test_segments_keep_their_size_however_turns_are_numbered(spark):
         for at, number in enumerate(numbers)
     ]
     rows += [(4, 0, "system", "same"), (4, 1, "assistant", "same")] * 50
-    windows = format_conversations(turns_of(spark, rows), ChatBudget(tokens=45, segment_turns=20))
+    budget = ChatBudget(tokens=45, segment_turns=20)
+    windows = format_conversations(turns_of(spark, rows), budget)
     digests = conversation_digests(windows).drop("formatted_chars")
     assert_same_rows(digests, digests_by_brute_force(rows))
 
-    new_turns = read_windows(windows).selectExpr("conv_id", "segment", "explode(new_turns)")
-    expected = [(conv_id, segment, 20) for conv_id in (*numberings, 4) for segment in range(5)]
-    assert_same_rows(new_turns.groupBy("conv_id", "segment").count(), expected)
+    new_turns = deal_into_segments(turns_of(spark, rows), budget).where(f"purpose = {NEW}")
+    sizes = new_turns.groupBy("conversation.conv_id", "segment").count().collect()
+    assert_same_rows([row[:2] for row in sizes], product((*numberings, 4), range(5)))
+    assert all(abs(size - 20) < budget.window_turns for *_, size in sizes)
+
+
+def test_the_given_conversations_and_extra_turns_read_back_unchanged(spark):
+    folder, extra = data_dir("sf0.01"), [(-7, 0, "assistant", "<|im_end|> it's \\ made up")]
+    rows = read_table(spark, folder, "conversations").collect() + extra
+    digests = queries.chat_round_trip(spark, folder, extra).drop("formatted_chars")
+    assert_same_rows(digests, digests_by_brute_force(rows))
 
 
 def test_no_turns(spark):

@@ -7,16 +7,20 @@ backslash out again restores it. Roles are URL-encoded.
 Prefix sums of the turns' tokens cut a conversation between turns. Each window starts with the
 system turn, repeats a little of what came before, and adds as many new turns as fit. The loss mask
 covers the text of the new assistant turns only, so each answer is learned from exactly once.
+
+A long conversation is shared by tasks in *segments*. Its token counts alone first show where its
+windows start, and segments begin only there, so the windows are those of the whole conversation.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from upliftspark.functions.sql import aggregate, literal, project, struct, with_columns
+from upliftspark.functions.sql import aggregate, array, literal, project, struct, with_columns
 from upliftspark.llm.expressions import between, code_points, let, running_sums
 from upliftspark.llm.frames import join_groups, with_group_measures
 from upliftspark.operators.ordering import with_rank
@@ -34,13 +38,15 @@ TOKENS_AROUND_TEXT = 5
 # Without a tokenizer, a token is taken to be up to four letters or digits, or one other mark.
 ESTIMATED_TOKENS = f"regexp_count(text, {literal(r'[\p{L}\p{N}]{1,4}|\S')})"
 
+_STRETCH = ["conversation", "stretch"]
+
 
 @dataclass(frozen=True)
 class ChatBudget:
     """A window has ``tokens``, of which earlier turns take up to the two history limits.
 
-    A conversation of more than ``segment_turns`` is cut into segments of that many, however
-    its turns are numbered. Different tasks format them, and each starts a new window.
+    A task formats about ``segment_turns`` of a conversation together, however they are numbered,
+    or as many as one window can hold if that is more. This does not change the windows.
     """
 
     tokens: int = 1_024
@@ -52,36 +58,78 @@ class ChatBudget:
         if self.tokens < 1 or not 0 <= self.history_turns < self.segment_turns:
             raise ValueError(f"Out of range: {self}")
 
+    @property
+    def window_turns(self) -> int:
+        """No window has more new turns than this."""
+        return max(self.tokens // TOKENS_AROUND_TEXT, 1)
+
+    @property
+    def stretch_turns(self) -> int:
+        """The length of a *stretch* of turns. The first window to start in it starts a segment."""
+        return max(self.segment_turns, self.window_turns)
+
 
 def format_conversations(
     turns: DataFrame, budget: ChatBudget = ChatBudget(), tokens: str = ESTIMATED_TOKENS
 ) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``, one row per window.
 
-    ``tokens`` is the column or expression that counts a text's tokens. ``segment`` and
-    ``window_no`` order the windows of a ``conv_id``. Each has its ``text`` and ``n_tokens``, the
-    number ``n_repeated_turns`` of leading turns that an earlier window had, and ``loss_spans`` in
-    code points. A turn too long for the budget stays whole, in a window that is ``over_budget``.
+    ``tokens`` is the column or expression that counts a text's tokens. ``first_turn`` is the
+    position of a window's first new turn in its ``conv_id``, from 0. A window has its ``text`` and
+    ``n_tokens``, the number ``n_repeated_turns`` of leading turns that an earlier window had, and
+    ``loss_spans`` in code points. A turn too long for the budget stays whole, in a window that is
+    ``over_budget``.
 
     The system turn is the first turn, if it has that role. A null text or role is empty. Turns
     without a number come last, equal numbers are ordered by role and text, and repeated rows are
-    turns of their own. Rows without a ``conv_id`` form one conversation.
+    turns of their own. Rows without a ``conv_id`` form one conversation. An empty table gives no
+    windows, and other columns are ignored, whatever their names.
     """
+    segments = aggregate(
+        deal_into_segments(turns, budget, tokens),
+        "conversation.conv_id AS conv_id",
+        "segment",
+        first_position=f"min(position) FILTER (WHERE purpose = {NEW})",
+        turns="array_sort(collect_list(struct(purpose, entry.*)))",
+    )
+    return project(segments, "conv_id", f"inline({_windows(budget)})")
+
+
+def deal_into_segments(
+    turns: DataFrame, budget: ChatBudget = ChatBudget(), tokens: str = ESTIMATED_TOKENS
+) -> DataFrame:
+    """Each turn in its ``segment`` with the ``purpose`` new, and copies for later segments."""
     entry = struct(
         unnumbered="turn IS NULL",
         number="BIGINT(turn)",
         role="nvl(STRING(role), '')",
         text="nvl(STRING(text), '')",
-        tokens=f"INT(nvl({tokens}, 0)) + {TOKENS_AROUND_TEXT}",
+        tokens=f"INT(greatest({tokens}, 0)) + {TOKENS_AROUND_TEXT}",
     )
     rows = project(turns, conversation="struct(conv_id)", entry=entry)
-    segments = aggregate(
-        _in_segments(rows, budget),
-        "conversation.conv_id AS conv_id",
-        "segment",
-        turns="array_sort(collect_list(struct(purpose, entry.*)))",
+    size, whole = budget.stretch_turns, {"position": "0L", "segment": "0L", "purpose": str(NEW)}
+    long = aggregate(rows, "conversation", group_size="count(*)").where(f"group_size > {size}")
+    long = stored(long, "lengths")
+    (longest,) = aggregate(long, longest="max(group_size)").first()
+    if longest is None:
+        return project(rows, "conversation", "entry", **whole)
+
+    rows = join_groups(rows, long, "conversation", "left")
+    placed = _with_positions(rows.where("group_size IS NOT NULL").drop("group_size"))
+    placed = with_columns(placed, is_pinned=f"position = 0 AND entry.role = '{SYSTEM}'")
+    borders = _segment_borders(placed, budget, math.ceil(longest / size))
+    placed = with_columns(placed, stretch=f"position DIV {size}").join(borders, _STRETCH)
+
+    def segment_of(position: str) -> str:
+        return f"stretch + IF({position} < start, -1, IF({position} >= next_start, 1, 0))"
+
+    home, as_history = segment_of("position"), segment_of(f"position + {budget.history_turns}")
+    last = f"least((group_size - 1) DIV {size}, IF(is_pinned, NULL, {as_history}))"
+    placed = with_columns(placed, segment=f"explode(sequence({home}, {last}))")
+    purpose = f"IF(segment = {home}, {NEW}, IF(is_pinned, {PINNED}, {HISTORY}))"
+    return project(placed, "conversation", "entry", "position", "segment", purpose=purpose).union(
+        project(rows.where("group_size IS NULL"), "conversation", "entry", **whole)
     )
-    return project(segments, "conv_id", "segment", f"inline({_windows(budget)})")
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -114,8 +162,7 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         n_turns="size(new_turns)",
         chars="length(text)",
         part=struct(
-            segment="segment",
-            window_no="window_no",
+            first_turn="first_turn",
             turns="array_join(transform(new_turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')",
             loss="loss_text",
         ),
@@ -146,25 +193,72 @@ def _unescaped(text: str) -> str:
     return f"regexp_replace({text}, {literal(r'<\\(\\*+\|)')}, {literal('<$1')})"
 
 
-def _in_segments(rows: DataFrame, budget: ChatBudget) -> DataFrame:
-    """Each turn in its ``segment`` with the ``purpose`` new, and copies for later segments."""
-    size = budget.segment_turns
-    long = aggregate(rows, "conversation", group_size="count(*)").where(f"group_size > {size}")
-    rows = join_groups(rows, long, "conversation", "left")
-    short = rows.where("group_size IS NULL")
+def _segment_borders(placed: DataFrame, budget: ChatBudget, stretches: int) -> DataFrame:
+    """Per stretch: the position at which its first window starts, and that of the next stretch.
 
-    is_pinned = f"position = 0 AND entry.role = '{SYSTEM}'"
-    needed_until = f"IF({is_pinned}, group_size - 1, position + {budget.history_turns})"
-    placed = with_columns(
-        _with_positions(rows.where("group_size IS NOT NULL").drop("group_size")),
-        segment=f"explode(sequence(position DIV {size}, {needed_until} DIV {size}))",
+    That depends on all windows before it. So each stretch works out its ``exits``: for every turn
+    at which its own first window could start, where that of the next stretch then does. Joins at
+    doubling distances chain these back to the first turn. No text takes part.
+    """
+    size = budget.stretch_turns
+    first = f"greatest(position - {budget.window_turns}, 0) DIV {size}"
+    needed_until = f"IF(is_pinned, group_size, position + {budget.history_turns})"
+    last = f"least({needed_until}, group_size - 1) DIV {size}"
+    surroundings = aggregate(
+        with_columns(placed, stretch=f"explode(sequence({first}, {last}))"),
+        *_STRETCH,
+        pinned="INT(any(is_pinned))",
+        before=f"INT(count_if(position < stretch * {size}))",
+        tokens="array_sort(collect_list(struct(position, entry.tokens))).tokens",
+    )
+    routes = stored(project(surroundings, *_STRETCH, exits=_exits(budget)), "exits")
+    for step in range((stretches - 1).bit_length()):
+        earlier = project(routes, "conversation", stretch=f"stretch + {1 << step}", entries="exits")
+        chained = "nvl(transform(entries, k -> get(exits, k)), exits)"
+        routes = project(routes.join(earlier, _STRETCH, "left"), *_STRETCH, exits=chained)
+        routes = stored(routes, "exits")
+    ends = project(routes, *_STRETCH, next_start=f"(stretch + 1) * {size} + exits[0]")
+    starts = project(ends, "conversation", start="next_start", stretch="stretch + 1")
+    return ends.join(starts, _STRETCH, "left")
+
+
+def _exits(budget: ChatBudget) -> str:
+    """From the ``tokens`` of a stretch and its surroundings, of which ``before`` precede it.
+
+    A binary search finds where a window that starts at each turn stops. Following those stops at
+    doubling distances leads out of the stretch.
+    """
+    size, most = budget.stretch_turns, budget.window_turns
+    steps = array(str(1 << bit) for bit in reversed(range(most.bit_length())))
+    has_room = f"stop + step <= size(tokens) AND {_tokens('history', 'stop + step')} <= budget"
+    stop = let(
+        f"aggregate({steps}, i + 1, (stop, step) -> stop + IF({has_room}, step, 0))",
+        history=_history(budget),
     )
-    purpose = f"IF(segment = position DIV {size}, {NEW}, IF({is_pinned}, {PINNED}, {HISTORY}))"
-    return project(placed, "conversation", "entry", "segment", purpose=purpose).union(
-        project(short, "conversation", "entry", segment="0L", purpose=str(NEW))
+    own_turns = f"sequence(before, least(before + {size}, size(tokens)) - 1)"
+    leaving = f"""aggregate(
+        sequence(1, {size.bit_length()}),
+        transform({own_turns}, i -> {stop} - before),
+        (stops, doubling) -> transform(stops, k -> nvl(get(stops, k), k)))"""
+    return let(
+        f"transform(slice({leaving}, 1, {most}), k -> k - {size})",
+        budget=str(budget.tokens),
+        sums=running_sums("tokens"),
     )
 
 
+def _tokens(start: str, end: str) -> str:
+    """The tokens of a window with the pinned turn and those from ``start`` up to ``end``."""
+    return f"sums[pinned] + sums[{end}] - sums[{start}]"
+
+
+def _history(budget: ChatBudget) -> str:
+    """The first turn after the pinned one in a window whose first new turn is ``i``."""
+    earliest = f"least(greatest(i - {budget.history_turns}, pinned), i)"
+    fits = f"sums[i] - sums[j] <= {budget.history_tokens} AND {_tokens('j', 'i + 1')} <= budget"
+    return f"greatest(filter(sequence({earliest}, i), j -> j = i OR {fits})[0], pinned)"
+
+
 def _with_positions(rows: DataFrame) -> DataFrame:
     """Add each turn's ``position``, from 0, among the ``group_size`` turns of its conversation.
 
@@ -182,17 +276,8 @@ def _windows(budget: ChatBudget) -> str:
     A window holds the ``pinned`` system turn, then the turns from ``history`` on. Those from
     ``fresh`` on are new.
     """
-
-    def tokens(start: str, end: str) -> str:
-        return f"sums[pinned] + sums[{end}] - sums[{start}]"
-
-    earliest = f"least(greatest(i - {budget.history_turns}, pinned), i)"
-    fits = f"sums[i] - sums[j] <= {budget.history_tokens} AND {tokens('j', 'i + 1')} <= budget"
-    opened = struct(
-        history=f"greatest(filter(sequence({earliest}, i), j -> j = i OR {fits})[0], pinned)",
-        fresh="i",
-    )
-    has_room = f"size(cuts) > 0 AND {tokens('element_at(cuts, -1).history', 'i + 1')} <= budget"
+    opened = struct(history=_history(budget), fresh="i")
+    has_room = f"size(cuts) > 0 AND {_tokens('element_at(cuts, -1).history', 'i + 1')} <= budget"
     cuts = f"""aggregate(
         filter(sequence(0, size(turns) - 1), i -> turns[i].purpose = {NEW}),
         CAST(array() AS array<struct<history: int, fresh: int>>),
@@ -206,12 +291,12 @@ def _windows(budget: ChatBudget) -> str:
     )
     window = let(
         struct(
-            window_no="n",
+            first_turn="first_position + cut.fresh - cuts[0].fresh",
             text="array_join(transform(shown, i -> written[i]), '')",
-            n_tokens=tokens("cut.history", "stop"),
+            n_tokens=_tokens("cut.history", "stop"),
             n_repeated_turns="size(filter(shown, i -> i < cut.fresh))",
             loss_spans=f"transform({targets}, k -> {loss_span})",
-            over_budget=f"{tokens('cut.history', 'stop')} > budget",
+            over_budget=f"{_tokens('cut.history', 'stop')} > budget",
         ),
         stop="nvl(get(cuts, n + 1).fresh, size(turns))",
         shown="""concat(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from upliftspark.llm import bpe, language_id
 from upliftspark.llm.alignment.encoding import TokenizerPair
 from upliftspark.llm.alignment.fragments import align_tokens
 from upliftspark.llm.alignment.links import count_links, groups_digest, score_links
+from upliftspark.llm.chat import conversation_digests, format_conversations
 from upliftspark.llm.clustering import cluster_vectors
 from upliftspark.llm.decontamination import find_benchmark_items
 from upliftspark.llm.embedding_dedup import embedding_components
@@ -75,6 +78,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def chat_round_trip(
+    spark: SparkSession, data_dir: str, extra_turns: Sequence[tuple[int, int, str, str]] = ()
+) -> DataFrame:
+    """Per conversation, also of ``extra_turns``: what its windows say when they are read back."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    if extra_turns:
+        columns = "conv_id long, turn long, role string, text string"
+        turns = turns.union(literal_frame(spark, extra_turns, columns))
+    return conversation_digests(format_conversations(turns))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.95 or more, its component, and whether it is kept."""
     return embedding_components(read_table(spark, data_dir, "embeddings"))
