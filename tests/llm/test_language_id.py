@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from itertools import batched
 
 import pytest
+import zstandard
 
 from tests.comparison import assert_same_rows, data_dir
 from tests.llm.samples import docs_of, with_clashing_columns, words
@@ -44,6 +46,37 @@ def test_held_out_documents_are_identified(spark):
     assert held_out.rejected[held_out.n_chars > 300].mean() < 0.02
 
 
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    relabelled = "IF(crc32(STRING(doc_id)) % 5 = 0, 'other', lang) AS lang"
+    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "text", relabelled)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (queries.document_languages(spark, each) for each in (folder, str(tmp_path)))
+    assert_same_rows(after, before.collect())
+
+
+def test_predictions_are_those_of_compressing_each_text_with_each_dictionary(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+    dictionaries, expected = fit_dictionaries(docs.where("doc_id % 2 = 0")), []
+
+    def size(piece: bytes, content: bytes) -> int:
+        lowered = content.decode().lower().encode()
+        raw = zstandard.ZstdCompressionDict(lowered, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(5, raw, write_content_size=False)
+        return len(compressor.compress(piece + bytes(64)))
+
+    for doc in docs.collect():
+        pieces = [bytes(piece) for piece in batched(doc.text.lower().encode(), 2_048)]
+        (best, lang), (second, _), *_ = sorted(
+            (sum(size(piece, content) - size(b"", b"") for piece in pieces), lang)
+            for lang, content in dictionaries.items()
+        )
+        lang, margin = (lang, 1 - best / second) if any(map(str.isalpha, doc.text)) else ("und", 0)
+        expected.append((doc.doc_id, lang, margin, margin < 0.02))
+    found = identify_language(docs, dictionaries).select("doc_id", "lang_pred", "score", "rejected")
+    assert_same_rows(found, expected)
+
+
 def test_odd_and_unclear_texts(spark, labelled):
     mostly_zu = f"{speak('ka', 2_000, 100)} {speak('zu', 60_000, 101)}"
     clear = [(1, speak("ka", 30, 102).upper(), "ka"), (None, mostly_zu, "zu")] * 2
@@ -76,10 +109,13 @@ def test_one_language_competes_with_none_and_no_language_rejects_all(spark, labe
 
 
 def test_the_sample_is_bounded_and_ignores_order_and_copies(labelled):
-    settings = LanguageSettings(sample_texts=5, excerpt_chars=20)
+    settings, texts = LanguageSettings(5, dictionary_bytes=800), set(labelled.collect())
     dictionaries = fit_dictionaries(labelled, settings)
-    sizes = {lang: len(text.decode()) for lang, text in dictionaries.items()}
-    assert sizes == {"ka": 104, "zu": 104}
+    used = [(k, line.decode()) for k, text in dictionaries.items() for line in text.splitlines()]
+    assert len(used) == 2 * 3 and texts.issuperset(used)
+    for budget, count in ((1, 1), (10**6, 5)):
+        content = fit_dictionaries(labelled, LanguageSettings(5, dictionary_bytes=budget))["ka"]
+        assert len(content.split(b"\n")) == count
     assert fit_dictionaries(labelled.union(labelled).repartition(5), settings) == dictionaries
     with pytest.raises(InputError, match="languages has more than 1"):
         fit_dictionaries(labelled, LanguageSettings(max_languages=1))

@@ -14,14 +14,17 @@ from functools import cached_property
 import regex
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upliftspark.functions.sql import aggregate, project, with_columns
+from upliftspark.functions.sql import aggregate, with_columns
 from upliftspark.llm.batches import map_texts
 from upliftspark.llm.frames import with_fields
 from upliftspark.runtime import collect_bounded, small_frame
+from upliftspark.sources import files
+from upliftspark.sources.tables import read_table, table_path, write_table
 
+DICTIONARIES_TABLE = "language_dictionaries"
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
@@ -36,7 +39,7 @@ PADDING = bytes(64)
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """A dictionary is an excerpt of ``excerpt_chars`` from each of ``sample_texts`` texts.
+    """A dictionary is up to ``dictionary_bytes`` of whole texts, from ``sample_texts`` drawn.
 
     With ``max_languages`` these bound the sample and the broadcast model. Texts are compressed in
     pieces of ``piece_bytes``, since a long text would become its own dictionary. A prediction is
@@ -44,7 +47,7 @@ class LanguageSettings:
     """
 
     sample_texts: int = 1_000
-    excerpt_chars: int = 400
+    dictionary_bytes: int = 512 * 1024
     max_languages: int = 200
     piece_bytes: int = 2_048
     level: int = 5
@@ -59,8 +62,11 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """The dictionary of each language, from the distinct texts with the smallest hashes.
 
+    Of those, the shorter are taken first, since many short texts have more varied words than a few
+    long ones. No text is cut, and the shortest is taken even if it is larger than a dictionary.
+
     The sample depends on neither row order nor copies. Rows without a label or a letter are not
-    used. More labels than ``max_languages`` are an error.
+    used, so an empty table gives no dictionary. More labels than ``max_languages`` are an error.
     """
     rows = labelled.select(
         F.col(label).cast("string").alias("lang"), F.col(text).cast("string").alias("text")
@@ -72,23 +78,37 @@ def fit_dictionaries(
     rates = collect_bounded(rates, "The list of languages", settings.max_languages)
     rates = small_frame(labelled.sparkSession, rates, "lang string, rate double")
 
-    middle = f"INT(greatest(length(text) - {settings.excerpt_chars}, 0) DIV 2)"
-    excerpts = project(
-        rows.join(F.broadcast(rates), "lang").where("draw < rate"),
-        "lang",
-        "draw",
-        excerpt=f"substring(text, {middle} + 1, {settings.excerpt_chars})",
-    ).distinct()
+    drawn = rows.join(F.broadcast(rates), "lang").where("draw < rate").distinct()
     sample = with_columns(
-        excerpts, position="row_number() OVER (PARTITION BY lang ORDER BY draw, excerpt)"
+        drawn, position="row_number() OVER (PARTITION BY lang ORDER BY draw, text)"
     ).where(f"position <= {settings.sample_texts}")
+    shorter_first = "OVER (PARTITION BY lang ORDER BY octet_length(text), position)"
+    fitting = with_columns(sample, filled=f"sum(octet_length(text) + 1) {shorter_first} - 1").where(
+        f"filled <= greatest({settings.dictionary_bytes}, octet_length(text))"
+    )
 
     contents = defaultdict(list)
-    for row in sorted(sample.collect()):
-        contents[row.lang].append(row.excerpt)
+    for row in sorted(fitting.select("lang", "position", "text").collect()):
+        contents[row.lang].append(row.text)
     return {lang: "\n".join(parts).encode() for lang, parts in contents.items()}
 
 
+def save_dictionaries(spark: SparkSession, dictionaries: Mapping[str, bytes], folder: str) -> None:
+    """Put dictionaries into a data folder, for a corpus that has no labels of its own."""
+    rows = small_frame(spark, dictionaries.items(), "lang string, content binary")
+    write_table(rows, folder, DICTIONARIES_TABLE)
+
+
+def load_dictionaries(
+    spark: SparkSession, folder: str, settings: LanguageSettings = LanguageSettings()
+) -> dict[str, bytes]:
+    """The dictionaries that were saved in a data folder, if any were."""
+    if not files.exists(spark, table_path(folder, DICTIONARIES_TABLE)):
+        return {}
+    rows = read_table(spark, folder, DICTIONARIES_TABLE).select("lang", "content")
+    return dict(collect_bounded(rows, "The list of languages", settings.max_languages))
+
+
 def identify_language(
     docs: DataFrame,
     dictionaries: Mapping[str, bytes],
@@ -97,9 +117,11 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its margin ``score`` from 0 to 1, and whether it is ``rejected``.
 
-    Whole texts are compressed, without regard to case, and no row is shuffled. Equal sizes go to
+    Texts of any length are compressed whole, without case and without a shuffle. Equal sizes go to
     the language that sorts first, with score 0. A single language competes with no dictionary at
     all. If a text is null or has no letter, or no language is known, it is ``und`` and rejected.
+    Repeated rows are each judged, an empty table stays empty, and columns that have the name of a
+    result are replaced.
     """
     return with_fields(docs, _prediction(docs, dictionaries, settings, text))
 
