@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from upliftspark.errors import InputError
 from upliftspark.llm import bpe, decontamination, jaccard, language_id
 from upliftspark.llm.pii import detector
 from upliftspark.llm.queries import HELD_OUT
@@ -21,29 +22,47 @@ from upliftspark.sources.tables import read_table, write_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is unclear, and those that are null or have no letter.
+    """Drop documents whose language is unclear or tied, and those that are null or have no letter.
 
-    Languages are learned from the ``lang`` of the documents. If none has one, none is kept.
+    Dictionaries that were saved in the data folder are used. Otherwise they are learned from the
+    ``lang`` of the documents, and it is an error if there are texts but none has one. A very long
+    text is judged whole, repeated rows fare alike, and an empty table stays empty. Other columns
+    pass unchanged, whatever their names.
     """
-    dictionaries = language_id.fit_dictionaries(docs.where(f"NOT {HELD_OUT}"))
+    dictionaries = (
+        language_id.load_dictionaries(spark, sf_dir)
+        or language_id.fit_dictionaries(docs.where(f"NOT {HELD_OUT}"))
+        or language_id.fit_dictionaries(docs)
+    )
+    if not (dictionaries or docs.where(docs.text.rlike(language_id.LETTER.pattern)).isEmpty()):
+        raise InputError(f"No text has a lang, and {sf_dir} has no saved language dictionaries")
     return language_id.drop_unidentified(docs, dictionaries)
 
 
 def keep_one_of_each_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of copies and near copies, and one of repeated rows.
 
-    Rows without an id or a text stay.
+    Rows without an id or a text stay, and empty texts are copies of each other. Very long texts are
+    compared whole, an empty table stays empty, and other columns of any name pass unchanged.
     """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold an item of the table ``benchmark``. Null and empty texts stay.
+
+    A very long text is searched whole, repeated rows fare alike, and an empty table stays empty.
+    Other columns pass unchanged, whatever their names.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount ``n_chars``. Every row stays, null or not."""
+    """Replace personal data by its kind and recount ``n_chars``.
+
+    Every row stays, be it null, empty or repeated. A very long text is searched whole, an empty
+    table stays empty, and other columns pass unchanged, whatever their names.
+    """
     redacted = detector.redact(docs, detector.default_detector(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -51,7 +70,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: its ``token_ids``, their number, and whether they decode to its text again.
 
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens, and a very long one is encoded whole. Repeated rows all
+    stay, an empty table stays empty, and of other columns only ``lang`` and ``source`` are kept.
     """
     vocabulary = bpe.Vocabulary.load()
     docs = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
