@@ -1,13 +1,17 @@
 """Every stage of the pipeline takes effect, and clean documents come through all of them."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from tests.comparison import data_dir
 from tests.llm.samples import with_clashing_columns
+from upliftspark.errors import InputError
 from upliftspark.llm.bpe import Vocabulary
+from upliftspark.llm.language_id import fit_dictionaries, save_dictionaries
 from upliftspark.runtime import small_frame
-from upliftspark.sources.tables import read_table
+from upliftspark.sources.tables import read_table, stored
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +61,33 @@ def test_each_stage_removes_what_was_planted_for_it(spark, given, tmp_path):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_an_empty_table(spark, given, stage):
     assert stage(spark, given.limit(0), data_dir("sf0.001")).count() == 0
+
+
+def test_a_corpus_without_labels_needs_saved_dictionaries(spark, given, tmp_path):
+    unlabelled = given.selectExpr("* EXCEPT (lang)", "STRING(NULL) AS lang")
+    with pytest.raises(InputError, match="No text has a lang"):
+        corpus_pipeline.keep_identified_languages(spark, unlabelled, str(tmp_path))
+    no_texts = unlabelled.selectExpr("* EXCEPT (text)", "STRING(NULL) AS text")
+    assert corpus_pipeline.keep_identified_languages(spark, no_texts, str(tmp_path)).count() == 0
+
+    save_dictionaries(spark, fit_dictionaries(given), str(tmp_path))
+    kept = corpus_pipeline.keep_identified_languages(spark, unlabelled, str(tmp_path))
+    assert kept.count() > 0.95 * given.count()
+
+
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, given):
+    folder, english = data_dir("sf0.001"), given.where("lang = 'en'").collect()
+    vocabulary = [word for doc in english for word in doc.text.split() if word.isalpha()]
+    long, other = (" ".join(random.Random(seed).choices(vocabulary, k=60_000)) for seed in (1, 2))
+    # A made-up address.
+    texts = [f"{'0 ' * 9_000}{long} jo@example.org", f"{long} copy"]
+    texts.append(f"{other} {read_table(spark, folder, 'benchmark').first().text}")
+    rows = [(key, text, None, None, len(text)) for key, text in enumerate(texts, start=1000)]
+    docs, survivors = given.union(small_frame(spark, rows, given.schema)), []
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, folder), name).where("doc_id >= 1000")
+        survivors.append(docs.count())
+    assert survivors == [3, 2, 1, 1, 1]
+    tokens = Vocabulary.load().tokens
+    decoded = b"".join(tokens[at] for at in docs.first().token_ids).decode()
+    assert decoded.endswith(f"{long} [EMAIL]")

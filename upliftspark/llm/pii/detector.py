@@ -113,8 +113,9 @@ def find_personal_data(docs: DataFrame, detector: Detector, text: str = "text")
 
     Positions count code points from 0, and the end is exclusive. Spans are sorted by start, then
     kind. All certain spans are returned, even if they overlap. A proposal is added if it reaches
-    its kind's threshold and no other span covers it. Null and empty texts have no spans. Each row
-    is judged by itself.
+    its kind's threshold and no other span covers it. Null and empty texts have no spans, and a
+    very long one is searched whole. Each row is judged by itself, so repeated rows all stay and an
+    empty table stays empty. A column named ``pii_spans`` is replaced.
     """
     return docs.withColumn("pii_spans", F.expr(let(_spans("doc", detector), doc=f"`{text}`")))
 

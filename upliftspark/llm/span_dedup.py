@@ -67,7 +67,8 @@ def remove_repeated_spans(
     ones is salted. Texts move once, to meet their cuts.
 
     Null and empty texts, texts too short for a span and rows without an id stay as they are. Rows
-    with the same id and text are one document, and each gets the same result.
+    with the same id and text are one document, and each gets the same result. A very long text is
+    searched whole, an empty table stays empty, and columns named like a result are replaced.
     """
     keyed = docs.select(
         F.col(id_column).cast("long").alias("id"),

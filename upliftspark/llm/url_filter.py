@@ -41,7 +41,9 @@ def judge_urls(
 
     The host follows the first ``://``, with A to Z lowered. A URL that is null or has no ``://``
     has an empty host and path. A rule without a path covers its whole host; one without a host or
-    a known verdict is ignored. Repeated rules count once, and repeated pages are each judged.
+    a known verdict is ignored. Repeated rules count once, and repeated pages are each judged. A
+    very long URL is judged whole. An empty table stays empty, no rules mean ``default`` for all,
+    and columns that have the name of a result are replaced.
     """
     rows = project(
         project(pages, row="struct(*)", url=f"STRING(`{url}`)", spread=row_hash(pages)),
