@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, data_dir, plan_of
 from tests.llm.samples import docs_of, prose, with_clashing_columns, words
+from upliftspark.llm import queries
 from upliftspark.llm.fingerprints import (
     FingerprintSettings,
     Sketcher,
@@ -75,6 +76,15 @@ def test_the_given_documents_against_their_first_three_quarters(spark):
     assert abs(errors.mean()) < 0.01 and abs(errors).max() < 0.15
 
 
+def test_the_query_compares_each_document_with_the_next(spark, tmp_path):
+    texts = [prose(count, "same start") for count in (400, 400, 300, 100, 3)] + [None]
+    docs_of(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.document_fingerprints(spark, str(tmp_path)).collect())
+    exact = [jaccard(a or "", b or "") for a, b in zip(texts, texts[1:] + texts[:1], strict=True)]
+    assert [row.near_next for row in rows] == pytest.approx(exact, abs=0.12)
+    assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
+
+
 def test_odd_rows(spark):
     long = prose(200_000, "long")
     alike = [(None, ""), ("?!", "?!"), ("Two words", "two, WORDS"), (long, f"{long} more")]

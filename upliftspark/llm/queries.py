@@ -17,11 +17,13 @@ from upliftspark.llm.clustering import cluster_vectors
 from upliftspark.llm.decontamination import find_benchmark_items
 from upliftspark.llm.embedding_dedup import embedding_components
 from upliftspark.llm.expressions import literal_frame
+from upliftspark.llm.fingerprints import as_hex, likeness, with_fingerprint
 from upliftspark.llm.jaccard import jaccard_classes
 from upliftspark.llm.licenses import known_licenses, scan_licenses
 from upliftspark.llm.pii.candidates import CERTAIN
 from upliftspark.llm.pii.detector import default_detector, find_personal_data
 from upliftspark.llm.span_dedup import remove_repeated_spans
+from upliftspark.llm.successors import with_successor
 from upliftspark.llm.url_filter import ALLOW, BLOCK, judge_urls
 from upliftspark.sources.tables import read_table, stored
 
@@ -138,6 +140,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(docs)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint, and its likeness to the next document by id."""
+    docs = with_fingerprint(read_table(spark, data_dir, "documents"))
+    return with_successor(docs.select("doc_id", "fingerprint"), ["fingerprint"]).select(
+        "doc_id",
+        as_hex("fingerprint").alias("fingerprint"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: its cluster among 40 after five rounds, and how tight the clusters are."""
     members, clusters = cluster_vectors(read_table(spark, data_dir, "embeddings"))
