@@ -51,7 +51,7 @@ def split_files(spark: SparkSession, listed: Sequence[CsvFile], max_record_bytes
                     f" Look for a stray quote, or raise max_record_bytes from {max_record_bytes:,}"
                 )
 
-    scanned = collect_bounded(_scan(_lines(spark, listed)), "The list of files") if listed else []
+    scanned = _scan(_lines(spark, listed), max_record_bytes) if listed else []
     require_fit(scanned)
     headers, by_width, irregular = {}, defaultdict(list), []
     for file in scanned:
@@ -79,16 +79,17 @@ def split_files(spark: SparkSession, listed: Sequence[CsvFile], max_record_bytes
     return union_all([header_rows, *parts]).join(F.broadcast(with_layout(described)), "file_id")
 
 
-def _scan(lines: DataFrame) -> DataFrame:
+def _scan(lines: DataFrame, max_bytes: int) -> list[Row]:
     """Per file: its first line and that one's width, its longest line, and if all are plain."""
+    lines = with_columns(lines, bytes="octet_length(line)")
     scanned = aggregate(
-        lines,
+        with_columns(lines, line=f"IF(bytes > {max_bytes}, '', line)"),
         "file_id",
         first_line="min_by(line, position) FILTER (WHERE block = 0)",
-        longest="max(octet_length(line))",
+        longest="max(bytes)",
         kinds=f"collect_set({csv_text.is_plain('line')})",
     )
-    return project(
+    described = project(
         scanned,
         "file_id",
         "longest",
@@ -96,6 +97,7 @@ def _scan(lines: DataFrame) -> DataFrame:
         width=f"size({csv_text.fields_of('header')})",
         is_plain="kinds = array(TRUE) AND header != ''",
     )
+    return collect_bounded(described, "The list of files")
 
 
 def _lines(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
