@@ -14,8 +14,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 MAX_CODEBOOK = 64
+MIN_TRIAL_PAIRS = 100
 KMEANS_ROUNDS = 5
-PROBES = (2, 3, 4, 6, 8, 11, 14, 18, 22, 27, 33, 40, 50, 64, 90, 128)
+PROBES = (2, 3, 4, 6, 8, 11, 14, 18, 22, 27, 33, 40, 48, 56, 70, 90, 128)
 VALUES_AT_ONCE = 1 << 20
 
 
@@ -60,11 +61,12 @@ def fit_cells(
 
     ``sample`` has unit vectors. Each is paired with one at exactly the cosine ``threshold``, in a
     direction in which the sample varies. If no number of probes is enough, the cells get coarser,
-    down to a single one. Near copies count once, so that a large group does not bend the centroids.
+    down to a single one, which is also what a sample too small for a trial gets. Near copies count
+    once, so that a large group does not bend the centroids.
     """
     random, sample = np.random.default_rng(seed), _without_near_copies(sample, threshold)
     whole, partners = Cells(sample.mean(axis=0)), _partners(sample, threshold, random)
-    while cells_per_probe > PROBES[0]:
+    while cells_per_probe > PROBES[0] and len(sample) >= MIN_TRIAL_PAIRS:
         for probes in (each for each in PROBES if each < cells_per_probe):
             cells = _with_codebooks(whole, sample, probes * cells_per_probe, random)
             cells = replace(cells, probes=probes)

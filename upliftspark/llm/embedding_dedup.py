@@ -61,7 +61,7 @@ class EmbeddingSettings:
     threshold: float = 0.95
     recall: float = 0.999
     confidence: float = 5.0
-    cell_items: int = 400
+    cell_items: int = 320
     sample_vectors: int = 8_192
     sample_values: int = 1 << 22
     seed: int = 42
