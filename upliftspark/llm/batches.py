@@ -8,12 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_BYTES = 256 * 1024
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
+
+def keep_transfers_small(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in small batches, unless the session sets their size itself.
+
+    A batch is copied several times outside the heap. At Spark's default size, long texts thus take
+    some 150 MB a task from what a cluster allows an executor beside its heap.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
 
 def runs_of_bytes(values: pa.Array, size: int) -> Iterator[slice]:
@@ -35,6 +46,7 @@ def small_batches(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
 
 def map_texts(kernel: Callable[[list[str]], Sequence], text: str, result_type: str) -> Column:
     """A column with one result of ``kernel`` per text. Only the text is sent to Python."""
+    keep_transfers_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -47,6 +59,7 @@ def map_texts(kernel: Callable[[list[str]], Sequence], text: str, result_type: s
 
 def map_values(function: Callable, column: str, result_type: str) -> Column:
     """A column with the result of ``function`` for each value, for array code on large values."""
+    keep_transfers_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from upliftspark.errors import ModelError
 from upliftspark.functions.sql import aggregate, project
-from upliftspark.llm.batches import offsets_of, small_batches
+from upliftspark.llm.batches import keep_transfers_small, offsets_of, small_batches
 from upliftspark.llm.expressions import between, code_points, let
 from upliftspark.llm.words import WORD_CHARACTERS, all_characters
 
@@ -43,7 +43,7 @@ UNSURE_PIECES = 2
 
 UNASSIGNED = "\uffff"
 
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 150_000
 MAX_CACHED_CHARS = 64
 
 CHUNK = "struct<head: array<string>, body: binary, tail: array<string>, tail_start: int>"
@@ -106,6 +106,7 @@ def encode_documents(
     as ``<|endoftext|>`` are ordinary text. Repeated rows all stay, an empty table stays empty, and
     a kept column that has the name of a result is replaced.
     """
+    keep_transfers_small(docs.sparkSession)
     rows = docs.select(
         F.struct(*keep).alias("kept"),
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
