@@ -22,8 +22,9 @@ from upliftspark.llm.alignment.fragments import (
     Fragment,
     align_tokens,
     groups_of,
+    side_offsets,
 )
-from upliftspark.llm.alignment.links import count_links, linked_pairs, score_links
+from upliftspark.llm.alignment.links import count_links, linked_pairs, score_links, with_links
 from upliftspark.llm.words import all_characters
 from upliftspark.sources.tables import read_table, stored
 
@@ -75,10 +76,10 @@ def awkward_texts(count: int) -> list[str]:
     return [*texts, f"{texts[0]} a▁b {texts[1]}", "▁", " ", "a ", "=" * 900]
 
 
-@pytest.mark.parametrize(("chunk_bytes", "fan_in"), [(32_768, 16), (16, 3), (3, 16), (1, 40)])
-def test_any_cut_and_any_tree_give_the_same_groups(spark, chunk_bytes, fan_in):
+@pytest.mark.parametrize("sizes", [(4_096, 8, 16), (5, 999, 2), (4, 4, 3), (3, 1, 16), (1, 1, 40)])
+def test_any_cut_and_any_tree_give_the_same_groups(spark, sizes):
     texts = awkward_texts(400)
-    settings = AlignmentSettings(chunk_bytes, fan_in)
+    settings = AlignmentSettings(*sizes)
     aligned = align_tokens(docs_of(spark, enumerate(texts)), PAIR, settings)
     expected = enumerate(map(groups_by_brute_force, texts))
     assert_same_rows(aligned.select("doc_id", groups_of()), expected)
@@ -122,10 +123,12 @@ def test_odd_rows_however_many_pairs_are_broadcast(spark):
     aligned = align_tokens(docs, PAIR, AlignmentSettings(fan_in=3), ["doc_id", "n_a", "alignment"])
     assert plan_of(aligned).count("partial_collect_list") == 3
 
-    aligned, expected = stored(aligned, "aligned"), scores_by_brute_force(rows)
+    linked, expected = stored(with_links(aligned), "linked"), scores_by_brute_force(rows)
     for limit in (10**6, 300, 0):
-        scored = score_links(aligned, count_links(aligned), max_broadcast_pairs=limit)
+        scored = score_links(linked, max_broadcast_pairs=limit)
         assert_same_rows(scored, [row[:-1] for row in expected])
+    unknown = score_links(linked, count_links(linked.limit(0)))
+    assert_same_rows(unknown, [(*row[:-3], 0, 0) for row in expected])
 
 
 def test_bytes_that_are_no_text_and_no_rows_at_all(spark, tmp_path):
@@ -137,7 +140,7 @@ def test_bytes_that_are_no_text_and_no_rows_at_all(spark, tmp_path):
 
 def test_the_links_of_a_huge_group_are_counted_without_listing_them():
     tokens = np.array([1, ~7, *[1] * 300_000, 2, *[~7] * 200_000, 3, ~8], np.int32)
-    pairs, links = linked_pairs(tokens)
+    pairs, links = linked_pairs(tokens, side_offsets(tokens))
     assert [divmod(pair, 2**32) for pair in pairs.tolist()] == [(1, 7), (2, 7), (3, 8)]
     assert links.tolist() == [300_000 * 200_000 + 1, 200_000, 1]
 

@@ -23,7 +23,7 @@ import tiktoken
 import tokenizers
 
 from upliftspark.errors import ModelError
-from upliftspark.llm.batches import offsets_of
+from upliftspark.llm.batches import expand_ranges, offsets_of
 from upliftspark.llm.bpe import SPLIT_PATTERN
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
@@ -45,6 +45,7 @@ SETTLED_CHARACTERS = re.compile(r"[\x00-\u052f\u2010-\u2027]{,100000}")
 # Stands for each byte of a word whose tokens do not add up to it.
 UNSPELLED = -1
 WORDS_PER_CALL = 64
+CALLS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -99,10 +100,11 @@ class PairEncoder:
         runs = _runs(words.dictionary)
 
         def spelled_by(speller: _Speller) -> Iterator[Tokens]:
-            spelled = speller.spell(words.dictionary, runs).take(words.indices)
-            ids = spelled.values.to_numpy()
-            for start, end in pairwise(spelled.offsets.to_numpy()[first_words].tolist()):
-                yield Tokens(ids[start:end], speller.lengths.take(ids[start:end]).cumsum())
+            spelled, offsets = speller.spell(words.dictionary, runs)
+            sizes = np.diff(offsets)
+            for own in np.split(words.indices.to_numpy(), first_words[1:-1]):
+                ids = spelled.take(expand_ranges(offsets.take(own), sizes.take(own))[1])
+                yield Tokens(ids, speller.lengths.take(ids).cumsum())
 
         return zip(*map(spelled_by, self.spellers), strict=True)
 
@@ -133,12 +135,12 @@ class _Speller:
         self.encode, self.tokens = encode, pa.array(tokens, pa.large_binary())
         self.lengths = np.array([*map(len, tokens), 1], np.int32)
 
-    def spell(self, words: pa.Array, runs: np.ndarray) -> pa.Array:
-        """A list of ids for each word. The words between two of ``runs`` are encoded together."""
-        ids = self._ids(words, runs)
+    def spell(self, words: pa.Array, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and their offsets. The words of each of ``runs`` take one call."""
+        some = (runs[at : at + CALLS_AT_ONCE + 1] for at in range(0, len(runs), CALLS_AT_ONCE))
+        ids = np.concatenate([self._ids(words, borders) for borders in some])
         word_ends = offsets_of(pc.binary_length(words).to_numpy())
-        offsets = offsets_of(self.lengths[ids]).searchsorted(word_ends)
-        return pa.LargeListArray.from_arrays(offsets, ids)
+        return ids, offsets_of(self.lengths[ids]).searchsorted(word_ends)
 
     def _ids(self, words: pa.Array, runs: np.ndarray) -> np.ndarray:
         texts = _joined(words, runs)

@@ -3,8 +3,9 @@
 A byte offset at which an A token and a B token both end is a *cut*, and the tokens between two cuts
 are a *group*. A chunk of text is a range of bytes, and owns the tokens that end in it. They form a
 *fragment*: an open prefix up to the first cut, closed groups, and an open suffix. Putting two
-fragments together closes the group between them. That is associative, so the fragments of a long
-text are made in different tasks and composed along a tree.
+fragments together closes the group between them. That is associative, so a text's fragments are
+composed along a tree. Its lowest levels lie within one task, which takes a *section* of a few
+chunks. The sections of a longer text go to different tasks, and each further level is a shuffle.
 
 Groups are written end to end as 32-bit integers: first the A ids, then the complement of each B id.
 The signs thus show the groups. An ``alignment`` is that array, compressed.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -33,34 +34,39 @@ from upliftspark.llm.alignment.encoding import (
     Tokens,
     word_starts,
 )
-from upliftspark.llm.batches import map_values, runs_of_bytes
+from upliftspark.llm.batches import keep_transfers_small, map_values
 
 # Words repeat within a batch, so a larger one is encoded faster but takes more memory.
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 5 * 1024 * 1024
 
-# Every chunk encodes the words at its ends whole. No word is shared by more chunks than this.
-MAX_CHUNKS_PER_WORD = 8
+# Every section encodes the words at its ends whole. No word is shared by more sections than this.
+SECTIONS_PER_WORD = 8
 
 NO_TOKENS = np.empty(0, np.int32)
-CHUNKS = "array<struct<passage: binary, start: int, end: int>>"
+SECTIONS = "array<struct<passage: binary, start: int, end: int>>"
 GROUPS = "array<struct<a_ids: array<int>, b_ids: array<int>>>"
 FRAGMENT = pa.struct({"tokens": pa.binary(), "prefix": pa.int32(), "closed": pa.int32()})
 
 
 @dataclass(frozen=True)
 class AlignmentSettings:
-    """How a long text is shared out. The groups do not depend on it.
+    """How a text is cut up and shared out. The groups do not depend on it.
 
-    A chunk has ``chunk_bytes``, and a step of the tree composes up to ``fan_in`` fragments.
+    A section has ``section_chunks`` of ``chunk_bytes``. A shuffle gathers ``fan_in`` fragments.
     """
 
-    chunk_bytes: int = 32_768
+    chunk_bytes: int = 4_096
+    section_chunks: int = 8
     fan_in: int = 16
 
     def __post_init__(self) -> None:
-        if self.chunk_bytes < 1 or self.fan_in < 2:
+        if self.chunk_bytes < 1 or self.section_chunks < 1 or self.fan_in < 2:
             raise ValueError(f"Out of range: {self}")
 
+    @property
+    def section_bytes(self) -> int:
+        return self.chunk_bytes * self.section_chunks
+
 
 def align_tokens(
     docs: DataFrame,
@@ -73,20 +79,21 @@ def align_tokens(
 
     Both tokenizers spell a space and then the text, and take the strings of special tokens for
     plain text. A text has no groups if it is null or empty, or if the tokens of either do not add
-    up to it. A text of any length is aligned whole, and only those of several chunks are shuffled.
+    up to it. A text of any length is aligned whole, and only one of several sections is shuffled.
     Repeated rows all stay, an empty table stays empty, and a kept ``alignment`` is replaced.
     """
+    keep_transfers_small(docs.sparkSession)
     kept = [name for name in keep if name.lower() != "alignment"]
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text).cast("string").alias("text"))
     rows = project(rows, "kept", passage="BINARY(IF(text != '', concat(' ', text), ''))")
-    to_fragments = partial(_with_fragments, tokenizers=tokenizers)
-    is_long = f"length(passage) > {settings.chunk_bytes}"
+    to_fragments = partial(_with_fragments, tokenizers=tokenizers, chunk_bytes=settings.chunk_bytes)
+    is_long = f"length(passage) > {settings.section_bytes}"
 
-    only_chunk = struct(passage="passage", start="0", end="length(passage)")
-    whole = to_fragments(project(rows.where(f"NOT {is_long}"), "kept", chunk=only_chunk))
+    only_section = struct(passage="passage", start="0", end="length(passage)")
+    whole = to_fragments(project(rows.where(f"NOT {is_long}"), "kept", section=only_section))
     (longest,) = aggregate(rows, longest="nvl(max(length(passage)), 0)").first()
-    if longest > settings.chunk_bytes:
-        parts = to_fragments(_chunks(rows.where(is_long), settings.chunk_bytes))
+    if longest > settings.section_bytes:
+        parts = to_fragments(_sections(rows.where(is_long), settings.section_bytes))
         whole = whole.union(_composed(parts, longest, settings))
     alignment = F.expr("nvl(fragment.tokens, X'') AS alignment")
     return whole.select(*(F.col("kept")[name].alias(name) for name in kept), alignment)
@@ -167,7 +174,15 @@ class Fragment(NamedTuple):
         return cls(*np.split(unpack(tokens), cuts))
 
 
-def cut_into_chunks(passage: bytes, size: int) -> list[tuple[bytes, int, int]]:
+def compose(fragments: Sequence[Fragment]) -> Fragment:
+    """The fragment of consecutive ranges, by halves, so that no token is copied often."""
+    if len(fragments) < 2:
+        return fragments[0] if fragments else Fragment()
+    half = len(fragments) // 2
+    return compose(fragments[:half]).then(compose(fragments[half:]))
+
+
+def cut_into_sections(passage: bytes, size: int) -> list[tuple[bytes, int, int]]:
     """Each range of ``size`` bytes as the words that it touches, and its start and end in them.
 
     Ranges that meet inside a very long word are taken together.
@@ -176,48 +191,61 @@ def cut_into_chunks(passage: bytes, size: int) -> list[tuple[bytes, int, int]]:
     borders = np.append(np.arange(0, len(passage), size), len(passage))
     before = starts[starts.searchsorted(borders, "right") - 1]
     after = starts[starts.searchsorted(borders)]
-    places = np.stack([before, borders, after], axis=1)[after - before < MAX_CHUNKS_PER_WORD * size]
+    places = np.stack([before, borders, after], axis=1)[after - before < SECTIONS_PER_WORD * size]
     return [
         (passage[first:last], start - first, end - first)
         for (first, start, _), (_, end, last) in pairwise(places.tolist())
     ]
 
 
-def _chunks(rows: DataFrame, size: int) -> DataFrame:
-    """The chunks of each distinct row, dealt over the cluster, with the row's ``copies``."""
-    cut = map_values(partial(cut_into_chunks, size=size), "passage", CHUNKS)
+def _sections(rows: DataFrame, size: int) -> DataFrame:
+    """The sections of each distinct row, dealt over the cluster, with the row's ``copies``."""
+    cut = map_values(partial(cut_into_sections, size=size), "passage", SECTIONS)
     digest = F.sha2("passage", 256).alias("digest")
-    chunks = rows.select("kept", digest, cut.alias("chunks")).selectExpr(
-        "kept", "digest", "posexplode_outer(chunks) AS (place, chunk)"
+    sections = rows.select("kept", digest, cut.alias("sections")).selectExpr(
+        "kept", "digest", "posexplode_outer(sections) AS (place, section)"
     )
-    return aggregate(chunks, "kept", "digest", "place", "chunk", copies="count(*)")
+    return aggregate(sections, "kept", "digest", "place", "section", copies="count(*)")
 
 
-def _with_fragments(chunks: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """Replace each ``chunk`` by its ``fragment``, which is null if a word cannot be spelled."""
-    others = [name for name in chunks.columns if name != "chunk"]
+def _with_fragments(sections: DataFrame, tokenizers: TokenizerPair, chunk_bytes: int) -> DataFrame:
+    """Replace each ``section`` by its ``fragment``, which is null if a word cannot be spelled."""
+    others = sections.drop("section").columns
 
     def fragment(a: Tokens, b: Tokens, start: int, end: int) -> tuple | None:
-        is_spelled = UNSPELLED not in a.ids and UNSPELLED not in b.ids
-        return Fragment.of_range(a, b, start, end).to_row() if is_spelled else None
+        if UNSPELLED in a.ids or UNSPELLED in b.ids:
+            return None
+        chunks = pairwise([*range(start, end, chunk_bytes), end])
+        return compose([Fragment.of_range(a, b, *chunk) for chunk in chunks]).to_row()
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in _gathered(batches):
             encoder = encoder or PairEncoder(tokenizers)
-            for run in runs_of_bytes(batch["chunk"].field("passage"), BATCH_BYTES):
-                passages, *ranges = (part.to_pylist() for part in batch["chunk"][run].flatten())
-                spelled = zip(encoder.encode(passages), *ranges, strict=True)
-                made = [fragment(a, b, start, end) for (a, b), start, end in spelled]
-                yield batch[run].select(others).append_column("fragment", pa.array(made, FRAGMENT))
+            passages, *ranges = (part.to_pylist() for part in batch["section"].flatten())
+            spelled = zip(encoder.encode(passages), *ranges, strict=True)
+            made = [fragment(a, b, start, end) for (a, b), start, end in spelled]
+            yield batch.select(others).append_column("fragment", pa.array(made, FRAGMENT))
+
+    schema = sections.select(others).schema.add("fragment", from_arrow_type(FRAGMENT))
+    return sections.mapInArrow(fragments, schema)
+
 
-    result = chunks.select(*others, F.lit(None).cast(from_arrow_type(FRAGMENT)).alias("fragment"))
-    return chunks.mapInArrow(fragments, result.schema)
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``BATCH_BYTES``, but for the last."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= BATCH_BYTES:
+            batch, held = pa.concat_batches(held), []
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _composed(parts: DataFrame, longest: int, settings: AlignmentSettings) -> DataFrame:
     """One fragment per text, after as many steps as the ``longest`` needs."""
-    covered = settings.chunk_bytes
+    covered = settings.section_bytes
     while covered < longest:
         siblings = aggregate(
             with_columns(parts, parent=f"place DIV {settings.fan_in}"),
@@ -227,15 +255,15 @@ def _composed(parts: DataFrame, longest: int, settings: AlignmentSettings) -> Da
             copies="max(copies)",
             fragments="array_sort(collect_list(struct(place, fragment))).fragment",
         )
-        composed = map_values(_compose, "fragments", from_arrow_type(FRAGMENT).simpleString())
+        composed = map_values(_compose_rows, "fragments", from_arrow_type(FRAGMENT).simpleString())
         parts = siblings.withColumns({"place": F.col("parent"), "fragment": composed})
         covered *= settings.fan_in
     return with_columns(parts, copy="explode(sequence(1, copies))").select("kept", "fragment")
 
 
-def _compose(rows: list[dict | None]) -> tuple | None:
+def _compose_rows(rows: list[dict | None]) -> tuple | None:
     if None in rows:
         return None
     if len(rows) == 1:
         return tuple(rows[0].values())
-    return reduce(Fragment.then, (Fragment.from_row(**row) for row in rows)).to_row()
+    return compose([Fragment.from_row(**row) for row in rows]).to_row()

@@ -10,88 +10,76 @@ would overload a join. The others meet their documents in an ordinary join.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from upliftspark.functions.sql import aggregate, project, with_columns
+from upliftspark.functions.sql import aggregate, with_columns
 from upliftspark.llm.alignment.fragments import side_offsets, unpack
-from upliftspark.llm.batches import expand_ranges, map_values, runs_of_bytes
-from upliftspark.llm.frames import join_groups, unpack_rows
+from upliftspark.llm.batches import expand_ranges, map_values, offsets_of
+from upliftspark.llm.frames import unpack_rows, with_fields
 from upliftspark.sources.tables import stored
 
-MAX_BROADCAST_PAIRS = 2_000_000
-BYTES_PER_SUM = 4 * 1024 * 1024
+MAX_BROADCAST_PAIRS = 1_000_000
 
 # A group with more links than this is reduced to its distinct ids before they are paired.
 MAX_PLAIN_LINKS = 4_096
 
-# A last row for the broadcast counts, so that every search ends inside them.
-BEYOND_ALL_PAIRS = (0, False, 2**63 - 1)
-
 ID_BITS = 32
-SIZES = ("n_a", "n_b", "n_groups", "n_links")
-SCORES = f"""struct<{", ".join(f"{name}: long" for name in SIZES)}, n_best: long, count_sum: long,
-    rare: array<struct<pair: long, links: long>>>"""
+PAIR = ["a_id", "b_id"]
+SIZES = ["n_a", "n_b", "n_groups", "n_links"]
+LINKED = f"""struct<{", ".join(f"{name}: long" for name in SIZES)},
+    links: array<struct<a_id: int, b_id: int, times: long>>>"""
+
+
+def with_links(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
+    """Replace each row's alignment by ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``links``.
+
+    ``links`` has each linked ``a_id`` and ``b_id`` once, with the ``times`` that they are linked.
+    A null or empty alignment has none, and a very long one is counted whole. Repeated rows all
+    stay, an empty table stays empty, and columns that have the name of a result are replaced.
+    """
+    return with_fields(aligned, F.arrow_udf(_links, LINKED)(alignment)).drop(alignment)
 
 
-def count_links(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
+def count_links(linked: DataFrame) -> DataFrame:
     """Each linked ``a_id`` and ``b_id``, and ``n_docs``, the number of rows that link them.
 
     ``is_best`` marks the pairs with the highest count of their A id, all of them if they tie.
-    Repeated rows count each time. Null and empty alignments add nothing, nor does an empty table.
+    Repeated rows count each time, and an empty table gives no pairs.
     """
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (batch[0] for batch in batches):
-            for run in runs_of_bytes(packed, BYTES_PER_SUM):
-                held = [linked_pairs(unpack(each))[0] for each in packed[run].to_pylist()]
-                pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-                yield pa.record_batch({"pair": pairs, "n_docs": counts})
-
-    sums = aligned.select(alignment).mapInArrow(partial_counts, "pair long, n_docs long")
-    counts = project(
-        aggregate(sums, "pair", n_docs="sum(n_docs)"),
-        a_id=f"INT(shiftright(pair, {ID_BITS}))",
-        b_id=f"INT(pair & {2**ID_BITS - 1})",
-        n_docs="n_docs",
-    )
+    counts = aggregate(linked.selectExpr("inline(links)"), *PAIR, n_docs="count(*)")
     return with_columns(counts, is_best="n_docs = max(n_docs) OVER (PARTITION BY a_id)")
 
 
 def score_links(
-    aligned: DataFrame,
-    counts: DataFrame,
-    alignment: str = "alignment",
+    linked: DataFrame,
+    counts: DataFrame | None = None,
     max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
 ) -> DataFrame:
-    """Replace each row's alignment by its sizes, and by how usual its links are under ``counts``.
+    """Replace each row's ``links`` by how usual they are, by default among these same rows.
 
-    The sizes are ``n_a``, ``n_b``, ``n_groups`` and ``n_links``. ``n_best`` counts the links whose
-    pair is the best of its A id, and ``count_sum`` adds ``n_docs`` over all links. A pair that
-    ``counts`` lacks adds nothing. ``max_broadcast_pairs`` does not change the result.
-
-    A null or empty alignment gets zeros, and a very long one is scored whole. Repeated rows all
-    stay, an empty table stays empty, and columns that have the name of a result are replaced.
+    ``n_best`` counts the links whose pair is the best of its A id, and ``count_sum`` adds
+    ``n_docs`` over all links. A pair that ``counts`` lacks adds nothing, and a row without links
+    gets zeros. Other odd rows fare as in ``with_links``. ``max_broadcast_pairs`` changes no result.
     """
-    pair = f"shiftleft(BIGINT(a_id), {ID_BITS}) + b_id"
-    counts = stored(project(counts, "n_docs", "is_best", pair=pair), "link_counts")
+    others = F.struct(*(f"`{name}`" for name in linked.drop("links").columns)).alias("row")
+    rows = with_columns(linked.select(others, "links"), row_no="monotonically_increasing_id()")
+    rows = stored(rows, "links")
+    counts = stored(count_links(rows) if counts is None else counts, "link_counts")
     least_common = _least_common_count(counts, max_broadcast_pairs)
-    common = counts.where(f"n_docs >= {least_common}").toArrow().sort_by("pair")
-    arrays = [np.append(part, last) for part, last in zip(common, BEYOND_ALL_PAIRS, strict=True)]
-    shared = aligned.sparkSession.sparkContext.broadcast(arrays)
-
-    others = ", ".join(f"`{name}`" for name in aligned.drop(alignment).columns)
-    rows = project(aligned, row=f"struct({others})", packed=f"`{alignment}`")
-    scores = map_values(partial(_score, common=shared), "packed", SCORES)
-    scored = rows.select("row", scores.alias("scores")).select("row", "scores.*")
+
+    links = rows.selectExpr("row_no", "inline(links)")
+    common = F.broadcast(counts.where(f"n_docs >= {least_common}"))
+    counted = links.join(common, PAIR)
     if least_common:
-        scored = _with_rare_pairs(scored, counts.where(f"n_docs < {least_common}"))
-    return unpack_rows(scored, **{name: name for name in (*SIZES, "n_best", "count_sum")})
+        rare = counts.where(f"n_docs < {least_common}")
+        counted = counted.union(links.join(common, PAIR, "anti").join(rare, PAIR))
+    sums = {"n_best": "sum(IF(is_best, times, 0))", "count_sum": "sum(times * n_docs)"}
+    scored = rows.drop("links").join(aggregate(counted, "row_no", **sums), "row_no", "left")
+    return unpack_rows(scored, **{name: f"nvl({name}, 0)" for name in sums})
 
 
 def groups_digest(alignment: str = "alignment") -> Column:
@@ -99,13 +87,12 @@ def groups_digest(alignment: str = "alignment") -> Column:
     return map_values(_GroupWriter().digest, alignment, "string")
 
 
-def linked_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of ids that the groups link, each as one integer, and how often they do.
 
     In a long run of one character the two tokenizers may never end together. Such a group has
     billions of links but few distinct ids, so its links are multiplied out and never listed.
     """
-    offsets = side_offsets(tokens)
     a_starts, b_starts, ends = offsets[:-1:2], offsets[1::2], offsets[2::2]
     b_sizes = ends - b_starts
     sizes = (b_starts - a_starts) * b_sizes
@@ -134,8 +121,24 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(np.int64) << ID_BITS) + ~b
 
 
+def _links(alignments: pa.Array) -> pa.Array:
+    sizes, held = [], []
+    for tokens in (unpack(packed.as_py()) for packed in alignments):
+        offsets, n_b = side_offsets(tokens), np.count_nonzero(tokens < 0)
+        held.append(linked_pairs(tokens, offsets))
+        sizes.append((len(tokens) - n_b, n_b, len(offsets) // 2, held[-1][1].sum()))
+
+    pairs, times = map(np.concatenate, zip(*held, strict=True))
+    ids = (pairs >> ID_BITS).astype(np.int32), pairs.astype(np.int32)
+    links = pa.ListArray.from_arrays(
+        offsets_of([len(own) for own, _ in held]).astype(np.int32),
+        pa.StructArray.from_arrays([*ids, times], [*PAIR, "times"]),
+    )
+    return pa.StructArray.from_arrays([*np.array(sizes, np.int64).T, links], [*SIZES, "links"])
+
+
 def _least_common_count(counts: DataFrame, max_pairs: int) -> int:
-    """The smallest power of two that at most ``max_pairs`` counts reach, or 0 if all are so few."""
+    """A power of two that at most ``max_pairs`` counts reach, or 0 if there are no more in all."""
     sizes = aggregate(counts, "length(bin(n_docs)) AS bits", pairs="count(*)").collect()
     for bits, pairs in sorted(sizes, reverse=True):
         max_pairs -= pairs
@@ -144,55 +147,23 @@ def _least_common_count(counts: DataFrame, max_pairs: int) -> int:
     return 0
 
 
-def _score(packed: bytes | None, common: Broadcast) -> tuple:
-    tokens, (n_docs, is_best, known) = unpack(packed), common.value
-    pairs, links = linked_pairs(tokens)
-    n_b = np.count_nonzero(tokens < 0)
-    sizes = len(tokens) - n_b, n_b, len(side_offsets(tokens)) // 2, int(links.sum())
-
-    places = known.searchsorted(pairs)
-    is_rare = known.take(places) != pairs
-    rare = list(zip(pairs[is_rare].tolist(), links[is_rare].tolist(), strict=True))
-    links[is_rare] = 0
-    return *sizes, int(links @ is_best.take(places)), int(links @ n_docs.take(places)), rare
-
-
-def _with_rare_pairs(scored: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each row's scores what the pairs that were not broadcast contribute."""
-    scored = stored(with_columns(scored, row_no="monotonically_increasing_id()"), "scored")
-    pairs = with_columns(counts, group_size="n_docs")
-    added = aggregate(
-        join_groups(scored.selectExpr("row_no", "inline(rare)"), pairs, "pair"),
-        "row_no",
-        more_best="sum(IF(is_best, links, 0))",
-        more_counts="sum(links * n_docs)",
-    )
-    return with_columns(
-        scored.join(added, "row_no", "left"),
-        n_best="n_best + nvl(more_best, 0)",
-        count_sum="count_sum + nvl(more_counts, 0)",
-    )
-
-
 class _GroupWriter:
-    """Writes groups from a table of every id with every mark that may follow it."""
-
-    MARKS = ",|;"
+    """Writes groups from a table of each id and a comma, padded in front to a common width."""
 
     def __init__(self) -> None:
-        self.table = pa.array([], pa.large_string())
+        self.table = np.empty((0, 0), np.uint8)
 
     def digest(self, packed: bytes | None) -> str:
         tokens = unpack(packed)
         if not len(tokens):
             return ""
-        entries, offsets = np.maximum(tokens, ~tokens) * len(self.MARKS), side_offsets(tokens)
-        entries[offsets[1::2] - 1] += self.MARKS.index("|")
-        entries[offsets[2::2] - 1] += self.MARKS.index(";")
-        if entries.max() >= len(self.table):
-            ids = range(1 << int(entries.max() // len(self.MARKS)).bit_length())
-            texts = [f"{token}{mark}" for token in ids for mark in self.MARKS]
-            self.table = pa.array(texts, pa.large_string())
-
-        _, ends, written = self.table.take(entries).buffers()
-        return hashlib.sha256(written[: np.frombuffer(ends, np.int64)[len(tokens)] - 1]).hexdigest()
+        ids, offsets = np.maximum(tokens, ~tokens), side_offsets(tokens)
+        if ids.max() >= len(self.table):
+            count = 2 * int(ids.max()) + 1
+            texts = (f"{token},".rjust(len(f"{count:7},"), "\0") for token in range(count))
+            self.table = np.frombuffer("".join(texts).encode(), np.uint8).reshape(count, -1)
+
+        written = self.table.take(ids, axis=0)
+        marks = written[:, -1]
+        marks[offsets[1::2] - 1], marks[offsets[2::2] - 1], marks[-1] = ord("|"), ord(";"), 0
+        return hashlib.sha256(written.tobytes().translate(None, b"\0")).hexdigest()

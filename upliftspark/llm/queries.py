@@ -11,7 +11,7 @@ from upliftspark.functions.sql import project
 from upliftspark.llm import bpe, language_id
 from upliftspark.llm.alignment.encoding import TokenizerPair
 from upliftspark.llm.alignment.fragments import align_tokens
-from upliftspark.llm.alignment.links import count_links, groups_digest, score_links
+from upliftspark.llm.alignment.links import groups_digest, score_links, with_links
 from upliftspark.llm.chat import conversation_digests, format_conversations
 from upliftspark.llm.clustering import cluster_vectors
 from upliftspark.llm.decontamination import find_benchmark_items
@@ -165,5 +165,5 @@ def token_alignment(
     """Per document: how its tokens under two tokenizers line up, and how usual their links are."""
     docs = read_table(spark, data_dir, "documents")
     aligned = stored(align_tokens(docs, tokenizers or TokenizerPair.load()), "alignments")
-    scored = score_links(aligned.withColumn("digest", groups_digest()), count_links(aligned))
+    scored = score_links(with_links(aligned.withColumn("digest", groups_digest())))
     return project(scored, "* EXCEPT (digest)", groups_sha256="digest")
