@@ -9,14 +9,16 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows, plan_of
 from tests.samples import as_csv, deliveries_of
 from upliftspark.config import DEFAULT_CSV, CsvRules
 from upliftspark.errors import InputError
+from upliftspark.functions import csv_text
 from upliftspark.queries.inputs import load_scoring_csv
+from upliftspark.runtime import small_frame
 from upliftspark.sources import csv_records
 from upliftspark.sources.csv_folders import CsvInputs, read_csv_records
 from upliftspark.sources.runs import current_run
@@ -144,7 +146,9 @@ def short_chunks(configure, monkeypatch):
 
 
 def parse_visits(spark, texts: list[str]):
-    files = [(file_id, SCORING.web_visits, text) for file_id, text in enumerate(texts, start=1)]
+    """The texts as table rows under the ids that they get as files, where an empty one has none."""
+    numbered = enumerate(filter(None, texts), start=1)
+    files = [(file_id, SCORING.web_visits, text) for file_id, text in numbered]
     return csv_records.parse_deliveries(deliveries_of(spark, files))
 
 
@@ -189,6 +193,7 @@ def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_ch
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 @given(seed=st.integers())
+@example(seed=-38032).via("a folder with an empty file among the others")
 def test_files_and_table_rows_agree_on_arbitrary_text(spark, tmp_path_factory, short_chunks, seed):
     pick, texts = random.Random(seed), []
     parts = [*'""",,,\n\n\n\rx\\🩺\ufeff', "1,,u,", '"\n', ',"', "\r\n", "1,,u,t,d\n" * 4]
@@ -243,6 +248,56 @@ def test_a_record_beyond_the_limit_fails_with_the_name_of_its_file(spark, tmp_pa
             read_visits(spark, tmp_path, texts, CsvRules(max_record_bytes=len(record) - 1))
 
 
+@pytest.mark.parametrize("block_bytes", ["4000", "1m"])
+def test_an_endless_line_is_reported_wherever_it_lies(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    endless, start = VISITS.replace("\n", "\r") * 5, VISITS_HEADER + VISITS
+    for text in (endless, f"{endless}\n{VISITS}", f"{start}{endless}\n{VISITS}", start + endless):
+        with pytest.raises(InputError, match=r"001.csv has a record of 2,000\+ bytes"):
+            read_visits(spark, tmp_path, [start, text, ""], CsvRules(max_record_bytes=1_000))
+
+
+def test_a_line_larger_than_the_heap_is_reported_without_being_held(spark, tmp_path):
+    with open(tmp_path / "visits.csv", "w") as file:
+        file.write(VISITS_HEADER + VISITS)
+        file.truncate(4 * 2**30)
+    inputs = CsvInputs({SCORING.web_visits.table: str(tmp_path / "visits.csv")})
+    with pytest.raises(InputError, match=r"visits.csv has a record of 33,554,432\+ bytes"):
+        inputs.read(spark, [SCORING.web_visits])
+
+
+@pytest.mark.parametrize("tolerant", ["false", "true"])
+def test_an_archive_that_was_cut_off_fails_with_its_name(spark, tmp_path, configure, tolerant):
+    configure("spark.sql.files.ignoreCorruptFiles", tolerant)
+    whole = gzip.compress(as_csv(SCORING.web_visits, awkward_visits(2_000)).encode())
+    (tmp_path / "day 1.csv.gz").write_bytes(whole)
+    (tmp_path / "day 2.csv.gz").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(InputError, match="day 2.csv.gz cannot be read to its end"):
+        CsvInputs({SCORING.web_visits.table: str(tmp_path)}).read(spark, [SCORING.web_visits])
+
+
+def test_records_look_whole_with_or_without_quotes_and_their_halves_do_not(spark):
+    whole = ["1,2025-07-01,u,t,d", '1,2025-07-01 10:00:00,u,"a, ""b""",d\r', '"2025-07-01","1"']
+    halves = ['1,2025-07-01,u,"a', 'b",2025-07-01,1', "so, on 2025-07-01, we", ""]
+    lines = small_frame(spark, [(line,) for line in whole + halves], "line string")
+    assert_same_rows(lines.where(csv_text.looks_whole("line")), [(line,) for line in whole])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster", "short_chunks")
+@pytest.mark.parametrize(("max_broadcast", "shuffled_joins"), [(300, 1), (299, 2)])
+def test_lines_that_look_whole_are_not_shuffled_but_may_still_lie_in_a_field(
+    spark, tmp_path, monkeypatch, max_broadcast, shuffled_joins
+):
+    monkeypatch.setattr("upliftspark.sources.csv_lines.MAX_BROADCAST_LINES", max_broadcast)
+    texts = [f'{VISITS_HEADER}{VISITS}2,2025-07-01,u,"pasted:\n{VISITS}",d\n3,,u,t,d\n{VISITS}']
+    parsed = read_visits(spark, tmp_path, texts)
+    assert plan_of(parsed).count("SortMergeJoin") == shuffled_joins
+    assert_same_rows(
+        good(parsed, SCORING.web_visits).groupBy("member_id", "title").count(),
+        [(1, "t", 600), (2, f"pasted:\n{VISITS}", 1), (3, "t", 1)],
+    )
+
+
 def test_a_file_too_large_for_one_task_keeps_every_record(spark, tmp_path):
     ordinary = f"1,2025-07-01,u,t,{'d' * 900}\n" * 9_999
     text = f'{VISITS_HEADER}2,,u,waist 34",d\n{ordinary}3,,u,"a\nb",d\n4,,u,t,"oops\n{ordinary}'

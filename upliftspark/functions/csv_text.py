@@ -27,6 +27,8 @@ _TIDY_FIELD = r'(?>"(?:[^"\r\x00]++|"")*+"|(?!")[^,\r\x00]*+)'
 _UNTIDY_START = r"\x{FEFF}|(?!\r\z)[\x00-\x20]++\z"
 _PLAIN_LINE = rf"\A(?!{_UNTIDY_START}){_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,999}}+\r?\z"
 
+_DATE_FIELD = r'(?:\A|,)"?[0-9]{4}-[0-9]{2}-[0-9]{2}'
+
 # What a field must look like to be read as each declared type. Integer columns are 0/1 labels.
 VALUE_PATTERNS = {
     "bigint": r"\A-?[0-9]+\z",
@@ -51,6 +53,12 @@ def is_plain(line: str) -> str:
     return f"{line} RLIKE {literal(_PLAIN_LINE)}"
 
 
+def looks_whole(line: str) -> str:
+    """Whether a line has an even number of quotes and a date field, as nearly every record has."""
+    quotes = f"""octet_length({line}) - octet_length(replace({line}, '"'))"""
+    return f"({quotes}) % 2 = 0 AND {line} RLIKE {literal(_DATE_FIELD)}"
+
+
 def without_line_end(line: str) -> str:
     """A line without the carriage return that splitting at line feeds has left on it."""
     return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"

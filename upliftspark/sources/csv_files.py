@@ -9,10 +9,14 @@ file takes depends on what it holds and never on its size, and the records are t
 from __future__ import annotations
 
 import logging
+import posixpath
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,15 @@ from upliftspark.sources.csv_records import with_layout
 
 logger = logging.getLogger(__name__)
 
+UNCOMPRESSED_SUFFIXES = ("", ".csv", ".txt")
+
+# With this option, the line reader passes over longer lines instead of holding them.
+LINE_LIMIT_OPTION, MAX_LINE_LIMIT = "mapreduce.input.linerecordreader.line.maxlength", 2**31 - 1
+
+# A session that tolerates damaged or vanished files would lose their records without a word.
+STRICT_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+FAILED_FILE = re.compile(r"FAILED_READ_FILE.*? reading file (\S+)\.\s")
+
 
 class CsvFile(NamedTuple):
     """``uri`` is how Spark's file metadata names the file, and ``file_name`` is its input's."""
@@ -34,24 +47,32 @@ class CsvFile(NamedTuple):
     path: str
     uri: str
     file_name: str
+    size: int
+
+    @property
+    def may_be_compressed(self) -> bool:
+        return posixpath.splitext(self.path)[1].lower() not in UNCOMPRESSED_SUFFIXES
 
 
 def split_files(spark: SparkSession, listed: Sequence[CsvFile], max_record_bytes: int) -> DataFrame:
     """One row per record of each file, its header included, as ``split_deliveries`` gives them.
 
     A record of more than ``max_record_bytes`` is an error, raised before its lines are gathered.
+    So is a file that cannot be read to its end, such as an archive that was cut off.
     """
     by_id = {file.file_id: file for file in listed}
+    line_limit = min(2 * max_record_bytes, MAX_LINE_LIMIT)
 
     def require_fit(sizes: Sequence[Row]) -> None:
         for file in sizes:
             if file.longest > max_record_bytes:
+                size = f"{file.longest:,}" if file.longest < line_limit else f"{line_limit:,}+"
                 raise InputError(
-                    f"{by_id[file.file_id].path} has a record of {file.longest:,} bytes."
+                    f"{by_id[file.file_id].path} has a record of {size} bytes."
                     f" Look for a stray quote, or raise max_record_bytes from {max_record_bytes:,}"
                 )
 
-    scanned = _scan(_lines(spark, listed), max_record_bytes) if listed else []
+    scanned = _scan(spark, listed, max_record_bytes, line_limit) if listed else []
     require_fit(scanned)
     headers, by_width, irregular = {}, defaultdict(list), []
     for file in scanned:
@@ -79,7 +100,32 @@ def split_files(spark: SparkSession, listed: Sequence[CsvFile], max_record_bytes
     return union_all([header_rows, *parts]).join(F.broadcast(with_layout(described)), "file_id")
 
 
-def _scan(lines: DataFrame, max_bytes: int) -> list[Row]:
+def _scan(spark: SparkSession, listed: Sequence[CsvFile], max_bytes: int, limit: int) -> list[Row]:
+    """The ``_outlines`` of all files that are not empty.
+
+    In an uncompressed file, a line of ``limit`` bytes or more is never held, even if it is the
+    whole file. It shows as bytes that the other lines do not add up to. A compressed file has no
+    known size to compare with, so each of its lines is read.
+    """
+    parts = []
+    if compressed := [file for file in listed if file.may_be_compressed]:
+        parts.append(_outlines(_lines(spark, compressed), max_bytes))
+    if uncompressed := [file for file in listed if not file.may_be_compressed]:
+        lines = _lines(spark, uncompressed, **{LINE_LIMIT_OPTION: limit})
+        sizes = ((file.file_id, file.size) for file in uncompressed if file.size)
+        sizes = small_frame(spark, sizes, "file_id bigint, size bigint")
+        outlines = sizes.join(_outlines(lines, max_bytes), "file_id", "left")
+        longest = f"IF(size - nvl(bytes_read, 0) > {max_bytes}, {limit}, longest)"
+        parts.append(with_columns(outlines, longest=longest).drop("size"))
+    try:
+        return collect_bounded(union_all(parts).where("longest IS NOT NULL"), "The list of files")
+    except Py4JJavaError as error:
+        if failed := FAILED_FILE.search(str(error)):
+            raise InputError(f"{unquote(failed[1])} cannot be read to its end") from error
+        raise
+
+
+def _outlines(lines: DataFrame, max_bytes: int) -> DataFrame:
     """Per file: its first line and that one's width, its longest line, and if all are plain."""
     lines = with_columns(lines, bytes="octet_length(line)")
     scanned = aggregate(
@@ -87,22 +133,23 @@ def _scan(lines: DataFrame, max_bytes: int) -> list[Row]:
         "file_id",
         first_line="min_by(line, position) FILTER (WHERE block = 0)",
         longest="max(bytes)",
+        bytes_read="sum(bytes + 1)",
         kinds=f"collect_set({csv_text.is_plain('line')})",
     )
-    described = project(
+    return project(
         scanned,
         "file_id",
         "longest",
+        "bytes_read",
         header=csv_text.without_line_end("first_line"),
         width=f"size({csv_text.fields_of('header')})",
         is_plain="kinds = array(TRUE) AND header != ''",
     )
-    return collect_bounded(described, "The list of files")
 
 
-def _lines(spark: SparkSession, listed: Sequence[CsvFile]) -> DataFrame:
+def _lines(spark: SparkSession, listed: Sequence[CsvFile], **options: int) -> DataFrame:
     """Each line, with the ``block`` of its file and a ``position`` that rises within the block."""
-    lines = _read(spark, spark.read.format("text").option("lineSep", "\n"), listed)
+    lines = _read(spark, spark.read.format("text").options(lineSep="\n", **options), listed)
     position = "monotonically_increasing_id()"
     return project(lines, "file_id", "block", line="value", position=position)
 
@@ -123,7 +170,8 @@ def _plain_records(spark: SparkSession, listed: Sequence[CsvFile], width: int) -
 
 
 def _read(spark: SparkSession, reader: DataFrameReader, listed: Sequence[CsvFile]) -> DataFrame:
-    rows = reader.load(sorted({files.without_globs(file.path) for file in listed}))
+    paths = sorted({files.without_globs(file.path) for file in listed})
+    rows = reader.options(**STRICT_OPTIONS).load(paths)
     rows = with_columns(rows, uri="_metadata.file_path", block="_metadata.file_block_start")
     ids = small_frame(spark, ((f.uri, f.file_id) for f in listed), "uri string, file_id bigint")
     return rows.join(F.broadcast(ids), "uri")

@@ -2,7 +2,8 @@
 
 On disk, an input is one file or a folder of pieces, which may be compressed. Files get their
 ``file_id`` in order of the second in which they were last modified, and then of their names, so
-moving or copying a folder does not change which correction wins.
+moving or copying a folder does not change which correction wins. A file of no bytes, such as a
+marker that an upload has finished, is no delivery and gets no id.
 """
 
 from __future__ import annotations
@@ -97,6 +98,7 @@ def as_listing(binary_files: DataFrame, source: Input) -> DataFrame:
         path="path",
         uri="_metadata.file_path",
         file_name=literal(source.file_name),
+        size="length",
     )
 
 

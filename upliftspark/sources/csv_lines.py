@@ -4,21 +4,32 @@ Spark's CSV source reads such a file in a single task, and lets one unclosed quo
 follows. Here window functions over a few flags per line find the lines that belong together: a
 quoted field is open at the end of one, and the next unpaired quote closes it. Only those lines are
 grouped. The windows run within chunks of lines, and over one row per chunk.
+
+Most lines of such a file are still whole records, and their text stays where it is. A line *looks
+whole* if it has an even number of quotes and a date field. Few of those are part of a longer
+record, so a broadcast picks them out. Only the other lines are shuffled to find their record.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from upliftspark.functions import csv_text
 from upliftspark.functions.sql import aggregate, project, with_columns
+from upliftspark.runtime import union_all
 from upliftspark.sources.tables import stored
 
 LINES_PER_CHUNK = 4_096
 
+# If more lines than this look whole but are not, they are joined like the others.
+MAX_BROADCAST_LINES = 1_000_000
+
 _CHUNK = ["file_id", "block", "chunk"]
+_LINE = ["file_id", "position", "looks_whole"]
 
 
 @dataclass(frozen=True)
@@ -44,10 +55,11 @@ class Regrouping:
                             THEN {csv_text.closes_field("line")} END""",
             if_closed=f"closes IS NOT NULL AND {opens}",
             if_open=f"closes IS NULL OR IF(closes, {reopens}, if_closed)",
+            looks_whole=csv_text.looks_whole("line"),
         )
         flagged = stored(flagged, "lines")
         parts = stored(_parts(flagged.drop("line")), "parts")
-        return cls(flagged.select("file_id", "position", "line"), parts)
+        return cls(flagged.select(*_LINE, "line"), parts)
 
     def longest_records(self) -> DataFrame:
         """Per file, the bytes of the ``longest`` record that ``records`` would put together."""
@@ -56,21 +68,32 @@ class Regrouping:
 
     def records(self) -> tuple[DataFrame, DataFrame]:
         """The first ``record`` of each ``file_id``, and all the others that are not blank."""
-        keys = ["file_id", "position"]
         joined = aggregate(
-            self.lines.join(self.parts, keys),
+            self._join_parts("inner"),
             "file_id",
             "first_line",
             is_header="any(starts_file)",
             line="array_join(sort_array(collect_list(struct(block, position, line))).line, '\n')",
         )
-        joined, alone = stored(joined, "records"), self.lines.join(self.parts, keys, "anti")
+        joined, alone = stored(joined, "records"), self._join_parts("anti")
         headers, several, alone = (
             project(rows, "file_id", record=csv_text.without_line_end("line"))
             for rows in (joined.where("is_header"), joined.where("NOT is_header"), alone)
         )
         return headers, several.union(alone).where("record != ''")
 
+    def _join_parts(self, how: str) -> DataFrame:
+        """The join of ``lines`` and ``parts``, without moving the lines that look whole."""
+        lookalikes = self.parts.where("looks_whole")
+        if self._lookalike_count <= MAX_BROADCAST_LINES:
+            lookalikes = F.broadcast(lookalikes)
+        kinds = {"looks_whole": lookalikes, "NOT looks_whole": self.parts.where("NOT looks_whole")}
+        return union_all(self.lines.where(kind).join(kinds[kind], _LINE, how) for kind in kinds)
+
+    @cached_property
+    def _lookalike_count(self) -> int:
+        return self.parts.where("looks_whole").count()
+
 
 def _parts(lines: DataFrame) -> DataFrame:
     lines = lines.join(_chunks_with_parts(lines), _CHUNK)
@@ -82,7 +105,7 @@ def _parts(lines: DataFrame) -> DataFrame:
         starts_file=f"is_first_chunk AND row_number() {forwards} = 1",
     )
     parts = lines.where("starts_file OR first_line != position OR ends_open AND closes_later")
-    return parts.select("file_id", "block", "position", "first_line", "starts_file", "bytes")
+    return parts.select(*_LINE, "block", "first_line", "starts_file", "bytes")
 
 
 def _chunks_with_parts(lines: DataFrame) -> DataFrame:
