@@ -1,6 +1,7 @@
 """Retention analytics on Spark: which members to contact, and how many."""
 
 from upliftspark.config import (
+    Budget,
     Condition,
     CsvRules,
     FeatureRules,
@@ -16,7 +17,7 @@ from upliftspark.models.loading import load_model
 from upliftspark.plans.full_run import run_training_and_targeting
 from upliftspark.plans.ingest import load_exports
 from upliftspark.plans.resumable import ResumableTargeting
-from upliftspark.plans.targeting import run_targeting
+from upliftspark.plans.targeting import run_shortlist, run_targeting
 from upliftspark.plans.training import run_training
 from upliftspark.plans.trial import evaluate_trial, plan_trial
 from upliftspark.runtime import build_session
@@ -24,6 +25,7 @@ from upliftspark.sources.runs import current_run
 from upliftspark.sources.schemas import Population
 
 __all__ = [
+    "Budget",
     "Condition",
     "CsvRules",
     "FeatureRules",
@@ -43,6 +45,7 @@ __all__ = [
     "load_exports",
     "load_model",
     "plan_trial",
+    "run_shortlist",
     "run_targeting",
     "run_training",
     "run_training_and_targeting",

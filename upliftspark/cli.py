@@ -15,7 +15,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from upliftspark.config import DEFAULT_CSV, DEFAULT_TRIAL, CsvRules, TrialDesign, parse_settings
+from upliftspark.config import (
+    DEFAULT_CSV,
+    DEFAULT_TRIAL,
+    Budget,
+    CsvRules,
+    TrialDesign,
+    parse_settings,
+)
 from upliftspark.errors import InputError, ModelError
 from upliftspark.features.matrix import feature_matrix
 from upliftspark.models.base import ChurnModel
@@ -25,7 +32,7 @@ from upliftspark.plans import incremental
 from upliftspark.plans.full_run import run_training_and_targeting
 from upliftspark.plans.ingest import load_exports
 from upliftspark.plans.resumable import ResumableTargeting
-from upliftspark.plans.targeting import run_targeting
+from upliftspark.plans.targeting import run_shortlist, run_targeting
 from upliftspark.plans.training import run_training
 from upliftspark.plans.trial import OUTCOME_COLUMNS, evaluate_trial, plan_trial
 from upliftspark.queries.catalog import QUERIES
@@ -82,6 +89,14 @@ def target(spark: SparkSession, job: Options) -> None:
         run_targeting(*arguments)
 
 
+def shortlist(spark: SparkSession, job: Options) -> None:
+    """Publish the best members that a budget allows, with a call sheet."""
+    model_path = stored_model_path(job.input, job.model_path)
+    run_shortlist(
+        spark, job.input, model_path, job.output, job.budget, job.rules, job.policy, job.format
+    )
+
+
 def trial(spark: SparkSession, job: Options) -> None:
     """Publish the outreach list as a campaign with a random control group."""
     model_path = stored_model_path(job.input, job.model_path)
@@ -223,18 +238,19 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--observation-end", type=date.fromisoformat, metavar="YYYY-MM-DD")
         return options
 
-    jobs = {each: job(each) for each in (run, train, target, trial, query, update, stream)}
+    listing = (target, shortlist, trial)
+    jobs = {each: job(each) for each in (run, train, *listing, query, update, stream)}
     loading, measuring = command(load), command(measure)
     job(export).add_argument("name", choices=EXPORTS)
     command(current)
     command(compact)
     command(stale)
 
-    for function in (run, train, target, trial):
+    for function in (run, train, *listing):
         jobs[function].add_argument("--format", choices=("auto", "tables", "csv"), default="auto")
-    for function in (run, target, trial, query, update):
+    for function in (run, *listing, query, update):
         jobs[function].add_argument("--cost-per-member", type=float, help="in weighted uplift")
-    for function in (target, trial, query, update, stream):
+    for function in (*listing, query, update, stream):
         jobs[function].add_argument(
             "--model", dest="model_path", help="default: model_leaves.parquet in the data folder"
         )
@@ -249,6 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--max-record-bytes", type=int, default=DEFAULT_CSV.max_record_bytes)
     measuring.add_argument("--plan", required=True, help="the output folder of the trial")
     measuring.add_argument("--outcomes", required=True, help="Parquet with member_id and churn")
+    jobs[shortlist].add_argument("--members", type=int, help="list at most so many members")
+    jobs[shortlist].add_argument("--share", type=Fraction, help="list at most this share, as 0.1")
     jobs[trial].add_argument("--control-share", type=Fraction, default=DEFAULT_TRIAL.control_share)
     jobs[trial].add_argument("--seed", type=int, default=DEFAULT_TRIAL.seed)
     jobs[query].add_argument(
@@ -278,7 +296,13 @@ def _add_settings(job: Options) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    job = _parser().parse_args(arguments)
+    parser = _parser()
+    job = parser.parse_args(arguments)
+    if job.command is shortlist:
+        try:
+            job.budget = Budget(job.members, job.share)
+        except ValueError as error:
+            parser.error(str(error))
     if "config" in job:
         _add_settings(job)
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -137,6 +138,26 @@ class TargetingPolicy:
     cost_per_member: float = 0.0
 
 
+@dataclass(frozen=True)
+class Budget:
+    """How many can be contacted: ``members``, a ``share`` of everyone, or the smaller of both."""
+
+    members: int | None = None
+    share: Fraction | float | None = None
+
+    def __post_init__(self) -> None:
+        if self.members is None and self.share is None:
+            raise ValueError("A budget needs a number of members or a share")
+        if (self.members or 0) < 0 or not 0 <= (self.share or 0) <= 1:
+            raise ValueError(f"Out of range: {self}")
+
+    def places(self, population: int) -> int:
+        """The length of the list. A share is taken as it is written, and rounded up."""
+        share = Fraction(1 if self.share is None else str(self.share))
+        places = math.ceil(population * share)
+        return places if self.members is None else min(places, self.members)
+
+
 @dataclass(frozen=True)
 class TrialDesign:
     """The list is cut into ``strata`` by rank, and ``control_share`` of each is not contacted."""

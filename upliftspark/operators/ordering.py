@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,29 +57,38 @@ def with_rank(rows: DataFrame, order_by: SortKey, groups: Sequence[str] = ()) ->
     return _add_earlier_slices(materialize(numbered), groups, values=())
 
 
-def contenders(rows: DataFrame, score: str, count: int, total: int | None = None) -> DataFrame:
+def contenders(
+    rows: DataFrame, score: str, count: int, total: int | None = None, id_column: str | None = None
+) -> DataFrame:
     """The rows that can be among the ``count`` with the greatest ``score``, by a filter alone.
 
-    At most a tenth more than ``count`` remain, beside any that tie exactly at the cut. A quantile
-    sketch gives a bound that is sure to be low enough. Its error grows with the rows that it saw,
-    so it is taken again of the rows above the bound, which leaves a thousandth of the surplus.
+    At most a tenth more than ``count`` remain. A quantile sketch gives a bound that is sure to be
+    low enough. Its error grows with the rows that it saw, so it is taken again of the rows above
+    the bound, which leaves a thousandth of the surplus. Rows that tie at the cut are narrowed in
+    the same way to those with the smallest ``id_column``. Without one, they all remain.
 
     Nothing is shuffled, but ``rows`` are read several times and should be materialized. ``total``
-    is their number, if that is known. Scores must not be null.
+    is their number, if that is known. Scores and ids must not be null.
     """
     if count <= 0:
         return rows.where("FALSE")
-    total = rows.count() if total is None else total
-    while total > count * CONTENDERS_PER_PLACE:
+    # The sketch works in doubles. Ids that round to the same one stay or go together.
+    scores = [score, f"-DOUBLE({id_column})"] if id_column else [score]
+    return rows.where(_contends(rows, scores, count, rows.count() if total is None else total))
+
+
+def _contends(rows: DataFrame, scores: Sequence[str], count: int, total: int) -> Column:
+    """The filter of ``contenders``. Each of ``scores`` decides the ties of the one before it."""
+    remains = F.lit(True)
+    while scores and total > count * CONTENDERS_PER_PLACE:
         share = max(1 - count / total - SKETCH_MARGIN / SKETCH_ACCURACY, 0.0)
-        sketch = f"percentile_approx({score}, {literal(share)}, {SKETCH_ACCURACY})"
-        (bound,) = aggregate(rows, bound=sketch).first()
-        above = rows.where(F.col(score) > bound)
-        total = above.count()
+        sketch = f"percentile_approx({scores[0]}, {literal(share)}, {SKETCH_ACCURACY})"
+        (bound,) = aggregate(rows.where(remains), bound=sketch).first()
+        remains, ties = F.expr(scores[0]) > bound, F.expr(scores[0]) == bound
+        total, tied = rows.select(F.count_if(remains), F.count_if(ties)).first()
         if total < count:
-            return rows.where(F.col(score) >= bound)
-        rows = above
-    return rows
+            return remains | (ties & _contends(rows.where(ties), scores[1:], count - total, tied))
+    return remains
 
 
 def with_running_sums(

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, FeatureRules, PriorityWeights
+from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, Budget, FeatureRules, PriorityWeights
 from upliftspark.features.claims import condition_features
 from upliftspark.features.matrix import attach
 from upliftspark.features.tenure import with_tenure
 from upliftspark.features.web import reading_features
-from upliftspark.functions.numeric import ratio_or_zero
+from upliftspark.functions.numeric import ratio_or_zero, sum_where
 from upliftspark.functions.sql import aggregate, array, literal, project, with_columns
 from upliftspark.models.base import ChurnModel
 from upliftspark.operators.effects import EFFECT_COLUMNS, with_effects
@@ -139,18 +138,17 @@ def outreach_list(
 def top_members(valued: DataFrame, count: int, population: int | None = None) -> DataFrame:
     """The ``count`` members with the greatest weighted uplift, ranked.
 
-    Only the members near or above the cut are shuffled, whatever ``count`` is. A tie at the cut
-    goes to the smaller ids. ``population`` is the number of members, if that is known.
+    A tie at the cut goes to the smaller ids. Few more than ``count`` members are shuffled, however
+    many tie. ``population`` is the number of members, if that is known.
     """
-    near_or_above = contenders(valued, "weighted_uplift", count, population)
+    near_or_above = contenders(valued, "weighted_uplift", count, population, "member_id")
     return rank_by_uplift(near_or_above).where(f"rank <= {count}").drop("group_size")
 
 
-def compact_list(valued: DataFrame, count: int) -> DataFrame:
-    """The top members with only what a call team needs to know about them."""
-    needed = project(valued, "member_id", "weighted_uplift", "cate", "churn_prob_no_outreach")
+def call_sheet(ranked: DataFrame) -> DataFrame:
+    """Only what a call team needs to know about ranked members."""
     return project(
-        top_members(needed, count),
+        ranked,
         "member_id",
         "rank",
         treatment_effect="cate",
@@ -158,10 +156,45 @@ def compact_list(valued: DataFrame, count: int) -> DataFrame:
     )
 
 
-def budget_list(valued: DataFrame, share: Fraction) -> DataFrame:
+def compact_list(valued: DataFrame, count: int) -> DataFrame:
+    """The ``call_sheet`` of the top ``count`` members."""
+    needed = project(valued, "member_id", "weighted_uplift", "cate", "churn_prob_no_outreach")
+    return call_sheet(top_members(needed, count))
+
+
+def budget_review(valued: DataFrame, listed: DataFrame, cost_per_member: float = 0.0) -> DataFrame:
+    """One row on whether a list of the ``top_members`` of ``valued`` is too short or too long.
+
+    ``net_value`` is the list's weighted uplift less its cost, and ``best_net_value`` that of all
+    members who are worth their cost. ``profitable_left_out`` counts those of them that the list
+    misses, and ``unprofitable_listed`` the others on it. ``tied_left_out`` are as good as its last
+    member, and lost by their id alone.
+    """
+    net_value = f"(weighted_uplift - {literal(float(cost_per_member))})"
+    size, cutoff, value, profitable = aggregate(
+        listed,
+        size="count(*)",
+        cutoff="min(weighted_uplift)",
+        value=sum_where(net_value),
+        profitable=f"count_if({net_value} > 0)",
+    ).first()
+    return aggregate(
+        valued,
+        members="count(*)",
+        outreach_size=f"BIGINT({size})",
+        cutoff_uplift=f"DOUBLE({literal(cutoff)})",
+        net_value=literal(float(value)),
+        best_net_value=sum_where(net_value, f"{net_value} > 0"),
+        profitable_left_out=f"count_if({net_value} > 0) - {profitable}",
+        unprofitable_listed=f"BIGINT({size - profitable})",
+        tied_left_out=f"count_if(weighted_uplift >= {literal(cutoff)}) - {size}",
+    )
+
+
+def budget_list(valued: DataFrame, share: Fraction | float) -> DataFrame:
     """The best ``share`` of the population, rounded up, and each one's part of their uplift."""
     uplifts, population = project(valued, "member_id", "weighted_uplift"), valued.count()
-    chosen = top_members(uplifts, math.ceil(population * share), population)
+    chosen = top_members(uplifts, Budget(share=share).places(population), population)
     total = aggregate(chosen, total="sum(weighted_uplift)").scalar()
     return project(
         chosen.withColumn("total", total),

@@ -1,10 +1,10 @@
-"""The targeting job: whom to contact, and how many."""
+"""The targeting jobs: whom to contact, up to the knee or within a budget."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, FeatureRules, TargetingPolicy
+from upliftspark.config import DEFAULT_POLICY, DEFAULT_RULES, Budget, FeatureRules, TargetingPolicy
 from upliftspark.features.matrix import feature_matrix
 from upliftspark.functions.sql import literal, project, with_columns
 from upliftspark.models.loading import load_model
@@ -16,6 +16,7 @@ from upliftspark.sources.runs import Run, publish
 from upliftspark.sources.schemas import SCORING, ddl
 
 LIST_FOLDER = "outreach_list"
+CALL_SHEET_FOLDER = "call_sheet"
 
 
 def read_outreach_list(run: Run) -> DataFrame:
@@ -73,3 +74,34 @@ def run_targeting(
         population = open_population(input_folder, SCORING, run, input_format)
         valued = targeting.value_members(feature_matrix(population, rules), model, policy.weights)
         return write_outreach_list(valued, policy.cost_per_member, run)
+
+
+def run_shortlist(
+    spark: SparkSession,
+    input_folder: str,
+    model_path: str,
+    output_folder: str,
+    budget: Budget,
+    rules: FeatureRules = DEFAULT_RULES,
+    policy: TargetingPolicy = DEFAULT_POLICY,
+    input_format: InputFormat = "auto",
+) -> DataFrame:
+    """Publish an outreach list whose length a ``budget`` sets, and return it.
+
+    The list has the folder and the columns of ``run_targeting``. Beside it go a call sheet and a
+    report on what the budget leaves out. There is no curve, so the population is never sorted.
+    """
+    with publish(spark, output_folder) as run:
+        model = load_model(spark, model_path, rules)
+        population = open_population(input_folder, SCORING, run, input_format)
+        valued = targeting.value_members(feature_matrix(population, rules), model, policy.weights)
+        members = valued.count()
+        listed = targeting.top_members(valued, budget.places(members), members)
+        review = targeting.budget_review(valued, listed, policy.cost_per_member)
+        run_together(
+            spark,
+            lambda: run.write_csv(LIST_FOLDER, project(listed, *targeting.LIST_COLUMNS)),
+            lambda: run.write_csv(CALL_SHEET_FOLDER, targeting.call_sheet(listed)),
+            lambda: run.report("budget_review", review),
+        )
+        return read_outreach_list(run)
