@@ -6,12 +6,13 @@ import math
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows, data_dir
+from tests.comparison import assert_matches_sql, assert_same_rows, data_dir, plan_of
 from tests.llm.samples import with_clashing_columns
-from upliftspark.llm import queries
-from upliftspark.llm.clustering import ClusteringSettings, Shallot, cluster_vectors
+from upliftspark.errors import ModelError
+from upliftspark.llm import queries, queries_sql
+from upliftspark.llm.clustering import ClusteringSettings, Shallot, assign_vectors, cluster_vectors
 from upliftspark.runtime import small_frame
-from upliftspark.sources.tables import read_table
+from upliftspark.sources.tables import read_table, stored
 
 
 def sha256(text: str) -> str:
@@ -61,6 +62,7 @@ def test_the_given_embeddings(spark):
     assert_same_rows(
         result, [(key, c, d, inertias[c], sum(inertias), digests[c]) for key, c, d in members]
     )
+    assert_matches_sql(result, folder, queries_sql.EMBEDDING_CLUSTERS)
     assert result.schema.simpleString() == (
         "struct<vec_id:bigint,cluster:int,distance:bigint,"
         "cluster_inertia:bigint,inertia:bigint,centroid_sha256:string>"
@@ -90,6 +92,47 @@ def test_no_vectors_give_no_clusters_and_huge_ones_an_error(spark):
         cluster_vectors(embeddings_of(spark, [(1, [1e30] * 64)]))
 
 
+def test_far_outliers_are_measured_exactly(spark):
+    rows = [(key, [value] + [0.0] * 63) for key, value in enumerate([4e6, -4e6, 0.5, -0.5])]
+    settings = ClusteringSettings(clusters=2, rounds=1)
+    found = cluster_vectors(embeddings_of(spark, rows), settings)
+    assert_same_rows(found.members, brute_force(rows, settings)[0])
+
+
+def test_settled_clusters_cost_no_more_passes(spark, monkeypatch):
+    passes = []
+
+    def counting(rows, name):
+        passes.append(name)
+        return stored(rows, name)
+
+    monkeypatch.setattr("upliftspark.llm.clustering.stored", counting)
+    rows = [(key, [key % 2 * 9 + key / 100]) for key in range(40)]
+    settings = ClusteringSettings(clusters=2, rounds=50, dimensions=1)
+    found = cluster_vectors(embeddings_of(spark, rows), settings)
+    assert_same_rows(found.members, brute_force(rows, settings)[0])
+    assert passes.count("bounded_vectors") <= 4
+
+
+def test_further_vectors_join_the_nearest_stored_cluster(spark):
+    settings = ClusteringSettings(dimensions=2)
+    grid = np.random.default_rng(5).integers(-3, 3, (200, 2))
+    clusters = small_frame(spark, enumerate(grid[:9].tolist()), "cluster int, centroid array<int>")
+    distances = all_distances(grid, grid[:9])
+    expected = [*zip(range(200), distances.argmin(1), distances.min(1), strict=True)]
+
+    rows = [*enumerate((grid / 256).tolist()), (900, None), (901, [math.nan, 0.0])]
+    members = assign_vectors(embeddings_of(spark, rows * 2), clusters, settings)
+    assert_same_rows(members, expected * 2)
+    assert "hashpartitioning" not in plan_of(members)
+    assert assign_vectors(embeddings_of(spark, []), clusters, settings).count() == 0
+
+    too_wide = clusters.selectExpr("cluster", "array(1, 2, 3) AS centroid")
+    for unfit in (clusters.limit(0), clusters.where("cluster != 3"), too_wide):
+        with pytest.raises(ModelError, match="of 2 dimensions"):
+            assign_vectors(embeddings_of(spark, rows), unfit, settings)
+
+
 @pytest.mark.parametrize("spread", [2, 5, 300, 2**26])
 @pytest.mark.parametrize("dimensions", [1, 3, 16])
 def test_bounds_hold_and_decide_as_all_distances_do_in_every_round(spread, dimensions):

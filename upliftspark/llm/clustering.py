@@ -22,20 +22,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upliftspark.errors import ModelError
 from upliftspark.functions.sql import aggregate, literal, project
-from upliftspark.runtime import small_frame
+from upliftspark.runtime import collect_bounded, small_frame
 from upliftspark.sources.tables import stored
 
 # The centroids and the table of their neighbours go to every task, so their size is limited.
 MAX_CLUSTERS = 4_096
 MAX_CENTROID_VALUES = 1 << 22
 
+# Integer vectors up to this long have components of 32 bits and squared distances of 64.
+MAX_NORM = 1 << 30
+
 VALUES_AT_ONCE = 1 << 16
 NO_CLUSTER = -1
 FAR = np.iinfo(np.int64).max
 
 BOUNDED_VECTORS = """id long, vector array<int>, earlier int,
     cluster int, second int, upper long, lower long"""
+MEMBERS = "id long, cluster int, distance long"
 
 
 @dataclass(frozen=True)
@@ -81,8 +86,10 @@ def cluster_vectors(
     fewer vectors than ``clusters`` there are as many centroids as vectors, so an empty table has
     none. Vectors that are null, have another length than ``dimensions``, however long, or hold a
     null or non-finite component are left out. Repeated rows all count, and a null id is hashed as
-    the empty text. Other columns are ignored, whatever their names. A component so large that a
-    distance could exceed 64 bits is an error.
+    the empty text. Other columns are ignored, whatever their names. A vector so far from the origin
+    that a distance could exceed 64 bits is an error.
+
+    Once a round moves no vector, the remaining ones could change nothing and are not run.
     """
     vectors = _quantized(embeddings, settings, id_column, vector)
     centroids = _first_centroids(vectors, settings)
@@ -90,18 +97,42 @@ def cluster_vectors(
     search = Shallot(centroids)
     for _ in range(settings.rounds):
         vectors = stored(vectors.mapInArrow(search.assign, BOUNDED_VECTORS), "bounded_vectors")
-        for cluster, size, change in _changes(vectors).collect():
+        changes = _changes(vectors).collect()
+        for cluster, size, change in changes:
             sizes[cluster] += size
             sums[cluster] += change
         means = sums // np.maximum(sizes, 1)[:, None]
         search = Shallot(np.where(sizes[:, None] > 0, means, centroids), centroids)
         centroids = search.centroids
+        if not changes:
+            break
 
-    members = vectors.mapInArrow(search.measure, "id long, cluster int, distance long")
-    members = stored(members, "cluster_members")
+    members = stored(vectors.mapInArrow(search.measure, MEMBERS), "cluster_members")
     return Clustering(members.withColumnRenamed("id", id_column), _summary(members, centroids))
 
 
+def assign_vectors(
+    embeddings: DataFrame,
+    clusters: DataFrame,
+    settings: ClusteringSettings = ClusteringSettings(),
+    id_column: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """The ``members`` that further vectors would be of stored ``clusters``, in one pass.
+
+    No centroid moves and nothing is shuffled. ``settings`` must have the scale and the dimensions
+    with which the clusters were found. Ties and odd rows fare as in ``cluster_vectors``.
+    """
+    known = clusters.select("cluster", "centroid")
+    known = sorted(collect_bounded(known, "The table of clusters", MAX_CLUSTERS))
+    shapes = [(cluster, len(centroid)) for cluster, centroid in known]
+    if not known or shapes != [(cluster, settings.dimensions) for cluster in range(len(known))]:
+        raise ModelError(f"Expected clusters 0, 1, ... of {settings.dimensions} dimensions")
+    search = Shallot(np.array([centroid for _, centroid in known], np.int64))
+    vectors = _quantized(embeddings, settings, id_column, vector)
+    return vectors.mapInArrow(search.measure, MEMBERS).withColumnRenamed("id", id_column)
+
+
 class Bounds(NamedTuple):
     """Per vector: its centroid, the runner-up, and the bounds on their distances, not squared."""
 
@@ -233,12 +264,12 @@ def _quantized(
     is_finite = "forall(components, x -> nvl(abs(x) < DOUBLE('inf'), FALSE))"
     usable = vectors.where(f"size(components) = {settings.dimensions} AND {is_finite}")
 
-    largest = (2**60 / settings.dimensions) ** 0.5 / settings.scale
-    complaint = literal(f"A component is beyond {largest:g}; scale the vectors down")
+    longest = MAX_NORM / settings.scale
+    complaint = literal(f"A vector's norm is beyond {longest:g}; scale the vectors down")
     return project(
         usable,
         "id",
-        vector=f"""IF(greatest(array_max(components), -array_min(components)) > {literal(largest)},
+        vector=f"""IF(aggregate(components, 0D, (sum, x) -> sum + x * x) > {literal(longest**2)},
                       raise_error({complaint}),
                       transform(components, x -> INT(floor({settings.scale} * x))))""",
     )

@@ -36,3 +36,45 @@ SELECT vec_id,
        min(other) = vec_id AS kept
 FROM reached GROUP BY vec_id
 """
+
+_NEAREST_CENTROIDS = """members_{done} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((v.value - c.value) * (v.value - c.value))::BIGINT AS distance
+    FROM components v JOIN centroids_{done} c USING (place)
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED_CENTROIDS = """centroids_{next} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(mean, value) AS value
+    FROM centroids_{done} LEFT JOIN (
+        SELECT cluster, place, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM members_{done} JOIN components USING (vec_id) GROUP BY cluster, place
+    ) USING (cluster, place)
+)"""
+
+_FIVE_MOVES = ", ".join(
+    f"{_NEAREST_CENTROIDS}, {_MOVED_CENTROIDS}".format(done=done, next=done + 1)
+    for done in range(5)
+)
+
+EMBEDDING_CLUSTERS = f"""
+WITH components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS place,
+           floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS value
+    FROM embeddings
+    WHERE len(embedding) = 64 AND list_bool_and([coalesce(isfinite(x), FALSE) FOR x IN embedding])
+), drawn AS (
+    SELECT vec_id, row_number() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster
+    FROM components WHERE place = 0
+), centroids_0 AS (
+    SELECT cluster, place, value FROM components JOIN drawn USING (vec_id) WHERE cluster < 40
+), {_FIVE_MOVES}, {_NEAREST_CENTROIDS.format(done=5)}, digests AS (
+    SELECT cluster, sha256(string_agg(value::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia,
+       centroid_sha256
+FROM members_5 JOIN digests USING (cluster)
+"""
