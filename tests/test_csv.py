@@ -141,7 +141,8 @@ VISITS = "1,2025-07-01,u,t,d\n" * 300
 def short_chunks(configure, monkeypatch):
     """Make records cross the ends of blocks and chunks in small files."""
     configure("spark.sql.files.maxPartitionBytes", "4000")
-    configure("spark.sql.files.openCostInBytes", "0")
+    # At a cost of 0, Spark cannot split files that have fewer bytes than the session has cores.
+    configure("spark.sql.files.openCostInBytes", "1")
     monkeypatch.setattr("upliftspark.sources.csv_lines.LINES_PER_CHUNK", 3)
 
 
@@ -194,6 +195,7 @@ def test_a_stray_quote_or_header_costs_no_other_record(spark, tmp_path, short_ch
 )
 @given(seed=st.integers())
 @example(seed=-38032).via("a folder with an empty file among the others")
+@example(seed=15_127_479_328_840_335_360).via("a file of a few bytes")
 def test_files_and_table_rows_agree_on_arbitrary_text(spark, tmp_path_factory, short_chunks, seed):
     pick, texts = random.Random(seed), []
     parts = [*'""",,,\n\n\n\rx\\🩺\ufeff', "1,,u,", '"\n', ',"', "\r\n", "1,,u,t,d\n" * 4]
