@@ -117,6 +117,21 @@ def test_a_catalogue_of_ones_own_with_odd_rows_and_empty_tables(spark):
     assert licenses.scan_licenses(docs.limit(0), catalogue).count() == 0
 
 
+def test_a_common_line_that_only_starts_like_known_texts_is_not_joined(spark, monkeypatch):
+    map_texts, mapped = licenses.map_texts, {}
+
+    def recording(function, text, kind):
+        return mapped.setdefault(kind, map_texts(function, text, kind))
+
+    monkeypatch.setattr(licenses, "map_texts", recording)
+    known = [(f"L{count}", "Use " + "freely " * count) for count in range(1, 40)]
+    catalogue = small_frame(spark, known, "license_id string, text string")
+    docs = docs_of(spark, [(1, "Use caution\n" * 100 + "Use freely")])
+    assert licenses.scan_licenses(docs, catalogue).first().matches == [(101, "line", "L1")]
+    (units,) = docs.select(mapped[licenses.UNITS]).first()
+    assert [(unit.scope, unit.line) for unit in units] == [("text", 1), ("line", 101)]
+
+
 def test_the_notices_in_the_given_documents(spark):
     folder, expected = data_dir("sf0.01"), []
     for doc in read_table(spark, folder, "documents").collect():

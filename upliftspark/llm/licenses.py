@@ -34,6 +34,9 @@ MAX_BROADCAST_DIGESTS = 1_000_000
 # First words are told apart by this many hash values, which bounds what tasks know of a catalogue.
 OPENINGS = 1_024
 
+# Tasks also know which values this many leading bits of the known digests take.
+PREFIX_BITS = 19
+
 # Spellings that the SPDX matching guidelines treat as the same, and the one used for each.
 EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment",
@@ -114,7 +117,10 @@ def scan_licenses(
     shapes = collect_bounded(shapes, "The list of licence lengths")
     is_small = sum(shape.digests for shape in shapes) <= MAX_BROADCAST_DIGESTS
 
-    scanner = _Scanner([shape[:2] for shape in shapes])
+    prefix = f"shiftright(INT(conv(hex(substring(digest, 1, 3)), 16, 10)), {24 - PREFIX_BITS})"
+    (prefixes,) = aggregate(known, prefixes=f"collect_set({prefix})").first()
+
+    scanner = _Scanner([shape[:2] for shape in shapes], prefixes)
     units = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(F.col(text).cast("string")).alias("version"),
@@ -155,11 +161,21 @@ class _Canonical(NamedTuple):
 
 
 class _Scanner:
-    """The steps that run in tasks. ``shapes`` are the opening and word count of known texts."""
+    """The steps that run in tasks.
+
+    ``shapes`` are the opening and word count of known texts, and ``prefixes`` the leading bits of
+    their digests. A common word opens known texts of many lengths, so a line that starts with it
+    gives as many runs. Only those whose digest has a known prefix can match, and leave the task.
+    """
 
-    def __init__(self, shapes: Sequence[tuple[int, int]] = ()) -> None:
+    def __init__(
+        self, shapes: Sequence[tuple[int, int]] = (), prefixes: Sequence[int] = ()
+    ) -> None:
         self.hasher = WordHasher()
         self.openings, self.lengths = np.array(sorted(shapes), np.int64).reshape(-1, 2).T
+        self.is_known_prefix = bytearray(2**PREFIX_BITS)
+        for prefix in prefixes:
+            self.is_known_prefix[prefix] = True
 
     def entries(self, texts: list[str]) -> list[tuple | None]:
         words = self._canonical(texts)
@@ -182,9 +198,12 @@ class _Scanner:
         owners = offsets.searchsorted(starts, "right") - 1
         fits = (ends <= offsets[owners + 1]) & is_edge.take(ends, mode="clip")
         for text, start, end in np.stack([owners, starts, ends], axis=1)[fits].tolist():
+            digest = _digest(hashes[start:end])
+            if not self.is_known_prefix[int.from_bytes(digest[:3]) >> (24 - PREFIX_BITS)]:
+                continue
             scope = "line" if lines[start] == lines[end - 1] else "paragraph"
             place = int(lines[start]), start - spans[text][0], end - spans[text][0]
-            units[text].append((scope, *place, _digest(hashes[start:end])))
+            units[text].append((scope, *place, digest))
 
         # Placed like this, a reservation lies inside any match that covers it or follows closely.
         reserved = _digest(self._hashes(RESERVATION))
