@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, data_dir
 from upliftspark.config import DEFAULT_RULES, TrainingSettings
 from upliftspark.functions.sql import with_columns
+from upliftspark.models import boosting
 from upliftspark.models.boosting import fit_boosted_trees
 from upliftspark.plans import model_selection, training
 from upliftspark.queries import training as queries
@@ -91,3 +92,19 @@ def test_a_fit_can_be_bounded_to_a_sample(spark):
         for each in (settings, bounded)
     )
     assert len(sample_model.trees[1]) == 1 < len(full_model.trees[1])
+
+
+def test_fits_side_by_side_share_the_tasks_of_one_and_keep_every_row(spark, monkeypatch):
+    materialize, layouts = boosting.materialize, []
+
+    def recording(examples):
+        examples = materialize(examples)
+        layouts.append((examples.count(), examples.rdd.getNumPartitions()))
+        return examples
+
+    monkeypatch.setattr(boosting, "materialize", recording)
+    stump = TrainingSettings(trees=1, max_depth=1)
+    for rows, fits in ((60_000, 1), (60_000, 2), (15_000, 5)):
+        members = spark.range(rows).selectExpr("id AS member_id", "id % 7 AS a", "id % 2 AS churn")
+        fit_boosted_trees(members, ["a"], 1.0, stump, side_by_side=fits)
+    assert layouts == [(60_000, 12), (60_000, 6), (15_000, 3)]

@@ -29,6 +29,9 @@ TREES_FOLDER = "trees"
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# Sharing tasks among fits leaves each at least this many, if it had as many by itself.
+MIN_SHARED_TASKS = 4
+
 # A child's weight is its summed log-loss curvature, of which one unit of row weight gives at most
 # a quarter. MLlib limits the share of row weight instead, and needs that share to be below a half.
 CURVATURE_PER_WEIGHT = 0.25
@@ -107,6 +110,7 @@ def fit_boosted_trees(
     settings: TrainingSettings = DEFAULT_TRAINING,
     label: str = "churn",
     key: str = "member_id",
+    side_by_side: int = 1,
 ) -> BoostedTrees:
     """Fit a 0/1 ``label`` from ``inputs``, with the ones weighing ``positive_weight``.
 
@@ -114,6 +118,10 @@ def fit_boosted_trees(
     model, whatever their order and the cluster's size. MLlib checkpoints its running predictions
     in the shared folder, so losing an executor costs at most a few trees' work.
 
+    Fits that run ``side_by_side`` share the tasks that one would have. Each level of each tree
+    shuffles a block from every task to every other, so more would only slow them down. MLlib draws
+    its row samples by task, so like the seed this number is part of the model.
+
     MLlib samples features per split rather than per tree, and has no penalty on leaf values.
     """
     members = project(members, *inputs, member_id=key, churn=label)
@@ -124,7 +132,7 @@ def fit_boosted_trees(
     if not (classes.churners and classes.non_churners):
         raise InputError("Fitting a churn model needs both churners and non-churners")
 
-    tasks = _task_count(classes.members, settings.fit_tasks)
+    tasks = _task_count(classes.members, settings.fit_tasks, side_by_side)
     dealt = members.repartition(tasks, "member_id") if tasks > 1 else members.repartition(1)
     examples = dealt.sortWithinPartitions("member_id").select(
         _vector(inputs).alias("_inputs"),
@@ -156,6 +164,7 @@ def _vector(inputs: Sequence[str], **fixed: float) -> Column:
     return array_to_vector(F.expr(array(f"DOUBLE({fixed.get(name, name)})" for name in inputs)))
 
 
-def _task_count(rows: int, wanted: int) -> int:
+def _task_count(rows: int, wanted: int, side_by_side: int) -> int:
     worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), wanted)
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+    share = max(math.ceil(worthwhile / side_by_side), min(worthwhile, MIN_SHARED_TASKS))
+    return max(share, math.ceil(rows / MAX_ROWS_PER_TASK))

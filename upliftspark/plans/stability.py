@@ -31,6 +31,10 @@ from upliftspark.sources.schemas import Population
 
 VALUE_COLUMNS = ("churn_prob_no_outreach", "cate", "priority_score", "weighted_uplift")
 
+# The fits share their tasks as this many would. Were it the number of resamples, asking for one
+# more would change the models of the others.
+SIDE_BY_SIDE = 5
+
 
 def list_stability(
     labelled: Population,
@@ -58,7 +62,8 @@ def list_stability(
 
     def ranking(number: int) -> DataFrame:
         drawn = replace(training, matrix=resampled(training.matrix, number, settings.seed))
-        ranked = _ranked_and_listed(members, drawn.fit("TRUE", settings), policy)
+        model = drawn.fit("TRUE", settings, side_by_side=SIDE_BY_SIDE)
+        ranked = _ranked_and_listed(members, model, policy)
         return ranked.selectExpr(f"{number} AS resample", "*")
 
     own_rows = "OVER (PARTITION BY member_id)"

@@ -39,11 +39,16 @@ class TrainingSet:
     positive_weight: float
 
     def fit(
-        self, members: str, settings: TrainingSettings, inputs: Sequence[str] | None = None
+        self,
+        members: str,
+        settings: TrainingSettings,
+        inputs: Sequence[str] | None = None,
+        side_by_side: int = 1,
     ) -> BoostedTrees:
         """Fit on the rows that meet the condition ``members``; by default, the uplift model."""
         inputs = inputs or [*self.features, "outreach"]
-        return fit_boosted_trees(self.matrix.where(members), inputs, self.positive_weight, settings)
+        rows, weight = self.matrix.where(members), self.positive_weight
+        return fit_boosted_trees(rows, inputs, weight, settings, side_by_side=side_by_side)
 
 
 def build_training_set(population: Population, run: Run, rules: FeatureRules) -> TrainingSet:
