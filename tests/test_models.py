@@ -5,13 +5,14 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.comparison import data_dir
+from tests.comparison import data_dir, plan_of
 from tests.samples import TREES, tree, write_leaves
 from upliftspark.config import DEFAULT_RULES, TrainingSettings
 from upliftspark.errors import InputError, ModelError
 from upliftspark.features.matrix import model_inputs
 from upliftspark.models.boosting import fit_boosted_trees
 from upliftspark.models.ensemble import MAX_LEAVES_SETTING, Leaf, TreeEnsemble
+from upliftspark.models.inspection import _staged_losses
 from upliftspark.models.loading import load_model
 from upliftspark.queries.common import labelled_features
 from upliftspark.runtime import materialize
@@ -94,6 +95,12 @@ def test_fewer_trees_are_the_start_of_more_whatever_the_row_order(spark, fitted,
     assert [row.churn_prob for row in sorted(stages.collect())] == expected
 
 
+def test_losses_by_tree_are_summed_without_a_lambda_for_each_tree(matrix):
+    losses = _staged_losses(matrix, TreeEnsemble(TREES, model_inputs()))
+    assert "transform(" not in plan_of(losses)
+    assert losses.where("loss > 0").count() == matrix.count() * len(TREES)
+
+
 def test_fitting_needs_both_classes(matrix):
     with pytest.raises(InputError, match="both churners and non-churners"):
         fit_boosted_trees(matrix.where("churn = 0"), model_inputs(), 1.0, FEW_TREES)

@@ -56,12 +56,15 @@ def loss_by_split(matrix: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 def _staged_losses(matrix: DataFrame, model: TreeEnsemble, *kept: str) -> DataFrame:
     """Each member's ``loss`` under the trees up to each ``position``, from one walk of each."""
-    sums = project(spread_by_member(matrix), "churn", *kept, sums=array(model.tree_terms()))
-    # Each pass doubles the number of trees that an element covers, until it covers all before it.
-    for doubling in range((len(model.trees) - 1).bit_length()):
-        earlier = f"coalesce(get(sums, position - {2**doubling}), 0D)"
-        sums = with_columns(sums, sums=f"transform(sums, (own, position) -> {earlier} + own)")
-    stages = sums.selectExpr("churn", *kept, "posexplode_outer(sums) AS (position, log_odds)")
+    terms = {f"sum_{position}": term for position, term in enumerate(model.tree_terms())}
+    sums, names = project(spread_by_member(matrix), "churn", *kept, **terms), list(terms)
+    # Each pass doubles the number of trees that a column covers, until it covers all before it.
+    # Spark compiles sums of columns, whereas it would interpret a lambda over an array.
+    for reach in (2**doubling for doubling in range((len(names) - 1).bit_length())):
+        longer = {own: f"{earlier} + {own}" for earlier, own in zip(names, names[reach:])}
+        sums = project(sums, "churn", *kept, *names[:reach], **longer)
+    each_sum = f"posexplode_outer({array(names)}) AS (position, log_odds)"
+    stages = sums.selectExpr("churn", *kept, each_sum)
     return project(stages, "position", *kept, loss=log_loss("log_odds", "churn"))
 
 
