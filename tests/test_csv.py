@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, Phase, example, given, settings
@@ -19,7 +20,7 @@ from upliftspark.errors import InputError
 from upliftspark.functions import csv_text
 from upliftspark.queries.inputs import load_scoring_csv
 from upliftspark.runtime import small_frame
-from upliftspark.sources import csv_records
+from upliftspark.sources import csv_lines, csv_records
 from upliftspark.sources.csv_folders import CsvInputs, read_csv_records
 from upliftspark.sources.runs import current_run
 from upliftspark.sources.schemas import LABELLED, SCORING
@@ -300,6 +301,28 @@ def test_lines_that_look_whole_are_not_shuffled_but_may_still_lie_in_a_field(
     )
 
 
+def test_only_lines_in_or_at_an_open_field_go_through_the_windows(spark, tmp_path, monkeypatch):
+    with_quote_state, windowed = csv_lines._with_quote_state, {}
+
+    def recording(rows, keys, order):
+        windowed[order[-1]] = rows
+        return with_quote_state(rows, keys, order)
+
+    monkeypatch.setattr(csv_lines, "_with_quote_state", recording)
+    whole = VISITS + '1,2025-07-01,u,t,"d, quoted"\n' * 300
+    texts = [f'{VISITS_HEADER}{whole}2,2025-07-01,u,t,"one\ntwo\nthree"\n{whole}']
+    assert_same_records(read_visits(spark, tmp_path, texts), parse_visits(spark, texts))
+    assert windowed["position"].count() == 4
+
+
+def test_fields_are_the_same_whether_or_not_their_record_has_doubled_quotes(spark):
+    texts = ["".join(each) for size in range(8) for each in product('",x\r', repeat=size)]
+    texts += ['"a\nb",c', 'a,"\r\n,"', '"🩺",é']
+    records = small_frame(spark, [(t, f'"",{t}') for t in texts], "alone string, longer string")
+    alone, longer = map(csv_text.fields_of, records.columns)
+    assert records.where(f"concat(array(''), {alone}) != {longer}").collect() == []
+
+
 def test_a_file_too_large_for_one_task_keeps_every_record(spark, tmp_path):
     ordinary = f"1,2025-07-01,u,t,{'d' * 900}\n" * 9_999
     text = f'{VISITS_HEADER}2,,u,waist 34",d\n{ordinary}3,,u,"a\nb",d\n4,,u,t,"oops\n{ordinary}'

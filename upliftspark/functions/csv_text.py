@@ -4,26 +4,30 @@ Commas separate fields and LF or CRLF ends a record. A field in double quotes ma
 breaks and doubled quotes. A backslash is plain text. So is a quote that does not start a field, or
 whose partner does not end one: a stray quote never costs the records after it. The patterns are
 possessive, so their time is linear in the text and they need no stack however long a field is.
+Runs of characters are written ``(?>x+)``, which Java matches in a tighter loop than ``x++``.
 """
 
 from __future__ import annotations
 
 from upliftspark.functions.sql import literal
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:(?>[^"]+)|"")*+'
 _LINE_END = r"\r?(?:\n|\z)"
 _CLOSING_QUOTE = f'"(?=,|{_LINE_END})'
-_PLAIN_FIELD = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_PLAIN_FIELD = r"(?:(?>[^,\r\n]+)|\r(?!\n|\z))*+"
 _FIELD = f'(?>"{_QUOTED_TEXT}{_CLOSING_QUOTE}|{_PLAIN_FIELD})'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _RECORD = f"{_BYTE_ORDER_MARK}({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
 
+# A field without doubled quotes and the comma after it. The group leaves out enclosing quotes.
+_UNESCAPED_FIELD = r'"?((?<!")(?>[^,]*)|(?<=")(?:(?>[^"]*)|[^,]*)(?=",))"?,'
+
 _OPEN_FIELD = rf'"{_QUOTED_TEXT}\z'
 _ENDS_IN_OPEN_FIELD = f"(?:(?!{_OPEN_FIELD}){_FIELD},)*+{_OPEN_FIELD}"
 
 # A record on one line that Spark's CSV reader splits as these patterns do. That reader treats lone
 # carriage returns, NUL, byte order marks, lines of blanks and very wide lines in ways of its own.
-_TIDY_FIELD = r'(?>"(?:[^"\r\x00]++|"")*+"|(?!")[^,\r\x00]*+)'
+_TIDY_FIELD = r'(?>"(?:(?>[^"\r\x00]+)|"")*+"|(?!")[^,\r\x00]*)'
 _UNTIDY_START = r"\x{FEFF}|(?!\r\z)[\x00-\x20]++\z"
 _PLAIN_LINE = rf"\A(?!{_UNTIDY_START}){_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,999}}+\r?\z"
 
@@ -85,12 +89,17 @@ def reopens_field(line: str) -> str:
 
 
 def fields_of(record: str) -> str:
-    """The texts of a record's fields, without CSV quoting. Most records need only a split."""
+    """The texts of a record's fields, without CSV quoting.
+
+    Most records need only a split or one pattern. Only doubled quotes take a step for each field.
+    """
+    unescaped = f"regexp_extract_all(concat({record}, ','), {literal(_UNESCAPED_FIELD)}, 1)"
     fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
     is_quoted = """startswith(field, '"') AND endswith(field, '"') AND field != '"' """
     inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     unquoted = f"transform({fields}, field -> IF({is_quoted}, {inside}, field))"
-    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+                    WHEN NOT contains({record}, '""') THEN {unescaped} ELSE {unquoted} END"""
 
 
 def record_of(fields: str) -> str:

@@ -148,10 +148,20 @@ def _outlines(lines: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _lines(spark: SparkSession, listed: Sequence[CsvFile], **options: int) -> DataFrame:
-    """Each line, with the ``block`` of its file and a ``position`` that rises within the block."""
-    lines = _read(spark, spark.read.format("text").options(lineSep="\n", **options), listed)
+    """Each line, with the ``block`` of its file and a ``position`` that counts up in the block.
+
+    Spark fills tasks by bytes on disk. Compressed files get a scan of their own, since beside
+    others they would fall to a few tasks, each with many times the usual text.
+    """
+    kinds = defaultdict(list)
+    for file in listed:
+        kinds[file.may_be_compressed].append(file)
+    reader = spark.read.format("text").options(lineSep="\n", **options)
     position = "monotonically_increasing_id()"
-    return project(lines, "file_id", "block", line="value", position=position)
+    return union_all(
+        project(_read(spark, reader, alike), "file_id", "block", line="value", position=position)
+        for alike in kinds.values()
+    )
 
 
 def _plain_records(spark: SparkSession, listed: Sequence[CsvFile], width: int) -> DataFrame:

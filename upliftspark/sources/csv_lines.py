@@ -3,7 +3,8 @@
 Spark's CSV source reads such a file in a single task, and lets one unclosed quote swallow all that
 follows. Here window functions over a few flags per line find the lines that belong together: a
 quoted field is open at the end of one, and the next unpaired quote closes it. Only those lines are
-grouped. The windows run within chunks of lines, and over one row per chunk.
+grouped. The windows run over one row per chunk of lines, and within a chunk over the lines that
+may start or end in an open field.
 
 Most lines of such a file are still whole records, and their text stays where it is. A line *looks
 whole* if it has an even number of quotes and a date field. Few of those are part of a longer
@@ -29,6 +30,7 @@ LINES_PER_CHUNK = 4_096
 MAX_BROADCAST_LINES = 1_000_000
 
 _CHUNK = ["file_id", "block", "chunk"]
+_OUTLINE = ["first_position", "last_position", "marks"]
 _LINE = ["file_id", "position", "looks_whole"]
 
 
@@ -96,7 +98,8 @@ class Regrouping:
 
 
 def _parts(lines: DataFrame) -> DataFrame:
-    lines = lines.join(_chunks_with_parts(lines), _CHUNK)
+    doubtful = stored(_doubtful_positions(_chunks_with_parts(lines)), "positions")
+    lines = lines.join(doubtful, [*_CHUNK, "position"])
     lines, forwards = _with_quote_state(lines, _CHUNK, ["position"])
     own_start = f"last(IF(starts_open AND will_close, NULL, position)) IGNORE NULLS {forwards}"
     lines = with_columns(
@@ -108,10 +111,32 @@ def _parts(lines: DataFrame) -> DataFrame:
     return parts.select(*_LINE, "block", "first_line", "starts_file", "bytes")
 
 
+def _doubtful_positions(chunks: DataFrame) -> DataFrame:
+    """Each ``position`` that starts a chunk, or whose line may start or end in an open field.
+
+    Any other line is a record by itself, and has no bearing on the lines around it.
+    """
+    up_to_mark = "nvl(get(marks, {}).position, last_position)".format
+    leading = f"sequence(first_position, IF(open_before, {up_to_mark(0)}, first_position))"
+    following = f"""array_compact(transform(marks, (m, i) ->
+        IF(m.if_closed OR m.if_open, sequence(m.position, {up_to_mark("i + 1")}), NULL)))"""
+    return project(
+        chunks,
+        *_CHUNK,
+        "is_first_chunk",
+        "open_since",
+        "open_before",
+        "closed_after",
+        position=f"explode_outer(array_union({leading}, flatten({following})))",
+    )
+
+
 def _chunks_with_parts(lines: DataFrame) -> DataFrame:
     """The chunks whose lines may not each be a record, with what surrounds them in their file."""
     mark = "struct(position, closes, if_closed, if_open)"
-    marks = f"sort_array(collect_list({mark}) FILTER (WHERE closes IS NOT NULL))"
+    marked = lines.where("closes IS NOT NULL")
+    marks = aggregate(marked, *_CHUNK, marks=f"sort_array(collect_list({mark}))")
+    spans = aggregate(lines, *_CHUNK, first_position="min(position)", last_position="max(position)")
 
     def open_record(at_start: str) -> str:
         """The first line of the record that is open at the chunk's end; -1 if it came before."""
@@ -120,7 +145,7 @@ def _chunks_with_parts(lines: DataFrame) -> DataFrame:
                IF(m.if_open, since, NULL), IF(m.if_closed, m.position, NULL)))"""
 
     chunks = with_columns(
-        aggregate(lines, *_CHUNK, marks=marks),
+        with_columns(spans.join(marks, _CHUNK, "left"), marks="nvl(marks, array())"),
         closes="get(marks, 0).closes",
         has_opening="exists(marks, m -> m.if_closed)",
         since_if_closed=open_record("FALSE"),
@@ -130,7 +155,8 @@ def _chunks_with_parts(lines: DataFrame) -> DataFrame:
         open_before="FALSE",
         closed_after="FALSE",
     )
-    chunks, forwards = _with_quote_state(chunks.drop("marks"), _CHUNK[:1], _CHUNK[1:])
+    outlines = chunks.select(*_CHUNK, *_OUTLINE)
+    chunks, forwards = _with_quote_state(chunks.drop(*_OUTLINE), _CHUNK[:1], _CHUNK[1:])
     since = "nullif(IF(starts_open, since_if_open, since_if_closed), -1)"
     chunks = with_columns(chunks, since=f"last({since}) IGNORE NULLS {forwards}")
     chunks = with_columns(
@@ -143,7 +169,7 @@ def _chunks_with_parts(lines: DataFrame) -> DataFrame:
         "open_since",
         open_before="starts_open",
         closed_after="closes_later",
-    )
+    ).join(outlines, _CHUNK)
 
 
 def _with_quote_state(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, str]:
