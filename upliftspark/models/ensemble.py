@@ -1,7 +1,8 @@
-"""A tree ensemble that is stored as a table of leaves and scored as a SQL expression.
+"""A tree ensemble that is stored as a table of leaves and scored as one expression.
 
-Any boosting library can export this form. Scoring needs no join, no shuffle and no Python: each
-tree becomes nested ``IF``s, so a member takes one path per tree.
+Any boosting library can export this form. Scoring needs no join and no shuffle. A small model needs
+no Python either: each tree becomes nested ``IF``s, so a member takes one path per tree. A large one
+is left to ``batches``, which gives the same figures.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from upliftspark.errors import ModelError
 from upliftspark.functions.numeric import sigmoid
 from upliftspark.functions.sql import array, literal, project, struct
 from upliftspark.models.base import require_inputs, save_input_names
+from upliftspark.models.batches import Branch, summed_trees
 from upliftspark.runtime import collect_bounded, small_frame
 from upliftspark.sources.schemas import ddl
 from upliftspark.sources.tables import write_table
@@ -34,6 +36,9 @@ LEAF_COLUMNS = {
 MAX_LEAVES_SETTING = "spark.upliftspark.maxModelLeaves"
 DEFAULT_MAX_LEAVES = 1_000_000
 
+# From this many leaves on, scoring batches of members beats walking the trees for each one.
+MIN_BATCHED_LEAVES = 1_000
+
 # Whole-stage code generation would put all trees into one Java method, too long for the JIT
 # compiler to accept. A higher-order function keeps its projection out of the fused stage, and Spark
 # then generates many short methods instead, which run about eight times as fast.
@@ -124,14 +129,50 @@ class TreeEnsemble:
         Every tree is walked once, however many counts are asked for.
         """
         require_inputs(members, self.inputs)
-        terms, counts = self.tree_terms(), sorted(set(tree_counts))
-        gains = {f"up_to_{end}": _sum_of(terms[start:end]) for start, end in pairwise([0, *counts])}
+        counts = sorted(set(tree_counts))
+        spans = {f"up_to_{end}": slice(start, end) for start, end in pairwise([0, *counts])}
+        sums = self._batched_sums(list(spans.values()), {})
+        if sums is None:
+            terms = self.tree_terms()
+            gains = {name: _sum_of(terms[span]) for name, span in spans.items()}
+        else:
+            members = members.withColumn("_sums", sums)
+            gains = {name: f"_sums[{place}]" for place, name in enumerate(spans)}
         stages = array(
             struct(trees=literal(count), churn_prob=sigmoid(log_odds))
             for count, log_odds in zip(counts, accumulate(gains, "{} + {}".format), strict=True)
         )
         return project(members, *keep, **gains).selectExpr(*keep, f"inline({stages})")
 
+    def _batched_sums(self, spans: Sequence[slice], fixed: Mapping[str, float]) -> Column | None:
+        """What each span of trees adds to the log-odds. None for a model that SQL should score."""
+        if sum(map(len, self.trees.values())) < MIN_BATCHED_LEAVES:
+            return None
+        tested = [name for name in self.thresholds() if name not in fixed]
+        trees = [_branch(tree, fixed) for tree in self.trees.values()]
+        if None in trees or not tested:
+            return None
+        return summed_trees([trees[span] for span in spans], tested)
+
+
+def _branch(leaves: Sequence[Leaf], fixed: Mapping[str, float], depth: int = 0) -> Branch | None:
+    """Leaves that share their first ``depth`` steps as nested splits. None if they form no tree."""
+    if not leaves:
+        return 0.0
+    splits = {leaf.path[depth][:2] if len(leaf.path) > depth else None for leaf in leaves}
+    if len(splits) > 1 or None in splits:
+        return leaves[0].value if len(leaves) == 1 else None
+    feature, threshold = splits.pop()
+    below, others = (
+        _branch([leaf for leaf in leaves if leaf.path[depth].below == side], fixed, depth + 1)
+        for side in (True, False)
+    )
+    if None in (threshold, below, others):
+        return None
+    if feature in fixed:
+        return below if fixed[feature] < threshold else others
+    return feature, threshold, below, others
+
 
 def _sum_of(terms: Sequence[str]) -> str:
     """A sum that is bracketed in halves, so that hundreds of terms nest only a few levels deep."""
