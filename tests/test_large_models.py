@@ -3,10 +3,14 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tests.comparison import plan_of
+from upliftspark.config import TrainingSettings
+from upliftspark.functions.sql import with_columns
 from upliftspark.models import ensemble
+from upliftspark.models.boosting import BoostedTrees, fit_boosted_trees
 from upliftspark.models.ensemble import Leaf, Step, TreeEnsemble
 from upliftspark.runtime import small_frame
 
@@ -51,3 +55,33 @@ def test_leaves_that_form_no_tree_are_left_to_sql(large, members):
     overlapping = [Leaf((Step(name, 1.0, True),), 0.5) for name in INPUTS]
     model = TreeEnsemble({**large.trees, 36: overlapping}, INPUTS)
     assert IN_BATCHES not in plan_of(model.score_stages(members, [36], ["member_id"]))
+
+
+@pytest.mark.parametrize("fixed", [{}, {"outreach": 1}])
+def test_batches_give_exactly_the_scores_of_sql(large, members, monkeypatch, fixed):
+    scored = large.score(members.drop(*fixed), "p", **fixed)
+    assert IN_BATCHES in plan_of(scored)
+    monkeypatch.setattr(ensemble, "MIN_BATCHED_LEAVES", math.inf)
+    expected = large.score(members.drop(*fixed), "p", **fixed)
+    assert scored.toPandas().equals(expected.toPandas())
+
+
+@pytest.fixture(scope="module")
+def fitted(members) -> BoostedTrees:
+    known = members.where("days IS NOT NULL AND abs(share) < 9")
+    labelled = with_columns(known, churn="INT(days + share - 3 * outreach > member_id % 5)")
+    return fit_boosted_trees(labelled, INPUTS, 2.0, TrainingSettings(trees=3))
+
+
+@pytest.mark.parametrize("fixed", [{}, {"outreach": 0}])
+def test_batches_give_the_scores_of_mllib_and_refuse_nulls(fitted, members, monkeypatch, fixed):
+    present = members.where("days IS NOT NULL AND share IS NOT NULL").drop(*fixed)
+    expected = fitted.score(present, "p", **fixed)
+    with_nulls = [fitted.score(members, "p", **fixed)]
+    monkeypatch.setattr(ensemble, "MIN_BATCHED_LEAVES", 1)
+    scored = fitted.score(present, "p", **fixed)
+    assert IN_BATCHES in plan_of(scored) and scored.columns == expected.columns
+    np.testing.assert_allclose(scored.toPandas().p, expected.toPandas().p, rtol=0, atol=1e-14)
+    for refused in (*with_nulls, fitted.score(members, "p", **fixed)):
+        with pytest.raises(Exception, match="(?i)null"):
+            refused.collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from upliftspark.config import DEFAULT_TRAINING, TrainingSettings
 from upliftspark.errors import InputError
 from upliftspark.functions.sql import array, literal, project
-from upliftspark.models import binned, histograms
+from upliftspark.models import binned, ensemble, histograms
 from upliftspark.models.base import load_input_names, require_inputs, save_input_names
 from upliftspark.models.ensemble import Leaf, Step, TreeEnsemble
 from upliftspark.operators.metrics import class_balance
@@ -78,6 +78,8 @@ class BoostedTrees:
 
     def score(self, members: DataFrame, output: str, **fixed: float) -> DataFrame:
         require_inputs(members, self.inputs, fixed)
+        if self._leaf_count() >= ensemble.MIN_BATCHED_LEAVES:
+            return self._score_as_leaves(members, output, fixed)
         scored = self.fitted.transform(members.withColumn("_inputs", _vector(self.inputs, **fixed)))
         return scored.withColumn(output, vector_to_array("_classes")[1]).drop("_inputs", "_classes")
 
@@ -110,6 +112,19 @@ class BoostedTrees:
         trees = {tree + 1: list(leaves(tree, 0, ())) for tree in range(len(weights))}
         return TreeEnsemble(trees, self.inputs)
 
+    def _leaf_count(self) -> int:
+        return (self.fitted.totalNumNodes + self.fitted.getNumTrees) // 2
+
+    def _score_as_leaves(
+        self, members: DataFrame, output: str, fixed: Mapping[str, float]
+    ) -> DataFrame:
+        """MLlib's probabilities up to rounding. As in MLlib, a null input is an error."""
+        scored = self.to_ensemble(members.sparkSession).score(members, "_probability", **fixed)
+        gaps = (f"{fixed.get(name, name)} IS NULL" for name in self.inputs)
+        refusal = "raise_error('Model inputs must not be null')"
+        checked = F.expr(f"IF({' OR '.join(gaps)}, {refusal}, _probability)")
+        return scored.withColumn(output, checked).drop("_probability")
+
 
 def fit_boosted_trees(
     members: DataFrame,

@@ -119,7 +119,11 @@ class TreeEnsemble:
 
     def score(self, members: DataFrame, output: str, **fixed: float) -> DataFrame:
         require_inputs(members, self.inputs, fixed)
-        return project(members, "*", **{output: sigmoid(self.log_odds(**fixed))})
+        sums = self._batched_sums([slice(None)], fixed)
+        if sums is None:
+            return project(members, "*", **{output: sigmoid(self.log_odds(**fixed))})
+        summed = members.withColumn("_sums", sums)
+        return project(summed, "*", **{output: sigmoid("_sums[0]")}).drop("_sums")
 
     def score_stages(
         self, members: DataFrame, tree_counts: Sequence[int], keep: Sequence[str]
