@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tests.comparison import plan_of
 from upliftspark.config import TrainingSettings
@@ -85,3 +86,15 @@ def test_batches_give_the_scores_of_mllib_and_refuse_nulls(fitted, members, monk
     for refused in (*with_nulls, fitted.score(members, "p", **fixed)):
         with pytest.raises(Exception, match="(?i)null"):
             refused.collect()
+
+
+def test_a_fitted_model_gives_its_leaves_once_and_without_being_saved(spark, fitted, monkeypatch):
+    model = BoostedTrees(fitted.fitted, fitted.inputs)
+    monkeypatch.setattr(type(model.fitted), "write", lambda _: pytest.fail("The model was saved"))
+    leaves = model.to_ensemble(spark)
+    assert model.to_ensemble(spark) is leaves
+    lowest = Vectors.dense([-math.inf] * len(INPUTS))
+    trees = zip(leaves.trees.values(), model.fitted.trees, model.fitted.treeWeights, strict=True)
+    for own, tree, weight in trees:
+        assert 2 * len(own) - 1 == tree.numNodes
+        assert own[0].value == 2 * weight * tree.predict(lowest)

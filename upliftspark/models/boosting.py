@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,12 +21,17 @@ from upliftspark.models import binned, ensemble, histograms
 from upliftspark.models.base import load_input_names, require_inputs, save_input_names
 from upliftspark.models.ensemble import Leaf, Step, TreeEnsemble
 from upliftspark.operators.metrics import class_balance
-from upliftspark.runtime import collect_bounded, materialize, scratch_folder
+from upliftspark.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
 TREES_FOLDER = "trees"
 
+# MLlib lists every node before its left and right subtree, with all digits of its figures.
+LISTED_NODE = re.compile(
+    r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<prediction>\S+)"
+)
+
 # Boosting runs a Spark job per tree level, so tasks must hold enough rows to be worth starting.
 # The upper bound keeps a task's cached share of the training set small.
 MIN_ROWS_PER_TASK = 5_000
@@ -89,28 +96,26 @@ class BoostedTrees:
         return dict(zip(self.inputs, shares, strict=True))
 
     def to_ensemble(self, spark: SparkSession) -> TreeEnsemble:
-        """The model as leaves, read from the table of nodes that MLlib saves.
-
-        MLlib's trees add up to half the log-odds, and send a value equal to a threshold left.
-        """
-        saved = scratch_folder(spark, "trees")
-        self.fitted.write().session(spark).save(saved)
-        rows = collect_bounded(spark.read.parquet(f"{saved}/data"), "The model")
-        nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in rows}
-        weights = self.fitted.treeWeights
-
-        def leaves(tree: int, node_id: int, path: tuple[Step, ...]) -> Iterator[Leaf]:
-            node = nodes[tree, node_id]
-            if node.leftChild < 0:
-                yield Leaf(path, 2 * weights[tree] * node.prediction)
+        """The model as leaves. They are read once, from memory, which takes no file and no job."""
+        return self._ensemble
+
+    @cached_property
+    def _ensemble(self) -> TreeEnsemble:
+        """MLlib's trees add up to half the log-odds, and send a value equal to a threshold left."""
+        nodes = LISTED_NODE.finditer(self.fitted.toDebugString)
+
+        def leaves(weight: float, path: tuple[Step, ...]) -> Iterator[Leaf]:
+            node = next(nodes)
+            if node["prediction"]:
+                yield Leaf(path, 2 * weight * float(node["prediction"]))
                 return
-            feature = self.inputs[node.split.featureIndex]
-            threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-            yield from leaves(tree, node.leftChild, (*path, Step(feature, threshold, True)))
-            yield from leaves(tree, node.rightChild, (*path, Step(feature, threshold, False)))
+            feature = self.inputs[int(node["feature"])]
+            threshold = math.nextafter(float(node["threshold"]), math.inf)
+            yield from leaves(weight, (*path, Step(feature, threshold, True)))
+            yield from leaves(weight, (*path, Step(feature, threshold, False)))
 
-        trees = {tree + 1: list(leaves(tree, 0, ())) for tree in range(len(weights))}
-        return TreeEnsemble(trees, self.inputs)
+        weights = enumerate(self.fitted.treeWeights, start=1)
+        return TreeEnsemble({tree: list(leaves(own, ())) for tree, own in weights}, self.inputs)
 
     def _leaf_count(self) -> int:
         return (self.fitted.totalNumNodes + self.fitted.getNumTrees) // 2
