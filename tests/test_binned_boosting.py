@@ -1,12 +1,14 @@
 """Large fits give MLlib's model without its passes over single rows. The members are made up."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.errors import IllegalArgumentException
 
 from upliftspark.config import TrainingSettings
 from upliftspark.functions.sql import project, with_columns
-from upliftspark.models import binned, boosting, sampling
+from upliftspark.models import binned, boosting, histograms, sampling
 from upliftspark.models.boosting import BoostedTrees, fit_boosted_trees
 
 INPUTS = {
@@ -85,3 +87,20 @@ def test_a_large_fit_refuses_missing_inputs_and_settings_out_of_range(spark):
     with_gap = with_columns(members, days="IF(member_id = 7, NULL, days)")
     with pytest.raises(Exception, match="must not be null"):
         fit_boosted_trees(with_gap, ["days"], 1.0, TrainingSettings(trees=1))
+
+
+def test_later_levels_neither_ship_the_plan_of_the_blocks_nor_search_modules(spark, monkeypatch):
+    def recording(blocks, task, rules, nodes):
+        def frozen_after_summing(own):
+            list(task(own, rules=rules, nodes=nodes))
+            yield gc.get_freeze_count()
+
+        lineages.append(blocks.toDebugString().decode())
+        frozen.extend(blocks.mapPartitions(frozen_after_summing).collect())
+        return sum_over(blocks, task, rules, nodes)
+
+    sum_over, lineages, frozen = binned._sum_over, [], []
+    monkeypatch.setattr(binned, "_sum_over", recording)
+    fit_boosted_trees(members_of(spark, 50_000), ["days"], 1.0, TrainingSettings(1, max_depth=2))
+    assert "Shuffled" in lineages[0] and "Shuffled" not in lineages[1]
+    assert min(frozen) >= histograms.MIN_FROZEN_OBJECTS

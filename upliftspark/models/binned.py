@@ -177,7 +177,7 @@ def boost(
 
     Draws follow the partitions of ``examples``. How many tasks then do the summing changes nothing
     beyond rounding, so the fits that run ``at_once`` divide the cluster's cores among them. The
-    blocks of a lost executor are rebuilt from ``examples`` and the finished trees.
+    blocks of a lost executor are rebuilt from their checkpoint and the finished trees.
     """
     spark, context = examples.sparkSession, examples.sparkSession.sparkContext
     rows, weight = aggregate(examples, size="count(*)", weight="sum(weight)").first()
@@ -208,7 +208,8 @@ def boost(
             scored.unpersist()
             earlier.destroy()
 
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # The checkpoint spares every level's tasks from unpacking the plan that made the blocks.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     try:
         for place, span in enumerate(spans):
             grow_span(place, span)

@@ -6,6 +6,7 @@ costs a row one addition per word rather than one per input.
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -19,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORD_BITS = 11
 BLOCK_ROWS = 2**16
 
+# Python starts with fewer objects set aside from garbage collection, and a worker has many more.
+MIN_FROZEN_OBJECTS = 10_000
+
 # The root is node 1, and the children of node n are 2n and 2n + 1. A byte holds these numbers.
 MAX_DEPTH = 7
 
@@ -84,6 +88,7 @@ def sum_by_bin(
     by node and for all bins of all inputs in turn: the number of zeros, the number of ones, and the
     weighted sums of residuals and of their squares.
     """
+    _spare_modules_from_collection()
     bits = {word: shift + width for word, shift, width in sorted(fields)}
     sums = [np.zeros((3, len(nodes) * 2 << width)) for width in bits.values()]
     first_group = np.zeros(max(nodes) + 1, np.intp)
@@ -111,6 +116,12 @@ def sum_by_bin(
     yield np.concatenate([by_field[field] for field in fields], axis=2)
 
 
+def _spare_modules_from_collection() -> None:
+    """A worker collects garbage after each task, and would search all its modules every time."""
+    if gc.get_freeze_count() < MIN_FROZEN_OBJECTS:
+        gc.freeze()
+
+
 def _route(words: np.ndarray, rules: Sequence[Rule]) -> np.ndarray:
     reached = np.ones(words.shape[1], np.uint8)
     for node, word, mask, bound in rules:
