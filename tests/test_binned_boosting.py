@@ -1,6 +1,7 @@
 """Large fits give MLlib's model without its passes over single rows. The members are made up."""
 
 import gc
+import threading
 
 import numpy as np
 import pytest
@@ -104,3 +105,22 @@ def test_later_levels_neither_ship_the_plan_of_the_blocks_nor_search_modules(spa
     fit_boosted_trees(members_of(spark, 50_000), ["days"], 1.0, TrainingSettings(1, max_depth=2))
     assert "Shuffled" in lineages[0] and "Shuffled" not in lineages[1]
     assert min(frozen) >= histograms.MIN_FROZEN_OBJECTS
+
+
+def test_inputs_are_drawn_in_order_before_a_split_asks_for_them():
+    def draws():
+        yield [0]
+        yield [1]
+        last_is_drawn.set()
+        yield [2]
+
+    last_is_drawn = threading.Event()
+    with binned._drawn_ahead(draws(), 3) as ready:
+        assert last_is_drawn.wait(30)
+        assert list(ready) == [[0], [1], [2]]
+
+
+def test_rows_reach_the_leaves_of_a_lopsided_tree():
+    words = np.arange(8, dtype=np.uint16)[None]
+    rules = [(1, 0, 7, 4), (3, 0, 7, 6), (2, 0, 7, 0), (5, 0, 7, 3), (10, 0, 7, 1)]
+    assert histograms._route(words, rules).tolist() == [4, 20, 21, 21, 11, 6, 6, 7]

@@ -16,6 +16,8 @@ import json
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -201,7 +203,8 @@ def boost(
                 task = partial(sum_by_bin, fields=fields, positive_weight=positive_weight)
                 task = partial(task, recent=finished[span.start :], is_first=number == 0)
                 inputs = sampling.input_draws(spark, len(fields), drawn, settings.seed + number)
-                tree = grower.grow(partial(_sum_over, scored, task), inputs)
+                with _drawn_ahead(inputs, 2**settings.max_depth - 1) as ready:
+                    tree = grower.grow(partial(_sum_over, scored, task), ready)
                 trees.append((tree, float(settings.learning_rate) if number else 1.0))
                 finished.append(grower.for_tasks(*trees[-1]))
         finally:
@@ -279,6 +282,15 @@ def _binned_blocks(
     return ordered.mapPartitions(partial(blocks_of, words=max(fields)[0] + 1, spans=len(draws)))
 
 
+@contextmanager
+def _drawn_ahead(draws: Iterator[list[int]], most: int) -> Iterator[Iterator[list[int]]]:
+    """The first ``draws`` in order. Each takes calls to the JVM, which overlap the tasks' work."""
+    with ThreadPoolExecutor(1) as pool:
+        started = [pool.submit(next, draws) for _ in range(most)]
+        yield (draw.result() for draw in started)
+        pool.shutdown(cancel_futures=True)
+
+
 def _sum_over(blocks: RDD, task: Callable, rules: list[Rule], nodes: list[int]) -> np.ndarray:
     return blocks.mapPartitions(partial(task, rules=rules, nodes=nodes)).reduce(np.add)
 

@@ -123,11 +123,15 @@ def _spare_modules_from_collection() -> None:
 
 
 def _route(words: np.ndarray, rules: Sequence[Rule]) -> np.ndarray:
-    reached = np.ones(words.shape[1], np.uint8)
-    for node, word, mask, bound in rules:
-        goes_right = (words[word] & mask > bound).view(np.uint8)
-        reached += (reached == node).view(np.uint8) * (goes_right + node)
-    return reached
+    """Where each row ends. From the leaves up, a node picks between the ends of its children."""
+    ends = {}
+    for node, word, mask, bound in reversed(rules):
+        left, right = ends.pop(2 * node, 2 * node), ends.pop(2 * node + 1, 2 * node + 1)
+        ends[node], gap = (words[word] & mask > bound).view(np.uint8), right - left
+        if isinstance(gap, np.ndarray):
+            ends[node] *= gap
+        ends[node] += left
+    return ends[1] if rules else np.ones(words.shape[1], np.uint8)
 
 
 def _add_trees(margins: np.ndarray, words: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
