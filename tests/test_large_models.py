@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
 from tests.comparison import plan_of
 from upliftspark.config import TrainingSettings
@@ -98,3 +99,11 @@ def test_a_fitted_model_gives_its_leaves_once_and_without_being_saved(spark, fit
     for own, tree, weight in trees:
         assert 2 * len(own) - 1 == tree.numNodes
         assert own[0].value == 2 * weight * tree.predict(lowest)
+
+
+def test_loading_a_model_wraps_none_of_its_trees(spark, fitted, members, monkeypatch, folder):
+    fitted.save(spark, folder)
+    monkeypatch.setattr(DecisionTreeRegressionModel, "__init__", lambda *_: pytest.fail("Wrapped"))
+    loaded, present = BoostedTrees.load(spark, folder), members.dropna()
+    assert loaded.score(present, "p").collect() == fitted.score(present, "p").collect()
+    assert loaded.to_ensemble(spark) == fitted.to_ensemble(spark)

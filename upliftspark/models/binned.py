@@ -25,7 +25,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,13 +221,13 @@ def boost(
     return trees
 
 
-def as_mllib_model(
+def save_for_mllib(
     spark: SparkSession,
     trees: Sequence[tuple[dict[int, Node], float]],
     learner: GBTClassifier,
     inputs: int,
-) -> GBTClassificationModel:
-    """Weighted ``trees`` as the model of ``learner``, by way of the files that MLlib saves."""
+) -> str:
+    """A new folder from which MLlib loads the weighted ``trees`` as the model of ``learner``."""
     folder = scratch_folder(spark, "trees")
 
     def metadata(kind: str, uid: str, params: dict, **more: int) -> str:
@@ -251,7 +251,7 @@ def as_mllib_model(
     }
     for name, table in tables.items():
         table.coalesce(1).write.parquet(f"{folder}/{name}")
-    return GBTClassificationModel.read().session(spark).load(folder)
+    return folder
 
 
 def _binned_blocks(

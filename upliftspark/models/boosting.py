@@ -57,6 +57,12 @@ class _Fitted(GBTClassificationModel):
 
     trees = property(GBTClassificationModel.trees.func)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> _Fitted:
+        fitted = cls(GBTClassificationModel.read().session(spark)._jread.load(folder))
+        fitted._transfer_params_from_java()
+        return fitted
+
 
 class _Learner(GBTClassifier):
     def _create_model(self, java_model) -> _Fitted:
@@ -76,7 +82,7 @@ class BoostedTrees:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        fitted = GBTClassificationModel.read().session(spark).load(f"{folder}/{TREES_FOLDER}")
+        fitted = _Fitted.from_folder(spark, f"{folder}/{TREES_FOLDER}")
         return cls(fitted, load_input_names(spark, folder))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -192,7 +198,8 @@ def fit_boosted_trees(
         learner.check_settings()
         share, fits = learner.getMinWeightFractionPerNode(), max(side_by_side, at_once)
         trees = binned.boost(examples, positive_weight, share, settings, fits)
-        fitted = binned.as_mllib_model(members.sparkSession, trees, learner, len(inputs))
+        saved = binned.save_for_mllib(members.sparkSession, trees, learner, len(inputs))
+        fitted = _Fitted.from_folder(members.sparkSession, saved)
     else:
         fitted = learner.fit(examples.withColumn("_inputs", array_to_vector("_inputs")))
     fitted.setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")
